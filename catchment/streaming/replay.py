@@ -1,0 +1,59 @@
+"""Replaying stored tables as streams, in order, to backfill or rehearse a streaming job."""
+
+from collections.abc import Iterator, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from catchment.operators.portions import portion_starts
+from catchment.session import in_parallel
+from catchment.storage.folders import Folder
+
+
+class Replay:
+    """Whole tables, staged once in `periods` ranges of the column `order` and released range by range.
+
+    `order` is a time or a receipt number. Rows that are equal in it share a period, and all tables share
+    the same periods. Staging needs no shuffle.
+    """
+
+    def __init__(self, folder: Folder, tables: Mapping[str, DataFrame], order: str, periods: int = 3):
+        self.folder = folder
+        self.tables = dict(tables)
+        self.periods = periods
+        self._staged = folder.write_once("staged", partial(self._stage, order))
+
+    def stream(self, name: str) -> DataFrame:
+        """The released rows of one table."""
+        reader = self.folder.spark.readStream.schema(self.tables[name].schema)
+        return reader.option("recursiveFileLookup", True).parquet((self.folder / name).create().path)
+
+    def releases(self) -> Iterator[int]:
+        """Release the next period at each step. Let the streams catch up before taking another."""
+        for period in range(self.periods):
+            for name in self.tables:
+                waiting = self._staged / f"{name}/period={period}"
+                if waiting.exists():
+                    waiting.move_to(self.folder / f"{name}/{period}")
+            yield period
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Release all periods to a running query, each once it has caught up, and then stop it."""
+        try:
+            for _ in self.releases():
+                # The first call may return on a trigger that looked for files just before the release.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def _stage(self, order: str, path: str) -> None:
+        starts = portion_starts(list(self.tables.values()), order, self.periods)
+        period = sum(((F.col(order) >= start).cast("int") for start in starts), F.lit(0))
+        writers = {name: rows.withColumn("period", period).write for name, rows in self.tables.items()}
+        in_parallel(
+            self.folder.spark,
+            [partial(writer.parquet, f"{path}/{name}", partitionBy="period") for name, writer in writers.items()],
+        )
