@@ -44,6 +44,11 @@ def few_samples():
     return SampleData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def many_samples():
+    return SampleData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, tmp_path / "work")
