@@ -81,7 +81,9 @@ def key_lineage(entries: DataFrame) -> DataFrame:
         "to_json(array(db_host, log_file, string(log_offset), string(change_no))) AS node",
         "stack(2, old_key, false, new_key, true) AS (key, arrives)",
     )
-    linked = OrderedGroups(moves, [*TABLE_KEY, "key"], LOG_ORDER).with_previous("parent", F.expr("if(arrives, node, NULL)"))
+    linked = OrderedGroups(moves, [*TABLE_KEY, "key"], LOG_ORDER).with_previous(
+        "parent", F.expr("if(arrives, node, NULL)")
+    )
     links = linked.where("NOT arrives").selectExpr("* EXCEPT (key, arrives)", "old_key AS origin")
     return chain_roots(links, [*TABLE_KEY, *LOG_ORDER]).selectExpr(
         *ENTRY_KEY, "change_no", "db_name", "tbl_name", "old_key", "new_key", "origin AS first_key", "int(hops) AS hops"

@@ -20,7 +20,9 @@ _MODEL_SCHEMA = "word string, dev_type string, weight double"
 def word_counts(records: DataFrame) -> DataFrame:
     """Per sender (eqpt_ip) and word, the number of its `messages` that use the word."""
     words = F.array_distinct(F.regexp_extract_all("message", F.lit(_WORD), 0))
-    uses = records.select(F.col("origin").alias("eqpt_ip"), F.explode(F.array_append(words, MESSAGE_MARK)).alias("word"))
+    uses = records.select(
+        F.col("origin").alias("eqpt_ip"), F.explode(F.array_append(words, MESSAGE_MARK)).alias("word")
+    )
     return uses.groupBy("eqpt_ip", "word").agg(F.count("*").alias("messages"))
 
 
@@ -36,7 +38,9 @@ class DeviceTypeModel:
         A sender's influence grows only with the square root of its volume, so one mislabelled flood
         cannot take over a type. Words that fewer than `min_senders` use are left out.
         """
-        self.folder.write_once("weights", lambda path: _weights(counts, labels, min_senders, smoothing).write.parquet(path))
+        self.folder.write_once(
+            "weights", lambda path: _weights(counts, labels, min_senders, smoothing).write.parquet(path)
+        )
 
     def predict(self, counts: DataFrame) -> DataFrame:
         """eqpt_ip and predicted_type for every sender in `word_counts`. Empty if nothing was learned."""
@@ -66,6 +70,9 @@ def _weights(counts: DataFrame, labels: DataFrame, min_senders: int, smoothing:
         F.expr("map_from_entries(collect_list(struct(dev_type, mass))) AS masses"), F.expr("sum(senders) AS senders")
     )
     known = vocabulary.where(is_mark | (F.col("senders") >= min_senders))
-    per_type = known.withColumn("types", types.agg(F.collect_list(F.struct("*"))).scalar()).selectExpr("*", "inline(types)")
+    all_types = types.agg(F.collect_list(F.struct("*"))).scalar()
+    per_type = known.withColumn("types", all_types).selectExpr("*", "inline(types)")
     likelihood = F.expr(f"ln((ifnull(masses[dev_type], 0) + {smoothing}) / (ifnull(total_mass, 0) + 1))")
-    return per_type.select("word", "dev_type", F.when(is_mark, F.ln("total_senders")).otherwise(likelihood).alias("weight"))
+    return per_type.select(
+        "word", "dev_type", F.when(is_mark, F.ln("total_senders")).otherwise(likelihood).alias("weight")
+    )

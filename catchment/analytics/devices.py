@@ -31,7 +31,7 @@ def coverage(records: DataFrame, devices: DataFrame) -> DataFrame:
         .where("eqpt_ip <> ''")
         .selectExpr(
             "eqpt_ip",
-            "CASE WHEN messages IS NULL THEN 'silent' WHEN list_entries IS NULL THEN 'unlisted' ELSE 'active' END AS status",
+            "if(messages IS NULL, 'silent', if(list_entries IS NULL, 'unlisted', 'active')) AS status",
             "ifnull(messages, 0) AS messages",
             "last_seen",
             "ifnull(list_entries, 0) AS list_entries",
@@ -52,8 +52,10 @@ def silence_gaps(records: DataFrame, longer_than_seconds: int = 6 * HOUR_SECONDS
     )
     latest = slots.agg(F.max("silent_from")).scalar()
     resumed = F.lead("first_at").over(Window.partitionBy("eqpt_ip").orderBy("slot"))
-    pauses = slots.where("eqpt_ip <> ''").withColumn("resumed", resumed).withColumn("silent_to", F.ifnull("resumed", latest))
-    return pauses.where(f"unix_micros(silent_to) - unix_micros(silent_from) > {longer_than_seconds * 1_000_000}L").select(
+    pauses = slots.where("eqpt_ip <> ''").withColumn("resumed", resumed)
+    pauses = pauses.withColumn("silent_to", F.ifnull("resumed", latest))
+    is_long = f"unix_micros(silent_to) - unix_micros(silent_from) > {longer_than_seconds * 1_000_000}L"
+    return pauses.where(is_long).select(
         "eqpt_ip",
         "silent_from",
         "silent_to",
@@ -72,9 +74,13 @@ def severity_by_vendor(lines: DataFrame, devices: DataFrame) -> DataFrame:
     per_sender = lines.groupBy(
         utc_day("received_at").alias("collect_day"), F.col("origin").alias("eqpt_ip"), severity.alias("severity")
     ).agg(F.expr("count(*) AS line_count"), F.expr("count_if(expmatch) AS tagged"))
-    described = add_device_details(per_sender, devices, ["vendor", "dev_type"]).fillna("unknown", ["vendor", "dev_type"])
+    described = add_device_details(per_sender, devices, ["vendor", "dev_type"]).fillna(
+        "unknown", ["vendor", "dev_type"]
+    )
     return described.groupBy("collect_day", "vendor", "dev_type", "severity").agg(
-        F.expr("sum(line_count) AS line_count"), F.expr("sum(tagged) AS tagged"), F.expr("count_if(eqpt_ip <> '') AS senders")
+        F.expr("sum(line_count) AS line_count"), F.expr("sum(tagged) AS tagged"), F.expr(
+            "count_if(eqpt_ip <> '') AS senders"
+        )
     )
 
 
@@ -96,7 +102,9 @@ def size_quantiles(records: DataFrame, percents: Sequence[int] = (50, 95, 99), a
     """Per job, the exact count and maximum of message sizes, and percentiles within a rank of 1/accuracy."""
     sizes = records.where("message IS NOT NULL").selectExpr("job_name", "bigint(octet_length(message)) AS size")
     quantiles = F.percentile_approx("size", [percent / 100 for percent in percents], accuracy)
-    totals = sizes.groupBy("job_name").agg(F.expr("count(*) AS messages"), F.expr("max(size) AS max_bytes"), quantiles.alias("q"))
+    totals = sizes.groupBy("job_name").agg(
+        F.expr("count(*) AS messages"), F.expr("max(size) AS max_bytes"), quantiles.alias("q")
+    )
     return totals.selectExpr("* EXCEPT (q)", *(f"q[{n}] AS p{percent}_bytes" for n, percent in enumerate(percents)))
 
 

@@ -37,7 +37,10 @@ def top_talkers(records: DataFrame, places: int = 10) -> DataFrame:
 def conversations(records: DataFrame) -> DataFrame:
     """Both directions of traffic between two ends, per day and protocol. End a is the lower one."""
     directed = records.withColumns(
-        {"flow_day": utc_day("received_at"), "forward": F.expr("array(src_addr, src_port) <= array(dst_addr, dst_port)")}
+        {
+            "flow_day": utc_day("received_at"),
+            "forward": F.expr("array(src_addr, src_port) <= array(dst_addr, dst_port)"),
+        }
     ).selectExpr(
         "flow_day",
         "protocol",
@@ -62,7 +65,9 @@ def sequence_loss(packets: DataFrame) -> DataFrame:
 
     A jump of 2^31 or more is read as a step back, which a repeated packet or a restart causes.
     """
-    numbered = packets.where("version > 1").select("exporter", "received_at", "packet_id", "flow_sequence", "record_count")
+    numbered = packets.where("version > 1").select(
+        "exporter", "received_at", "packet_id", "flow_sequence", "record_count"
+    )
     in_order = OrderedGroups(numbered, ["exporter"], ["received_at", "packet_id"])
     jumps = in_order.with_previous("expected", F.expr("flow_sequence + record_count")).selectExpr(
         "exporter", "record_count", f"pmod(flow_sequence - expected, {2**32}) AS jump"
@@ -89,7 +94,11 @@ def interface_traffic(records: DataFrame, names: DataFrame) -> DataFrame:
         "agent_host AS eqpt_ip", "if_index", "polled_at AS received_at", "false AS is_flow", "pdu_id AS id", "if_name"
     )
     timeline = OrderedGroups(
-        traffic.unionByName(namings, allowMissingColumns=True), ["eqpt_ip", "if_index"], ["received_at", "is_flow", "id"]
+        traffic.unionByName(namings, allowMissingColumns=True), ["eqpt_ip", "if_index"], [
+            "received_at",
+            "is_flow",
+            "id",
+        ]
     )
     named = timeline.with_previous("name", F.col("if_name")).where("is_flow")
     return named.groupBy(

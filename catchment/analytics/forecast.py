@@ -28,7 +28,9 @@ def forecast_last_day(records: DataFrame) -> DataFrame:
     like_days = sum(_is_weekend(day) == _is_weekend(test_day) for day in range(first_day, test_day))
 
     training = counts.where(f"day < {test_day}")
-    grid = training.select("job_name").distinct().selectExpr("job_name", "explode(sequence(0L, 23L)) AS hour", "true AS wanted")
+    grid = training.select("job_name").distinct().selectExpr(
+        "job_name", "explode(sequence(0L, 23L)) AS hour", "true AS wanted"
+    )
     earlier = f"if(day < {test_day}, count, NULL)"
     trimmed = f"(sum({earlier}) - max({earlier}) - if(count({earlier}) < {days}, 0, min({earlier}))) / {days - 2}"
     hours = (

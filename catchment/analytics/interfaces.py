@@ -75,7 +75,9 @@ def link_outages(pdus: DataFrame) -> DataFrame:
         "pdu_id",
         f"CASE string({kind}.bytes_value) WHEN '{LINK_UP}' THEN true WHEN '{LINK_DOWN}' THEN false END AS is_up",
     )
-    events = OrderedGroups(traps.where("is_up IS NOT NULL AND if_index IS NOT NULL"), _INTERFACE, ["received_at", "pdu_id"])
+    events = OrderedGroups(
+        traps.where("is_up IS NOT NULL AND if_index IS NOT NULL"), _INTERFACE, ["received_at", "pdu_id"]
+    )
     downs = events.with_next("up", F.expr("if(is_up, struct(received_at, pdu_id), NULL)")).where("NOT is_up")
     outages = downs.groupBy(*_INTERFACE, "up").agg(
         F.expr("min(struct(received_at, pdu_id)) AS down"), F.expr("count(*) AS down_traps")

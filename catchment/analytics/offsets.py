@@ -1,10 +1,12 @@
-"""Auditing the offsets of topic partitions."""
+"""Auditing offsets: those of topic partitions and those that jobs have saved."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.joins import lookup
+from catchment.operators.ordered import OrderedGroups
 from catchment.sources.topics import partition_name
+from catchment.storage.folders import reusable
 
 
 def audit_offsets(deliveries: DataFrame, saved: DataFrame) -> DataFrame:
@@ -45,3 +47,11 @@ def audit_offsets(deliveries: DataFrame, saved: DataFrame) -> DataFrame:
             F.expr(f"sum(bit_count({unread})) AS backlog"),
         )
     )
+
+
+def offset_rewinds(saves: DataFrame) -> DataFrame:
+    """Every save whose offset is below that of the same job's previous save for the resource."""
+    resource = ["job_name", "resource_name"]
+    history = reusable(saves.select(*resource, "commit_id", "saved_at", "read_offset").distinct())
+    steps = OrderedGroups(history, resource, ["commit_id"]).with_previous("previous_offset", F.col("read_offset"))
+    return steps.where("read_offset < previous_offset").withColumn("rewound", F.expr("previous_offset - read_offset"))

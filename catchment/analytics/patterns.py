@@ -32,7 +32,9 @@ def log_patterns(lines: DataFrame, min_share: float = 0.03, min_lines: int = 3)
         .selectExpr("* EXCEPT (shape)", "ifnull(get(words, 0), '') AS head")
     )
     heads = shapes.groupBy("head").agg(F.expr("sum(lines) AS head_lines"))
-    uses = shapes.selectExpr("head", "lines", "posexplode(words)").groupBy("head", "pos", "col").agg(F.expr("sum(lines) AS uses"))
+    uses = shapes.selectExpr("head", "lines", "posexplode(words)").groupBy("head", "pos", "col").agg(
+        F.expr("sum(lines) AS uses")
+    )
     fixed_words = (
         lookup(uses.where(f"uses >= {min_lines}"), heads, ["head"])
         .where(f"uses >= head_lines * {min_share}D")

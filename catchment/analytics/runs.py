@@ -54,7 +54,9 @@ def reconcile_deliveries(reports: DataFrame, sender_types: DataFrame) -> DataFra
         distinct_reports(reports.where("instance_id IS NOT NULL"), "counts").select(*run, "reader_cnt", "sender_cnts")
     )
     reads = counts.groupBy(*run).agg(F.expr("ifnull(sum(reader_cnt), 0) AS records_read"))
-    configured = lookup(reads, sender_types, ["job_name"]).selectExpr(*run, "explode(types) AS sink_type", "1 AS senders")
+    configured = lookup(reads, sender_types, ["job_name"]).selectExpr(
+        *run, "explode(types) AS sink_type", "1 AS senders"
+    )
     per_type = (
         counts.selectExpr(*run, "inline(sender_cnts)")
         .unionByName(configured, allowMissingColumns=True)
@@ -94,11 +96,13 @@ class RunTotals:
                   ('parser' AS measure, '' AS name, parser_cnt AS total),
                   ('host' AS measure, service_host AS name, 0L AS total),
                   ('report' AS measure, string(report_id) AS name, 0L AS total)),
-            transform(ifnull(sender_cnts, array()), s -> ('sender' AS measure, s.sink_type AS name, s.sent AS total)))"""
+            transform(ifnull(sender_cnts, array()),
+                      s -> ('sender' AS measure, s.sink_type AS name, s.sent AS total)))"""
         increments = fresh.selectExpr("job_name", f"inline({measures})", "reported_at AS last_at")
         self._table.merge(increments.where("name IS NOT NULL"), portion)
 
     def read(self) -> DataFrame:
+        sender_total = "if(measure = 'sender', concat(name, '=', total), NULL)"
         return (
             self._table.read()
             .where("measure <> 'report'")
@@ -106,7 +110,7 @@ class RunTotals:
             .agg(
                 F.expr("sum(if(measure = 'reader', total, 0)) AS reader_total"),
                 F.expr("sum(if(measure = 'parser', total, 0)) AS parser_total"),
-                F.expr("sort_array(collect_list(if(measure = 'sender', concat(name, '=', total), NULL))) AS sender_totals"),
+                F.expr(f"sort_array(collect_list({sender_total})) AS sender_totals"),
                 F.expr("sort_array(collect_list(if(measure = 'host', name, NULL))) AS hosts"),
                 F.expr("max(last_at) AS last_reported_at"),
             )

@@ -1,6 +1,7 @@
 """Writing and strictly reading JSON text."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _RESPELLINGS = (
     ("\u2029", "\\u2029"),
     ("\0", "\\\\"),
 )
+_RESPELLING_SIGNS = ("\\b", "\\f", "\\u00", "\u2028", "\u2029")
 
 
 def json_text(value: ColumnOrName) -> Column:
@@ -38,7 +40,7 @@ def json_text(value: ColumnOrName) -> Column:
     """
     text = F.to_json(value, JSON_OPTIONS)
     respelled = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), _RESPELLINGS, text)
-    return F.when(text.rlike(r"\\[bfu]|[\u2028\u2029]"), respelled).otherwise(text)
+    return F.when(reduce(or_, map(text.contains, _RESPELLING_SIGNS)), respelled).otherwise(text)
 
 
 def parse_json_object(text: ColumnOrName, fields: str) -> Column:

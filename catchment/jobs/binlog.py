@@ -44,12 +44,16 @@ def binlog_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return binlog.column_changes(_entries(spark, data_dir))
 
 
-def binlog_replica_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, steps: int = 3) -> DataFrame:
+def binlog_replica_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, steps: int = 3
+) -> DataFrame:
     """Merge the log's inserts, updates, deletes and truncations into a stored replica, in several steps."""
     folder = job_folder(spark, "binlog_replica_merge", work_dir)
     replica = StateTable(folder / "replica", binlog.ROW_STATE_SCHEMA, binlog.latest_row_states)
     for name, entries in portions(_entries(spark, data_dir), "executed_at", steps).items():
-        replica.merge(binlog.row_events(entries).unionByName(binlog.truncations(entries), allowMissingColumns=True), name)
+        replica.merge(
+            binlog.row_events(entries).unionByName(binlog.truncations(entries), allowMissingColumns=True), name
+        )
     rows = binlog.live_rows(replica.read())
     return rows.select(*binlog.TABLE_KEY, "row_key", "col_names", "col_values", "log_file", "log_offset")
 

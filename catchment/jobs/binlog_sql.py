@@ -53,8 +53,10 @@ FROM {_LAST_EVENTS}
 BINLOG_ROW_HISTORY = f"""
 WITH followed AS (
     SELECT *, lead({{'file': log_file, 'offset': log_offset, 'at': executed_at,
-                    'why': CASE WHEN NOT deleted THEN 'replaced' WHEN event_code = 2 THEN 'rekeyed' ELSE 'deleted' END}})
-              OVER (PARTITION BY db_host, db_name, tbl_name, row_key ORDER BY log_file, log_offset, change_no) AS touched
+                    'why': CASE WHEN NOT deleted THEN 'replaced'
+                                WHEN event_code = 2 THEN 'rekeyed' ELSE 'deleted' END}})
+              OVER (PARTITION BY db_host, db_name, tbl_name, row_key
+                    ORDER BY log_file, log_offset, change_no) AS touched
     FROM {_EVENTS}),
 ended AS (
     SELECT *, least(touched, (

@@ -40,14 +40,18 @@ def configured_jobs_run(spark: SparkSession, data_dir: str, work_dir: str | None
     folder = job_folder(spark, "configured_jobs_run", work_dir)
 
     def journal_entries(records: DataFrame) -> DataFrame:
-        return records.select("msg_id", "line_no", "job_name", "message", "expmatch", label_list(records).alias("labels"))
+        return records.select(
+            "msg_id", "line_no", "job_name", "message", "expmatch", label_list(records).alias("labels")
+        )
 
     journal = FolderSink(folder / "journal", journal_entries)
     jobs = Runner(folder, data_dir).build_all(active_configs(Landing(spark, data_dir).read("job_configs"), ["socket"]))
     for job in jobs:
         job.sinks.append(journal)
     in_parallel(spark, [job.run for job in jobs])
-    return journal.read("msg_id bigint, line_no int, job_name string, message string, expmatch boolean, labels array<string>")
+    return journal.read(
+        "msg_id bigint, line_no int, job_name string, message string, expmatch boolean, labels array<string>"
+    )
 
 
 def custom_stage_job(spark: SparkSession, data_dir: str, *, chain: Sequence[dict] = ADDRESS_HIDING_CHAIN) -> DataFrame:

@@ -12,6 +12,7 @@ from catchment.functions.text import is_blank
 from catchment.jobs.site import ALERT_REGEX
 from catchment.operators.framing import frame_datagrams
 from catchment.operators.transforms import add_device_details, tag_matches
+from catchment.session import spread
 from catchment.sources.landing import Landing
 from catchment.storage.folders import job_folder, materialize
 from catchment.storage.state_table import StateTable
@@ -61,8 +62,9 @@ def learned_device_type(spark: SparkSession, data_dir: str, work_dir: str | None
     The model is saved in the work folder, and a later run there only scores.
     """
     records = _records(spark, data_dir).where("origin <> ''").where(~is_blank("message"))
-    counts = materialize(word_counts(records))
-    role = "CASE WHEN dev_type IS NULL THEN 'unlabelled' WHEN right(eqpt_ip, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
+    counts = materialize(word_counts(spread(records)))
+    role = """CASE WHEN dev_type IS NULL THEN 'unlabelled'
+        WHEN right(eqpt_ip, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"""
     senders = add_device_details(
         counts.where(F.col("word") == MESSAGE_MARK), Landing(spark, data_dir).read("devices"), ["dev_type"]
     ).withColumn("role", F.expr(role))
@@ -75,7 +77,7 @@ def learned_device_type(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def learned_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the recurring shapes of log lines, with counts, as candidates for tag and discard rules."""
-    return log_patterns(_records(spark, data_dir, split_lines=True))
+    return log_patterns(spread(_records(spark, data_dir, split_lines=True)))
 
 
 def _records(spark: SparkSession, data_dir: str, split_lines: bool = False) -> DataFrame:

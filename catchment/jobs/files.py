@@ -71,7 +71,9 @@ def log_folder_to_rolled_files(
 
 
 def remote_logs_to_topic(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, root: Root = None, topic: Topic = Topic("remote_logs")
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, root: Root = None, topic: Topic = Topic(
+        "remote_logs"
+    )
 ) -> DataFrame:
     """Send to a topic the new lines of those log files that were modified and grew since their last save.
 
@@ -149,11 +151,18 @@ def soap_responses_collect(
     Job("responses", folder, XmlResponses(_files(landing, root), parent_name=node), [output], [wrap_collected]).run()
     responses = output.read("file_path string, message string")
     nodes = responses.select("file_path", F.posexplode(F.from_json("message", _NODE_OBJECTS, JSON_OPTIONS)))
-    return nodes.selectExpr("file_path", "pos + 1 AS node_no", "map_keys(col)[0] AS tag", "map_values(col)[0] AS node_text")
+    return nodes.selectExpr(
+        "file_path", "pos + 1 AS node_no", "map_keys(col)[0] AS tag", "map_values(col)[0] AS node_text"
+    )
 
 
 def encrypted_files_collect(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, root: Root = None, key: str | bytes = EXAMPLE_KEY
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    root: Root = None,
+    key: str | bytes = EXAMPLE_KEY,
 ) -> DataFrame:
     """Decrypt new encrypted log files and deliver their lines. Files that fail are quarantined."""
     landing, folder = Landing(spark, data_dir), job_folder(spark, "encrypted_files_collect", work_dir)
@@ -207,4 +216,6 @@ def _field_table(folder: Folder, name: str, identity: str) -> TableSink:
     def shape(records: DataFrame) -> DataFrame:
         return records.selectExpr("*", "map_keys(message) AS field_names", "map_values(message) AS field_texts")
 
-    return Warehouse.inside(folder).table(name, f"{identity}, field_names array<string>, field_texts array<string>", shape)
+    return Warehouse.inside(folder).table(
+        name, f"{identity}, field_names array<string>, field_texts array<string>", shape
+    )

@@ -61,7 +61,9 @@ def flow_ipfix_collect(spark: SparkSession, data_dir: str, work_dir: str | None
     return _collect_flows(folder, TemplateFlowFeed(packets, folder, [10]), "ipfix_flows", IPFIX_FLOW_TABLE)
 
 
-def stream_flow_templates(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, periods: int = 3) -> DataFrame:
+def stream_flow_templates(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, periods: int = 3
+) -> DataFrame:
     """Decode a replayed NetFlow 9 and IPFIX stream, restarting after every batch without losing a template.
 
     Returns per template its definitions and changes, the sets it decoded or came too late for, and totals.
@@ -99,7 +101,9 @@ def flow_packet_rejects(spark: SparkSession, data_dir: str, work_dir: str | None
     quarantine = Quarantine(job_folder(spark, "flow_packet_rejects", work_dir) / "quarantine")
     quarantine.write(in_sets.unionByName(in_headers, allowMissingColumns=True), load_name(packets))
     rejects = quarantine.read("packet_id bigint, set_no int, exporter string, error string, rejected_bytes binary")
-    return rejects.selectExpr("packet_id", "set_no", "exporter", "error AS reason", "length(rejected_bytes) AS lost_bytes")
+    return rejects.selectExpr(
+        "packet_id", "set_no", "exporter", "error AS reason", "length(rejected_bytes) AS lost_bytes"
+    )
 
 
 def flow_top_talkers(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
@@ -121,7 +125,9 @@ def flow_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_interface_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total flow traffic per device interface and day, under the name that SNMP last reported for it."""
-    return flows.interface_traffic(_records(spark, data_dir), interface_names(Landing(spark, data_dir).read("snmp_pdus")))
+    return flows.interface_traffic(
+        _records(spark, data_dir), interface_names(Landing(spark, data_dir).read("snmp_pdus"))
+    )
 
 
 def flow_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:

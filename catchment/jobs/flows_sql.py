@@ -65,7 +65,8 @@ FLOW_CONVERSATIONS = f"""
 SELECT flow_day, protocol, {_address("a >> 16")} AS a_ip, (a & 65535)::INT AS a_port,
        {_address("b >> 16")} AS b_ip, (b & 65535)::INT AS b_port,
        count(*) FILTER (source = a) AS forward_flows, count(*) FILTER (source <> a) AS reverse_flows,
-       sum(if(source = a, octets, 0))::BIGINT AS forward_octets, sum(if(source = a, 0, octets))::BIGINT AS reverse_octets
+       sum(if(source = a, octets, 0))::BIGINT AS forward_octets,
+       sum(if(source = a, 0, octets))::BIGINT AS reverse_octets
 FROM (SELECT *, src * 65536 + src_port AS source, dst * 65536 + dst_port AS target,
              least(source, target) AS a, greatest(source, target) AS b
       FROM {_RECORDS})

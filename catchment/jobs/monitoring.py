@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from catchment.analytics import runs
 from catchment.analytics.devices import size_quantiles
 from catchment.analytics.forecast import forecast_last_day
-from catchment.operators.counters import RETENTION_SECONDS, InputCounters, outcome_increments, sum_table, window_increments
+from catchment.analytics.offsets import offset_rewinds
+from catchment.operators.counters import (
+    RETENTION_SECONDS,
+    InputCounters,
+    outcome_increments,
+    sum_table,
+    watermarked_hourly_counts,
+    window_increments,
+)
 from catchment.operators.envelope import wrap_records
 from catchment.operators.framing import frame_datagrams
 from catchment.operators.portions import load_name, portions
@@ -15,12 +23,25 @@ from catchment.plans.validation import sender_types
 from catchment.sinks.warehouse import Warehouse
 from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
 from catchment.storage.folders import job_folder
+from catchment.storage.state_table import StateTable
 from catchment.streaming.replay import Replay
 from catchment.streaming.triggers import for_each_batch
 
+OUTCOME_SCHEMA = (
+    "job_name string, hour_start timestamp, records_in bigint, blank bigint, discarded bigint, records_out bigint"
+)
+RUN_LOG_SCHEMA = (
+    "report_id bigint, job_name string, instance_id string, reported_at timestamp, is_warning boolean, log_text string"
+)
+
 
 def hourly_input_counters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, steps: int = 3, retention_seconds: int = RETENTION_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    steps: int = 3,
+    retention_seconds: int = RETENTION_SECONDS,
 ) -> DataFrame:
     """Count the records read per job and hour into a stored table, step by step, and expire old counters."""
     counters = InputCounters(job_folder(spark, "hourly_input_counters", work_dir) / "counters")
@@ -43,14 +64,36 @@ def stream_hourly_counters(
     Each batch adds to a stored table instead of a watermarked window, so no record is too late to count.
     """
     folder = job_folder(spark, "stream_hourly_counters", work_dir)
-    schema = "job_name string, hour_start timestamp, records_in bigint, blank bigint, discarded bigint, records_out bigint"
-    counters = sum_table(folder / "counters", schema, ["job_name", "hour_start"])
+    counters = sum_table(folder / "counters", OUTCOME_SCHEMA, ["job_name", "hour_start"])
     replay = Replay(folder / "replay", {"messages": _messages(spark, data_dir)}, "msg_id", periods)
     records = discard_matches(wrap_records(frame_datagrams(replay.stream("messages"))), noise)
     replay.feed(for_each_batch(outcome_increments(records), folder / "checkpoint", counters.merge, interval=0))
     return counters.read()
 
 
+def stream_input_counters(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    lateness: str = "7 days",
+    interval: float | None = None,
+) -> DataFrame:
+    """Count a live stream's records per job and hour, for as long as an hour's counter is retained.
+
+    Records that arrive more than `lateness` behind the newest one belong to an expired counter.
+    """
+    folder = job_folder(spark, "stream_input_counters", work_dir)
+
+    def newest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("job_name", "hour_start").agg(F.max("records_in").alias("records_in"))
+
+    counters = StateTable(folder / "counters", "job_name string, hour_start timestamp, records_in bigint", newest)
+    counts = watermarked_hourly_counts(Landing(spark, data_dir).stream("socket_messages", batch_bytes=None), lateness)
+    for_each_batch(counts, folder / "checkpoint", counters.merge, interval, "update").awaitTermination()
+    return counters.read()
+
+
 def stream_timer_batches(
     spark: SparkSession,
     data_dir: str,
@@ -85,15 +128,21 @@ def run_totals_merge(spark: SparkSession, data_dir: str, work_dir: str | None =
 def run_final_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append all log entries to a run log table, and summarise each run with its final status code."""
     reports = _reports(spark, data_dir)
-    schema = "report_id bigint, job_name string, instance_id string, reported_at timestamp, is_warning boolean, log_text string"
-    table = Warehouse.inside(job_folder(spark, "run_final_status", work_dir)).table("run_log", schema)
+    table = Warehouse.inside(job_folder(spark, "run_final_status", work_dir)).table("run_log", RUN_LOG_SCHEMA)
     table.write(runs.distinct_reports(reports, "log"), load_name(reports))
     return runs.final_status(reports)
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what each run read with what each of its configured sinks received."""
-    return runs.reconcile_deliveries(_reports(spark, data_dir), sender_types(Landing(spark, data_dir).read("job_configs")))
+    return runs.reconcile_deliveries(
+        _reports(spark, data_dir), sender_types(Landing(spark, data_dir).read("job_configs"))
+    )
+
+
+def ledger_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the saves that moved an offset back, after which a job delivers some of its input again."""
+    return offset_rewinds(Landing(spark, data_dir).read("offset_ledger"))
 
 
 def approx_message_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

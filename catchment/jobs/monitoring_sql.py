@@ -68,3 +68,15 @@ SELECT job_name, instance_id, sink_type, coalesce(configured, 0)::INT AS senders
 FROM (SELECT * FROM configured FULL JOIN delivered USING (job_name, instance_id, sink_type))
 JOIN runs USING (job_name, instance_id)
 """
+
+STREAM_INPUT_COUNTERS = f"""
+SELECT job_name, date_trunc('hour', {utc("received_at")}) AS hour_start, count(*) AS records_in
+FROM socket_messages GROUP BY 1, 2
+"""
+
+LEDGER_REWINDS = """
+SELECT job_name, resource_name, commit_id, saved_at, read_offset,
+       lag(read_offset) OVER (PARTITION BY job_name, resource_name ORDER BY commit_id) AS previous_offset,
+       previous_offset - read_offset AS rewound
+FROM (SELECT DISTINCT * FROM offset_ledger) QUALIFY rewound > 0
+"""

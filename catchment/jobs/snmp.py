@@ -44,18 +44,27 @@ def snmp_poll_collect(
     assembled = table_rows(pdus, table)
     leading = [POLL_COLUMNS[0], table.index_name, *POLL_COLUMNS[1:]]
     rows = assembled.select(*leading, *(name for name in assembled.columns if name not in leading))
-    sink = Warehouse.inside(job_folder(spark, "snmp_poll_collect", work_dir)).table(table.name, rows.schema.toNullable().toDDL())
+    sink = Warehouse.inside(job_folder(spark, "snmp_poll_collect", work_dir)).table(
+        table.name, rows.schema.toNullable().toDDL()
+    )
     sink.write(rows, load_name(pdus))
     return sink.read()
 
 
-def snmp_value_conversion(spark: SparkSession, data_dir: str, *, fields: Sequence[SnmpField] = DEVICE_SCALARS) -> DataFrame:
+def snmp_value_conversion(
+    spark: SparkSession, data_dir: str, *, fields: Sequence[SnmpField] = DEVICE_SCALARS
+) -> DataFrame:
     """Build each poll's scalar row, converting values to text, scaled floats, integers and addresses."""
     return scalar_rows(_pdus(spark, data_dir), fields).drop("agent_host", "polled_at")
 
 
 def snmp_trap_collect(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, topic: Topic = Topic("traps"), interval: float | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    topic: Topic = Topic("traps"),
+    interval: float | None = None,
 ) -> DataFrame:
     """Deliver the trap stream as flat JSON records. Returns each delivered trap entry by entry."""
     folder = job_folder(spark, "snmp_trap_collect", work_dir)
@@ -81,11 +90,15 @@ def stream_trap_log_context(
 ) -> DataFrame:
     """Attach to each trap the log messages that its device sent around that time, joining two streams."""
     landing, folder = Landing(spark, data_dir), job_folder(spark, "stream_trap_log_context", work_dir)
-    traps = landing.read("snmp_pdus").where("pdu_kind = 'trap'").select("pdu_id", "received_at", host_of("agent").alias("eqpt_ip"))
+    traps = landing.read("snmp_pdus").where("pdu_kind = 'trap'").select(
+        "pdu_id", "received_at", host_of("agent").alias("eqpt_ip")
+    )
     logs = landing.read("socket_messages").select("msg_id", "received_at", host_of("peer").alias("eqpt_ip"), "body")
     replay = Replay(folder / "replay", {"traps": traps, "logs": logs}, "received_at", periods)
     messages = replay.stream("logs").where(~is_blank("body")).withColumnRenamed("body", "message")
-    pairs = pair_nearby(replay.stream("traps").where("eqpt_ip <> ''"), messages, "eqpt_ip", "received_at", within_seconds)
+    pairs = pair_nearby(
+        replay.stream("traps").where("eqpt_ip <> ''"), messages, "eqpt_ip", "received_at", within_seconds
+    )
     output = FolderSink(folder / "pairs")
     replay.feed(for_each_batch(pairs, folder / "checkpoint", output.write, interval=0))
     return output.read("pdu_id bigint, msg_id bigint, eqpt_ip string, lag_micros bigint, message string")

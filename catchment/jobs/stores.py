@@ -92,8 +92,12 @@ def key_value_snapshot_collect(
     landing, folder = Landing(spark, data_dir), job_folder(spark, "key_value_snapshot_collect", work_dir)
     records = JsonFolder(folder / "keys", lambda keys: keys.drop("fields", "items", "scores"))
     snapshot = FolderSink(folder / "snapshot", lambda keys: keys.drop("message"))
-    _collect("cache_scan", landing, folder, KeyValues(landing.read("store_entries"), [store], pattern), records, snapshot)
-    return snapshot.read("entry_key string, entry_type string, fields array<string>, items array<string>, scores array<double>")
+    _collect(
+        "cache_scan", landing, folder, KeyValues(landing.read("store_entries"), [store], pattern), records, snapshot
+    )
+    return snapshot.read(
+        "entry_key string, entry_type string, fields array<string>, items array<string>, scores array<double>"
+    )
 
 
 def _collect(name: str, landing: Landing, folder: Folder, source: StoreSource, *sinks: Sink) -> None:

@@ -24,6 +24,7 @@ from catchment.operators.transforms import (
     tag_matches,
 )
 from catchment.plans.job import Job
+from catchment.session import spread
 from catchment.sinks.base import Sink, deliver
 from catchment.sinks.folders import FolderSink, JsonFolder, LineFolder, Quarantine, TimedBatchFiles
 from catchment.sinks.remote import Topic
@@ -52,7 +53,11 @@ def socket_to_topic(
     landing, folder = Landing(spark, data_dir), job_folder(spark, "socket_to_topic", work_dir)
     sink = topic.sink(folder)
     lines = Feed(frame_datagrams(landing.stream("socket_messages"), split_lines=True))
-    stages = [wrap_records, partial(tag_matches, regex=regex), partial(add_device_details, devices=landing.read("devices"))]
+    stages = [
+        wrap_records,
+        partial(tag_matches, regex=regex),
+        partial(add_device_details, devices=landing.read("devices")),
+    ]
     Job("socket_to_topic", folder, lines, [sink], stages).run(interval)
     return sink.read(
         "msg_id bigint, line_no int, collect_time bigint, collect_ip string, eqpt_ip string, expmatch boolean, "
@@ -101,7 +106,9 @@ def fan_out_with_restart(spark: SparkSession, data_dir: str, work_dir: str | Non
     schema = "msg_id bigint, job_name string, message string"
     archive, mirror = JsonFolder(folder / "archive"), JsonFolder(folder / "mirror")
     table = Warehouse.inside(folder).table("messages", schema)
-    job = Job("fan_out", folder, Feed(frame_datagrams(replay.stream("messages"))), [archive, mirror, _InterruptedOnce(table)])
+    job = Job(
+        "fan_out", folder, Feed(frame_datagrams(replay.stream("messages"))), [archive, mirror, _InterruptedOnce(table)]
+    )
     for _ in replay.releases():
         try:
             job.run()
@@ -196,7 +203,7 @@ def json_batches_to_timed_files(
         order_by=["arrived", "msg_id"],
         leave_out=["arrived", "collect_ip", "expmatch", "line_no"],
     )
-    datagrams = _datagrams(spark, data_dir).withColumn("arrived", F.col("received_at"))
+    datagrams = spread(_datagrams(spark, data_dir)).withColumn("arrived", F.col("received_at"))
     files.write(good_records(wrap_records(datagrams, fields=["collect_time"])), load_name(datagrams))
     index = files.index.read(
         "folder string, job_name string, batch_no bigint, records bigint, "
@@ -236,7 +243,7 @@ def deliver_responses(responses: DataFrame, folder: Folder, max_bytes: int = MAX
     records = wrap_collected(reject_oversize(response_records(responses), max_bytes))
     counts = deliver(records, [JsonFolder(folder / "bodies")], Quarantine(folder / "quarantine"), load_name(responses))
     log = RunLog(folder / "runs", "http_bodies")
-    warning = f"format_string('the response from %s has %d bytes, over the limit of {max_bytes}', url, octet_length(message))"
+    warning = f"format_string('%s sent %d bytes, over the limit of {max_bytes}', url, octet_length(message))"
     log.warn_each(records.where(F.col("error") == OVERSIZE).selectExpr(warning))
     log.counts(counts.read, counts.parsed, [(JsonFolder.kind, counts.delivered)])
     log.close("success")
@@ -248,11 +255,12 @@ def http_bodies_collect(
 ) -> DataFrame:
     """Deliver fetched response bodies up to a size limit, and report each fetch's outcome."""
     folder = job_folder(spark, "http_bodies_collect", work_dir)
+    outcome = f"CASE error WHEN '{OVERSIZE}' THEN 'oversize' WHEN '{BLANK}' THEN 'blank' ELSE 'delivered' END"
     return deliver_responses(Landing(spark, data_dir).read("pages"), folder, max_bytes).select(
         "page_id",
         "url",
         byte_size("message").alias("body_bytes"),
-        F.expr(f"CASE error WHEN '{OVERSIZE}' THEN 'oversize' WHEN '{BLANK}' THEN 'blank' ELSE 'delivered' END AS outcome"),
+        F.expr(outcome).alias("outcome"),
         F.expr("if(error IS NULL, message, NULL) AS message"),
     )
 
@@ -262,4 +270,4 @@ def _datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tagged_datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_matches(good_records(wrap_records(_datagrams(spark, data_dir))), ALERT_REGEX)
+    return tag_matches(good_records(wrap_records(spread(_datagrams(spark, data_dir)))), ALERT_REGEX)

@@ -25,7 +25,7 @@ from catchment.sources.connections import Database
 from catchment.sources.dated import TableFamily, expected_tables
 from catchment.sources.landing import Landing
 from catchment.sources.table_sets import DatabaseTables, LandedTables, StackedTables, TableSet
-from catchment.sources.tables import RowsAfterCount, RowsAfterKey, work_list
+from catchment.sources.tables import KeylessRows, RowsAfterCount, RowsAfterKey, work_list
 from catchment.storage.folders import Folder, job_folder
 
 AUDIT_TABLES = ("access_audit", "vpn_sessions", "badge_swipes")
@@ -41,7 +41,13 @@ SYNC_MAPPING = {
     "collect_ip": "collected_by",
     "badge_no": "badge",
 }
-KEY_SYNC_MAPPING = {"row_id": "id", "eqpt_ip": "device_ip", "account": "user_name", "amount": "amount", "remark": "note"}
+KEY_SYNC_MAPPING = {
+    "row_id": "id",
+    "eqpt_ip": "device_ip",
+    "account": "user_name",
+    "amount": "amount",
+    "remark": "note",
+}
 KEY_SYNC_TARGET = "id bigint, device_ip string, spare string, user_name string, amount string, note string"
 ORDER_MAPPING = {
     "o_orderkey": "order_id",
@@ -173,6 +179,21 @@ def query_template_copy(
     return sink.read(shape(wrap_database_rows(rows.all_records())).schema)
 
 
+def keyless_table_collect(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    table: str = "lineitem",
+    order: Sequence[str] = ("l_orderkey",),
+) -> DataFrame:
+    """Collect the new rows of a table that has no unique key, by row number, repeated rows included."""
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "keyless_table_collect", work_dir)
+    copy = FolderSink(folder / table, lambda records: records.select("message.*"))
+    _collect("keyless_sync", landing, folder, KeylessRows(LandedTables(landing), [table], order), copy)
+    return copy.read(landing.read(table).schema)
+
+
 def collection_work_list(spark: SparkSession, data_dir: str, *, tables: Sequence[str] = REQUESTED_TABLES) -> DataFrame:
     """Compare the source's tables and row counts with the request and the ledger to see what is due."""
     landing = Landing(spark, data_dir)
@@ -182,7 +203,9 @@ def collection_work_list(spark: SparkSession, data_dir: str, *, tables: Sequence
 def row_number_pages(spark: SparkSession, data_dir: str, *, page_rows: int = 100) -> DataFrame:
     """Cut the unread rows of every source table into pages for offset and limit reads."""
     landing = Landing(spark, data_dir)
-    return unread_pages(landing.read("source_rows"), saved_progress(landing, "table_sync"), "tbl_name", "row_id", page_rows)
+    return unread_pages(
+        landing.read("source_rows"), saved_progress(landing, "table_sync"), "tbl_name", "row_id", page_rows
+    )
 
 
 def key_range_slices(

@@ -92,3 +92,5 @@ SELECT tbl_name, row_id, whole AS attempts, number AS amount, name AS account,
        list_concat(if(number IS NULL, ['amount'], []), if(whole IS NULL, ['attempts'], [])) AS bad_fields
 FROM parsed
 """
+
+KEYLESS_TABLE_COLLECT = "SELECT * FROM lineitem"

@@ -62,7 +62,9 @@ def topic_to_topic_relay(
     consumer = TopicConsumer(landing.stream("topic_messages").where(subscribed), starts, ledger, "relay")
     stages = [wrap_collected, partial(discard_matches, regex=noise), partial(label, key="zone", value="core")]
     Job("relay", folder, consumer, [sink], stages).run(interval)
-    return sink.read("topic string, partition_no int, msg_offset bigint, collect_time bigint, message string, zone string")
+    return sink.read(
+        "topic string, partition_no int, msg_offset bigint, collect_time bigint, message string, zone string"
+    )
 
 
 def topic_avro_to_search_index(
@@ -93,8 +95,10 @@ def topic_avro_to_search_index(
 
     deliveries = Landing(spark, data_dir).stream("topic_messages").where("payload IS NOT NULL")
     sink = index.sink(folder)
-    Job("avro_index", folder, Feed(distinct_messages(deliveries, [topic]), documents), [sink], [wrap_collected]).run(interval)
-    stored = StructType.fromDDL("partition_no int, msg_offset bigint, decoded boolean, raw binary").add("record", record_type)
+    feed = Feed(distinct_messages(deliveries, [topic]), documents)
+    Job("avro_index", folder, feed, [sink], [wrap_collected]).run(interval)
+    stored = StructType.fromDDL("partition_no int, msg_offset bigint, decoded boolean, raw binary")
+    stored.add("record", record_type)
     pairs = "sort_array(transform(map_entries(record.`{0}`), e -> concat(e.key, '=', string(e.value)))) AS `{0}`"
     fields = [(pairs if isinstance(f.dataType, MapType) else "record.`{0}`").format(f.name) for f in record_type]
     return sink.read(stored).selectExpr("partition_no", "msg_offset", "decoded", *fields, "raw")
@@ -103,7 +107,11 @@ def topic_avro_to_search_index(
 def gbk_to_utf8(spark: SparkSession, data_dir: str, *, topic: str = "legacy_gbk") -> DataFrame:
     """Convert a topic's messages from GBK to Unicode text, keeping the bytes of those that do not decode."""
     return decode_gbk(_payloads(spark, data_dir, topic), "payload", "message").selectExpr(
-        "partition_no", "msg_offset", "message IS NOT NULL AS decoded", "message", "if(message IS NULL, payload, NULL) AS raw"
+        "partition_no",
+        "msg_offset",
+        "message IS NOT NULL AS decoded",
+        "message",
+        "if(message IS NULL, payload, NULL) AS raw",
     )
 
 
@@ -111,7 +119,10 @@ def unicode_unescape(spark: SparkSession, data_dir: str, *, topic: str = "audit_
     """Turn the Unicode escapes and angle bracket entities of audit messages back into characters."""
     texts = _payloads(spark, data_dir, topic).withColumn("text", utf8_or_null("payload")).where("text IS NOT NULL")
     return texts.select(
-        "partition_no", "msg_offset", unescape_unicode("text").alias("message"), count_unicode_escapes("text").alias("escapes")
+        "partition_no",
+        "msg_offset",
+        unescape_unicode("text").alias("message"),
+        count_unicode_escapes("text").alias("escapes"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from catchment.errors import SettingError
 from catchment.operators.joins import lookup
-from catchment.operators.ordered import SPAN, OrderedGroups
+from catchment.operators.ordered import SPAN, OrderedGroups, join_spans
 
 
 def assign_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], batch_len: int = 1000) -> DataFrame:
@@ -84,7 +84,7 @@ def close_batches(
         for head, outcomes in zip(group["head"], group["outcomes"]):
             openings.append(list(opening))
             opening = limits.after(opening, head.values.to_numpy(), outcomes.values.to_numpy().reshape(-1, 3))
-        return group.select([*keys, SPAN]).append_column("opening", pa.array(openings, pa.list_(pa.int64())))
+        return pa.table({SPAN: group[SPAN], "opening": openings})
 
     def cut(span: pa.Table) -> pa.Table:
         opening = _Opening(*(span["opening"][0].as_py() or ())) if "opening" in span.column_names else _Opening()
@@ -104,9 +104,9 @@ def close_batches(
     spans = groups.rows
     if groups.is_split:
         summary_schema = schema([*keys, SPAN], "head array<bigint>, outcomes array<bigint>")
-        summaries = groups.split_rows().groupBy(*keys, SPAN).applyInArrow(summarise, summary_schema)
-        openings = summaries.groupBy(*keys).applyInArrow(chain, schema([*keys, SPAN], "opening array<bigint>"))
-        spans = groups.join_spans(spans, openings)
+        summaries = groups.split_rows.groupBy(*keys, SPAN).applyInArrow(summarise, summary_schema)
+        openings = summaries.groupBy(*keys).applyInArrow(chain, schema([SPAN], "opening array<bigint>"))
+        spans = join_spans(spans, openings)
     mark = fields[order[-1]].dataType.simpleString()
     piece_schema = schema([*keys, SPAN], f"batch_no bigint, records bigint, bytes bigint, first {mark}, last {mark}")
     batches = spans.groupBy(*keys, SPAN).applyInArrow(cut, piece_schema)

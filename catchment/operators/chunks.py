@@ -30,7 +30,10 @@ def cut_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     # One pass over the file; a `substring` per chunk would copy the whole file for each.
     rest = f"decode(substring(file_bytes, int(from_offset) + 1), '{BYTE_CHARSET}')"
     slices = files.selectExpr("*", "bigint(length(file_bytes)) AS file_size").selectExpr(
-        "file_path", "file_size", "from_offset", f"posexplode(regexp_extract_all({rest}, '(?s).{{1,{chunk_bytes}}}', 0))"
+        "file_path",
+        "file_size",
+        "from_offset",
+        f"posexplode(regexp_extract_all({rest}, '(?s).{{1,{chunk_bytes}}}', 0))",
     )
     start = f"from_offset + bigint(pos) * {chunk_bytes}"
     return slices.withColumn("chunk_base64", base64_text(F.encode("col", BYTE_CHARSET))).selectExpr(

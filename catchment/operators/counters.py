@@ -34,7 +34,9 @@ class InputCounters:
 
     def add(self, records: DataFrame, portion: str) -> None:
         """Count records by their job_name and received_at."""
-        increments = records.selectExpr("job_name", "1L AS records_in", "received_at AS first_at", "received_at AS last_at")
+        increments = records.selectExpr(
+            "job_name", "1L AS records_in", "received_at AS first_at", "received_at AS last_at"
+        )
         self._table.merge(increments.withColumn("hour_start", floor_time("first_at", HOUR_SECONDS)), portion)
 
     def expire(self, retention_seconds: int = RETENTION_SECONDS) -> None:
@@ -52,7 +54,9 @@ class InputCounters:
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("job_name", "hour_start").agg(
-            F.expr("sum(records_in) AS records_in"), F.expr("min(first_at) AS first_at"), F.expr("max(last_at) AS last_at")
+            F.expr("sum(records_in) AS records_in"), F.expr("min(first_at) AS first_at"), F.expr(
+                "max(last_at) AS last_at"
+            )
         )
 
 
@@ -77,3 +81,9 @@ def window_increments(records: DataFrame, seconds: int) -> DataFrame:
         F.lit(1).alias("records"),
         byte_size("message").alias("body_bytes"),
     )
+
+
+def watermarked_hourly_counts(stream: DataFrame, lateness: str) -> DataFrame:
+    """Running counts per job and hour in Spark's state store, which forgets an hour after `lateness`."""
+    hours = stream.withWatermark("received_at", lateness).groupBy("job_name", F.window("received_at", "1 hour"))
+    return hours.count().selectExpr("job_name", "window.start AS hour_start", "count AS records_in")

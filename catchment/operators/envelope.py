@@ -68,7 +68,7 @@ def wrap_records(
     collector: str | None = None,
     origin: str | None = None,
 ) -> DataFrame:
-    """Put raw records into the envelope and mark blank text as bad.
+    """Put raw records into the envelope and mark blank and missing messages as bad.
 
     `fields` chooses among collect_time (epoch milliseconds), collect_ip and eqpt_ip; `expmatch` always
     starts as true. `prefix` goes before the names message and collect_time. `collector`, `origin` and
@@ -86,8 +86,8 @@ def wrap_records(
         "collect_ip": given("collect_ip", collector),
         "eqpt_ip": given("origin", origin),
     }
-    if has_text(records):
-        records = reject(records, is_blank("message"), BLANK)
+    if "message" in known:
+        records = reject(records, is_blank("message") if has_text(records) else F.isnull("message"), BLANK)
     wrapped = records.withColumns({**envelope, "expmatch": F.lit(True)}).drop(
         "origin", "received_at", *(name for name in ENVELOPE_FIELDS if name not in fields)
     )

@@ -36,7 +36,8 @@ TYPE_SIZES = {
 }
 
 _NUMBER = wire.unsigned("value")
-_INTEGER = f"CASE WHEN read_as LIKE 'unsigned%' THEN {_NUMBER} WHEN read_as LIKE 'signed%' THEN {wire.signed('value')} END"
+_INTEGER = f"""CASE WHEN read_as LIKE 'unsigned%' THEN {_NUMBER}
+    WHEN read_as LIKE 'signed%' THEN {wire.signed("value")} END"""
 _FLOAT = f"if(read_as LIKE 'float%', {wire.ieee_float('value')}, NULL)"
 _TEXT = f"""CASE
     WHEN read_as = 'boolean' THEN string(value = X'01')
@@ -61,7 +62,11 @@ def record_fields(records: DataFrame) -> DataFrame:
     """One row per field of `record_values`: field_no from 1, enterprise, element and the bytes (`value`)."""
     zipped = records.selectExpr("* EXCEPT (layout, values)", "posexplode(arrays_zip(layout, values))")
     return zipped.selectExpr(
-        "* EXCEPT (pos, col)", "pos + 1 AS field_no", "col.layout.enterprise", "col.layout.element", "col.values AS value"
+        "* EXCEPT (pos, col)",
+        "pos + 1 AS field_no",
+        "col.layout.enterprise",
+        "col.layout.element",
+        "col.values AS value",
     )
 
 
@@ -82,6 +87,8 @@ def type_fields(fields: DataFrame, dictionary: DataFrame) -> DataFrame:
     untyped = " AND ".join(f"{name} IS NULL" for name in typed)
     return (
         described.withColumns(typed)
-        .withColumns({"raw_value": F.expr(f"if({untyped}, value, NULL)"), "type_name": F.expr("ifnull(type_name, 'unknown')")})
+        .withColumns(
+            {"raw_value": F.expr(f"if({untyped}, value, NULL)"), "type_name": F.expr("ifnull(type_name, 'unknown')")}
+        )
         .drop("value", "sizes", "read_as")
     )

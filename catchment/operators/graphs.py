@@ -94,7 +94,7 @@ def chain_roots(links: DataFrame, order: Sequence[str], block_rows: int = BLOCK_
     resolved = latest.where("parent IS NULL")
     while not (waiting := latest.where("parent IS NOT NULL")).isEmpty():
         targets = resolved.unionByName(waiting).selectExpr("node AS parent", "struct(parent, origin, hops) AS up")
-        jumped = lookup(waiting, targets, ["parent"]).withColumns(
+        jumped = waiting.join(targets, "parent", "left").withColumns(
             {
                 "parent": F.col("up.parent"),
                 "origin": F.expr("if(up IS NULL, origin, up.origin)"),

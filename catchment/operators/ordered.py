@@ -8,38 +8,43 @@ and a row's span is a pure function of the row, so a task that is run again sees
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from catchment.functions.columns import quoted
-from catchment.functions.json_text import JSON_OPTIONS
 from catchment.session import cached, is_small
 
 SPAN = "_span"
 SPAN_ROWS_SETTING = "spark.catchment.rowsPerSpan"
-DEFAULT_SPAN_ROWS = 100_000
+DEFAULT_SPAN_ROWS = 50_000
 
-# Beyond this many spans they grow instead of multiplying. It bounds the cut points and the summaries.
-MAX_SPANS = 32_768
+# Beyond about this many cuts, spans grow instead of multiplying. It bounds all that is broadcast here.
+MAX_CUTS = 50_000
 _SAMPLES_PER_SPAN = 16
 
 
 class OrderedGroups:
     """`rows` grouped by the columns `keys` and ordered by the columns `order`, which leave no ties.
 
-    The attribute `rows` has the extra column `SPAN`. It rises along a group that was cut and is null
-    in a group that was not.
+    The attribute `rows` has the extra column `SPAN`, which is null in a group that was not cut. Elsewhere
+    it rises along the group, and no two groups share a value. `split_rows` are the rows that have one.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = [quoted(name) for name in order]
-        place = F.struct(*self.keys, *self.order)
-        cuts = None if is_small(rows) else _cut_points(rows.select(place.alias("place")))
+        cuts = None if is_small(rows) else self._cut_points(rows)
         self.is_split = cuts is not None
-        span = _span_of(place, self.keys, cuts) if self.is_split else F.lit(None).cast("int")
-        self.rows = rows.withColumn(SPAN, span)
+        if self.is_split:
+            spanned = self._with_spans(rows, cuts)
+            self.rows = spanned.drop("_first_span")
+            self.split_rows = spanned.where("_first_span IS NOT NULL").drop("_first_span")
+        else:
+            self.rows = rows.withColumn(SPAN, F.expr("bigint(NULL)"))
+            self.split_rows = None
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's number within its group, from 1."""
@@ -47,9 +52,9 @@ class OrderedGroups:
         rows = self.rows.withColumn(name, within_span.cast("bigint"))
         if not self.is_split:
             return rows.drop(SPAN)
-        sizes = self.split_rows().groupBy(*self.keys, SPAN).count()
+        sizes = self.split_rows.groupBy(SPAN, *self.keys).count()
         earlier = F.sum("count").over(_earlier_rows(self.keys, [F.asc(SPAN)]))
-        rows = self.join_spans(rows, sizes.select(*self.keys, SPAN, earlier.alias("_earlier")))
+        rows = join_spans(rows, sizes.select(SPAN, earlier.alias("_earlier")))
         return rows.withColumn(name, F.col(name) + F.zeroifnull("_earlier")).drop(SPAN, "_earlier")
 
     def with_previous(self, name: str, value: Column) -> DataFrame:
@@ -60,58 +65,50 @@ class OrderedGroups:
         """Add the nearest non-null `value` among the later rows of the group."""
         return self._with_nearest(name, value, F.desc, F.min_by)
 
-    def split_rows(self) -> DataFrame:
-        """The rows of the groups that were cut. They form at most two (group, span) pairs per cut."""
-        return self.rows.where(F.isnotnull(SPAN))
-
-    def join_spans(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Attach a summary of `split_rows` per group and span. `MAX_SPANS` bounds the broadcast."""
-        pair = F.struct(*self.keys, SPAN)
-        summary = summary.withColumn("_pair", pair).drop(*self.keys, SPAN)
-        return rows.withColumn("_pair", pair).join(F.broadcast(summary), "_pair", "left").drop("_pair")
-
     def _with_nearest(self, name: str, value: Column, direction, outermost) -> DataFrame:
         within_span = _earlier_rows([*self.keys, SPAN], [direction(column) for column in self.order])
         rows = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(within_span))
         if not self.is_split:
             return rows.drop(SPAN)
         edge = outermost(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        edges = self.split_rows().groupBy(*self.keys, SPAN).agg(edge.alias("_edge"))
+        edges = self.split_rows.groupBy(SPAN, *self.keys).agg(edge.alias("_edge"))
         carried = F.last("_edge", ignorenulls=True).over(_earlier_rows(self.keys, [direction(SPAN)]))
-        rows = self.join_spans(rows, edges.select(*self.keys, SPAN, carried.alias("_carried")))
+        rows = join_spans(rows, edges.select(SPAN, carried.alias("_carried")))
         return rows.withColumn(name, F.coalesce(name, "_carried")).drop(SPAN, "_carried")
 
+    def _cut_points(self, rows: DataFrame) -> pa.Table | None:
+        """The groups to cut, each with the sorted places (`_cuts`) at which a new span begins."""
+        span_rows = int(rows.sparkSession.conf.get(SPAN_ROWS_SETTING, str(DEFAULT_SPAN_ROWS)))
+        stride = min(_SAMPLES_PER_SPAN, span_rows)
+        places = rows.select(*self.keys, F.struct(*self.order).alias("_place"))
+        with cached(places.sample(stride / span_rows, seed=1)) as sample:
+            sampled = sample.count()
+            if sampled <= stride:
+                return None
+            bounded = sample.sample(min(1.0, MAX_CUTS * stride / sampled), seed=2)
+            spaced = f"filter(sort_array(collect_list(_place)), (place, i) -> i > 0 AND pmod(i, {stride}) = 0)"
+            cuts = bounded.groupBy(*self.keys).agg(F.expr(spaced).alias("_cuts")).where("size(_cuts) > 0").toArrow()
+        return cuts if cuts.num_rows else None
+
+    def _with_spans(self, rows: DataFrame, cuts: pa.Table) -> DataFrame:
+        """Count the cuts at or before each row by a binary search, unrolled so that Spark compiles it."""
+        spans = pc.list_value_length(cuts["_cuts"]).to_numpy().astype(np.int64) + 1
+        numbered = cuts.append_column("_first_span", pa.array(np.cumsum(spans) - spans))
+        others = {key: f"_key{index}" for index, key in enumerate(self.keys)}
+        groups = rows.sparkSession.createDataFrame(numbered).withColumnsRenamed(others)
+        same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in others.items()))
+        rows = rows.join(F.broadcast(groups), same_group, "left")
+        rows = rows.withColumns({"_place": F.struct(*self.order), SPAN: F.lit(0)})
+        for bit in reversed(range(int(spans.max() - 1).bit_length())):
+            further = f"{SPAN} + {2**bit}"
+            rows = rows.withColumn(SPAN, F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {SPAN})"))
+        return rows.withColumn(SPAN, F.expr(f"_first_span + {SPAN}")).drop("_cuts", "_place", *others.values())
+
+
+def join_spans(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach a summary that has one row per `SPAN`. There are at most two spans for each cut."""
+    return rows.join(F.broadcast(summary), SPAN, "left")
+
 
 def _earlier_rows(partition: Sequence[str], order: Sequence[Column]):
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _cut_points(places: DataFrame) -> Column | None:
-    """A sorted constant array of evenly spaced places, or None if all rows fit one span."""
-    span_rows = int(places.sparkSession.conf.get(SPAN_ROWS_SETTING, str(DEFAULT_SPAN_ROWS)))
-    stride = min(_SAMPLES_PER_SPAN, span_rows)
-    with cached(places.sample(stride / span_rows, seed=1)) as sample:
-        sampled = sample.count()
-        if sampled < 2 * stride:
-            return None
-        bounded = sample.sample(min(1.0, MAX_SPANS * stride / sampled), seed=2)
-        spaced = F.expr(f"filter(sort_array(collect_list(place)), (place, i) -> pmod(i + 1, {stride}) = 0)")
-        cuts = bounded.agg(F.to_json(spaced, JSON_OPTIONS)).first()[0]
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(places.schema["place"].dataType), JSON_OPTIONS))
-
-
-def _span_of(place: Column, keys: Sequence[str], cuts: Column) -> Column:
-    """The number of cuts at or before `place`, by binary search. Null unless a cut falls in its group."""
-    steps = F.lit([2**bit for bit in reversed(range(MAX_SPANS.bit_length() + 1))])
-    needed = (F.log2(F.array_size(cuts) + 1) + 1).cast("int")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    def in_group(cut: Column) -> Column:
-        return F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys)
-
-    def finish(passed: Column) -> Column:
-        return F.when(in_group(F.get(cuts, passed - 1)) | in_group(F.get(cuts, passed)), passed)
-
-    return F.aggregate(F.slice(steps, -needed, needed), F.lit(0), advance, finish)

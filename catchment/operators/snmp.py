@@ -152,7 +152,9 @@ def trap_records(pdus: DataFrame) -> DataFrame:
     def text_of(varbind: Column) -> Column:
         kind = varbind["asn_type"]
         return (
-            F.when(kind.isin("OctetString", "ObjectIdentifier"), F.ifnull(utf8_repaired(varbind["bytes_value"]), F.lit("")))
+            F.when(
+                kind.isin("OctetString", "ObjectIdentifier"), F.ifnull(utf8_repaired(varbind["bytes_value"]), F.lit(""))
+            )
             .when(kind == "Null", "")
             .otherwise(F.zeroifnull(varbind["num_value"]).cast("string"))
         )

@@ -113,7 +113,9 @@ def element_values(laid_out: DataFrame, elements: Mapping[str, Sequence[int]]) -
         fixed = wire.field("record", f"offsets[{index}]", f"layout[{index}].size")
         return f"if(walked IS NULL, {fixed}, walked[{index}])"
 
-    sets = _data_sets(laid_out).withColumn("standard", F.expr("transform(layout, f -> if(f.enterprise = 0, f.element, -1))"))
+    sets = _data_sets(laid_out).withColumn(
+        "standard", F.expr("transform(layout, f -> if(f.enterprise = 0, f.element, -1))")
+    )
     indexed = sets.selectExpr("* EXCEPT (standard)", *(f"{index_sql(ids)} AS {name}" for name, ids in elements.items()))
     values = {name: F.expr(value_sql(name)) for name in elements}
     return _records(indexed).withColumns(values).drop("layout", "record", "offsets", "walked")
@@ -169,5 +171,7 @@ def _records(sets: DataFrame) -> DataFrame:
     slots = f"ifnull(walked, array_repeat(cast(NULL AS array<binary>), int(length(content) DIV nullif({size}, 0))))"
     records = sets.selectExpr("* EXCEPT (walked)", f"posexplode({slots}) AS (slot, walked)")
     return records.selectExpr(
-        "* EXCEPT (content, slot)", "slot + 1 AS record_no", f"{wire.field('content', f'slot * {size}', size)} AS record"
+        "* EXCEPT (content, slot)",
+        "slot + 1 AS record_no",
+        f"{wire.field('content', f'slot * {size}', size)} AS record",
     )

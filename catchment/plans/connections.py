@@ -18,7 +18,9 @@ _FILE_SCHEMES = (None, "ftp", "sftp")
 
 def database_of(settings: Settings, connections: int) -> Database | None:
     """From a JDBC `url`, a `datasource` string, or host, port, database, user and password."""
-    address = settings.get("url", "datasource", "addr", "host") or (settings.get("ip") if settings.get("user") else None)
+    address = settings.get("url", "datasource", "addr", "host") or (
+        settings.get("ip") if settings.get("user") else None
+    )
     if address is None:
         return None
     login = {"user": settings.get("user"), "password": settings.get("password"), "connections": connections}
@@ -35,7 +37,9 @@ def database_of(settings: Settings, connections: int) -> Database | None:
 def kerberos_of(settings: Settings) -> Kerberos | None:
     if not settings.get("kerberos_enable"):
         return None
-    return Kerberos(*(settings.require(f"kerberos_{name}") for name in ("username", "realm", "keytabpath", "servicename")))
+    return Kerberos(
+        *(settings.require(f"kerberos_{name}") for name in ("username", "realm", "keytabpath", "servicename"))
+    )
 
 
 def brokers_of(settings: Settings) -> Brokers | None:

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catchment.operators.envelope import wrap_records
 from catchment.operators.transforms import Stage, apply_stages
+from catchment.session import spread
 from catchment.sinks.base import Counts, Sink, deliver
 from catchment.sinks.folders import Quarantine
 from catchment.sources.base import Feed, PullSource
-from catchment.storage.folders import Folder
+from catchment.storage.folders import Folder, own_scratch
 from catchment.storage.ledger import Ledger
 from catchment.storage.run_log import RunLog
 from catchment.streaming.triggers import for_each_batch, ticks
@@ -64,6 +65,7 @@ class Job:
             return for_each_batch(self.source.stream, checkpoint, self._collect_batch, interval)
         return for_each_batch(ticks(self.folder.spark), checkpoint, lambda *_: self._collect_pass(), interval)
 
+    @own_scratch()
     def _collect_pass(self) -> None:
         current = self.ledger.begin(self.name, self.source.plan)
         plan = current.plan
@@ -72,8 +74,9 @@ class Job:
         self._deliver(self.source.read(plan), current.name)
         self.ledger.commit(current)
 
+    @own_scratch()
     def _collect_batch(self, batch: DataFrame, delivery: str) -> None:
-        with self.source.records(batch, delivery) as records:
+        with self.source.records(spread(batch), delivery) as records:
             self._deliver(records, delivery)
 
     def _deliver(self, records: DataFrame, delivery: str) -> None:

@@ -92,11 +92,15 @@ def _archives(settings: Settings, context: StageContext) -> PullSource:
 
 
 def _binary(settings: Settings, context: StageContext) -> PullSource:
-    return _file_source(files.BinaryChunks, settings, context, chunk_bytes=settings.get("readerbuf_size", default=CHUNK_BYTES))
+    return _file_source(
+        files.BinaryChunks, settings, context, chunk_bytes=settings.get("readerbuf_size", default=CHUNK_BYTES)
+    )
 
 
 def _encrypted(settings: Settings, context: StageContext) -> PullSource:
-    return _file_source(files.EncryptedLines, settings, context, key=settings.require("key"), encoding=_encoding(settings))
+    return _file_source(
+        files.EncryptedLines, settings, context, key=settings.require("key"), encoding=_encoding(settings)
+    )
 
 
 def _web_service(settings: Settings, context: StageContext) -> PullSource:
@@ -154,13 +158,17 @@ def _wide_columns(settings: Settings, context: StageContext) -> PullSource:
 
 
 def _key_values(settings: Settings, context: StageContext) -> PullSource:
-    return stores.KeyValues(*_store(settings, context, "NOT IN ('document', 'row')"), settings.get("pattern", default="*"))
+    return stores.KeyValues(
+        *_store(settings, context, "NOT IN ('document', 'row')"), settings.get("pattern", default="*")
+    )
 
 
 def _topic(settings: Settings, context: StageContext) -> Feed:
     names, start = settings.list("topic", "topics"), settings.get("read_from", default="oldest").lower()
     if brokers := brokers_of(settings):
-        messages = topics.kafka_messages(context.spark, topics.kafka_options(brokers, names, start, settings.get("groupid")))
+        messages = topics.kafka_messages(
+            context.spark, topics.kafka_options(brokers, names, start, settings.get("groupid"))
+        )
     elif url := settings.get("url"):
         messages = topics.pulsar_messages(context.spark, url, names, start)
     else:

@@ -16,7 +16,9 @@ from catchment.storage.folders import Folder
 
 def _timed_files(settings: Settings, context: StageContext) -> Sink:
     """`send_path` is a folder whose last levels may follow a time pattern; by default they follow the day."""
-    base, *pattern = re.split(r"/(?=[^/]*%)", settings.get("send_path", "path", default=context.folder.path), maxsplit=1)
+    base, *pattern = re.split(
+        r"/(?=[^/]*%)", settings.get("send_path", "path", default=context.folder.path), maxsplit=1
+    )
     return TimedBatchFiles(Folder(context.spark, base), *pattern, batch_len=context.config.limits["batch_len"])
 
 
@@ -41,7 +43,9 @@ def _relational(settings: Settings, context: StageContext, prefer: str) -> Sink:
     shape: Stage = partial(map_to_target, mapping=mapping, prefer=prefer) if mapping else collection_rows
     limits = context.config.limits
     if database := database_of(settings, limits["maxprocs"]):
-        return database_sink(context.folder, database, settings.require("table", "tablename"), shape, limits["batch_len"])
+        return database_sink(
+            context.folder, database, settings.require("table", "tablename"), shape, limits["batch_len"]
+        )
     return FolderSink(context.folder, shape)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,20 @@ Result = TypeVar("Result")
 SMALL_BYTES_SETTING = "spark.catchment.smallTableBytes"
 DEFAULT_SMALL_BYTES = 4 * 1024 * 1024
 
+# Caches here are short-lived and mostly text, which their codecs cannot shrink. No later step relies on
+# their partitioning, so adaptive execution may size it.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+# Spark does not cut files into splits below the first size. Heavy work is worth a task at the second.
+_SPLIT_BYTES = 4 * 1024 * 1024
+_HEAVY_TASK_BYTES = 256 * 1024
+
+# Jobs run side by side, and one must not take the passing settings of another for the user's.
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     name: str = "catchment", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,24 +51,26 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and restore the user's values afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings inside the block and restore the user's values afterwards. Keep it short."""
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` inside the block. Lineage is kept, so a lost executor only costs recomputation."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -69,11 +86,15 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) ->
     return [future.result() for future in running]
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of settings or log entries. It enters the plan as a local relation of known size."""
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """Rows of Python values under a Spark schema, in Arrow."""
     struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table of settings. It enters the plan as a local relation of known size."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -86,3 +107,10 @@ def is_small(rows: DataFrame) -> bool:
     """Whether everything that `rows` reads is known to fit a broadcast or a single task. Runs no job."""
     limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
     return input_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """`rows` on all cores, ahead of heavy work per row. Only input too small to fill them is shuffled."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _HEAVY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _SPLIT_BYTES + 1) else rows

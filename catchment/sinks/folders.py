@@ -152,7 +152,9 @@ class TimedBatchFiles(Sink):
 
     def write(self, records: DataFrame, delivery: str) -> None:
         time = _collected_at(records)
-        placed = records.withColumns({"folder": strftime(time, self.pattern), "position": F.struct(*self.order_by or [time])})
+        placed = records.withColumns(
+            {"folder": strftime(time, self.pattern), "position": F.struct(*self.order_by or [time])}
+        )
         rendered = json_records(placed.drop(*self.leave_out), [*self.partition_by, "position"])
         if not self.order_by:
             rendered = rendered.withColumn("position", F.struct("position.*", F.xxhash64("value")))

@@ -55,7 +55,9 @@ class Warehouse:
         if has_data and partition_by:
             self.spark.catalog.recoverPartitions(table)
 
-    def table(self, name: str, schema: str, shape: Stage | None = None, partition_by: Sequence[str] = ()) -> "TableSink":
+    def table(
+        self, name: str, schema: str, shape: Stage | None = None, partition_by: Sequence[str] = ()
+    ) -> "TableSink":
         """A sink for the table `name`, which is created with `schema` if absent."""
         self.create_table(name, schema, partition_by)
         return TableSink(self.spark, self.qualified(name), shape)

@@ -59,7 +59,9 @@ def expected_tables(spark: SparkSession, families: Sequence[TableFamily], as_of:
         (family.prefix, *LAYOUTS[family.layout.upper()], family.step, family.first_period(), family.period_of(as_of))
         for family in families
     ]
-    table = literal_table(spark, settings, "family string, pattern string, unit string, step int, first date, open date")
+    table = literal_table(
+        spark, settings, "family string, pattern string, unit string, step int, first date, open date"
+    )
     stride = "make_interval(if(unit = 'year', step, 0), if(unit = 'month', step, 0), 0, if(unit = 'day', step, 0))"
     periods = table.where("first < open").selectExpr("*", f"explode(sequence(first, open, {stride})) AS period_start")
     return periods.where("period_start < open").selectExpr(

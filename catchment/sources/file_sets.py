@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from catchment.functions.text import matches
 from catchment.operators.expand import expand
 from catchment.operators.joins import lookup
-from catchment.session import is_small
 from catchment.sources.connections import FileRoot
 from catchment.sources.landing import escape_glob
 
@@ -83,6 +82,7 @@ class FolderTree(FileSet):
         self.spark = spark
         self.root = root if isinstance(root, FileRoot) else FileRoot(os.fspath(root))
         self.block_bytes = block_bytes
+        self._cores = spark.sparkContext.defaultParallelism
         self._options = self.root.options()
         address = urlsplit(self.root.address)
         default = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
@@ -91,7 +91,8 @@ class FolderTree(FileSet):
         self.ranged = system.scheme == "file" if ranged is None else ranged
 
     def listing(self) -> DataFrame:
-        return self._load([self.root.address]).drop("file_bytes")
+        # No file is opened, so Spark's allowance of a few files per task would only waste tasks.
+        return self._load([self.root.address]).drop("file_bytes").coalesce(self._cores)
 
     def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
         paths = [self.root.address]
@@ -104,9 +105,8 @@ class FolderTree(FileSet):
     def line_blocks(self, wanted: DataFrame, pattern: str, max_line_bytes: int, rewind: bool) -> DataFrame:
         if not self.ranged:
             return super().line_blocks(wanted, pattern, max_line_bytes, rewind)
-        files = lookup(self.listing().drop("file_size"), wanted, ["file_path"], "inner")
         starts = f"explode(sequence(from_offset, to_offset - 1, {self.block_bytes})) AS _start"
-        ranges = files.selectExpr("*", starts).selectExpr(
+        ranges = wanted.selectExpr("*", starts).selectExpr(
             "*",
             "file_path AS _path",
             f"{'0L' if rewind else 'from_offset'} AS _floor",
@@ -114,12 +114,11 @@ class FolderTree(FileSet):
             f"_start + {self.block_bytes} >= to_offset AS _is_last",
         )
         # Ranges are tiny rows that stand for much work, so their tasks must not be merged by size.
-        tasks = self.spark.sparkContext.defaultParallelism * (1 if is_small(files) else 4)
         return expand(
-            ranges.repartition(tasks, "file_path", "_start"),
+            ranges.repartition(self._cores, "file_path", "_start"),
             partial(_read_block, self._system, max_line_bytes + 1),
             ["_path", "_floor", "_start", "_end", "_is_last"],
-            "block_start bigint, block_bytes binary",
+            "modified_at timestamp, block_start bigint, block_bytes binary",
             batch_rows=8,
         )
 
@@ -133,11 +132,16 @@ class FolderTree(FileSet):
         )
 
 
-def _read_block(
-    system: str, reach: int, path: str, floor: int, start: int, end: int, is_last: bool
-) -> Iterator[tuple[int, bytes]]:
-    """The lines that end between `start` and `end`. The first may begin earlier, but not before `floor`."""
-    with FileSystem.from_uri(f"{system}/")[0].open_input_file(path) as file:
+def _read_block(system: str, reach: int, path: str, floor: int, start: int, end: int, is_last: bool) -> Iterator[tuple]:
+    """The lines that end between `start` and `end`. The first may begin earlier, but not before `floor`.
+
+    A file that was removed since it was listed has none.
+    """
+    files, _ = FileSystem.from_uri(f"{system}/")
+    status = files.get_file_info(path)
+    if not status.is_file:
+        return
+    with files.open_input_file(path) as file:
         content = file.read_at(end - start, start)
         if not is_last:
             content = content[: content.rfind(b"\n") + 1]
@@ -148,4 +152,4 @@ def _read_block(
             start, content, step = start - len(head), head + content, step * 8
             if line_feed or not head:
                 break
-    yield start, content
+    yield status.mtime, start, content

@@ -168,7 +168,9 @@ class KeyValues(StoreSource):
     pattern: str = "*"
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        keys = self._matching().selectExpr("entry_key AS resource_name", f"int(entry_type IN {KEY_TYPES}) AS read_offset")
+        keys = self._matching().selectExpr(
+            "entry_key AS resource_name", f"int(entry_type IN {KEY_TYPES}) AS read_offset"
+        )
         return lookup(keys, saved.where("read_offset > 0").select("resource_name"), ["resource_name"], "left_anti")
 
     def read(self, plan: DataFrame) -> DataFrame:

@@ -118,7 +118,11 @@ class DatabaseTables(TableSet):
         if low is None:
             return self._load(query)
         return self._load(
-            query, partitionColumn=key, lowerBound=int(low), upperBound=int(high), numPartitions=self.database.connections
+            query,
+            partitionColumn=key,
+            lowerBound=int(low),
+            upperBound=int(high),
+            numPartitions=self.database.connections,
         )
 
     def _load(self, query: str, **options) -> DataFrame:

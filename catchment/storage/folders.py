@@ -1,11 +1,13 @@
 """Folders on the cluster's shared file system.
 
 Everything is first written under a name of its own and then renamed into place. Readers never see
-half a write, and the library never has to overwrite or delete anything.
+half a write, and nothing is ever overwritten.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from uuid import uuid4
 
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from catchment.errors import SettingError
 from catchment.session import is_small
 
+_scratch_tables: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
+
 
 class Folder:
     """A path on any Hadoop file system with atomic renames."""
@@ -69,6 +73,13 @@ class Folder:
             attempt.move_to(target)
         return target
 
+    def put(self, name: str, content: bytes) -> None:
+        """Add a small file, all or nothing."""
+        hidden = self / f"_{name}"
+        with closing(self._file_system.create(hidden._location, False)) as stream:
+            stream.write(content)
+        hidden.move_to(self / name)
+
     def do_once(self, name: str, action: Callable[[], None]) -> None:
         """Run `action` unless the subfolder `name` marks it as done, then leave that mark."""
         receipt = self / name
@@ -96,9 +107,27 @@ def job_folder(spark: SparkSession, name: str, work_dir: str | None = None) -> F
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` with a table in the shared folder, which survives lost executors."""
-    path = job_folder(rows.sparkSession, "scratch").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    scratch = job_folder(rows.sparkSession, "scratch")
+    rows.write.mode("errorifexists").parquet(scratch.path)
+    if (made := _scratch_tables.get()) is not None:
+        made.append(scratch)
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def own_scratch() -> Iterator[None]:
+    """On leaving the block, remove the tables that `materialize` wrote inside it, and nothing else.
+
+    A job that runs for months would otherwise leave some behind with every batch.
+    """
+    made: list[Folder] = []
+    outer = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(outer)
+        for scratch in made:
+            scratch._file_system.delete(scratch._location, True)
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -6,17 +6,20 @@ import socket
 import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from io import BytesIO
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.session import literal_table
+from catchment.session import arrow_table, literal_table
 from catchment.sources.landing import SCHEMAS
 from catchment.storage.folders import Folder
 
 FLUSH_SECONDS = 60
 
+_SCHEMA = SCHEMAS["run_reports"]
 _DETAILS = ("reader_cnt", "parser_cnt", "sender_cnts", "is_warning", "log_text", "outcome")
 _logger = logging.getLogger("catchment")
 
@@ -40,10 +43,10 @@ class RunLog:
 
     def warn_each(self, texts: DataFrame) -> None:
         """Append a warning for every row of a one-column table, however many there are."""
-        blank = self._table([self._report("log", is_warning=True)]).selectExpr("struct(*)").scalar()
-        reports = texts.toDF("text").withColumn("report", blank).select("report.*", "text")
-        report_id = F.xxhash64("report_id", F.monotonically_increasing_id())
-        self._append(reports.withColumns({"report_id": report_id, "log_text": F.col("text")}).drop("text"))
+        blank = literal_table(texts.sparkSession, [self._report("log", is_warning=True)], _SCHEMA)
+        reports = texts.toDF("text").withColumn("report", blank.selectExpr("struct(*)").scalar())
+        own = {"report_id": F.xxhash64("report_id", F.monotonically_increasing_id()), "log_text": F.col("text")}
+        reports.select("report.*", "text").withColumns(own).drop("text").write.mode("append").parquet(self.folder.path)
 
     def close(self, outcome: str) -> None:
         """End the run as 'success', 'failure' or 'stopped'. Later reports belong to a new run."""
@@ -56,7 +59,7 @@ class RunLog:
 
     @staticmethod
     def read_all(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        return spark.read.schema(SCHEMAS["run_reports"]).parquet(*paths)
+        return spark.read.schema(_SCHEMA).parquet(*paths)
 
     def _report(self, kind: str, **details) -> tuple:
         header = (secrets.randbits(63), self.job, self._instance, socket.gethostname(), datetime.now(UTC), kind)
@@ -68,12 +71,9 @@ class RunLog:
             self._flush()
 
     def _flush(self) -> None:
+        """A few rows need no Spark job, which also lets a run record that the cluster failed it."""
         if self._pending:
-            self._append(self._table(self._pending).coalesce(1))
+            content = BytesIO()
+            pq.write_table(arrow_table(self._pending, _SCHEMA), content)
+            self.folder.put(f"part-{uuid4().hex}.parquet", content.getvalue())
         self._pending, self._flushed_at = [], time.monotonic()
-
-    def _table(self, reports: list[tuple]) -> DataFrame:
-        return literal_table(self.folder.spark, reports, SCHEMAS["run_reports"])
-
-    def _append(self, reports: DataFrame) -> None:
-        reports.write.mode("append").parquet(self.folder.path)

@@ -18,18 +18,22 @@ _LOCAL_CHECKPOINTS = {
 
 
 def for_each_batch(
-    stream: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame, str], None], interval: float | None = None
+    stream: DataFrame,
+    checkpoint: Folder,
+    handle: Callable[[DataFrame, str], None],
+    interval: float | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling `handle(batch, name)`: every `interval` seconds or, with None, on what is there now.
 
     A batch that is run again after a restart has the same rows and the same name. Names never repeat
     otherwise, not even under a new checkpoint, so they can identify deliveries.
     """
-    stream_name = _stream_name(checkpoint)
+    stream_name, progress = _stream_name(checkpoint), checkpoint / "progress"
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{stream_name}.{number}"))
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
-    with session_settings(stream.sparkSession, _LOCAL_CHECKPOINTS if checkpoint.scheme == "file" else {}):
-        return writer.option("checkpointLocation", (checkpoint / "progress").path).trigger(**trigger).start()
+    with session_settings(stream.sparkSession, _stream_defaults(checkpoint)):
+        return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress.path)
 
 
 def ticks(spark: SparkSession) -> DataFrame:
@@ -37,6 +41,15 @@ def ticks(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
 
+def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
+    """Settings that spare a single machine needless work, where the user has chosen none."""
+    spark = checkpoint.spark
+    defaults = dict(_LOCAL_CHECKPOINTS) if checkpoint.scheme == "file" else {}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def _stream_name(checkpoint: Folder) -> str:
     names = checkpoint / "name"
     name = next(iter(names.names()), uuid4().hex)

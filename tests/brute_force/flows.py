@@ -131,7 +131,13 @@ def typed(name, value):
     """(int, float, text, time, raw) with one of them set."""
     size, slots = len(value), [None] * 5
     nanos = {"Seconds": 10**9, "Milliseconds": 10**6, "Microseconds": 10**3, "Nanoseconds": 1}.get(name[8:])
-    if "signed" in name and size * 8 <= int(name.split("signed")[1]) and size in (1, 2, 4, 8, 3 * (name[0] == "u") or 1):
+    if "signed" in name and size * 8 <= int(name.split("signed")[1]) and size in (
+        1,
+        2,
+        4,
+        8,
+        3 * (name[0] == "u") or 1,
+    ):
         slots[0] = int.from_bytes(value, signed=name[0] == "s")
     elif (name, size) in (("float32", 4), ("float64", 4), ("float64", 8)):
         slots[1] = struct.unpack(">f" if size == 4 else ">d", value)[0]
@@ -160,7 +166,9 @@ def flow_field_typing(data):
 
 def flow_packet_rejects(data):
     for packet in data.rows("flow_packets"):
-        size, version, count = len(packet.payload), int.from_bytes(packet.payload[:2]), int.from_bytes(packet.payload[2:4])
+        size, version, count = len(packet.payload), int.from_bytes(packet.payload[:2]), int.from_bytes(
+            packet.payload[2:4]
+        )
         needed = {1: 16 + 48 * count, 5: 24 + 48 * count, 6: 24 + 52 * count, 7: 24 + 52 * count}.get(version)
         faults = {
             "too_short": size < 4,

@@ -161,9 +161,13 @@ def snmp_value_conversion(data):
     for poll in data.rows("snmp_pdus"):
         if poll.pdu_kind != "poll":
             continue
-        values = {v["oid"]: v["bytes_value"] if v["num_value"] is None else v["num_value"] for v in poll.varbinds or [] if v}
+        values = {
+            v["oid"]: v["bytes_value"] if v["num_value"] is None else v["num_value"] for v in poll.varbinds or [] if v
+        }
         name = values.get(".1.3.6.1.2.1.1.5.0")
-        name = name.decode(errors="each_byte") or None if isinstance(name, bytes) else None if name is None else str(name)
+        name = name.decode(
+            errors="each_byte"
+        ) or None if isinstance(name, bytes) else None if name is None else str(name)
         heat, sessions, raw_address = (values.get(f".1.3.6.1.4.1.32473.1.{n}.0") for n in (1, 2, 3))
         heat = number(heat, rb"[+-]?(\d+\.?\d*|\.\d+)", float)
         address = ip_address(raw_address) if isinstance(raw_address, bytes) and len(raw_address) in (4, 16) else None

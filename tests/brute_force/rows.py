@@ -18,7 +18,9 @@ _LAYOUTS = {
     rf"(\d\d/[A-Z][a-z]{{2}}/\d{{4}}:{_CLOCK})(?P<fraction>\.\d+)? (?P<offset>[+-]\d{{4}})": "%d/%b/%Y:%H:%M:%S",
     rf"(\d\d/\d\d/\d{{4}}--{_CLOCK})(?P<fraction>\.\d+)?": "%d/%m/%Y--%H:%M:%S",
     rf"(\d\d [A-Z][a-z]{{2}} \d\d \d\d:\d\d){_ZONE}?": "%d %b %y %H:%M",
-    rf"[A-Z][a-z]{{2}} ([A-Z][a-z]{{2}} [ \d]\d {_CLOCK})(?P<fraction>\.\d+)?{_ZONE}?(?P<year> \d{{4}})": "%b %d %H:%M:%S %Y",
+    rf"[A-Z][a-z]{{2}} ([A-Z][a-z]{{2}} [ \d]\d {_CLOCK})(?P<fraction>\.\d+)?{_ZONE}?(?P<year> \d{{4}})": (
+        "%b %d %H:%M:%S %Y"
+    ),
     rf"[A-Z][a-z]+day, (\d\d-[A-Z][a-z]{{2}}-\d\d {_CLOCK})(?P<fraction>\.\d+)? [A-Z]+": "%d-%b-%y %H:%M:%S",
     rf"[A-Z][a-z]{{2}}, (\d\d [A-Z][a-z]{{2}} \d{{4}} {_CLOCK})(?P<fraction>\.\d+)?{_ZONE}": "%d %b %Y %H:%M:%S",
 }
@@ -49,7 +51,9 @@ def json_value(value):
     if not isinstance(value, str):
         return "null" if value is None else str(value).lower()
     short = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
-    return '"' + "".join(short.get(c) or (f"\\u{ord(c):04x}" if c < " " or c in "\u2028\u2029" else c) for c in value) + '"'
+    return '"' + "".join(
+        short.get(c) or (f"\\u{ord(c):04x}" if c < " " or c in "\u2028\u2029" else c) for c in value
+    ) + '"'
 
 
 def row_json_records(data):

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from catchment.operators.ordered import SPAN_ROWS_SETTING
-from catchment.session import SMALL_BYTES_SETTING, build_session, session_settings
+from catchment.session import SMALL_BYTES_SETTING, build_session
 from catchment.storage.folders import Folder
 from tests.support import SampleData
 
@@ -49,6 +49,12 @@ def many_samples():
     return SampleData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture
+def area(tmp_path):
+    """An empty landing area for a test to fill."""
+    return SampleData(tmp_path / "landing")
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, tmp_path / "work")
@@ -57,5 +63,9 @@ def folder(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Treat every table as too large to broadcast, and cut ordered groups into very short spans."""
-    with session_settings(spark, {SMALL_BYTES_SETTING: "-1", SPAN_ROWS_SETTING: "7"}):
-        yield
+    settings = {SMALL_BYTES_SETTING: "-1", SPAN_ROWS_SETTING: "7"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

@@ -17,7 +17,9 @@ from tests.brute_force import files, flows, messages, rows
 from tests.support import SPACES, assert_same_rows, is_filled, rows_of, text_or_none
 
 JOBS = ready_made_jobs()
-EXPECTED = {name: getattr(module, name) for module in (files, flows, messages, rows) for name in JOBS if hasattr(module, name)}
+EXPECTED = {
+    name: getattr(module, name) for module in (files, flows, messages, rows) for name in JOBS if hasattr(module, name)
+}
 
 # The jobs whose plan changes with the size of their input.
 SIZE_DEPENDENT = [
@@ -102,7 +104,9 @@ def test_change_records_carry_their_rows_as_json(spark, samples):
         if re.fullmatch(r"assets\..*|helpdesk\.tickets", f"{e.db_name}.{e.tbl_name}")
     }
     sent = rows_of(JOBS["binlog_to_topic"](spark, samples.path))
-    assert_same_rows([(*row[:-1], json.dumps(json.loads(row[-1]))) for row in sent], [k + v for k, v in expected.items()])
+    assert_same_rows(
+        [(*row[:-1], json.dumps(json.loads(row[-1]))) for row in sent], [k + v for k, v in expected.items()]
+    )
 
 
 def test_batch_lines_parse_back_to_their_records(spark, samples):
@@ -175,6 +179,8 @@ def test_log_patterns_cover_every_line_with_few_shapes(spark, samples):
     patterns = JOBS["learned_log_patterns"](spark, samples.path)
     found = patterns.withColumn("finds_example", F.rlike("example", "regex")).collect()
     bodies = (message.body or "" for message in samples.rows("socket_messages"))
-    assert sum(row.lines for row in found) == sum(bool(line.strip(SPACES)) for body in bodies for line in body.split("\n"))
+    assert sum(row.lines for row in found) == sum(
+        bool(line.strip(SPACES)) for body in bodies for line in body.split("\n")
+    )
     assert all(row.finds_example for row in found)
     assert sum(sorted((row.share for row in found), reverse=True)[:60]) > 0.95
