@@ -7,7 +7,7 @@ from catchment.analytics import changes
 from catchment.functions.json_text import JSON_OPTIONS
 from catchment.jobs.site import wrap_collected
 from catchment.operators import binlog
-from catchment.operators.portions import portions
+from catchment.operators.portions import in_portions
 from catchment.plans.job import Job
 from catchment.sinks.remote import Topic
 from catchment.sources.base import Feed
@@ -50,10 +50,9 @@ def binlog_replica_merge(
     """Merge the log's inserts, updates, deletes and truncations into a stored replica, in several steps."""
     folder = job_folder(spark, "binlog_replica_merge", work_dir)
     replica = StateTable(folder / "replica", binlog.ROW_STATE_SCHEMA, binlog.latest_row_states)
-    for name, entries in portions(_entries(spark, data_dir), "executed_at", steps).items():
-        replica.merge(
-            binlog.row_events(entries).unionByName(binlog.truncations(entries), allowMissingColumns=True), name
-        )
+    for entries, portion in in_portions(Landing(spark, data_dir).loads("binlog_entries", folder), "executed_at", steps):
+        events = binlog.row_events(entries).unionByName(binlog.truncations(entries), allowMissingColumns=True)
+        replica.merge(events, portion)
     rows = binlog.live_rows(replica.read())
     return rows.select(*binlog.TABLE_KEY, "row_key", "col_names", "col_values", "log_file", "log_offset")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchment.operators.envelope import good_records, wrap_records
 from catchment.operators.framing import frame_datagrams
-from catchment.operators.portions import portions
+from catchment.operators.portions import in_portions
 from catchment.operators.transforms import Stage, apply_stages, label_list
 from catchment.plans.config import Settings, StageContext
 from catchment.plans.registry import Registry
@@ -74,9 +74,9 @@ def ledger_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 
     Returns each remaining resource's newest save.
     """
-    landing = Landing(spark, data_dir)
-    ledger = Ledger(job_folder(spark, "ledger_upsert", work_dir) / "ledger")
-    for name, saves in portions(landing.read("offset_ledger"), "commit_id", commits).items():
-        ledger.upsert(saves, name)
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "ledger_upsert", work_dir)
+    ledger = Ledger(folder / "ledger")
+    for saves, portion in in_portions(landing.loads("offset_ledger", folder), "commit_id", commits):
+        ledger.upsert(saves, portion)
     ledger.clear(clean_jobs(landing.read("job_configs")))
     return ledger.current()

@@ -11,10 +11,9 @@ from catchment.jobs.site import EXAMPLE_KEY, saved_progress, wrap_collected
 from catchment.operators.chunks import CHUNK_BYTES, CHUNK_FIELDS, file_digests, rebuild_segments, transfer_status
 from catchment.operators.envelope import MAX_RECORD_BYTES
 from catchment.operators.lines import line_size_report
-from catchment.operators.portions import load_name
 from catchment.plans.job import Job
 from catchment.sinks.base import Sink
-from catchment.sinks.folders import ROLL_BYTES, FolderSink, JsonFolder, RolledFiles
+from catchment.sinks.folders import ROLL_BYTES, JsonFolder, RolledFiles
 from catchment.sinks.remote import Topic
 from catchment.sinks.warehouse import TableSink, Warehouse
 from catchment.sources.connections import FileRoot
@@ -187,16 +186,16 @@ def binary_files_chunk_transfer(
     return sink.read("message string").select(F.inline(F.array(F.from_json("message", CHUNK_FIELDS, JSON_OPTIONS))))
 
 
-def reassemble_files(chunks: DataFrame, folder: Folder) -> DataFrame:
+def reassemble_files(chunks: DataFrame, output: Folder) -> DataFrame:
     """Rebuild files from chunks that come repeated, out of order or not at all.
 
-    Complete files are written under `folder` as ordered segments. Returns every file's transfer status,
+    Complete files are written to the new folder `output` as ordered segments. Returns every file's transfer status,
     with the size and SHA-256 of what was written for the complete ones.
     """
     status = reusable(transfer_status(chunks))
-    rebuilt = FolderSink(folder / "rebuilt")
-    rebuilt.write(rebuild_segments(chunks, status), load_name(chunks))
-    digests = file_digests(rebuilt.read("file_path string, segment_no bigint, segment_bytes binary"))
+    segments = rebuild_segments(chunks, status)
+    segments.write.parquet(output.path)
+    digests = file_digests(output.spark.read.schema(segments.schema).parquet(output.path))
     return status.join(digests, "file_path", "left")
 
 

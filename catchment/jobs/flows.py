@@ -1,6 +1,7 @@
 """Jobs over the NetFlow and IPFIX packets in `flow_packets`."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,17 @@ from catchment.functions.times import utc_day
 from catchment.jobs.site import EXAMPLE_ENTERPRISE
 from catchment.operators.fixed_flows import faulty_packets, fixed_flow_records, fixed_packets
 from catchment.operators.flow_fields import TYPE_SIZES, element_dictionary, record_fields, type_fields
-from catchment.operators.portions import load_name
-from catchment.operators.template_flows import attach_templates, record_values, rejected_parts, split_packets
+from catchment.operators.template_flows import attach_templates, record_values, rejected_parts
 from catchment.operators.transforms import add_device_details
 from catchment.plans.job import Job
+from catchment.session import in_parallel
 from catchment.sinks.folders import FolderSink, Quarantine
 from catchment.sinks.warehouse import Warehouse
 from catchment.sources.base import Feed
 from catchment.sources.landing import Landing
-from catchment.storage.folders import Folder, job_folder, reusable
+from catchment.storage.folders import Folder, held, job_folder
 from catchment.storage.state_table import StateTable
-from catchment.streaming.flows import TemplateFlowFeed, fixed_flows_and_faults
+from catchment.streaming.flows import TemplateFlowFeed, fixed_flows_and_faults, template_table
 from catchment.streaming.replay import Replay
 
 FIXED_FLOW_TABLE = (
@@ -86,7 +87,7 @@ def flow_field_typing(
     """
     elements = list(elements)
     dictionary, enterprises = element_dictionary(spark, elements), sorted({entry[0] for entry in elements})
-    sets = attach_templates(reusable(split_packets(_packets(spark, data_dir), [10])))
+    sets = attach_templates(_packets(spark, data_dir), [10])
     relevant = sets.where(F.arrays_overlap("layout.enterprise", F.lit(enterprises).cast("array<bigint>")))
     fields = record_fields(record_values(relevant)).where(F.col("enterprise").isin(enterprises))
     values = [f"{kind}_value" for kind in ("int", "float", "text", "time", "raw")]
@@ -95,11 +96,13 @@ def flow_field_typing(
 
 def flow_packet_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Quarantine, by reason, every packet and data set that cannot be decoded, and list them."""
-    packets = _packets(spark, data_dir)
-    in_sets = rejected_parts(attach_templates(reusable(split_packets(packets))))
-    in_headers = faulty_packets(packets).withColumn("set_no", F.lit(0))
-    quarantine = Quarantine(job_folder(spark, "flow_packet_rejects", work_dir) / "quarantine")
-    quarantine.write(in_sets.unionByName(in_headers, allowMissingColumns=True), load_name(packets))
+    folder = job_folder(spark, "flow_packet_rejects", work_dir)
+    quarantine, templates = Quarantine(folder / "quarantine"), template_table(folder)
+    for packets, load in Landing(spark, data_dir).loads("flow_packets", folder):
+        with held(attach_templates(packets, known=templates.read(before=load))) as parts:
+            in_headers = faulty_packets(packets).withColumn("set_no", F.lit(0))
+            faults = rejected_parts(parts).unionByName(in_headers, allowMissingColumns=True)
+            in_parallel(spark, [partial(quarantine.write, faults, load), partial(templates.merge, parts, load)])
     rejects = quarantine.read("packet_id bigint, set_no int, exporter string, error string, rejected_bytes binary")
     return rejects.selectExpr(
         "packet_id", "set_no", "exporter", "error AS reason", "length(rejected_bytes) AS lost_bytes"
@@ -135,17 +138,15 @@ def flow_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.host_groups(_records(spark, data_dir))
 
 
-def approx_distinct_destinations(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
+def approx_distinct_destinations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Estimate each device's number of different destinations, per day and overall, from stored sketches.
 
     The sketches of new input are merged with the earlier ones, whose packets are not read again.
     """
     folder = job_folder(spark, "approx_distinct_destinations", work_dir)
     sketches = StateTable(folder / "sketches", flows.SKETCH_SCHEMA, flows.merge_sketches)
-    packets = _packets(spark, data_dir)
-    sketches.merge(flows.destination_sketches(fixed_flow_records(packets)), load_name(packets))
+    for packets, load in Landing(spark, data_dir).loads("flow_packets", folder):
+        sketches.merge(flows.destination_sketches(fixed_flow_records(packets)), load)
     return flows.distinct_destinations(sketches.read())
 
 

@@ -17,7 +17,7 @@ from catchment.operators.counters import (
 )
 from catchment.operators.envelope import wrap_records
 from catchment.operators.framing import frame_datagrams
-from catchment.operators.portions import load_name, portions
+from catchment.operators.portions import in_portions
 from catchment.operators.transforms import discard_matches
 from catchment.plans.validation import sender_types
 from catchment.sinks.warehouse import Warehouse
@@ -44,9 +44,10 @@ def hourly_input_counters(
     retention_seconds: int = RETENTION_SECONDS,
 ) -> DataFrame:
     """Count the records read per job and hour into a stored table, step by step, and expire old counters."""
-    counters = InputCounters(job_folder(spark, "hourly_input_counters", work_dir) / "counters")
-    for name, messages in portions(_messages(spark, data_dir), "msg_id", steps).items():
-        counters.add(messages, name)
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "hourly_input_counters", work_dir)
+    counters = InputCounters(folder / "counters")
+    for messages, portion in in_portions(landing.loads("socket_messages", folder), "msg_id", steps):
+        counters.add(messages, portion)
     counters.expire(retention_seconds)
     return counters.read()
 
@@ -119,18 +120,20 @@ def stream_timer_batches(
 
 def run_totals_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None, *, steps: int = 3) -> DataFrame:
     """Merge the count reports of all hosts, step by step, into stored running totals per job."""
-    totals = runs.RunTotals(job_folder(spark, "run_totals_merge", work_dir) / "totals")
-    for name, reports in portions(_reports(spark, data_dir), "reported_at", steps).items():
-        totals.merge(reports, name)
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "run_totals_merge", work_dir)
+    totals = runs.RunTotals(folder / "totals")
+    for reports, portion in in_portions(landing.loads("run_reports", folder), "reported_at", steps):
+        totals.merge(reports, portion)
     return totals.read()
 
 
 def run_final_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append all log entries to a run log table, and summarise each run with its final status code."""
-    reports = _reports(spark, data_dir)
-    table = Warehouse.inside(job_folder(spark, "run_final_status", work_dir)).table("run_log", RUN_LOG_SCHEMA)
-    table.write(runs.distinct_reports(reports, "log"), load_name(reports))
-    return runs.final_status(reports)
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "run_final_status", work_dir)
+    table = Warehouse.inside(folder).table("run_log", RUN_LOG_SCHEMA)
+    for reports, load in landing.loads("run_reports", folder):
+        table.write(runs.distinct_reports(reports, "log").join(table.read(), "report_id", "left_anti"), load)
+    return runs.final_status(landing.read("run_reports"))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

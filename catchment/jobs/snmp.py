@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from catchment.analytics.interfaces import INTERFACE_TABLE, SYS_NAME, interface_
 from catchment.functions.json_text import JSON_OPTIONS
 from catchment.functions.text import host_of, is_blank
 from catchment.jobs.site import EXAMPLE_ENTERPRISE, wrap_collected
-from catchment.operators.portions import load_name
-from catchment.operators.snmp import POLL_COLUMNS, SnmpField, SnmpTable, scalar_rows, table_rows, trap_records
+from catchment.operators.snmp import SnmpField, SnmpTable, scalar_rows, table_rows, trap_records
 from catchment.plans.job import Job
 from catchment.sinks.folders import FolderSink
 from catchment.sinks.remote import Topic
@@ -40,14 +40,12 @@ def snmp_poll_collect(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, table: SnmpTable = OPTICAL_INTERFACES
 ) -> DataFrame:
     """Assemble polled variables into one row per index, in a warehouse table named after the SNMP table."""
-    pdus = _pdus(spark, data_dir)
-    assembled = table_rows(pdus, table)
-    leading = [POLL_COLUMNS[0], table.index_name, *POLL_COLUMNS[1:]]
-    rows = assembled.select(*leading, *(name for name in assembled.columns if name not in leading))
-    sink = Warehouse.inside(job_folder(spark, "snmp_poll_collect", work_dir)).table(
-        table.name, rows.schema.toNullable().toDDL()
-    )
-    sink.write(rows, load_name(pdus))
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "snmp_poll_collect", work_dir)
+    assemble = partial(table_rows, table=table)
+    columns = assemble(landing.read("snmp_pdus")).schema.toNullable().toDDL()
+    sink = Warehouse.inside(folder).table(table.name, columns, assemble)
+    for pdus, load in landing.loads("snmp_pdus", folder):
+        sink.write(pdus, load)
     return sink.read()
 
 

@@ -1,6 +1,6 @@
 """Jobs that deliver the datagrams in `socket_messages` and the responses in `pages`."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,6 @@ from catchment.operators.batching import assign_sized_batches, close_batches
 from catchment.operators.envelope import BLANK, MAX_RECORD_BYTES, OVERSIZE, good_records, reject_oversize, wrap_records
 from catchment.operators.framing import frame_datagrams, response_records
 from catchment.operators.joins import lookup
-from catchment.operators.portions import load_name
 from catchment.operators.transforms import (
     add_device_details,
     add_labels,
@@ -144,14 +143,12 @@ def envelope_prefix_labels(
     return label(add_labels(wrapped.drop("job_name", "line_no"), labels), label_key, label_value)
 
 
-def error_split_report(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
+def error_split_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store syslog datagrams apart from blank and foreign ones, and list each bad one with its job's totals."""
     folder = job_folder(spark, "error_split_report", work_dir)
     good, bad = FolderSink(folder / "good"), Quarantine(folder / "bad")
-    records = discard_matches(wrap_records(_datagrams(spark, data_dir)), "^<[0-9]{1,3}>", negate=True)
-    deliver(records, [good], bad, load_name(records))
+    for datagrams, load in _new_datagrams(data_dir, folder):
+        deliver(discard_matches(wrap_records(datagrams), "^<[0-9]{1,3}>", negate=True), [good], bad, load)
     rejected = bad.read("msg_id bigint, job_name string, error string, message string")
     totals = (
         good.read("job_name string")
@@ -195,16 +192,18 @@ def json_batches_to_timed_files(
 
     A run over new input adds files to the existing folders. Returns every line read back, with its index entry.
     """
+    folder = job_folder(spark, "json_batches_to_timed_files", work_dir)
     files = TimedBatchFiles(
-        job_folder(spark, "json_batches_to_timed_files", work_dir) / "batches",
+        folder / "batches",
         path_pattern,
         batch_len,
         group_by=["job_name"],
         order_by=["arrived", "msg_id"],
         leave_out=["arrived", "collect_ip", "expmatch", "line_no"],
     )
-    datagrams = spread(_datagrams(spark, data_dir)).withColumn("arrived", F.col("received_at"))
-    files.write(good_records(wrap_records(datagrams, fields=["collect_time"])), load_name(datagrams))
+    for datagrams, load in _new_datagrams(data_dir, folder):
+        records = wrap_records(datagrams.withColumn("arrived", F.col("received_at")), fields=["collect_time"])
+        files.write(good_records(records), load)
     index = files.index.read(
         "folder string, job_name string, batch_no bigint, records bigint, "
         "first struct<msg_id: bigint>, last struct<msg_id: bigint>"
@@ -222,41 +221,42 @@ def delimited_collection_load(
 
     Lines that a loader would split wrongly go to a folder of their own, `unsafe=true`.
     """
-    lines = collection_lines(_tagged_datagrams(spark, data_dir), separator, beside=["msg_id"])
     folder = job_folder(spark, "delimited_collection_load", work_dir)
-    LineFolder(folder / "load", partition_by=["unsafe"]).write(lines.drop("msg_id"), load_name(lines))
-    return lines
+    files = LineFolder(folder / "load", partial(collection_lines, separator=separator), partition_by=["unsafe"])
+    for datagrams, load in _new_datagrams(data_dir, folder):
+        files.write(_tagged(datagrams), load)
+    return collection_lines(_tagged(_datagrams(spark, data_dir)), separator, beside=["msg_id"])
 
 
-def json_collection_table(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
-) -> DataFrame:
+def json_collection_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load datagrams into a one-column warehouse table of JSON objects, and read their fields back."""
-    table = Warehouse.inside(job_folder(spark, "json_collection_table", work_dir)).json_table("device_logs_json")
-    records = _tagged_datagrams(spark, data_dir)
-    table.write(records, load_name(records))
+    folder = job_folder(spark, "json_collection_table", work_dir)
+    table = Warehouse.inside(folder).json_table("device_logs_json")
+    for datagrams, load in _new_datagrams(data_dir, folder):
+        table.write(_tagged(datagrams), load)
     return table.read().select(F.json_tuple("line", *COLLECTION_FIELDS).alias(*COLLECTION_FIELDS))
 
 
-def deliver_responses(responses: DataFrame, folder: Folder, max_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Deliver fetched bodies as JSON records, warning of each oversize one. Returns all, with any `error`."""
-    records = wrap_collected(reject_oversize(response_records(responses), max_bytes))
-    counts = deliver(records, [JsonFolder(folder / "bodies")], Quarantine(folder / "quarantine"), load_name(responses))
+def deliver_responses(responses: DataFrame, folder: Folder, load: str, max_bytes: int = MAX_RECORD_BYTES) -> None:
+    """Deliver fetched bodies as JSON records under `folder`, and warn of each oversize one in the run log."""
+    records = _checked_responses(responses, max_bytes)
+    counts = deliver(records, [JsonFolder(folder / "bodies")], Quarantine(folder / "quarantine"), load)
     log = RunLog(folder / "runs", "http_bodies")
     warning = f"format_string('%s sent %d bytes, over the limit of {max_bytes}', url, octet_length(message))"
     log.warn_each(records.where(F.col("error") == OVERSIZE).selectExpr(warning))
     log.counts(counts.read, counts.parsed, [(JsonFolder.kind, counts.delivered)])
     log.close("success")
-    return records
 
 
 def http_bodies_collect(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, max_bytes: int = 8192
 ) -> DataFrame:
     """Deliver fetched response bodies up to a size limit, and report each fetch's outcome."""
-    folder = job_folder(spark, "http_bodies_collect", work_dir)
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "http_bodies_collect", work_dir)
+    for responses, load in landing.loads("pages", folder):
+        deliver_responses(responses, folder, load, max_bytes)
     outcome = f"CASE error WHEN '{OVERSIZE}' THEN 'oversize' WHEN '{BLANK}' THEN 'blank' ELSE 'delivered' END"
-    return deliver_responses(Landing(spark, data_dir).read("pages"), folder, max_bytes).select(
+    return _checked_responses(landing.read("pages"), max_bytes).select(
         "page_id",
         "url",
         byte_size("message").alias("body_bytes"),
@@ -269,5 +269,14 @@ def _datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_datagrams(Landing(spark, data_dir).read("socket_messages"))
 
 
-def _tagged_datagrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tag_matches(good_records(wrap_records(spread(_datagrams(spark, data_dir)))), ALERT_REGEX)
+def _new_datagrams(data_dir: str, folder: Folder) -> Iterator[tuple[DataFrame, str]]:
+    for messages, load in Landing(folder.spark, data_dir).loads("socket_messages", folder):
+        yield frame_datagrams(spread(messages)), load
+
+
+def _tagged(datagrams: DataFrame) -> DataFrame:
+    return tag_matches(good_records(wrap_records(datagrams)), ALERT_REGEX)
+
+
+def _checked_responses(responses: DataFrame, max_bytes: int) -> DataFrame:
+    return wrap_collected(reject_oversize(response_records(responses), max_bytes))

@@ -11,7 +11,7 @@ from catchment.functions.times import parse_any_timestamp
 from catchment.jobs.site import COLLECTOR_IP, EXAMPLE_KEY, saved_progress, wrap_database_rows
 from catchment.operators import transforms
 from catchment.operators.coercion import apply_hints, parse_hints
-from catchment.operators.envelope import nest_message, wrap_records
+from catchment.operators.envelope import good_records, nest_message, wrap_records
 from catchment.operators.joins import lookup
 from catchment.operators.slices import key_ranges, unread_pages
 from catchment.plans.job import Job
@@ -263,7 +263,7 @@ def row_json_records(spark: SparkSession, data_dir: str, *, regex: str = "denied
     """Render source rows as the JSON records that topic and index sinks deliver, the row as a JSON string."""
     rows = nest_message(Landing(spark, data_dir).read("source_rows"), tbl_name="tbl_name", row_id="row_id")
     records = transforms.tag_matches(wrap_records(rows, fields=["collect_ip"], collector=COLLECTOR_IP), regex)
-    return json_records(records, beside=["tbl_name", "row_id"]).withColumnRenamed("value", "record_json")
+    return json_records(good_records(records), beside=["tbl_name", "row_id"]).withColumnRenamed("value", "record_json")
 
 
 def _tables(landing: Landing, source: Database | None) -> TableSet:

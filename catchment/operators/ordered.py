@@ -46,16 +46,22 @@ class OrderedGroups:
             self.rows = rows.withColumn(SPAN, F.expr("bigint(NULL)"))
             self.split_rows = None
 
-    def numbered(self, name: str) -> DataFrame:
-        """Add each row's number within its group, from 1."""
-        within_span = F.row_number().over(Window.partitionBy(*self.keys, SPAN).orderBy(*self.order))
-        rows = self.rows.withColumn(name, within_span.cast("bigint"))
-        if not self.is_split:
-            return rows.drop(SPAN)
-        sizes = self.split_rows.groupBy(SPAN, *self.keys).count()
-        earlier = F.sum("count").over(_earlier_rows(self.keys, [F.asc(SPAN)]))
-        rows = join_spans(rows, sizes.select(SPAN, earlier.alias("_earlier")))
-        return rows.withColumn(name, F.col(name) + F.zeroifnull("_earlier")).drop(SPAN, "_earlier")
+    def numbered(self, name: str, needed_from: Column | None = None) -> DataFrame:
+        """Add each row's number within its group, from 1.
+
+        With `needed_from`, spans that end below that number are dropped before the shuffle, except a
+        group's last. A pass that resumes near the end of a table then sorts only the end.
+        """
+        rows, number = self.rows, F.row_number().over(Window.partitionBy(*self.keys, SPAN).orderBy(*self.order))
+        if self.is_split:
+            earlier = F.sum("count").over(_earlier_rows(self.keys, [F.asc(SPAN)]))
+            starts = self.split_rows.groupBy(SPAN, *self.keys).count().withColumn("_earlier", earlier)
+            end = F.lead("_earlier").over(Window.partitionBy(*self.keys).orderBy(SPAN))
+            rows = join_spans(rows, starts.select(SPAN, "_earlier", end.alias("_end")))
+            if needed_from is not None:
+                rows = rows.where(F.isnull("_end") | (F.col("_end") >= needed_from))
+            number += F.zeroifnull("_earlier")
+        return rows.withColumn(name, number.cast("bigint")).drop(SPAN, "_earlier", "_end")
 
     def with_previous(self, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null `value` among the earlier rows of the group."""

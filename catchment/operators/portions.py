@@ -1,19 +1,13 @@
 """Cutting a table into consecutive portions, to work off a backlog step by step."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 
-def load_name(rows: DataFrame) -> str:
-    """A name for the set of files behind `rows`, under which sinks and state tables take it only once."""
-    return sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:24]
-
-
 def portion_starts(tables: Sequence[DataFrame], column: str, count: int) -> list[Column]:
     """Where the second to last of `count` equal ranges of a never-null time or integer column begin."""
     is_time = isinstance(tables[0].schema[column].dataType, TimestampType)
@@ -23,11 +17,11 @@ def portion_starts(tables: Sequence[DataFrame], column: str, count: int) -> list
     return [F.timestamp_micros(start) for start in starts] if is_time else starts
 
 
-def portions(rows: DataFrame, column: str, count: int) -> dict[str, DataFrame]:
-    """All of `rows` as `count` named ranges of `column`, in order. Each range is pushed down to the scan."""
-    ranges, rest = [], rows
-    for start in portion_starts([rows], column, count):
-        ranges.append(rest.where(F.col(column) < start))
-        rest = rows.where(F.col(column) >= start)
-    load = load_name(rows)
-    return {f"{load}.{number}of{count}": portion for number, portion in enumerate([*ranges, rest], 1)}
+def in_portions(loads: Iterable[tuple[DataFrame, str]], column: str, count: int) -> Iterator[tuple[DataFrame, str]]:
+    """Each named load as `count` named ranges of `column`, in order. The ranges are pushed down to the scan."""
+    for rows, load in loads:
+        rest = rows
+        for number, start in enumerate(portion_starts([rows], column, count), 1):
+            yield rest.where(F.col(column) < start), f"{load}.{number}"
+            rest = rows.where(F.col(column) >= start)
+        yield rest, f"{load}.{count}"

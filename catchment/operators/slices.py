@@ -22,7 +22,7 @@ def slice_by_row_number(rows: DataFrame, order: Sequence[str], offset: int, leng
 
     Unlike `offset().limit()`, this does not pass the skipped rows through a single task.
     """
-    numbered = OrderedGroups(rows.withColumn("_table", F.lit(0)), ["_table"], order).numbered("_row")
+    numbered = OrderedGroups(rows.withColumn("_table", F.lit(0)), ["_table"], order).numbered("_row", F.lit(offset))
     end = "" if length is None else f" AND _row <= {offset + length}"
     return numbered.where(f"_row > {offset}{end}").drop("_table", "_row")
 
@@ -56,8 +56,8 @@ def unread_pages(rows: DataFrame, saved: DataFrame, table: str, key: str, page_r
     """Cut each table's rows beyond its saved offset, in key order, into pages of `page_rows`."""
     if page_rows < 1:
         raise SettingError("the page length must be at least 1")
-    numbered = OrderedGroups(rows.select(table, key), [table], [key]).numbered("row_no")
-    unread = with_saved_offset(numbered, saved, table).where("row_no > saved_offset")
+    keys = OrderedGroups(with_saved_offset(rows.select(table, key), saved, table), [table], [key])
+    unread = keys.numbered("row_no", F.col("saved_offset")).where("row_no > saved_offset")
     return unread.groupBy(table, F.expr(f"(row_no - saved_offset - 1) DIV {page_rows}").alias("page_no")).agg(
         F.expr("min(row_no) - 1 AS start_offset"),
         F.expr("count(*) AS row_count"),

@@ -131,8 +131,10 @@ def table_rows(pdus: DataFrame, table: SnmpTable) -> DataFrame:
         cells.groupBy(*POLL_COLUMNS, *inherited, "_index")
         .agg(*latest)
         .select(
-            *POLL_COLUMNS,
+            "pdu_id",
             F.col("_index").alias(table.index_name),
+            "agent_host",
+            "polled_at",
             *inherited,
             *(field.value(f"_f{n}").alias(field.name) for n, field in enumerate(table.fields)),
         )

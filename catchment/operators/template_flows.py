@@ -17,6 +17,7 @@ from catchment.functions.text import utf8_repaired
 from catchment.operators.expand import expand, parse_values
 from catchment.operators.fixed_flows import TEMPLATE_VERSIONS, with_version
 from catchment.operators.ordered import OrderedGroups
+from catchment.storage.folders import reusable
 
 MALFORMED = "malformed"
 NO_TEMPLATE = "no_template"
@@ -59,12 +60,14 @@ def split_packets(packets: DataFrame, versions: Sequence[int] = TEMPLATE_VERSION
     return expand(chosen, parts, ["payload"], outputs)
 
 
-def attach_templates(parts: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Add `layout`, the template in force just before each part, and `error` for what cannot be decoded.
+def attach_templates(
+    packets: DataFrame, versions: Sequence[int] = TEMPLATE_VERSIONS, known: DataFrame | None = None
+) -> DataFrame:
+    """`split_packets` with `layout`, the template in force just before each part, and any `error`.
 
-    `known` holds the `current_templates` of earlier runs. They count as older than all of `parts`.
+    `known` holds the `current_templates` of earlier runs. They count as older than all of `packets`.
     """
-    rows = parts.withColumn("is_new", F.lit(True))
+    rows = reusable(split_packets(packets, versions)).withColumn("is_new", F.lit(True))
     if known is not None:
         earlier = known.select(*TEMPLATE_KEY, *_ORDER, "fields", F.lit(False).alias("is_new"))
         rows = rows.unionByName(earlier, allowMissingColumns=True)

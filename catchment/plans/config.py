@@ -62,6 +62,7 @@ class JobConfig:
     transforms: tuple[Settings, ...]
     senders: tuple[Settings, ...]
     collector: str | None
+    is_stopped: bool
     is_clean: bool
     limits: Mapping[str, int]
 
@@ -75,6 +76,7 @@ class JobConfig:
             transforms=tuple(map(Settings, given.get("transforms", []))),
             senders=tuple(map(Settings, given["senders"])),
             collector=next(iter(given.get("ip", [])), None),
+            is_stopped=given.get("isstopped") is True,
             is_clean=given.get("isclean") is not False,
             limits={key: given.get(key, default) for key, default in LIMITS.items()},
         )

@@ -1,6 +1,6 @@
 """The built-in readers, made from their settings.
 
-Files, relational databases and brokers are read directly when the settings say where they are.
+Files, databases, search indexes and brokers are read directly when the settings say where they are.
 Otherwise, and for everything that takes a listener, a poller or a vendor's client, the reader takes
 its input from the landing area.
 """
@@ -24,6 +24,7 @@ from catchment.plans.connections import brokers_of, database_of, file_root_of
 from catchment.sinks.rendering import with_text_message
 from catchment.sources import files, stores, tables, topics
 from catchment.sources.base import Feed, PullSource
+from catchment.sources.connections import DocumentStore
 from catchment.sources.dated import FinishedTables, TableFamily
 from catchment.sources.file_sets import FileTable, FolderTree
 from catchment.sources.table_sets import WHOLE_TABLE, DatabaseTables, StackedTables
@@ -137,14 +138,27 @@ def _store(settings: Settings, context: StageContext, entry_types: str) -> tuple
     return entries, _table_names(settings, context) if settings.list("tables") else None
 
 
+def _document_store(settings: Settings, context: StageContext) -> tuple:
+    """Like `_store`, but through the store's Spark connector if the settings name a server."""
+    if not (address := settings.get("datasource", "addr")):
+        return _store(settings, context, "= 'document'")
+    store = DocumentStore(settings.type, address, settings.get("database"))
+    settings.require("tables")
+    containers = [
+        stores.document_entries(context.spark.read.load(**store.options(name)), name, store.key)
+        for name in _table_names(settings, context)
+    ]
+    return reduce(DataFrame.union, containers), None
+
+
 def _documents(settings: Settings, context: StageContext) -> PullSource:
-    return stores.NewDocuments(*_store(settings, context, "= 'document'"))
+    return stores.NewDocuments(*_document_store(settings, context))
 
 
 def _search_index(settings: Settings, context: StageContext) -> PullSource:
     kind = settings.get("timestamp_type", default=1)
     return stores.index_source(
-        *_store(settings, context, "= 'document'"),
+        *_document_store(settings, context),
         time_field=settings.get("timestamp_key"),
         time_kind=_TIME_KINDS.get(kind, kind),
         start=_instant(settings.get("query_starttime")),

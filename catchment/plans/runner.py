@@ -38,9 +38,11 @@ class Runner:
         """Check one configuration and run it, once or every `batch_interval` seconds until stopped.
 
         Running a job again resumes it. With `resubmit`, its ledger is first cleared unless the
-        configuration sets isclean to false.
+        configuration sets isclean to false. A configuration that sets isstopped is only checked.
         """
         checked = self.check(config)
+        if checked.is_stopped:
+            return Counts()
         job = self.build(checked)
         if resubmit and checked.is_clean:
             job.ledger.clear(literal_table(self.spark, [(job.name,)], "job_name string"))

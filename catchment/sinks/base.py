@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.envelope import DISCARDED, bad_records, good_records, with_error_column
-from catchment.session import cached, in_parallel, input_bytes
+from catchment.session import in_parallel, input_bytes
+from catchment.storage.folders import held
 
 # Batches are written by at most one task per this many bytes, which spares sinks a litter of tiny files.
 MIN_TASK_BYTES = 1024 * 1024
@@ -42,7 +43,7 @@ def deliver(records: DataFrame, sinks: Sequence[Sink], quarantine: Sink, deliver
 
     After a failure, call it again with the same `delivery` name: only the missing writes are made.
     """
-    with cached(with_error_column(records)) as batch:
+    with held(with_error_column(records)) as batch:
         read, rejected, discarded = batch.agg(
             F.count("*"), F.count("error"), F.count_if(F.col("error") == DISCARDED)
         ).first()

@@ -17,7 +17,7 @@ from catchment.operators.transforms import Stage
 from catchment.sinks.base import Sink
 from catchment.sinks.folders import JsonFolder
 from catchment.sinks.rendering import json_records, with_text_message
-from catchment.sources.connections import Brokers, Database
+from catchment.sources.connections import ELASTICSEARCH_CONNECTOR, Brokers, Database
 from catchment.storage.folders import Folder
 
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4")
@@ -103,7 +103,7 @@ class SearchIndex:
         options = {"es.nodes": ",".join(self.nodes), "es.resource": self.name}
         if self.id_columns:
             options["es.mapping.id"] = "document_id"
-        return ConnectorSink(folder, "org.elasticsearch.spark.sql", options, self._documents)
+        return ConnectorSink(folder, ELASTICSEARCH_CONNECTOR, options, self._documents)
 
     def _documents(self, records: DataFrame) -> DataFrame:
         documents = with_text_message(records)

@@ -65,14 +65,15 @@ def collection_rows(records: DataFrame, beside: Sequence[str] = ()) -> DataFrame
     """The typed columns of a collection table: time to the second, both addresses, tag and message."""
     known = set(records.columns)
     millis = F.col("collect_time") if "collect_time" in known else F.lit(None).cast("bigint")
-    addresses = [f"ifnull({name if name in known else 'NULL'}, '') AS {name}" for name in ("collect_ip", "eqpt_ip")]
-    return with_text_message(records).select(
-        *beside,
-        floor_time(F.timestamp_millis(millis), 1).alias("collect_time"),
-        *map(F.expr, addresses),
-        "expmatch",
-        "message",
-    )
+    texts = {
+        name: F.expr(f"ifnull({name if name in known else 'NULL'}, '')") for name in (
+            "collect_ip",
+            "eqpt_ip",
+            "message",
+        )
+    }
+    rows = with_text_message(records).withColumns({"collect_time": floor_time(F.timestamp_millis(millis), 1), **texts})
+    return rows.select(*beside, *COLLECTION_FIELDS)
 
 
 def collection_text(records: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
@@ -94,13 +95,10 @@ def delimited_line(fields: Sequence[ColumnOrName], separator: str = "|") -> Colu
 
 def collection_lines(records: DataFrame, separator: str = "|", beside: Sequence[str] = ()) -> DataFrame:
     """`collection_text` as a `load_line`, flagged `unsafe` if a loader would split it wrongly."""
-    fields = F.array(*COLLECTION_FIELDS)
-    unsafe = F.exists(fields, lambda text: text.contains(separator) | text.contains("\n") | text.contains("\r"))
-    return collection_text(records, beside).select(
-        *beside,
-        delimited_line(COLLECTION_FIELDS, separator).alias("load_line"),
-        unsafe.eqNullSafe(True).alias("unsafe"),
-    )
+    all_fields = F.concat_ws("\0", *COLLECTION_FIELDS)
+    unsafe = all_fields.contains(separator) | all_fields.contains("\n") | all_fields.contains("\r")
+    line = delimited_line(COLLECTION_FIELDS, separator)
+    return collection_text(records, beside).select(*beside, line.alias("load_line"), unsafe.alias("unsafe"))
 
 
 def map_to_target(

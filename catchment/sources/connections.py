@@ -7,6 +7,8 @@ from urllib.parse import urlsplit
 
 from catchment.errors import SettingError
 
+ELASTICSEARCH_CONNECTOR = "org.elasticsearch.spark.sql"
+
 
 class Dialect(NamedTuple):
     url: str
@@ -91,6 +93,31 @@ class Database:
         return {key: value for key, value in given.items() if value is not None}
 
 
+@dataclass(frozen=True)
+class DocumentStore:
+    """A 'mongodb' or 'elastic' server. Its vendor's Spark connector must be on the class path."""
+
+    kind: str
+    address: str = field(repr=False)
+    database: str | None = None
+
+    @property
+    def key(self) -> str:
+        """The column in which the connector gives a document's id."""
+        return "_id" if self.kind == "mongodb" else "_metadata._id"
+
+    def options(self, container: str) -> dict[str, str]:
+        if self.kind == "mongodb":
+            place = {"database": self.database} if self.database else {}
+            return {"format": "mongodb", "connection.uri": self.address, **place, "collection": container}
+        return {
+            "format": ELASTICSEARCH_CONNECTOR,
+            "es.nodes": self.address,
+            "es.resource": container,
+            "es.read.metadata": "true",
+        }
+
+
 @dataclass(frozen=True)
 class Kerberos:
     """A Kerberos login. The keytab must lie under that path on every machine."""

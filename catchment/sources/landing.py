@@ -1,9 +1,15 @@
 """The landing area: Parquet tables into which listeners, pollers and exports drop what they receive."""
 
 import re
+import time
+from collections.abc import Iterator
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.storage.folders import Folder
+
 _CELLS = "array<struct<col_name: string, col_value: string, is_key: boolean, updated: boolean>>"
 
 SCHEMAS = {
@@ -65,6 +71,31 @@ class Landing:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def loads(self, name: str, job_folder: Folder) -> Iterator[tuple[DataFrame, str]]:
+        """The files of a table that a batch job has not finished yet, each time as rows and a name for them.
+
+        A load is finished when the loop goes on. One that was interrupted comes again first, with the
+        same files and name. Unlike a stream's batches, loads are plain scans that filters are pushed into.
+        """
+        notes, taken = job_folder / f"loads/{name}", set()
+        finished = set((notes / "finished").names())
+        for load in notes.names("[0-9]*"):
+            files = notes.get(load).decode().splitlines()
+            taken.update(files)
+            if load not in finished:
+                yield self._files_of(name, files), load
+                (notes / f"finished/{load}").create()
+        table = self.read(name)
+        if files := sorted(set(table.inputFiles()) - taken):
+            load = f"{time.time_ns()}.{uuid4().hex}"
+            notes.put(load, "\n".join(files).encode())
+            yield self._files_of(name, files) if taken else table, load
+            (notes / f"finished/{load}").create()
+
+    def _files_of(self, name: str, addresses: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[name]).option("basePath", self.data_dir)
+        return reader.parquet(*(escape_glob(unquote(address)) for address in addresses))
+
     def stream(self, name: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES) -> DataFrame:
         """A table as a stream of its files. Without `batch_bytes` a batch takes all that are waiting."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
 from catchment.functions.columns import quoted
-from catchment.functions.json_text import JSON_OPTIONS, parse_json_object
+from catchment.functions.json_text import JSON_OPTIONS, json_text, parse_json_object
 from catchment.functions.text import glob_to_regex
 from catchment.functions.times import parse_utc_text
+from catchment.operators.coercion import flatten_documents
 from catchment.operators.envelope import reject
 from catchment.operators.joins import lookup
 from catchment.operators.payloads import type_documents
 from catchment.operators.slices import slice_by_time
 from catchment.sources.base import PullSource
-from catchment.sources.tables import counted_plan, planned_rows
+from catchment.sources.tables import counted_plan, keyed_plan, planned_rows
 
 KEY_TYPES = ("string", "list", "set", "hash", "zset")
 UNKNOWN_TYPE = "unknown_type"
@@ -31,6 +32,17 @@ _EPOCH_UNITS = {"epoch_seconds": 1_000_000, "epoch_millis": 1_000}
 TIME_KINDS = ("date", *_EPOCH_UNITS)
 
 
+def document_entries(documents: DataFrame, container: str, key: str) -> DataFrame:
+    """Typed documents, as a store's Spark connector reads them, in the shape of `store_entries`."""
+    flat = flatten_documents(documents.withColumn("_entry_key", F.col(key).cast("string")))
+    return flat.select(
+        F.col("_entry_key").alias("entry_key"),
+        F.lit(container).alias("container"),
+        F.lit("document").alias("entry_type"),
+        json_text(F.struct(*map(quoted, documents.columns))).alias("text_value"),
+    )
+
+
 @dataclass(frozen=True)
 class StoreSource(PullSource):
     """The entries of some containers (collections, indexes, tables or key spaces), or with None of all."""
@@ -97,10 +109,7 @@ class IndexAfterKey(StoreSource):
     offset_key: str
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        indexes = self._keyed().groupBy(F.col("container").alias("resource_name"))
-        tops = indexes.agg(F.count("doc_key").alias("read_offset"), F.max("doc_key").alias("top"))
-        starts = saved.selectExpr("resource_name", "last_key AS from_key")
-        return lookup(tops, starts, ["resource_name"]).withColumn("last_key", F.greatest("top", "from_key"))
+        return keyed_plan(self._keyed().groupBy("container").agg(F.count("doc_key"), F.max("doc_key")), saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
         ranges = plan.selectExpr("resource_name AS container", "from_key", "last_key")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
+from catchment.functions.columns import quoted
 from catchment.session import literal_table
 from catchment.sources.connections import Database
 from catchment.sources.landing import Landing
@@ -32,6 +33,11 @@ class TableSet(ABC):
     def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
         """All rows of those named tables that exist. `key` is an integer column that they share."""
 
+    def extents(self, names: Sequence[str], key: str) -> DataFrame:
+        """tbl_name, row_count and top_key of each named table that has rows."""
+        tables = self.rows(names, key).groupBy("tbl_name")
+        return tables.agg(F.count("*").alias("row_count"), F.max(quoted(key)).cast("bigint").alias("top_key"))
+
     def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
         """Each table's rows within its range. The bounds are literals, so they reach the source."""
 
@@ -100,14 +106,27 @@ class DatabaseTables(TableSet):
     def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
         return self._read(ranges, key)
 
+    def extents(self, names: Sequence[str], key: str) -> DataFrame:
+        """Counted by the database, so that planning a pass transfers no rows."""
+        totals = f"SELECT COUNT(*) AS row_count, MAX({self.database.quote(key)}) AS top_key"
+        extents = [
+            self._load(f"{totals} FROM ({self._query(name)}) t").select(F.lit(name), "*")
+            for name in sorted(set(names) & set(self.names()))
+        ]
+        empty = literal_table(self.spark, [], "tbl_name string, row_count bigint, top_key bigint")
+        return reduce(DataFrame.union, extents, empty).where("row_count > 0")
+
+    def _query(self, name: str) -> str:
+        is_quoted = f"{self.database.dialect.quotes[0]}{TABLE_MARK}" in self.template
+        return self.template.replace(TABLE_MARK, name if is_quoted else self.database.quote(name))
+
     def _read(self, ranges: Mapping[str, KeyRange | None], key: str | None) -> DataFrame:
         present = set(self.names())
         tables = {name: self._table(name, key, ends) for name, ends in ranges.items() if name in present}
         return _stack(self.spark, tables, key)
 
     def _table(self, name: str, key: str | None, ends: KeyRange | None) -> DataFrame:
-        is_quoted = f"{self.database.dialect.quotes[0]}{TABLE_MARK}" in self.template
-        query = self.template.replace(TABLE_MARK, name if is_quoted else self.database.quote(name))
+        query = self._query(name)
         if key is None:
             return self._load(query)
         column = self.database.quote(key)

@@ -14,8 +14,12 @@ from catchment.operators.ordered import OrderedGroups
 from catchment.session import literal_table
 from catchment.sources.base import PullSource
 from catchment.sources.table_sets import TableSet
+from catchment.storage.folders import reusable
 from catchment.storage.ledger import with_saved_offset
 
+# A query template may number its rows in a column of this name, which is then not delivered as data.
+ROW_NUMBER_COLUMN = "INCREMENTAL"
+
 
 def work_list(rows: DataFrame, requested: Sequence[str], saved: DataFrame) -> DataFrame:
     """Compare the source's tables (`rows` by tbl_name) with the request and the saved row counts.
@@ -59,7 +63,7 @@ class TableSource(PullSource):
         return {row.resource_name: row for row in plan.collect()}
 
     def _as_records(self, rows: DataFrame, *identity: str) -> DataFrame:
-        cells = [quoted(name) for name in rows.columns if name != "tbl_name"]
+        cells = [quoted(name) for name in rows.columns if name != "tbl_name" and name.upper() != ROW_NUMBER_COLUMN]
         typed = apply_hints(rows, self.hints, keep_nulls=True) if self.hints else rows
         records = typed.select("tbl_name", *map(quoted, identity), F.struct(*cells).alias("message"))
         return normalise_encoding(records, self.encoding)
@@ -72,9 +76,7 @@ class RowsAfterKey(TableSource):
     key: str
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        starts = saved.selectExpr("resource_name", "last_key AS from_key")
-        sizes = self._keys().groupBy("resource_name").agg(F.count("*").alias("read_offset"), F.max("key").alias("top"))
-        return lookup(sizes, starts, ["resource_name"]).withColumn("last_key", F.greatest("top", "from_key"))
+        return keyed_plan(self.tables.extents(list(self.names), self.key), saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
         ranges = {name: (row.from_key, row.last_key) for name, row in self._planned(plan).items()}
@@ -84,10 +86,6 @@ class RowsAfterKey(TableSource):
         """The raw records of the whole tables, whatever the ledger says."""
         return self._as_records(self.tables.rows(list(self.names), self.key), self.key)
 
-    def _keys(self) -> DataFrame:
-        rows = self.tables.rows(list(self.names), self.key)
-        return rows.selectExpr("tbl_name AS resource_name", f"bigint({quoted(self.key)}) AS key")
-
 
 @dataclass(frozen=True)
 class RowsAfterCount(RowsAfterKey):
@@ -98,13 +96,15 @@ class RowsAfterCount(RowsAfterKey):
     """
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        numbered = OrderedGroups(self._keys(), ["resource_name"], ["key"]).numbered("row_no")
+        rows = self.tables.rows(list(self.names), self.key)
+        keys = rows.selectExpr("tbl_name AS resource_name", f"bigint({quoted(self.key)}) AS key")
         return (
-            with_saved_offset(numbered, saved, "resource_name")
+            OrderedGroups(with_saved_offset(keys, saved, "resource_name"), ["resource_name"], ["key"])
+            .numbered("row_no", F.col("saved_offset"))
             .groupBy("resource_name")
             .agg(
                 F.expr("max(saved_offset) AS from_offset"),
-                F.expr("greatest(count(*), max(saved_offset)) AS read_offset"),
+                F.expr("greatest(max(row_no), max(saved_offset)) AS read_offset"),
                 F.expr("max(key) FILTER (WHERE row_no <= saved_offset) AS from_key"),
                 F.expr("max(key) AS last_key"),
             )
@@ -126,7 +126,17 @@ class KeylessRows(TableSource):
     def read(self, plan: DataFrame) -> DataFrame:
         rows = self.tables.rows(list(self.names))
         order = [*self.order, *(name for name in rows.columns if name not in (*self.order, "tbl_name"))]
-        return self._as_records(planned_rows(rows, "tbl_name", order, plan).select(*map(quoted, rows.columns)))
+        # Equal rows are told apart by an arbitrary number, which is stored so that it cannot change.
+        copies = reusable(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        new = planned_rows(copies, "tbl_name", [*order, "_copy"], plan)
+        return self._as_records(new.select(*map(quoted, rows.columns)))
+
+
+def keyed_plan(extents: DataFrame, saved: DataFrame) -> DataFrame:
+    """A plan from each resource's last saved key to its highest. `extents` holds name, rows and that key."""
+    starts = saved.selectExpr("resource_name", "last_key AS from_key")
+    plan = lookup(extents.toDF("resource_name", "read_offset", "top_key"), starts, ["resource_name"])
+    return plan.withColumn("last_key", F.greatest("top_key", "from_key"))
 
 
 def counted_plan(rows: DataFrame, resource: str, saved: DataFrame) -> DataFrame:
@@ -142,5 +152,6 @@ def planned_rows(rows: DataFrame, resource: str, order: Sequence[str], plan: Dat
     ranges = plan.where("from_offset < read_offset").select(
         F.col("resource_name").alias(resource), F.expr("from_offset AS _skipped"), F.expr("read_offset AS row_total")
     )
-    numbered = OrderedGroups(lookup(rows, ranges, [resource], "inner"), [resource], order).numbered("row_no")
+    in_order = OrderedGroups(lookup(rows, ranges, [resource], "inner"), [resource], order)
+    numbered = in_order.numbered("row_no", F.col("_skipped"))
     return numbered.where("row_no > _skipped AND row_no <= row_total").drop("_skipped")

@@ -14,7 +14,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from catchment.errors import SettingError
-from catchment.session import is_small
+from catchment.session import cached, input_bytes, is_small
+
+CACHE_BYTES_PER_CORE = 256 * 1024 * 1024
 
 _scratch_tables: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
 
@@ -80,6 +82,11 @@ class Folder:
             stream.write(content)
         hidden.move_to(self / name)
 
+    def get(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def do_once(self, name: str, action: Callable[[], None]) -> None:
         """Run `action` unless the subfolder `name` marks it as done, then leave that mark."""
         receipt = self / name
@@ -130,6 +137,16 @@ def own_scratch() -> Iterator[None]:
             scratch._file_system.delete(scratch._location, True)
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` computed once for the block: cached if the cluster has room for their input, else written."""
+    if input_bytes(rows) > rows.sparkSession.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE:
+        yield materialize(rows)
+    else:
+        with cached(rows) as kept:
+            yield kept
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` for several readers: materialized, unless so little is behind it that recomputing is cheaper."""
     return rows if is_small(rows) else materialize(rows)

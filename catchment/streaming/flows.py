@@ -20,13 +20,12 @@ from catchment.operators.template_flows import (
     attach_templates,
     current_templates,
     rejected_parts,
-    split_packets,
     template_activity,
     template_flow_records,
 )
-from catchment.session import cached, in_parallel
+from catchment.session import in_parallel
 from catchment.sources.base import Feed
-from catchment.storage.folders import Folder, reusable
+from catchment.storage.folders import Folder, held
 from catchment.storage.state_table import StateTable
 
 _ACTIVITY_SCHEMA = (
@@ -41,6 +40,11 @@ def fixed_flows_and_faults(packets: DataFrame) -> DataFrame:
     return records.unionByName(faulty_packets(packets), allowMissingColumns=True)
 
 
+def template_table(job_folder: Folder) -> StateTable:
+    """Where a job keeps each exporter's current templates."""
+    return StateTable(job_folder / "templates", TEMPLATE_SCHEMA, current_templates)
+
+
 class TemplateFlowFeed(Feed):
     """The records of NetFlow 9 or IPFIX packets, with undecodable packets and data sets as bad records.
 
@@ -58,13 +62,12 @@ class TemplateFlowFeed(Feed):
     ):
         super().__init__(packets)
         self.versions = versions
-        self.templates = StateTable(folder / "templates", TEMPLATE_SCHEMA, current_templates)
+        self.templates = template_table(folder)
         self.activity = sum_table(folder / "activity", _ACTIVITY_SCHEMA, TEMPLATE_KEY) if count_activity else None
 
     @contextmanager
     def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:
-        parts = split_packets(batch, self.versions)
-        with cached(attach_templates(reusable(parts), self.templates.read(before=delivery))) as laid_out:
+        with held(attach_templates(batch, self.versions, self.templates.read(before=delivery))) as laid_out:
             yield template_flow_records(laid_out).unionByName(rejected_parts(laid_out), allowMissingColumns=True)
             merges = [partial(self.templates.merge, laid_out, delivery)]
             if self.activity:

@@ -16,6 +16,14 @@ _LOCAL_CHECKPOINTS = {
     )
 }
 
+# On a cluster, state such as the keys seen so far must not be limited by the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -42,11 +50,13 @@ def ticks(spark: SparkSession) -> DataFrame:
 
 
 def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
-    """Settings that spare a single machine needless work, where the user has chosen none."""
+    """Settings that suit a single machine or a cluster, where the user has chosen none."""
     spark = checkpoint.spark
     defaults = dict(_LOCAL_CHECKPOINTS) if checkpoint.scheme == "file" else {}
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults |= _STATE_ON_DISK
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 

@@ -22,7 +22,7 @@ from catchment.storage.ledger import Ledger
 from catchment.streaming.correlation import pair_nearby
 from catchment.streaming.replay import Replay
 from catchment.streaming.triggers import for_each_batch
-from tests.support import assert_same_rows, at, column_of, rows_of
+from tests.support import SampleData, assert_same_rows, at, column_of, rows_of
 
 RESUMABLE = {name: job for name, job in ready_made_jobs().items() if "work_dir" in inspect.signature(job).parameters}
 
@@ -90,6 +90,23 @@ def test_a_failed_batch_is_repeated_only_where_it_is_missing(spark, area, folder
     ) == [1, 2, 3]
 
 
+def test_an_interrupted_load_comes_again_before_newer_files(spark, tmp_path, folder):
+    area = SampleData(tmp_path / "odd name 100%").add("socket_messages", datagrams(1))
+    _, interrupted = next(Landing(spark, area.path).loads("socket_messages", folder))
+    area.add("socket_messages", datagrams(2))
+    loads = list(Landing(spark, area.path).loads("socket_messages", folder))
+    assert [(column_of(rows, "msg_id"), name == interrupted) for rows, name in loads] == [([1], True), ([2], False)]
+    assert not list(Landing(spark, area.path).loads("socket_messages", folder))
+
+
+def test_batch_jobs_take_only_the_files_that_are_new(spark, area, folder):
+    for ids in ([1, 2], [3]):
+        area.add("socket_messages", datagrams(*ids))
+        counters = monitoring.hourly_input_counters(spark, area.path, (folder / "counters").path)
+        table = syslog.json_collection_table(spark, area.path, (folder / "table").path)
+    assert column_of(counters, "records_in") == [3] == [table.count()]
+
+
 def test_late_datagrams_join_their_own_day_after_a_restart(spark, area, folder):
     for ids in ([0, 90_000], [5]):
         table = syslog.socket_to_warehouse_table(spark, area.add("socket_messages", datagrams(*ids)).path, folder.path)

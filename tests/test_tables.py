@@ -15,6 +15,7 @@ from catchment.session import literal_table
 from catchment.sinks.folders import FolderSink, JsonFolder
 from catchment.sources.connections import DIALECTS, Database, Dialect
 from catchment.sources.dated import FinishedTables, TableFamily, expected_tables
+from catchment.sources.stores import document_entries
 from catchment.sources.table_sets import DatabaseTables
 from catchment.sources.tables import KeylessRows
 from catchment.storage.ledger import Ledger
@@ -136,6 +137,8 @@ def test_a_malformed_hint_is_rejected_before_reading(spark, area, hint):
 def test_typed_documents_keep_only_their_scalars(spark):
     documents = spark.sql("SELECT 1 AS n, array(1, NULL) AS list, struct('<' AS a) AS object, 1.50 AS exact")
     assert rows_of(flatten_documents(documents)) == [(1, "[1,null]", '{"a":"<"}', "1.50")]
+    entry = ("1", "things", "document", r'{"n":1,"object":"{\"a\":\"<\"}"}')
+    assert rows_of(document_entries(documents.select("n", "object"), "things", "n")) == [entry]
 
 
 def documents(area, container, texts, first=0):
