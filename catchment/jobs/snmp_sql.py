@@ -12,10 +12,10 @@ VARBINDS = f"""(SELECT * FROM (
 SNMP_POLL_COLLECT = rf"""
 WITH polled AS (SELECT *, nullif(bytes_value, ''::BLOB) AS content FROM {VARBINDS} WHERE pdu_kind = 'poll'),
 cells AS (
-    SELECT *, regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.(2|6|8|10|16)\.(.+)$', ['field', 'index']) AS cell
+    SELECT *, regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.(2|6|8|10|16)\.((?s).+)$', ['field', 'index']) AS cell
     FROM polled
     UNION ALL
-    SELECT *, regexp_extract(oid, '^\.1\.3\.6\.1\.4\.1\.(32473)\.2\.1\.(.+)\.0$', ['field', 'index']) FROM polled),
+    SELECT *, regexp_extract(oid, '^\.1\.3\.6\.1\.4\.1\.(32473)\.2\.1\.((?s).+)\.0$', ['field', 'index']) FROM polled),
 names AS (SELECT pdu_id, decode(content) AS sys_name FROM polled WHERE oid = '.1.3.6.1.2.1.1.5.0')
 SELECT pdu_id, cell.index AS if_index, agent_host, received_at AS polled_at, sys_name,
        decode(max(content) FILTER (cell.field = '2')) AS if_name,
@@ -30,7 +30,7 @@ FROM cells LEFT JOIN names USING (pdu_id) WHERE cell.index <> '' GROUP BY 1, 2,
 SNMP_INTERFACE_RATES = rf"""
 WITH uptimes AS (SELECT pdu_id, num_value AS uptime FROM {VARBINDS} WHERE oid = '.1.3.6.1.2.1.1.3.0'),
 readings AS (
-    SELECT agent_host, regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.10\.(.+)$', 1) AS if_index,
+    SELECT agent_host, regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.10\.((?s).+)$', 1) AS if_index,
            received_at, num_value, uptime
     FROM {VARBINDS} LEFT JOIN uptimes USING (pdu_id)
     WHERE pdu_kind = 'poll' AND if_index <> '' AND num_value IS NOT NULL

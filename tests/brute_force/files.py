@@ -5,6 +5,7 @@ import io
 import re
 import tarfile
 import zipfile
+import zlib
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -111,7 +112,7 @@ def archive_members_collect(data):
         try:
             with tarfile.open(fileobj=io.BytesIO(gzip.decompress(file.file_bytes)), mode="r:") as archive:
                 members = [(m.name, archive.extractfile(m).read()) for m in archive.getmembers() if m.isfile()]
-        except (OSError, EOFError, tarfile.TarError):
+        except (OSError, EOFError, zlib.error, tarfile.TarError):
             continue
         for name, content in {name: content for name, content in reversed(members) if content}.items():
             if f"{file.file_path}/{name}" in taken or not is_filled(text_or_none(content)):
@@ -151,7 +152,7 @@ def workbook_files_to_table(data):
     for file in _new_files(data, ".xlsx", "workbooks"):
         try:
             sheets = list(_workbook_sheets(file.file_bytes))
-        except (zipfile.BadZipFile, KeyError, ExpatError):
+        except (zipfile.BadZipFile, zlib.error, KeyError, ExpatError):
             continue
         for name, rows in sheets:
             header = rows.pop(1, {})

@@ -35,6 +35,17 @@ def address_text(content):
     return f"::ffff:{mapped}" if mapped else str(address)
 
 
+def _text(value):
+    return value.decode(errors="each_byte")
+
+
+def _instant(value, nanos_per_unit):
+    try:
+        return EPOCH + timedelta(microseconds=int.from_bytes(value) * nanos_per_unit // 1000)
+    except OverflowError:
+        return None
+
+
 def _sets(payload):
     """[(set id, templates or content)] of a sound version 9 or 10 packet. Raises EOFError otherwise."""
     packet, sets = Reader(payload), []
@@ -122,9 +133,9 @@ def flow_v9_collect(data):
 
 def flow_ipfix_collect(data):
     for place, key, record in _numbered_records(data, 10):
-        start = _first(record, lambda v: EPOCH + timedelta(milliseconds=int.from_bytes(v)), 152)
-        start = start or _first(record, lambda v: EPOCH + timedelta(seconds=int.from_bytes(v)), 150)
-        yield *_common_columns(place, key, record), start, _first(record, bytes.decode, 96)
+        start = _first(record, lambda v: _instant(v, 10**6), 152)
+        start = start or _first(record, lambda v: _instant(v, 10**9), 150)
+        yield *_common_columns(place, key, record), start, _first(record, _text, 96)
 
 
 def typed(name, value):
@@ -148,9 +159,9 @@ def typed(name, value):
     elif (name, size) in (("ipv4Address", 4), ("ipv6Address", 16)):
         slots[2] = address_text(value)
     elif name == "string":
-        slots[2] = value.decode()
-    elif nanos and size == (4 if nanos == 10**9 else 8):
-        slots[3] = EPOCH + timedelta(microseconds=int.from_bytes(value) * nanos // 1000)
+        slots[2] = _text(value)
+    elif nanos and size == (4 if nanos == 10**9 else 8) and _instant(value, nanos):
+        slots[3] = _instant(value, nanos)
     else:
         slots[4] = value
     return slots

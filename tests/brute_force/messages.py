@@ -1,6 +1,5 @@
 """Expected results of the datagram, topic, SNMP and document jobs."""
 
-import codecs
 import io
 import json
 import re
@@ -11,8 +10,6 @@ from ipaddress import ip_address
 
 from tests.support import EPOCH, SPACES, is_filled, text_or_none
 
-codecs.register_error("each_byte", lambda error: ("\ufffd", error.start + 1))
-
 
 def millis(instant):
     return instant and (instant - EPOCH) // timedelta(milliseconds=1)

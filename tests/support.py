@@ -1,5 +1,6 @@
 """Reading sample tables outside Spark, building small ones, and comparing results."""
 
+import codecs
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
@@ -23,6 +24,8 @@ NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 # Python's isspace also accepts the four information separators, which are no Unicode white space.
 SPACES = "".join(filter(str.isspace, map(chr, range(0x3001)))).replace("\x1c\x1d\x1e\x1f", "")
 
+codecs.register_error("each_byte", lambda error: ("\ufffd", error.start + 1))
+
 
 def at(seconds: float) -> datetime:
     return NOON + timedelta(seconds=seconds)
