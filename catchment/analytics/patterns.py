@@ -12,24 +12,29 @@ from catchment.storage.folders import materialize
 
 WILDCARD = "<*>"
 
-_SYSLOG_HEADER = r"\A(?:<\d{1,3}>)?(?:[A-Z][a-z]{2} [ \d]\d \d\d:\d\d:\d\d \S+ )?"
-# A word with a digit in it, up to white space or the '=' that ends a key.
-_NUMBERED_WORD = r"(?<![^\s=])[^\s=\d]*+\d[^\s=]*+"
-_WORD = r"[^\s=]++=?|="
+_SYSLOG_HEADER = r"\A(?:<\d*>)?(?:[A-Z][a-z]{2} [ \d]\d \d\d:\d\d:\d\d \S+ )?"
+_SEPARATORS = r"\s=|&"
+# Runs of separators count as words too, so that a pattern keeps the spelling of its lines.
+_WORD = rf"[^{_SEPARATORS}]++|[{_SEPARATORS}]++"
+_NUMBERED_WORD = rf"(?<![^{_SEPARATORS}])[^\d{_SEPARATORS}]*+\d[^{_SEPARATORS}]*+"
 
 
 def log_patterns(lines: DataFrame, min_share: float = 0.03, min_lines: int = 3) -> DataFrame:
     """One row per pattern of the `message` column. Every line counts under exactly one.
 
     Returns the `pattern`, a `regex` that finds its lines and can go into a tag or discard rule, the
-    number of `lines` and their `share`, first_seen, last_seen and an `example`. A word is fixed text if,
-    among the lines with the same first word, at least `min_lines` and `min_share` have it in that place.
+    number of `lines` and their `share`, first_seen, last_seen and an `example` with its numbers as 0.
+    A word is fixed text if, among the lines with the same first word, at least `min_lines` and
+    `min_share` have it in that place.
     """
-    masked = F.regexp_replace(F.regexp_replace("message", _SYSLOG_HEADER, ""), _NUMBERED_WORD, WILDCARD)
+    # Most lines differ only in their numbers. Counting those together leaves far fewer to cut into words.
+    body = F.substring("message", F.length(F.regexp_extract("message", _SYSLOG_HEADER, 0)) + 1, F.lit(2**31 - 1))
+    variants = lines.groupBy(F.regexp_replace(body, r"[0-9]+", "0").alias("example")).agg(
+        F.expr("count(*) AS lines"), F.expr("min(received_at) AS first_seen"), F.expr("max(received_at) AS last_seen")
+    )
+    masked_words = F.regexp_extract_all(F.regexp_replace("example", _NUMBERED_WORD, WILDCARD), F.lit(_WORD), 0)
     shapes = materialize(
-        _totals(lines.select(masked.alias("shape"), *map(F.expr, _ONE_LINE)), "shape")
-        .withColumn("words", F.regexp_extract_all("shape", F.lit(_WORD), 0))
-        .selectExpr("* EXCEPT (shape)", "ifnull(get(words, 0), '') AS head")
+        variants.withColumn("words", masked_words).selectExpr("*", "ifnull(get(words, 0), '') AS head")
     )
     heads = shapes.groupBy("head").agg(F.expr("sum(lines) AS head_lines"))
     uses = shapes.selectExpr("head", "lines", "posexplode(words)").groupBy("head", "pos", "col").agg(
@@ -42,10 +47,19 @@ def log_patterns(lines: DataFrame, min_share: float = 0.03, min_lines: int = 3)
         .agg(F.expr("collect_list(concat(pos, ' ', col)) AS fixed"))
     )
     words = f"transform(words, (word, pos) -> if(array_contains(fixed, concat(pos, ' ', word)), word, '{WILDCARD}'))"
-    merged = rf"regexp_replace(array_join({words}, ' '), r'<\*>(?: <\*>)++', '{WILDCARD}')"
-    patterns = _totals(lookup(shapes, fixed_words, ["head"]).withColumn("pattern", F.expr(merged)), "pattern")
+    merged = rf"regexp_replace(array_join({words}, ''), r'<\*>(?:\s*+<\*>)++', '{WILDCARD}')"
+    patterns = (
+        lookup(shapes, fixed_words, ["head"])
+        .groupBy(F.expr(merged).alias("pattern"))
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+            F.expr("min(example) AS example"),
+        )
+    )
     escaped = r"regexp_replace(pattern, r'[\\.\[\]{}()*+?^$|]', r'\\$0')"
-    regex = rf"replace(regexp_replace({escaped}, r' ?<\\\*> ?', '.*'), ' ', r'\s*')"
+    regex = rf"replace({escaped}, r'<\*>', '.*')"
     return patterns.select(
         "pattern",
         F.expr(regex).alias("regex"),
@@ -55,15 +69,3 @@ def log_patterns(lines: DataFrame, min_share: float = 0.03, min_lines: int = 3)
         "last_seen",
         "example",
     )
-
-
-_ONE_LINE = ("1L AS lines", "received_at AS first_seen", "received_at AS last_seen", "message AS example")
-
-
-def _totals(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(
-        F.expr("sum(lines) AS lines"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-        F.expr("min(example) AS example"),
-    )

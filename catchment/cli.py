@@ -4,10 +4,15 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import signal
 import sys
+import time
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
+from threading import Thread
+
+from pyspark.sql import SparkSession
 
 from catchment import jobs
 from catchment.errors import SettingError
@@ -67,10 +72,26 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(options: argparse.Namespace) -> None:
     runner = Runner(job_folder(build_session(), "configured", options.work_dir), options.data_dir)
+    if options.continuous:
+        _stop_streams_on_signal(runner.spark)
     counts = runner.run(options.config.read_text(encoding="utf-8"), options.continuous, options.resubmit)
     print(f"read {counts.read}, delivered {counts.delivered}")
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C or SIGTERM end a continuous run as 'stopped'."""
+
+    def stop_streams() -> None:
+        while not (queries := spark.streams.active):
+            time.sleep(0.1)
+        for query in queries:
+            query.stop()
+
+    # The handler interrupts a thread that is waiting on the JVM, so it must talk to it from another.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_streams, daemon=True).start())
+
+
 def _check(options: argparse.Namespace) -> None:
     config = Runner(job_folder(build_session(), "check")).check(options.config.read_text(encoding="utf-8"))
     print(f"{config.name}: ok")

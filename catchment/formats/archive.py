@@ -5,22 +5,28 @@ import io
 import re
 import tarfile
 import zlib
+from collections.abc import Iterator
 
 BROKEN_ARCHIVE = "broken_archive"
 
 
-def unpack(content: bytes, member_pattern: str) -> dict[str, bytes] | None:
-    """The non-empty files whose name matches, the first of each name. None unless all of it unpacks."""
-    members = {}
+class BrokenArchive(Exception):
+    """An archive cannot be unpacked to its end."""
+
+
+def unpack(content: bytes, member_pattern: str) -> Iterator[tuple[str, bytes]]:
+    """One by one, the non-empty files whose name matches. Of equal names only the first counts."""
+    seen = set()
     try:
         with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
             with tarfile.open(fileobj=stream, mode="r|", encoding="utf-8", errors="replace") as archive:
                 for entry in archive:
-                    if entry.isfile() and entry.size and re.search(member_pattern, entry.name):
-                        members.setdefault(entry.name, archive.extractfile(entry).read())
+                    is_wanted = entry.isfile() and entry.size and re.search(member_pattern, entry.name)
+                    if is_wanted and entry.name not in seen:
+                        seen.add(entry.name)
+                        yield entry.name, archive.extractfile(entry).read()
             # The checksum is only verified once the stream has been read to its end.
             while stream.read(io.DEFAULT_BUFFER_SIZE):
                 pass
-    except (tarfile.TarError, zlib.error, EOFError, OSError, ValueError):
-        return None
-    return members
+    except (tarfile.TarError, zlib.error, EOFError, OSError, ValueError) as error:
+        raise BrokenArchive from error

@@ -20,3 +20,11 @@ def quoted(name: str) -> str:
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once per row, however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def evaluated_once(value: Column) -> Column:
+    """`value` as a new column that the optimizer does not substitute into later steps.
+
+    Filters then do not repeat a costly expression, and a constant stays a key of its joins and windows.
+    """
+    return F.explode(F.array(value))

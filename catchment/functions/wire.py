@@ -4,6 +4,8 @@ Packet layouts have dozens of fields, so these helpers compose as SQL text: each
 binary value and returns SQL for `selectExpr` or `expr`. A value of an impossible size gives null.
 """
 
+from collections.abc import Iterable
+
 # The first longest run of two or more zero groups in an IPv6 address whose groups are wrapped in colons.
 _LONGEST_ZERO_RUN = r"\A(.*?)((?::0(?=:)){2,}+)(?!.*\2:0:)"
 _MAPPED_IPV4_PREFIX = "X'00000000000000000000FFFF'"
@@ -55,8 +57,11 @@ def mac_text(content: str) -> str:
 
 def dotted_decimal(number: str) -> str:
     """An IPv4 address, given as a number, in dotted decimal."""
-    octets = ", ".join(f"string(shiftright({number}, {shift}) & 255)" for shift in (24, 16, 8, 0))
-    return f"nullif(concat_ws('.', {octets}), '')"
+    return _dotted(f"string(shiftright({number}, {shift}) & 255)" for shift in (24, 16, 8, 0))
+
+
+def _dotted(octets: Iterable[str]) -> str:
+    return "concat(" + ", '.', ".join(octets) + ")"
 
 
 def ip_text(content: str, mapped_prefix: str = "::ffff:") -> str:
@@ -64,7 +69,7 @@ def ip_text(content: str, mapped_prefix: str = "::ffff:") -> str:
 
     An IPv4-mapped address is written as `mapped_prefix` followed by dotted decimal.
     """
-    ipv4 = dotted_decimal(small_unsigned(f"substring({content}, -4)"))
+    ipv4 = _dotted(f"conv(hex(substring({content}, {position}, 1)), 16, 10)" for position in range(-4, 0))
     groups = f"concat(':', regexp_replace(lower(hex({content})), '000(.)|00(..)|0(...)|(....)', '$1$2$3$4:'))"
     shortened = f"regexp_replace({groups}, r'{_LONGEST_ZERO_RUN}', '$1:')"
     ipv6 = f"regexp_replace({shortened}, '^:(?!:)|(?<!:):$', '')"

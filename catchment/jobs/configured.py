@@ -45,6 +45,7 @@ def configured_jobs_run(spark: SparkSession, data_dir: str, work_dir: str | None
         )
 
     journal = FolderSink(folder / "journal", journal_entries)
+    journal.kind = "journal"
     jobs = Runner(folder, data_dir).build_all(active_configs(Landing(spark, data_dir).read("job_configs"), ["socket"]))
     for job in jobs:
         job.sinks.append(journal)
@@ -75,7 +76,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     Returns each remaining resource's newest save.
     """
     landing, folder = Landing(spark, data_dir), job_folder(spark, "ledger_upsert", work_dir)
-    ledger = Ledger(folder / "ledger")
+    ledger = Ledger(folder / "ledger", keep_history=True)
     for saves, portion in in_portions(landing.loads("offset_ledger", folder), "commit_id", commits):
         ledger.upsert(saves, portion)
     ledger.clear(clean_jobs(landing.read("job_configs")))

@@ -10,7 +10,13 @@ from catchment.analytics import flows
 from catchment.analytics.interfaces import interface_names
 from catchment.functions.times import utc_day
 from catchment.jobs.site import EXAMPLE_ENTERPRISE
-from catchment.operators.fixed_flows import faulty_packets, fixed_flow_records, fixed_packets
+from catchment.operators.fixed_flows import (
+    TEMPLATE_VERSIONS,
+    faulty_packets,
+    fixed_flow_records,
+    fixed_packets,
+    with_version,
+)
 from catchment.operators.flow_fields import TYPE_SIZES, element_dictionary, record_fields, type_fields
 from catchment.operators.template_flows import attach_templates, record_values, rejected_parts
 from catchment.operators.transforms import add_device_details
@@ -23,7 +29,7 @@ from catchment.sources.landing import Landing
 from catchment.storage.folders import Folder, held, job_folder
 from catchment.storage.state_table import StateTable
 from catchment.streaming.flows import TemplateFlowFeed, fixed_flows_and_faults, template_table
-from catchment.streaming.replay import Replay
+from catchment.streaming.replay import in_time_order
 
 FIXED_FLOW_TABLE = (
     "packet_id bigint, record_no int, eqpt_ip string, version int, export_time timestamp, flow_sequence bigint, "
@@ -63,18 +69,25 @@ def flow_ipfix_collect(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def stream_flow_templates(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, periods: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    replay_periods: int | None = 3,
+    interval: float | None = None,
 ) -> DataFrame:
-    """Decode a replayed NetFlow 9 and IPFIX stream, restarting after every batch without losing a template.
+    """Decode a NetFlow 9 and IPFIX stream, remembering each exporter's templates across batches and restarts.
 
+    Replays what is stored, restarting after each period, or without `replay_periods` follows the table.
     Returns per template its definitions and changes, the sets it decoded or came too late for, and totals.
     """
     folder = job_folder(spark, "stream_flow_templates", work_dir)
-    replay = Replay(folder / "replay", {"packets": _packets(spark, data_dir)}, "received_at", periods)
-    feed = TemplateFlowFeed(replay.stream("packets"), folder, count_activity=True)
+    needed = {"flow_packets": lambda packets: with_version(packets).where(f"version IN {TEMPLATE_VERSIONS}")}
+    arrivals = in_time_order(Landing(spark, data_dir), needed, folder / "replay", replay_periods, interval)
+    feed = TemplateFlowFeed(arrivals.streams["flow_packets"], folder, count_activity=True)
     job = Job("flows", folder, feed, [FolderSink(folder / "flows")], stages=())
-    for _ in replay.releases():
-        job.run()
+    for _ in arrivals.releases():
+        job.run(interval)
     return feed.activity.read()
 
 

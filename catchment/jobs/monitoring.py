@@ -24,7 +24,7 @@ from catchment.sinks.warehouse import Warehouse
 from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
 from catchment.storage.folders import job_folder
 from catchment.storage.state_table import StateTable
-from catchment.streaming.replay import Replay
+from catchment.streaming.replay import in_several_batches
 from catchment.streaming.triggers import for_each_batch
 
 OUTCOME_SCHEMA = (
@@ -58,17 +58,22 @@ def hourly_output_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_counters(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, noise: str = "heartbeat", periods: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    noise: str = "heartbeat",
+    interval: float | None = None,
 ) -> DataFrame:
-    """Keep live hourly counters of the records that a replayed stream reads, rejects and delivers.
+    """Keep live hourly counters of the records that a job's stream reads, rejects and delivers.
 
     Each batch adds to a stored table instead of a watermarked window, so no record is too late to count.
     """
     folder = job_folder(spark, "stream_hourly_counters", work_dir)
     counters = sum_table(folder / "counters", OUTCOME_SCHEMA, ["job_name", "hour_start"])
-    replay = Replay(folder / "replay", {"messages": _messages(spark, data_dir)}, "msg_id", periods)
-    records = discard_matches(wrap_records(frame_datagrams(replay.stream("messages"))), noise)
-    replay.feed(for_each_batch(outcome_increments(records), folder / "checkpoint", counters.merge, interval=0))
+    arrivals = in_several_batches(Landing(spark, data_dir), "socket_messages", folder / "replay", interval=interval)
+    records = discard_matches(wrap_records(frame_datagrams(arrivals.streams["socket_messages"])), noise)
+    arrivals.run(outcome_increments(records), folder / "checkpoint", counters.merge)
     return counters.read()
 
 

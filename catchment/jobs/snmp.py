@@ -11,6 +11,7 @@ from catchment.analytics.interfaces import INTERFACE_TABLE, SYS_NAME, interface_
 from catchment.functions.json_text import JSON_OPTIONS
 from catchment.functions.text import host_of, is_blank
 from catchment.jobs.site import EXAMPLE_ENTERPRISE, wrap_collected
+from catchment.operators.framing import frame_datagrams
 from catchment.operators.snmp import SnmpField, SnmpTable, scalar_rows, table_rows, trap_records
 from catchment.plans.job import Job
 from catchment.sinks.folders import FolderSink
@@ -20,8 +21,7 @@ from catchment.sources.base import Feed
 from catchment.sources.landing import Landing
 from catchment.storage.folders import job_folder
 from catchment.streaming.correlation import pair_nearby
-from catchment.streaming.replay import Replay
-from catchment.streaming.triggers import for_each_batch
+from catchment.streaming.replay import in_time_order
 
 _ENTERPRISE = f".1.3.6.1.4.1.{EXAMPLE_ENTERPRISE}"
 
@@ -84,21 +84,29 @@ def trap_link_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trap_log_context(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, within_seconds: int = 10, periods: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    within_seconds: int = 10,
+    replay_periods: int | None = 3,
+    interval: float | None = None,
 ) -> DataFrame:
-    """Attach to each trap the log messages that its device sent around that time, joining two streams."""
-    landing, folder = Landing(spark, data_dir), job_folder(spark, "stream_trap_log_context", work_dir)
-    traps = landing.read("snmp_pdus").where("pdu_kind = 'trap'").select(
-        "pdu_id", "received_at", host_of("agent").alias("eqpt_ip")
-    )
-    logs = landing.read("socket_messages").select("msg_id", "received_at", host_of("peer").alias("eqpt_ip"), "body")
-    replay = Replay(folder / "replay", {"traps": traps, "logs": logs}, "received_at", periods)
-    messages = replay.stream("logs").where(~is_blank("body")).withColumnRenamed("body", "message")
-    pairs = pair_nearby(
-        replay.stream("traps").where("eqpt_ip <> ''"), messages, "eqpt_ip", "received_at", within_seconds
-    )
+    """Attach to each trap the log messages that its device sent around that time, joining two streams.
+
+    Replays what is stored or, without `replay_periods`, follows the tables as their files land.
+    """
+    folder = job_folder(spark, "stream_trap_log_context", work_dir)
+    needed = {
+        "snmp_pdus": lambda pdus: pdus.where("pdu_kind = 'trap'").select("pdu_id", "received_at", "agent"),
+        "socket_messages": lambda messages: messages.select("msg_id", "received_at", "peer", "body"),
+    }
+    arrivals = in_time_order(Landing(spark, data_dir), needed, folder / "replay", replay_periods, interval)
+    traps = arrivals.streams["snmp_pdus"].withColumn("origin", host_of("agent")).where("origin <> ''")
+    logs = frame_datagrams(arrivals.streams["socket_messages"]).where(~is_blank("message"))
+    pairs = pair_nearby(traps, logs, "origin", "received_at", within_seconds).withColumnRenamed("origin", "eqpt_ip")
     output = FolderSink(folder / "pairs")
-    replay.feed(for_each_batch(pairs, folder / "checkpoint", output.write, interval=0))
+    arrivals.run(pairs, folder / "checkpoint", output.write)
     return output.read("pdu_id bigint, msg_id bigint, eqpt_ip string, lag_micros bigint, message string")
 
 

@@ -33,7 +33,7 @@ from catchment.sources.base import Feed
 from catchment.sources.landing import Landing
 from catchment.storage.folders import Folder, job_folder
 from catchment.storage.run_log import RunLog
-from catchment.streaming.replay import Replay
+from catchment.streaming.replay import in_several_batches
 
 
 def socket_to_topic(
@@ -101,14 +101,13 @@ def fan_out_with_restart(spark: SparkSession, data_dir: str, work_dir: str | Non
     per job, which shows that the restart lost and repeated nothing.
     """
     folder = job_folder(spark, "fan_out_with_restart", work_dir)
-    replay = Replay(folder / "replay", {"messages": Landing(spark, data_dir).read("socket_messages")}, "received_at")
+    arrivals = in_several_batches(Landing(spark, data_dir), "socket_messages", folder / "replay")
     schema = "msg_id bigint, job_name string, message string"
     archive, mirror = JsonFolder(folder / "archive"), JsonFolder(folder / "mirror")
     table = Warehouse.inside(folder).table("messages", schema)
-    job = Job(
-        "fan_out", folder, Feed(frame_datagrams(replay.stream("messages"))), [archive, mirror, _InterruptedOnce(table)]
-    )
-    for _ in replay.releases():
+    datagrams = Feed(frame_datagrams(arrivals.streams["socket_messages"]))
+    job = Job("fan_out", folder, datagrams, [archive, mirror, _InterruptedOnce(table)])
+    for _ in arrivals.releases():
         try:
             job.run()
         except StreamingQueryException as failure:

@@ -64,51 +64,28 @@ def close_batches(
     _require_positive(max_records, max_bytes)
     limits = _Limits(max_records, max_bytes)
     groups = OrderedGroups(rows.select(*keys, *order, size), keys, order)
-    fields = groups.rows.schema
-    ascending = [(name, "ascending") for name in order]
-
-    def schema(names: Sequence[str], extra: str) -> StructType:
-        return StructType([fields[name] for name in names] + StructType.fromDDL(extra).fields)
-
-    def with_keys(span: pa.Table, names: Sequence[str], columns: dict) -> pa.Table:
-        first = np.zeros(len(next(iter(columns.values()))), np.int64)
-        return pa.table({**{name: span[name].take(first) for name in names}, **columns})
-
-    def summarise(span: pa.Table) -> pa.Table:
-        sizes = span.sort_by(ascending)[size].to_numpy()
-        summary = {"head": [sizes[:max_records]], "outcomes": [limits.outcomes(sizes).ravel()]}
-        return with_keys(span, [*keys, SPAN], summary)
-
-    def chain(group: pa.Table) -> pa.Table:
-        group, opening, openings = group.sort_by(SPAN), _Opening(), []
-        for head, outcomes in zip(group["head"], group["outcomes"]):
-            openings.append(list(opening))
-            opening = limits.after(opening, head.values.to_numpy(), outcomes.values.to_numpy().reshape(-1, 3))
-        return pa.table({SPAN: group[SPAN], "opening": openings})
+    spans = groups.rows
+    if groups.is_split:
+        spans = join_spans(spans, _openings(groups, order, size, limits))
+    mark = spans.schema[order[-1]].dataType.simpleString()
+    piece_schema = _span_schema(groups, f"batch_no bigint, records bigint, bytes bigint, first {mark}, last {mark}")
 
     def cut(span: pa.Table) -> pa.Table:
-        opening = _Opening(*(span["opening"][0].as_py() or ())) if "opening" in span.column_names else _Opening()
-        span = span.sort_by(ascending)
-        sizes = span[size].to_numpy()
+        given = [name for name in _Opening._fields if name in span.column_names]
+        opening = _Opening(*(span[name][0].as_py() or 0 for name in given))
+        in_order = _sorted(span, order, size)
+        sizes, marks = in_order[size].to_numpy(), in_order[order[-1]]
         starts = limits.starts(opening, sizes)
         ends = np.append(starts[1:], len(sizes))
         pieces = {
-            "batch_no": opening.batch_no + np.arange(len(starts)),
+            "batch_no": opening.open_no + np.arange(len(starts)),
             "records": ends - starts,
             "bytes": np.add.reduceat(sizes, starts),
-            "first": span[order[-1]].take(starts),
-            "last": span[order[-1]].take(ends - 1),
+            "first": marks.take(starts),
+            "last": marks.take(ends - 1),
         }
-        return with_keys(span, [*keys, SPAN], pieces)
+        return _for_span(span, keys, pieces)
 
-    spans = groups.rows
-    if groups.is_split:
-        summary_schema = schema([*keys, SPAN], "head array<bigint>, outcomes array<bigint>")
-        summaries = groups.split_rows.groupBy(*keys, SPAN).applyInArrow(summarise, summary_schema)
-        openings = summaries.groupBy(*keys).applyInArrow(chain, schema([SPAN], "opening array<bigint>"))
-        spans = join_spans(spans, openings)
-    mark = fields[order[-1]].dataType.simpleString()
-    piece_schema = schema([*keys, SPAN], f"batch_no bigint, records bigint, bytes bigint, first {mark}, last {mark}")
     batches = spans.groupBy(*keys, SPAN).applyInArrow(cut, piece_schema)
     if groups.is_split:
         batches = batches.groupBy(*keys, "batch_no").agg(
@@ -121,12 +98,46 @@ def close_batches(
     return batches.drop(SPAN).withColumn("closed_by", F.expr(reason))
 
 
+def _openings(groups: OrderedGroups, order: Sequence[str], size: str, limits: "_Limits") -> DataFrame:
+    """For every span, the batch that is open when it begins."""
+    keys = groups.keys
+
+    def summarise(span: pa.Table) -> pa.Table:
+        sizes = _sorted(span, order, size)[size].to_numpy()
+        return _for_span(span, keys, {"head": [sizes[: limits.records]], "outcomes": [limits.outcomes(sizes).ravel()]})
+
+    def chain(group: pa.Table) -> pa.Table:
+        group, opening, openings = group.sort_by(SPAN), _Opening(), []
+        for head, outcomes in zip(group["head"], group["outcomes"]):
+            openings.append(opening._asdict())
+            opening = limits.after(opening, head.values.to_numpy(), outcomes.values.to_numpy().reshape(-1, 3))
+        return pa.Table.from_pylist(openings).append_column(SPAN, group[SPAN])
+
+    summary_schema = _span_schema(groups, "head array<bigint>, outcomes array<bigint>")
+    summaries = groups.split_rows.groupBy(*keys, SPAN).applyInArrow(summarise, summary_schema)
+    return summaries.groupBy(*keys).applyInArrow(chain, ", ".join(f"{n} bigint" for n in (*_Opening._fields, SPAN)))
+
+
+def _span_schema(groups: OrderedGroups, columns: str) -> StructType:
+    return StructType([groups.rows.schema[name] for name in (*groups.keys, SPAN)] + StructType.fromDDL(columns).fields)
+
+
+def _sorted(span: pa.Table, order: Sequence[str], size: str) -> pa.Table:
+    return span.select([*order, size]).combine_chunks().sort_by([(name, "ascending") for name in order])
+
+
+def _for_span(span: pa.Table, keys: Sequence[str], columns: dict) -> pa.Table:
+    """`columns` with the span's keys and number on every row."""
+    first_row = np.zeros(len(next(iter(columns.values()))), np.int64)
+    return pa.table({name: span[name].slice(0, 1).take(first_row) for name in (*keys, SPAN)} | columns)
+
+
 class _Opening(NamedTuple):
     """The batch that is open when a span begins."""
 
-    batch_no: int = 0
-    records: int = 0
-    bytes: int = 0
+    open_no: int = 0
+    open_records: int = 0
+    open_bytes: int = 0
 
 
 class _Limits(NamedTuple):
@@ -135,8 +146,8 @@ class _Limits(NamedTuple):
 
     def first_close(self, opening: _Opening, sizes: np.ndarray) -> int:
         """How many records the open batch still takes; more than there are if it stays open."""
-        by_bytes = np.searchsorted(np.cumsum(sizes[: self.records]), self.bytes - opening.bytes) + 1
-        return int(min(self.records - opening.records, by_bytes))
+        by_bytes = np.searchsorted(np.cumsum(sizes[: self.records]), self.bytes - opening.open_bytes) + 1
+        return int(min(self.records - opening.open_records, by_bytes))
 
     def next_starts(self, sizes: np.ndarray) -> np.ndarray:
         """For a batch that begins at each position, the end included, where the next one begins."""
@@ -166,9 +177,9 @@ class _Limits(NamedTuple):
         """The batch that a span leaves open, from the sizes of its first records and its outcomes."""
         taken = self.first_close(opening, head)
         if taken > len(head):
-            return _Opening(opening.batch_no, opening.records + len(head), opening.bytes + int(head.sum()))
+            return _Opening(opening.open_no, opening.open_records + len(head), opening.open_bytes + int(head.sum()))
         closed, records, size = map(int, outcomes[taken])
-        return _Opening(opening.batch_no + 1 + closed, records, size)
+        return _Opening(opening.open_no + 1 + closed, records, size)
 
 
 def _require_positive(*limits: int) -> None:

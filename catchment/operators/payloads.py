@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from catchment.formats.avro import compile_schema
 from catchment.formats.xml_nodes import MALFORMED_XML, children_of
 from catchment.functions.columns import ColumnOrName, as_column
-from catchment.functions.json_text import JSON_OPTIONS, json_text
+from catchment.functions.json_text import json_text
 from catchment.functions.text import base64_text, utf8_or_null
 from catchment.operators.envelope import reject
 from catchment.operators.expand import expand, parse_values
@@ -24,7 +24,6 @@ DOCUMENT_FIELD = (
 )
 NOT_A_DOCUMENT = "not_a_document"
 
-_VALUE_COLUMNS = ("bool_value", "long_value", "double_value", "time_value", "string_value")
 # Epoch milliseconds of the years 1 to 9999.
 _CALENDAR_MILLIS = range(-62_135_596_800_000, 253_402_300_800_000)
 
@@ -77,18 +76,8 @@ def type_documents(documents: DataFrame, text: str) -> DataFrame:
     Booleans, 64-bit integers, other numbers, strings and {"$date": milliseconds} keep their type.
     Everything else becomes JSON text. Text that is no JSON object is rejected.
     """
-    outputs = f"fields array<struct<{DOCUMENT_FIELD}>>, error string, rejected_bytes binary"
-    return expand(documents, _typed_document, [text], outputs).withColumn("message", _flat_object("fields"))
-
-
-def _flat_object(fields: str) -> Column:
-    def member(field: Column) -> Column:
-        typed = (field[name] for name in _VALUE_COLUMNS)
-        name = field["field_name"]
-        alone = F.coalesce(*(F.when(v.isNotNull(), F.to_json(F.create_map(name, v), JSON_OPTIONS)) for v in typed))
-        return F.btrim(alone, F.lit("{}"))
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(fields, member), ","), F.lit("}"))
+    outputs = f"fields array<struct<{DOCUMENT_FIELD}>>, message string, error string"
+    return expand(documents, _typed_document, [text], outputs)
 
 
 def _typed_document(text: str | None) -> Iterator[tuple]:
@@ -97,10 +86,16 @@ def _typed_document(text: str | None) -> Iterator[tuple]:
         document = json.loads(text or "", parse_constant=int)
     except (ValueError, RecursionError):
         document = None
-    if isinstance(document, dict):
-        yield [_typed_field(name, value) for name, value in document.items()], None, None
-    else:
-        yield None, NOT_A_DOCUMENT, text
+    if not isinstance(document, dict):
+        yield None, text, NOT_A_DOCUMENT
+        return
+    fields = [_typed_field(name, value) for name, value in document.items()]
+    flat = {field["field_name"]: field.get("string_value", value) for field, value in zip(fields, document.values())}
+    yield fields, _compact(flat), None
+
+
+def _compact(value) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
 def _typed_field(name: str, value) -> dict:
@@ -116,8 +111,7 @@ def _typed_field(name: str, value) -> dict:
         case {"$date": millis} if len(value) == 1 and type(millis) is int and millis in _CALENDAR_MILLIS:
             kind, column, value = "date", "time_value", millis * 1000
         case _:
-            compact = json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-            kind, column, value = "other", "string_value", _well_formed(compact)
+            kind, column, value = "other", "string_value", _well_formed(_compact(value))
     return {"field_name": _well_formed(name), "field_type": kind, column: value}
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
+from catchment.functions.columns import evaluated_once
 from catchment.operators.ordered import OrderedGroups
 from catchment.storage.ledger import with_saved_offset
 
@@ -22,7 +23,8 @@ def slice_by_row_number(rows: DataFrame, order: Sequence[str], offset: int, leng
 
     Unlike `offset().limit()`, this does not pass the skipped rows through a single task.
     """
-    numbered = OrderedGroups(rows.withColumn("_table", F.lit(0)), ["_table"], order).numbered("_row", F.lit(offset))
+    one_group = OrderedGroups(rows.withColumn("_table", evaluated_once(F.lit(0))), ["_table"], order)
+    numbered = one_group.numbered("_row", F.lit(offset))
     end = "" if length is None else f" AND _row <= {offset + length}"
     return numbered.where(f"_row > {offset}{end}").drop("_table", "_row")
 

@@ -44,6 +44,8 @@ ELEMENTS = {
     "app_name": (96,),
 }
 
+_ALL_VALUES = f"ifnull(walked, transform(layout, (f, i) -> {wire.field('record', 'offsets[i]', 'f.size')}))"
+
 
 def split_packets(packets: DataFrame, versions: Sequence[int] = TEMPLATE_VERSIONS) -> DataFrame:
     """One row per template (`fields`) and data set (`content`) in the packets of those versions.
@@ -97,16 +99,15 @@ def rejected_parts(laid_out: DataFrame) -> DataFrame:
 
 def record_values(laid_out: DataFrame) -> DataFrame:
     """One row per whole record, with `record_no` and `values`, the bytes of each field of its `layout`."""
-    fixed = f"transform(layout, (f, i) -> {wire.field('record', 'offsets[i]', 'f.size')})"
-    return _records(_data_sets(laid_out)).selectExpr(
-        "* EXCEPT (record, offsets, walked)", f"ifnull(walked, {fixed}) AS values"
-    )
+    records = _records(_data_sets(laid_out))
+    return records.selectExpr("* EXCEPT (record, offsets, walked)", f"{_ALL_VALUES} AS values")
 
 
-def element_values(laid_out: DataFrame, elements: Mapping[str, Sequence[int]]) -> DataFrame:
+def element_values(laid_out: DataFrame, elements: Mapping[str, Sequence[int]], all_fields: bool = False) -> DataFrame:
     """One row per whole record, with `record_no` and the bytes of the wanted standard elements.
 
-    Where each element lies is worked out once per data set, not per record.
+    Where each element lies is worked out once per data set, not per record. With `all_fields`, `raw_fields`
+    also lists the enterprise, element and bytes of every field.
     """
 
     def index_sql(ids: Sequence[int]) -> str:
@@ -116,15 +117,18 @@ def element_values(laid_out: DataFrame, elements: Mapping[str, Sequence[int]]) -
         fixed = wire.field("record", f"offsets[{index}]", f"layout[{index}].size")
         return f"if(walked IS NULL, {fixed}, walked[{index}])"
 
-    sets = _data_sets(laid_out).withColumn(
-        "standard", F.expr("transform(layout, f -> if(f.enterprise = 0, f.element, -1))")
-    )
+    standard = F.expr("transform(layout, f -> if(f.enterprise = 0, f.element, -1))")
+    sets = _data_sets(laid_out).withColumn("standard", standard)
     indexed = sets.selectExpr("* EXCEPT (standard)", *(f"{index_sql(ids)} AS {name}" for name, ids in elements.items()))
     values = {name: F.expr(value_sql(name)) for name in elements}
+    if all_fields:
+        values["raw_fields"] = F.expr(
+            f"zip_with(layout, {_ALL_VALUES}, (f, v) -> (f.enterprise, f.element, v AS value))"
+        )
     return _records(indexed).withColumns(values).drop("layout", "record", "offsets", "walked")
 
 
-def template_flow_records(laid_out: DataFrame) -> DataFrame:
+def template_flow_records(laid_out: DataFrame, all_fields: bool = False) -> DataFrame:
     """One row per whole record with its addresses, ports, counters, flow_start and app_name."""
     start_micros = (
         f"ifnull(try_multiply({wire.unsigned('start_millis', 'bigint')}, 1000), "
@@ -137,7 +141,7 @@ def template_flow_records(laid_out: DataFrame) -> DataFrame:
         "flow_start": wire.instant(start_micros),
     }
     columns = {name: F.expr(sql) for name, sql in typed.items()} | {"app_name": utf8_repaired("app_name")}
-    return element_values(laid_out, ELEMENTS).withColumns(columns).drop("start_millis", "start_seconds")
+    return element_values(laid_out, ELEMENTS, all_fields).withColumns(columns).drop("start_millis", "start_seconds")
 
 
 def template_activity(laid_out: DataFrame) -> DataFrame:

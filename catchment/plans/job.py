@@ -63,7 +63,17 @@ class Job:
         checkpoint = self.folder / "checkpoint"
         if isinstance(self.source, Feed):
             return for_each_batch(self.source.stream, checkpoint, self._collect_batch, interval)
-        return for_each_batch(ticks(self.folder.spark), checkpoint, lambda *_: self._collect_pass(), interval)
+
+        def on_tick(*_) -> None:
+            # Most ticks of a timer find nothing, and those should leave nothing in the ledger.
+            if interval is None or not self._is_idle():
+                self._collect_pass()
+
+        return for_each_batch(ticks(self.folder.spark), checkpoint, on_tick, interval)
+
+    @own_scratch()
+    def _is_idle(self) -> bool:
+        return self.ledger.is_up_to_date(self.name, self.source.plan)
 
     @own_scratch()
     def _collect_pass(self) -> None:

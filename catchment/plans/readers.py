@@ -5,6 +5,7 @@ Otherwise, and for everything that takes a listener, a poller or a vendor's clie
 its input from the landing area.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -124,12 +125,13 @@ def _relational(settings: Settings, context: StageContext) -> PullSource:
     return tables.KeylessRows(source, names, settings.list("timestamp_key"), **options)
 
 
-def _table_names(settings: Settings, context: StageContext):
+def _table_names(settings: Settings, context: StageContext) -> Iterable[str]:
     names = settings.list("tables")
     if settings.get("collection_type") != _DATED:
         return names
-    layout, start, step = settings.require("datetimeformat"), settings.require("startdate"), settings.get("dategap")
-    return FinishedTables(context.spark, [TableFamily(prefix, layout, start, step or 1) for prefix in names])
+    layout, start = settings.require("datetimeformat"), settings.require("startdate")
+    step, unit = settings.get("dategap") or 1, settings.get("dateunit")
+    return FinishedTables(context.spark, [TableFamily(prefix, layout, start, step, unit) for prefix in names])
 
 
 def _store(settings: Settings, context: StageContext, entry_types: str) -> tuple:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.cipher import KEY_SIZES
+from catchment.functions.columns import evaluated_once
 from catchment.functions.json_text import parse_json_object
 from catchment.plans.config import LIMITS
 from catchment.plans.registry import Registry
@@ -79,7 +80,7 @@ def sender_types(configs: DataFrame) -> DataFrame:
 
 def _parsed(configs: DataFrame) -> DataFrame:
     fields = ", ".join(f"{name}: variant" for name in _SECTIONS)
-    return configs.withColumn("config", F.explode(F.array(parse_json_object("config_json", fields))))
+    return configs.withColumn("config", evaluated_once(parse_json_object("config_json", fields)))
 
 
 def _stages(section: str) -> str:
@@ -91,4 +92,6 @@ def _types(stages: str) -> str:
 
 
 def _any_unknown(stages: str, known: list[str]) -> Column:
-    return ~F.array_size(F.array_except(F.expr(_types(stages)), F.split(F.lit("\0".join(known)), "\0"))).eqNullSafe(0)
+    """Also true if there is no list of stages, or a stage has no type."""
+    unknown = F.array_except(F.expr(_types(stages)), F.lit(known))
+    return ~F.array_size(unknown).eqNullSafe(0)

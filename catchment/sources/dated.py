@@ -20,6 +20,7 @@ LAYOUTS = {
     "YYYY_MM": ("yyyy_MM", "month"),
     "YYYY": ("yyyy", "year"),
 }
+UNITS = ("day", "month", "year")
 
 
 @dataclass(frozen=True)
@@ -27,18 +28,24 @@ class TableFamily:
     """Tables called `prefix` plus a period in `layout`: the period `start` and every `step`-th after it.
 
     `start` gives year, month and day as far as the layout needs them, with or without separators.
+    `unit` is 'day', 'month' or 'year' if the step is not counted in the layout's own period.
     """
 
     prefix: str
     layout: str
     start: str
     step: int = 1
+    unit: str | None = None
 
     def __post_init__(self):
         if self.layout.upper() not in LAYOUTS:
             raise SettingError(f"unknown date layout {self.layout!r}; choose from {list(LAYOUTS)}")
         if self.step < 1:
             raise SettingError("the step between dated tables must be at least 1")
+        own_unit = LAYOUTS[self.layout.upper()][1]
+        object.__setattr__(self, "unit", self.unit or own_unit)
+        if self.unit not in UNITS[UNITS.index(own_unit) :]:
+            raise SettingError(f"tables in the layout {self.layout!r} cannot step by {self.unit!r}")
 
     def period_of(self, day: date) -> date:
         """The first day of the period that holds `day`."""
@@ -56,8 +63,7 @@ class TableFamily:
 def expected_tables(spark: SparkSession, families: Sequence[TableFamily], as_of: date) -> DataFrame:
     """tbl_name, family and period_start for every period that has ended before the day `as_of`."""
     settings = [
-        (family.prefix, *LAYOUTS[family.layout.upper()], family.step, family.first_period(), family.period_of(as_of))
-        for family in families
+        (f.prefix, LAYOUTS[f.layout.upper()][0], f.unit, f.step, f.first_period(), f.period_of(as_of)) for f in families
     ]
     table = literal_table(
         spark, settings, "family string, pattern string, unit string, step int, first date, open date"

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.formats.archive import BROKEN_ARCHIVE, unpack
+from catchment.formats.archive import BROKEN_ARCHIVE, BrokenArchive, unpack
 from catchment.formats.workbook import workbook_rows
 from catchment.formats.xml_nodes import MALFORMED_XML, children_of, record_rows
 from catchment.functions.cipher import secret_key
@@ -241,17 +241,20 @@ def _with_member_resource(members: DataFrame) -> DataFrame:
     return members.withColumn("resource_name", F.expr("concat(file_path, '/', member_name)"))
 
 
-def _member_sizes(member_pattern: str, archive: bytes) -> Iterator[tuple]:
-    """The nameless member stands for the archive itself."""
-    yield "", len(archive)
-    for name, content in (unpack(archive, member_pattern) or {}).items():
-        yield name, len(content)
+def _member_sizes(member_pattern: str, archive: bytes) -> list[tuple]:
+    """The nameless member stands for the archive itself. A broken archive has no other."""
+    try:
+        members = [(name, len(content)) for name, content in unpack(archive, member_pattern)]
+    except BrokenArchive:
+        members = []
+    return [("", len(archive)), *members]
 
 
 def _member_contents(member_pattern: str, xml_pattern: str, xml_parent: str | None, archive: bytes) -> Iterator[tuple]:
-    members = unpack(archive, member_pattern)
-    if members is None:
+    """Members that come out before an archive turns out broken are not in the plan, which drops them."""
+    try:
+        for name, content in unpack(archive, member_pattern):
+            is_xml = bool(re.search(xml_pattern, name))
+            yield name, len(content), is_xml, content, children_of(content, xml_parent) if is_xml else None, None
+    except BrokenArchive:
         yield "", len(archive), False, None, None, BROKEN_ARCHIVE
-    for name, content in (members or {}).items():
-        is_xml = bool(re.search(xml_pattern, name))
-        yield name, len(content), is_xml, content, children_of(content, xml_parent) if is_xml else None, None

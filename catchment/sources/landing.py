@@ -71,6 +71,9 @@ class Landing:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def is_one_file(self, name: str) -> bool:
+        return (Folder(self.spark, self.data_dir) / f"{name}.parquet").is_file()
+
     def loads(self, name: str, job_folder: Folder) -> Iterator[tuple[DataFrame, str]]:
         """The files of a table that a batch job has not finished yet, each time as rows and a name for them.
 

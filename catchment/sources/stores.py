@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
-from catchment.functions.columns import quoted
+from catchment.functions.columns import evaluated_once, quoted
 from catchment.functions.json_text import JSON_OPTIONS, json_text, parse_json_object
 from catchment.functions.text import glob_to_regex
 from catchment.functions.times import parse_utc_text
@@ -97,8 +97,7 @@ class IndexTimeRange(StoreSource):
         else:
             unit = F.lit(_EPOCH_UNITS[self.time_kind])
             time = F.timestamp_micros(F.try_multiply(_document_field(self.time_field, "bigint"), unit))
-        # A generator keeps the range filters from each parsing the document again.
-        timed = self._documents().withColumn("doc_time", F.explode(F.array(time)))
+        timed = self._documents().withColumn("doc_time", evaluated_once(time))
         return slice_by_time(timed, "doc_time", self.start, self.end)
 
 
@@ -117,7 +116,7 @@ class IndexAfterKey(StoreSource):
         return documents.where("ifnull(doc_key > from_key, true) AND doc_key <= last_key").drop("from_key", "last_key")
 
     def _keyed(self) -> DataFrame:
-        return self._documents().withColumn("doc_key", F.explode(F.array(_document_field(self.offset_key, "bigint"))))
+        return self._documents().withColumn("doc_key", evaluated_once(_document_field(self.offset_key, "bigint")))
 
 
 @dataclass(frozen=True)

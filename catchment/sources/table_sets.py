@@ -1,7 +1,7 @@
 """Sets of source tables: in a relational database, in the landing area or stacked in one table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
-from catchment.functions.columns import quoted
+from catchment.functions.columns import evaluated_once, quoted
 from catchment.session import literal_table
 from catchment.sources.connections import Database
 from catchment.sources.landing import Landing
@@ -38,15 +38,10 @@ class TableSet(ABC):
         tables = self.rows(names, key).groupBy("tbl_name")
         return tables.agg(F.count("*").alias("row_count"), F.max(quoted(key)).cast("bigint").alias("top_key"))
 
+    @abstractmethod
     def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
         """Each table's rows within its range. The bounds are literals, so they reach the source."""
 
-        def within(name: str, low: int | None, high: int) -> Column:
-            up_to = (F.col("tbl_name") == name) & (F.col(key) <= high)
-            return up_to if low is None else up_to & (F.col(key) > low)
-
-        return self.rows(list(ranges), key).where(_any_of([within(name, *ends) for name, ends in ranges.items()]))
-
 
 @dataclass(frozen=True)
 class StackedTables(TableSet):
@@ -60,6 +55,10 @@ class StackedTables(TableSet):
     def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
         return self.stacked.where(F.col("tbl_name").isin(list(names)))
 
+    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
+        wanted = [(F.col("tbl_name") == name) & F.expr(_within(quoted(key), ends)) for name, ends in ranges.items()]
+        return self.stacked.where(_any_of(wanted))
+
 
 @dataclass(frozen=True)
 class LandedTables(TableSet):
@@ -76,10 +75,16 @@ class LandedTables(TableSet):
         return [name.removesuffix(".parquet") for name in files]
 
     def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
-        spark = self.landing.spark
+        return _stack(self.landing.spark, self._queried(names), key)
+
+    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
+        tables = {name: rows.where(_within(quoted(key), ranges[name])) for name, rows in self._queried(ranges).items()}
+        return _stack(self.landing.spark, tables, key)
+
+    def _queried(self, names: Iterable[str]) -> dict[str, DataFrame]:
         query = self.template.replace("{", "{{").replace("}", "}}").replace(TABLE_MARK, "{source}")
         present = sorted(set(names) & set(self.names()))
-        return _stack(spark, {name: spark.sql(query, source=self.landing.read(name)) for name in present}, key)
+        return {name: self.landing.spark.sql(query, source=self.landing.read(name)) for name in present}
 
 
 @dataclass(frozen=True)
@@ -131,8 +136,7 @@ class DatabaseTables(TableSet):
             return self._load(query)
         column = self.database.quote(key)
         if ends:
-            above = "" if ends[0] is None else f" AND {column} > {ends[0]}"
-            query = f"SELECT * FROM ({query}) t WHERE {column} <= {ends[1]}{above}"
+            query = f"SELECT * FROM ({query}) t WHERE {_within(column, ends)}"
         low, high = self._load(f"SELECT MIN({column}) AS low_key, MAX({column}) AS high_key FROM ({query}) t").first()
         if low is None:
             return self._load(query)
@@ -154,10 +158,15 @@ def _check_template(template: str) -> None:
         raise SettingError(f"the query template must contain {TABLE_MARK}")
 
 
+def _within(column: str, ends: KeyRange) -> str:
+    low, high = ends
+    return f"{column} <= {high}" + ("" if low is None else f" AND {column} > {low}")
+
+
 def _stack(spark: SparkSession, tables: Mapping[str, DataFrame], key: str | None) -> DataFrame:
     if not tables:
         return literal_table(spark, [], f"tbl_name string, `{key or 'row_id'}` bigint")
-    named = [rows.withColumn("tbl_name", F.lit(name)) for name, rows in tables.items()]
+    named = [rows.withColumn("tbl_name", evaluated_once(F.lit(name))) for name, rows in tables.items()]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 

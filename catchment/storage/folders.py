@@ -51,6 +51,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._location).isFile()
+
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self

@@ -23,6 +23,7 @@ PLAN_COLUMNS = {
 }
 _PLAN_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in PLAN_COLUMNS.items())
 _SAVE_SCHEMA = f"job_name string, commit_id bigint, saved_at timestamp, {_PLAN_SCHEMA}"
+_PASS_NAMES = "[0-9a-f]*"
 _SAVED_VALUES = ("read_offset", "last_key", "saved_at")
 
 
@@ -63,12 +64,13 @@ class Ledger:
 
     A pass writes its plan before it delivers and commits it afterwards. A pass that was stopped in
     between is taken up again with the same plan and name, so sinks recognise what they already
-    have, and whatever the source gained meanwhile waits for the next pass.
+    have, and whatever the source gained meanwhile waits for the next pass. Unless `keep_history` is set,
+    superseded saves are dropped from time to time.
     """
 
-    def __init__(self, folder: Folder, seed: DataFrame | None = None):
+    def __init__(self, folder: Folder, seed: DataFrame | None = None, keep_history: bool = False):
         self.folder = folder
-        self._table = StateTable(folder, _SAVE_SCHEMA, combine=lambda saves: saves, seed=seed)
+        self._table = StateTable(folder, _SAVE_SCHEMA, _all_saves, seed, _all_saves if keep_history else _newest_saves)
 
     def saves(self) -> DataFrame:
         return self._table.read()
@@ -87,10 +89,18 @@ class Ledger:
         """Record resource_name and read_offset rows as the job's newest saves."""
         self._table.merge(self._as_saves(job, progress, datetime.now(UTC)), portion)
 
+    def is_up_to_date(self, job: str, make_plan: Callable[[DataFrame], DataFrame]) -> bool:
+        """Whether the job has no unfinished pass, and a new one would move no offset or key."""
+        if self._passes(job).names(_PASS_NAMES):
+            return False
+        latest, position = self.latest(job), ["resource_name", "read_offset", "last_key"]
+        planned = self._as_saves(job, make_plan(latest), datetime.now(UTC))
+        return planned.select(position).subtract(latest.select(position)).isEmpty()
+
     def begin(self, job: str, make_plan: Callable[[DataFrame], DataFrame]) -> OpenPass:
         """The job's unfinished pass, or a new one planned by `make_plan(latest saves)`."""
-        passes = self.folder / f"_open/{quote(job, safe='')}"
-        name = next(iter(passes.names("[0-9a-f]*")), uuid4().hex)
+        passes = self._passes(job)
+        name = next(iter(passes.names(_PASS_NAMES)), uuid4().hex)
         started_at = datetime.now(UTC)
 
         def write_plan(path: str) -> None:
@@ -105,9 +115,8 @@ class Ledger:
         """Forget the progress of every job_name in `jobs` and keep that of all others."""
         self._table.rewrite(lambda saves: lookup(saves, jobs.select("job_name"), ["job_name"], "left_anti"))
 
-    def prune(self) -> None:
-        """Drop the history and keep only the newest save of each resource."""
-        self._table.rewrite(lambda saves: current_ledger(saves).drop("saves"))
+    def _passes(self, job: str) -> Folder:
+        return self.folder / f"_open/{quote(job, safe='')}"
 
     def _as_saves(self, job: str, progress: DataFrame, saved_at: datetime) -> DataFrame:
         next_commit = self.saves().selectExpr("ifnull(max(commit_id), 0) + 1").scalar()
@@ -121,3 +130,11 @@ class Ledger:
                 for name, data_type in PLAN_COLUMNS.items()
             ),
         )
+
+
+def _all_saves(saves: DataFrame) -> DataFrame:
+    return saves
+
+
+def _newest_saves(saves: DataFrame) -> DataFrame:
+    return current_ledger(saves).drop("saves")

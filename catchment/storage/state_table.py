@@ -30,7 +30,8 @@ class StateTable:
     `combine` reduces rows to one per key. It must keep the schema and give the same result however
     the rows were split into portions. A merge then costs as much as its portion, not as the table.
     Each commit is one rename, so an interrupted commit leaves the previous state readable. `seed` is
-    the state before the first commit and is never changed. A table has one writer at a time.
+    the state before the first commit and is never changed, and `tidy` may thin the rows out whenever
+    they are folded into a snapshot. A table has one writer at a time.
     """
 
     def __init__(
@@ -39,11 +40,13 @@ class StateTable:
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
         seed: DataFrame | None = None,
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.folder = folder
         self.schema = schema
         self.combine = combine
         self.seed = seed
+        self.tidy = tidy
 
     @cached_property
     def _commits(self) -> list[_Commit]:
@@ -94,7 +97,7 @@ class StateTable:
     def _record(self, commit: _Commit) -> None:
         self._commits.append(commit)
         if len(_live(self._commits)) > INCREMENTS_PER_SNAPSHOT:
-            self.rewrite(lambda rows: rows)
+            self.rewrite(self.tidy)
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

@@ -53,6 +53,8 @@ class TemplateFlowFeed(Feed):
     totals what was seen under each template.
     """
 
+    all_fields = False
+
     def __init__(
         self,
         packets: DataFrame,
@@ -68,7 +70,8 @@ class TemplateFlowFeed(Feed):
     @contextmanager
     def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:
         with held(attach_templates(batch, self.versions, self.templates.read(before=delivery))) as laid_out:
-            yield template_flow_records(laid_out).unionByName(rejected_parts(laid_out), allowMissingColumns=True)
+            flows = template_flow_records(laid_out, self.all_fields)
+            yield flows.unionByName(rejected_parts(laid_out), allowMissingColumns=True)
             merges = [partial(self.templates.merge, laid_out, delivery)]
             if self.activity:
                 merges.append(partial(self.activity.merge, template_activity(laid_out), delivery))
@@ -76,7 +79,9 @@ class TemplateFlowFeed(Feed):
 
 
 class AnyFlowFeed(TemplateFlowFeed):
-    """Packets of every version as raw records whose message is one flow."""
+    """Packets of every version as raw records whose message is one flow, with all of its fields."""
+
+    all_fields = True
 
     @contextmanager
     def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:

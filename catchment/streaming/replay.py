@@ -1,46 +1,58 @@
-"""Replaying stored tables as streams, in order, to backfill or rehearse a streaming job."""
+"""How landed tables reach a streaming job: as their files arrive, or replayed in order."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from catchment.operators.portions import portion_starts
-from catchment.session import in_parallel
+from catchment.operators.transforms import Stage
+from catchment.session import in_parallel, input_bytes
+from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
 from catchment.storage.folders import Folder
+from catchment.streaming.triggers import for_each_batch
 
 
-class Replay:
+class Arrivals:
+    """Streams that come as they are. With `interval` a run goes on until it is stopped."""
+
+    def __init__(self, streams: Mapping[str, DataFrame], interval: float | None = None):
+        self.streams = dict(streams)
+        self.interval = interval
+
+    def releases(self) -> Iterator[int]:
+        """Make more input available at each step. Let the streams catch up before taking another."""
+        yield 0
+
+    def run(self, result: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame, str], None]) -> None:
+        """Call `handle` on every batch of a stream derived from `streams`."""
+        for_each_batch(result, checkpoint, handle, self.interval).awaitTermination()
+
+
+class Replay(Arrivals):
     """Whole tables, staged once in `periods` ranges of the column `order` and released range by range.
 
-    `order` is a time or a receipt number. Rows that are equal in it share a period, and all tables share
-    the same periods. Staging needs no shuffle.
+    This backfills or rehearses a job that needs its input in order. `order` is a time or a receipt number.
+    Rows that are equal in it share a period, and all tables share the same periods. Nothing is shuffled.
     """
 
     def __init__(self, folder: Folder, tables: Mapping[str, DataFrame], order: str, periods: int = 3):
         self.folder = folder
-        self.tables = dict(tables)
         self.periods = periods
-        self._staged = folder.write_once("staged", partial(self._stage, order))
-
-    def stream(self, name: str) -> DataFrame:
-        """The released rows of one table."""
-        reader = self.folder.spark.readStream.schema(self.tables[name].schema)
-        return reader.option("recursiveFileLookup", True).parquet((self.folder / name).create().path)
+        self._staged = folder.write_once("staged", partial(self._stage, tables, order))
+        super().__init__({name: self._released(name, rows) for name, rows in tables.items()})
 
     def releases(self) -> Iterator[int]:
-        """Release the next period at each step. Let the streams catch up before taking another."""
         for period in range(self.periods):
-            for name in self.tables:
+            for name in self.streams:
                 waiting = self._staged / f"{name}/period={period}"
                 if waiting.exists():
                     waiting.move_to(self.folder / f"{name}/{period}")
             yield period
 
-    def feed(self, query: StreamingQuery) -> None:
-        """Release all periods to a running query, each once it has caught up, and then stop it."""
+    def run(self, result: DataFrame, checkpoint: Folder, handle: Callable[[DataFrame, str], None]) -> None:
+        query = for_each_batch(result, checkpoint, handle, interval=0)
         try:
             for _ in self.releases():
                 # The first call may return on a trigger that looked for files just before the release.
@@ -49,11 +61,41 @@ class Replay:
         finally:
             query.stop()
 
-    def _stage(self, order: str, path: str) -> None:
-        starts = portion_starts(list(self.tables.values()), order, self.periods)
+    def _released(self, name: str, rows: DataFrame) -> DataFrame:
+        reader = self.folder.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet((self.folder / name).create().path)
+
+    def _stage(self, tables: Mapping[str, DataFrame], order: str, path: str) -> None:
+        starts = portion_starts(list(tables.values()), order, self.periods)
         period = sum(((F.col(order) >= start).cast("int") for start in starts), F.lit(0))
-        writers = {name: rows.withColumn("period", period).write for name, rows in self.tables.items()}
+        writers = {name: rows.withColumn("period", period).write for name, rows in tables.items()}
         in_parallel(
             self.folder.spark,
             [partial(writer.parquet, f"{path}/{name}", partitionBy="period") for name, writer in writers.items()],
         )
+
+
+def in_several_batches(
+    landing: Landing, name: str, folder: Folder, batches: int = 3, interval: float | None = None
+) -> Arrivals:
+    """A landed table for a job that takes its rows in any order.
+
+    A folder of files is streamed where it lies. Only a table that is one file has to be staged in parts.
+    """
+    table = landing.read(name)
+    if landing.is_one_file(name):
+        return Replay(folder, {name: table}, "received_at", batches)
+    share = input_bytes(table) // batches + 1 if interval is None else DEFAULT_BATCH_BYTES
+    return Arrivals({name: landing.stream(name, min(share, DEFAULT_BATCH_BYTES))}, interval)
+
+
+def in_time_order(
+    landing: Landing, tables: Mapping[str, Stage], folder: Folder, periods: int | None, interval: float | None = None
+) -> Arrivals:
+    """Landed tables, each narrowed by its stage, for a job that needs them in order of `received_at`.
+
+    With `periods` what is stored now is replayed. With None, files must land in order and are taken as they do.
+    """
+    if periods is None:
+        return Arrivals({name: narrow(landing.stream(name, None)) for name, narrow in tables.items()}, interval)
+    return Replay(folder, {name: narrow(landing.read(name)) for name, narrow in tables.items()}, "received_at", periods)

@@ -186,11 +186,28 @@ def test_pairs_at_the_edge_of_the_window_survive_batch_boundaries(spark, area):
 
 def test_the_stream_join_forgets_rows_that_cannot_pair_any_more(spark, folder):
     rows = spark.range(300).selectExpr("'device' AS key", "timestamp_seconds(1700000000 + id * 600) AS time")
-    replay = Replay(folder / "replay", {"events": rows, "context": rows}, "time")
-    pairs, sink = pair_nearby(
-        replay.stream("events"), replay.stream("context"), "key", "time", 10
-    ), FolderSink(folder / "pairs")
-    query = for_each_batch(pairs, folder / "checkpoint", sink.write, interval=0)
-    replay.feed(query)
+    replay, sink = Replay(folder / "replay", {"events": rows, "context": rows}, "time"), FolderSink(folder / "pairs")
+    pairs = pair_nearby(replay.streams["events"], replay.streams["context"], "key", "time", 10)
+    for _ in replay.releases():
+        query = for_each_batch(pairs, folder / "checkpoint", sink.write)
+        query.awaitTermination()
     assert sink.read("lag_micros bigint").count() == 300
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 10
+
+
+def test_a_folder_of_files_is_streamed_where_it_lies(spark, area, folder):
+    for ids in ([1], [2], [3], [4]):
+        area.add("socket_messages", datagrams(*ids))
+    assert column_of(syslog.fan_out_with_restart(spark, area.path), "records") == [4, 4, 4]
+    monitoring.stream_hourly_counters(spark, area.path, folder.path)
+    counters = monitoring.stream_hourly_counters(spark, area.add("socket_messages", datagrams(0)).path, folder.path)
+    assert column_of(counters, "records_in") == [5]
+    assert len((folder / "counters").names("0*")) > 3 and not (folder / "replay").exists()
+
+
+def test_live_streams_pair_across_a_restart(spark, area, folder):
+    area.add("snmp_pdus", [{"pdu_id": 1, "pdu_kind": "trap", "agent": "192.0.2.1", "received_at": at(0)}])
+    for ids in ([-11, -10], [10, 11]):
+        area.add("socket_messages", datagrams(*ids))
+        pairs = snmp.stream_trap_log_context(spark, area.path, folder.path, replay_periods=None)
+    assert column_of(pairs, "msg_id") == [-10, 10]

@@ -93,9 +93,18 @@ def test_a_pass_counts_only_once_it_is_committed(ledger):
     assert column_of(ledger.latest("a"), "read_offset") == [15]
 
 
-def test_pruning_and_clearing_spare_the_rest(spark, ledger):
-    ledger.prune()
-    assert column_of(ledger.saves(), "read_offset") == [7, 10]
+def test_a_ledger_knows_when_a_pass_would_change_nothing(ledger):
+    assert ledger.is_up_to_date("a", lambda saved: saved)
+    assert not ledger.is_up_to_date("a", lambda saved: saved.withColumn("last_key", F.lit(1)))
+    ledger.begin("a", lambda saved: saved)
+    assert not ledger.is_up_to_date("a", lambda saved: saved)
+
+
+def test_snapshots_and_clearing_spare_the_rest(spark, ledger, monkeypatch):
+    monkeypatch.setattr(state_table, "INCREMENTS_PER_SNAPSHOT", 1)
+    for offset in (20, 15):
+        ledger.save("a", literal_table(spark, [("r", offset)], "resource_name string, read_offset bigint"), str(offset))
+    assert column_of(ledger.saves(), "read_offset") == [7, 15]
     ledger.clear(literal_table(spark, [("a",)], "job_name string"))
     assert column_of(Ledger(ledger.folder).saves(), "job_name") == ["b"]
 

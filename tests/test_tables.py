@@ -108,6 +108,8 @@ def test_only_finished_periods_are_expected(spark):
         TableFamily("d", "YYYYMMDD", "2030"),
     ]
     assert column_of(expected_tables(spark, families, date(2024, 5, 31)), "tbl_name") == ["m2023_11", "m2024_02"]
+    monthly = [TableFamily("d", "YYYYMMDD", "20240315", unit="month")]
+    assert column_of(expected_tables(spark, monthly, date(2024, 5, 15)), "tbl_name") == ["d20240315", "d20240415"]
     last_year = str(datetime.now(UTC).year - 1)
     assert list(FinishedTables(spark, [TableFamily("t", "YYYY", last_year)])) == [f"t{last_year}"]
     with pytest.raises(SettingError):
