@@ -55,7 +55,11 @@ class Job:
             if isinstance(self.source, PullSource) and interval is None:
                 self._collect_pass()
             else:
-                self.start(interval).awaitTermination()
+                query = self.start(interval)
+                try:
+                    query.awaitTermination()
+                finally:
+                    query.stop()
         return self._counts
 
     def start(self, interval: float | None = None) -> StreamingQuery:

@@ -27,7 +27,7 @@ from catchment.sources import files, stores, tables, topics
 from catchment.sources.base import Feed, PullSource
 from catchment.sources.connections import DocumentStore
 from catchment.sources.dated import FinishedTables, TableFamily
-from catchment.sources.file_sets import FileTable, FolderTree
+from catchment.sources.file_sets import FileTable, open_tree
 from catchment.sources.table_sets import WHOLE_TABLE, DatabaseTables, StackedTables
 from catchment.streaming.flows import AnyFlowFeed
 
@@ -44,7 +44,7 @@ def _file_source(kind: type[files.FileSource], settings: Settings, context: Stag
     if pattern := settings.get("pattern", "regularrules", "regular_filter"):
         options["pattern"] = pattern
     return kind(
-        FolderTree(context.spark, root) if root else FileTable(context.landing.read("landed_files")),
+        open_tree(context.spark, root) if root else FileTable(context.landing.read("landed_files")),
         max_files=settings.get("max_collection_num", default=FILES_PER_PASS if root else None),
         max_file_bytes=settings.get("max_collection_size"),
         **options,

@@ -1,27 +1,34 @@
 """Sets of files, held in a table or lying in a folder tree, behind one interface."""
 
 import os
+import re
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import urlsplit
+from functools import partial, reduce
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.text import matches
+from catchment.functions.text import BYTE_CHARSET, matches
 from catchment.operators.expand import expand
 from catchment.operators.joins import lookup
+from catchment.session import literal_table
 from catchment.sources.connections import FileRoot
 from catchment.sources.landing import escape_glob
+from catchment.storage.folders import materialize
 
 BLOCK_BYTES = 32 * 1024 * 1024
+WALK_ENTRIES = 20_000
 
 # A pass over at most this many files opens them by name instead of listing the tree again.
 _MAX_NAMED_FILES = 100_000
 
+_FILE_SYSTEM = "^[^/:]+:(//[^/]*)?"
+_LISTING = "file_path string, file_size bigint, modified_at timestamp"
+
 
 def name_matches(pattern: str) -> Column:
     """Whether a regex occurs in the name after the last slash of `file_path`."""
@@ -48,7 +55,7 @@ class FileSet(ABC):
         start = "from_offset"
         if rewind:
             reach = f"least(from_offset, {max_line_bytes + 1})"
-            earlier = f"decode(substring(file_bytes, int(from_offset - {reach}) + 1, int({reach})), 'ISO-8859-1')"
+            earlier = f"decode(substring(file_bytes, int(from_offset - {reach}) + 1, int({reach})), '{BYTE_CHARSET}')"
             start = rf"from_offset - length(substring_index({earlier}, '\n', -1))"
         placed = self.contents(wanted, pattern).withColumn("block_start", F.expr(start))
         block = "substring(file_bytes, int(block_start) + 1, int(to_offset - block_start))"
@@ -69,69 +76,119 @@ class FileTable(FileSet):
 
 
 class FolderTree(FileSet):
-    """The files at any depth under a root. Like all Spark sources it skips empty, `.x` and `_x` files.
+    """The files at any depth under a mounted folder, or an address that Arrow's file systems can open.
 
-    With `ranged`, executors fetch just the wanted bytes through Arrow's file systems, in blocks of
-    `block_bytes`, so one huge log is spread over many tasks. That is the default for mounted folders;
-    for HDFS it needs libhdfs. Otherwise files are read whole through Hadoop, up to 2 GiB each.
+    Executors do the listing and fetch just the wanted bytes, in blocks of `block_bytes`, so neither the
+    number of files nor the size of one log is limited by a single machine.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: FileRoot | str, ranged: bool | None = None, block_bytes: int = BLOCK_BYTES
-    ):
+    def __init__(self, spark: SparkSession, root: str | os.PathLike, block_bytes: int = BLOCK_BYTES):
         self.spark = spark
-        self.root = root if isinstance(root, FileRoot) else FileRoot(os.fspath(root))
         self.block_bytes = block_bytes
-        self._cores = spark.sparkContext.defaultParallelism
-        self._options = self.root.options()
-        address = urlsplit(self.root.address)
-        default = spark._jsc.hadoopConfiguration().get("fs.defaultFS")
-        system = address if address.scheme else urlsplit(default)
-        self._system = f"{system.scheme}://{system.netloc}"
-        self.ranged = system.scheme == "file" if ranged is None else ranged
+        system, path = _split_address(os.fspath(root))
+        self._system, self._path = (system, path) if system else ("file://", os.path.abspath(path))
 
     def listing(self) -> DataFrame:
-        # No file is opened, so Spark's allowance of a few files per task would only waste tasks.
-        return self._load([self.root.address]).drop("file_bytes").coalesce(self._cores)
+        """Each task walks a limited number of entries and hands the folders it did not reach to the next step."""
+        waiting, found = literal_table(self.spark, [(self._path,)], "file_path string"), []
+        while not (found and waiting.isEmpty()):
+            starts = self._on_all_cores(waiting, "file_path") if found else waiting
+            walk = partial(_walk, self._system, WALK_ENTRIES, not found)
+            found.append(materialize(expand(starts, walk, ["file_path"], _LISTING)))
+            waiting = found[-1].where("file_size IS NULL").select("file_path")
+        return reduce(DataFrame.union, found).where("file_size IS NOT NULL")
 
     def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
-        paths = [self.root.address]
-        named = wanted.select("file_path").limit(_MAX_NAMED_FILES + 1).collect()
-        if 0 < len(named) <= _MAX_NAMED_FILES:
-            paths = [self._system + row.file_path for row in named]
-        files = self._load(paths).where(name_matches(pattern)).drop("file_size")
-        return lookup(files, wanted, ["file_path"], "inner")
+        whole = wanted.selectExpr("*", "0L AS _floor", "0L AS _start", "to_offset AS _end", "true AS _is_last")
+        return self._read(whole, 0).drop("block_start").withColumnRenamed("block_bytes", "file_bytes")
 
     def line_blocks(self, wanted: DataFrame, pattern: str, max_line_bytes: int, rewind: bool) -> DataFrame:
-        if not self.ranged:
-            return super().line_blocks(wanted, pattern, max_line_bytes, rewind)
         starts = f"explode(sequence(from_offset, to_offset - 1, {self.block_bytes})) AS _start"
         ranges = wanted.selectExpr("*", starts).selectExpr(
             "*",
-            "file_path AS _path",
             f"{'0L' if rewind else 'from_offset'} AS _floor",
             f"least(_start + {self.block_bytes}, to_offset) AS _end",
             f"_start + {self.block_bytes} >= to_offset AS _is_last",
         )
-        # Ranges are tiny rows that stand for much work, so their tasks must not be merged by size.
+        return self._read(ranges, max_line_bytes + 1)
+
+    def _read(self, ranges: DataFrame, reach: int) -> DataFrame:
         return expand(
-            ranges.repartition(self._cores, "file_path", "_start"),
-            partial(_read_block, self._system, max_line_bytes + 1),
+            self._on_all_cores(ranges, "file_path", "_start").withColumn("_path", F.col("file_path")),
+            partial(_read_block, self._system, reach),
             ["_path", "_floor", "_start", "_end", "_is_last"],
             "modified_at timestamp, block_start bigint, block_bytes binary",
             batch_rows=8,
         )
 
+    def _on_all_cores(self, work: DataFrame, *columns: str) -> DataFrame:
+        """These are tiny rows that stand for much work, so their tasks must not be merged by size."""
+        return work.repartition(self.spark.sparkContext.defaultParallelism, *columns)
+
+
+class HadoopTree(FileSet):
+    """The files at any depth under a root on any Hadoop file system, such as HDFS, FTP or SFTP.
+
+    Files are read whole, up to 2 GiB each. Like all Spark sources it skips empty, `.x` and `_x` files.
+    """
+
+    def __init__(self, spark: SparkSession, root: FileRoot):
+        self.spark = spark
+        self.root = root
+        self._options = root.options()
+
+    def listing(self) -> DataFrame:
+        # No file is opened, so Spark's allowance of a few files per task would only waste tasks.
+        return self._load([self.root.address]).drop("file_bytes").coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
+        paths = [self.root.address]
+        named = wanted.select("file_path").limit(_MAX_NAMED_FILES + 1).collect()
+        if 0 < len(named) <= _MAX_NAMED_FILES:
+            system, _ = _split_address(self.root.address)
+            paths = [system + row.file_path for row in named]
+        files = self._load(paths).where(name_matches(pattern)).drop("file_size")
+        return lookup(files, wanted, ["file_path"], "inner")
+
     def _load(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, **self._options)
         return reader.load([escape_glob(path) for path in paths]).selectExpr(
-            "regexp_replace(path, '^[^/:]+:(//[^/]*)?', '') AS file_path",
+            f"regexp_replace(path, '{_FILE_SYSTEM}', '') AS file_path",
             "length AS file_size",
             "modificationTime AS modified_at",
             "content AS file_bytes",
         )
 
 
+def open_tree(spark: SparkSession, root: FileRoot | str) -> FileSet:
+    """A `FolderTree` for a mounted folder, else a `HadoopTree`, which needs no native library."""
+    root = root if isinstance(root, FileRoot) else FileRoot(root)
+    system = _split_address(root.address)[0] or spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+    return FolderTree(spark, root.address) if system.startswith("file:") else HadoopTree(spark, root)
+
+
+def _split_address(address: str) -> tuple[str, str]:
+    """The scheme and server, if any, and the path."""
+    path = re.sub(_FILE_SYSTEM, "", address)
+    return address.removesuffix(path), path
+
+
+def _walk(system: str, allowance: int, must_exist: bool, path: str) -> Iterator[tuple]:
+    """The files under `path`, and without a size the folders that were left when the allowance ran out."""
+    files, _ = FileSystem.from_uri(f"{system}/")
+    entries, folders = [files.get_file_info(path)], deque()
+    if must_exist and entries[0].type == FileType.NotFound:
+        raise FileNotFoundError(path)
+    while True:
+        yield from ((entry.path, entry.size, entry.mtime) for entry in entries if entry.is_file)
+        folders.extend(entry.path for entry in entries if entry.type == FileType.Directory)
+        if not folders or allowance <= 0:
+            break
+        entries = files.get_file_info(FileSelector(folders.popleft(), allow_not_found=True))
+        allowance -= len(entries) + 1
+    yield from ((folder, None, None) for folder in folders)
+
+
 def _read_block(system: str, reach: int, path: str, floor: int, start: int, end: int, is_last: bool) -> Iterator[tuple]:
     """The lines that end between `start` and `end`. The first may begin earlier, but not before `floor`.
 

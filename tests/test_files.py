@@ -20,8 +20,9 @@ from catchment.operators.lines import line_size_report
 from catchment.plans.job import Job
 from catchment.session import literal_table
 from catchment.sinks.folders import FolderSink, Quarantine
+from catchment.sources import file_sets
 from catchment.sources.connections import FileRoot, Kerberos
-from catchment.sources.file_sets import FileTable, FolderTree
+from catchment.sources.file_sets import FileTable, FolderTree, HadoopTree, open_tree
 from catchment.sources.files import LogLines, discover_files
 from catchment.streaming.tail import Tail
 from tests.brute_force import files as expected
@@ -78,8 +79,23 @@ def test_discovery_defers_what_exceeds_a_pass(spark, tmp_path):
     assert statuses == ["selected", "done", "too_large", "ignored", "selected", "deferred"]
 
 
-@pytest.mark.parametrize("options", [{"block_bytes": 7}, {"block_bytes": 64}, {"ranged": False}])
-def test_blocks_of_a_large_file_hold_each_line_once(spark, tmp_path, options):
+def test_a_large_tree_is_listed_in_steps_with_hidden_and_empty_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_sets, "WALK_ENTRIES", 3)
+    paths = [tmp_path / a / b / c for a in ("x", "_y") for b in ("1", "2/3/4/5") for c in (".a.log", "b:c.log")]
+    for path in paths:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    assert column_of(open_tree(spark, f"file:{tmp_path}").listing(), "file_path") == sorted(map(str, paths))
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        FolderTree(spark, tmp_path / "typo").listing()
+
+
+def in_blocks_or_whole(spark, root, block_bytes):
+    return FolderTree(spark, root, block_bytes) if block_bytes else HadoopTree(spark, FileRoot(str(root)))
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, None])
+def test_blocks_of_a_large_file_hold_each_line_once(spark, tmp_path, block_bytes):
     chooser = random.Random(2)
     content = b"\n".join(b"x" * chooser.choice([0, 1, 6, 7, 20, 21, 150]) for _ in range(120)) + b"end"
     path = tmp_path / "odd {name} 100%.log"
@@ -87,7 +103,7 @@ def test_blocks_of_a_large_file_hold_each_line_once(spark, tmp_path, options):
     plan = literal_table(
         spark, [(str(path), 3, len(content))], "resource_name string, from_offset bigint, read_offset bigint"
     )
-    records = LogLines(FolderTree(spark, tmp_path, **options), max_record_bytes=20).read(plan)
+    records = LogLines(in_blocks_or_whole(spark, tmp_path, block_bytes), max_record_bytes=20).read(plan)
     lines = [(start, line.decode()) for start, line, _ in expected.lines_from(content, 3)]
     assert_same_rows(
         records.where("error IS NULL").select("start_offset", "message"), [x for x in lines if len(x[1]) <= 20]
@@ -95,12 +111,12 @@ def test_blocks_of_a_large_file_hold_each_line_once(spark, tmp_path, options):
     assert records.where("error = 'oversize'").count() == sum(len(line) > 20 for _, line in lines)
 
 
-@pytest.mark.parametrize("ranged", [True, False])
-def test_the_tail_carries_cut_lines_and_notices_rotation(spark, folder, tmp_path, ranged):
+@pytest.mark.parametrize("block_bytes", [4, None])
+def test_the_tail_carries_cut_lines_and_notices_rotation(spark, folder, tmp_path, block_bytes):
     log = tmp_path / "app.log"
     for content in (b"one\r\n\nt\xe4", b"one\r\n\nt\xe4\xb8", b"one\r\n\nt\xe4\xb8\xad\nrest", b"new\n"):
         log.write_bytes(content)
-        tail = Tail(folder, FolderTree(spark, log, ranged))
+        tail = Tail(folder, in_blocks_or_whole(spark, log, block_bytes))
         tail.start().awaitTermination()
     lines = tail.lines().select("start_offset", "line_bytes")
     assert_same_rows(lines, [(0, b"one\r"), (5, b""), (6, "t中".encode()), (0, b"new")])
