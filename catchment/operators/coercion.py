@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 
 from catchment.errors import SettingError
 from catchment.functions.columns import quoted
-from catchment.functions.json_text import json_text
-from catchment.functions.text import base64_text
+from catchment.functions.values import as_text
 
 
 class HintType(NamedTuple):
@@ -65,11 +64,5 @@ def _convert(cell: Column, shape: T.DataType, hint: HintType) -> Column:
 
 def flatten_documents(rows: DataFrame) -> DataFrame:
     """Keep the scalar columns of typed documents as they are and render all others as text."""
-
-    def as_text(field: T.StructField) -> Column:
-        value = F.col(quoted(field.name))
-        if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            return json_text(value)
-        return base64_text(value) if isinstance(field.dataType, T.BinaryType) else value.cast("string")
-
-    return rows.withColumns({f.name: as_text(f) for f in rows.schema if not isinstance(f.dataType, _SCALARS)})
+    others = [field for field in rows.schema if not isinstance(field.dataType, _SCALARS)]
+    return rows.withColumns({field.name: as_text(F.col(quoted(field.name)), field.dataType) for field in others})

@@ -16,6 +16,7 @@ from catchment.functions.columns import quoted
 from catchment.functions.text import is_blank
 
 ENVELOPE_FIELDS = ("collect_time", "collect_ip", "eqpt_ip")
+FAULT_COLUMNS = ("error", "rejected_bytes")
 MAX_RECORD_BYTES = 2 * 1024 * 1024
 
 BLANK = "Data is Space"
@@ -45,7 +46,7 @@ def reject_oversize(records: DataFrame, max_bytes: int = MAX_RECORD_BYTES, colum
 
 
 def good_records(records: DataFrame) -> DataFrame:
-    return with_error_column(records).where("error IS NULL").drop("error", "rejected_bytes")
+    return with_error_column(records).where("error IS NULL").drop(*FAULT_COLUMNS)
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def nest_message(rows: DataFrame, **outside: str) -> DataFrame:
     """Raw records whose message is the whole row. `outside` names further record columns by their SQL."""
-    faults = [name for name in ("error", "rejected_bytes") if name in rows.columns]
+    faults = [name for name in FAULT_COLUMNS if name in rows.columns]
     message = F.struct(*(quoted(name) for name in rows.columns if name not in faults))
     return rows.select(message.alias("message"), *faults, *(F.expr(sql).alias(name) for name, sql in outside.items()))
 

@@ -23,16 +23,16 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     Hubs are harmless: their neighbours are only aggregated and joined, never gathered.
     """
 
-    def contract(pairs: DataFrame) -> DataFrame:
+    def shortened(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, block_rows):
                 yield _stars(block["high"].to_numpy(), block["low"].to_numpy())
 
         return materialize(pairs.where("high <> low").distinct().mapInArrow(run, "high bigint, low bigint"))
 
-    pairs = contract(edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    pairs = shortened(edges.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
     while not _is_star_forest(pairs):
-        pairs = contract(_small_star(contract(_large_star(pairs))))
+        pairs = shortened(_small_star(shortened(_large_star(pairs))))
     centres = pairs.select("low").distinct().selectExpr("low AS high", "low")
     return pairs.union(centres).toDF("node", "component")
 

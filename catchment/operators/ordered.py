@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchment.functions.columns import quoted
+from catchment.functions.columns import evaluated_once, quoted
 from catchment.session import cached, is_small
 
 SPAN = "_span"
@@ -24,6 +24,7 @@ DEFAULT_SPAN_ROWS = 50_000
 # Beyond about this many cuts, spans grow instead of multiplying. It bounds all that is broadcast here.
 MAX_CUTS = 50_000
 _SAMPLES_PER_SPAN = 16
+_SPAN_ENDS = (SPAN, "_earlier", "_end", "_is_last")
 
 
 class OrderedGroups:
@@ -52,16 +53,26 @@ class OrderedGroups:
         With `needed_from`, spans that end below that number are dropped before the shuffle, except a
         group's last. A pass that resumes near the end of a table then sorts only the end.
         """
-        rows, number = self.rows, F.row_number().over(Window.partitionBy(*self.keys, SPAN).orderBy(*self.order))
-        if self.is_split:
-            earlier = F.sum("count").over(_earlier_rows(self.keys, [F.asc(SPAN)]))
-            starts = self.split_rows.groupBy(SPAN, *self.keys).count().withColumn("_earlier", earlier)
-            end = F.lead("_earlier").over(Window.partitionBy(*self.keys).orderBy(SPAN))
-            rows = join_spans(rows, starts.select(SPAN, "_earlier", end.alias("_end")))
-            if needed_from is not None:
-                rows = rows.where(F.isnull("_end") | (F.col("_end") >= needed_from))
-            number += F.zeroifnull("_earlier")
-        return rows.withColumn(name, number.cast("bigint")).drop(SPAN, "_earlier", "_end")
+        if not self.is_split:
+            return self.rows.withColumn(name, self._number_in_span()).drop(SPAN)
+        rows = self._with_span_ends()
+        if needed_from is not None:
+            rows = rows.where(F.col("_is_last") | (F.col("_end") >= needed_from))
+        return rows.withColumn(name, self._number_in_span() + F.zeroifnull("_earlier")).drop(*_SPAN_ENDS)
+
+    def between(self, after: Column, up_to: Column) -> DataFrame:
+        """The rows whose number within their group is above `after` and at most `up_to`.
+
+        Of a large group only the two spans on those boundaries are shuffled and sorted.
+        """
+        is_wanted = (F.col("_number") > after) & (F.col("_number") <= up_to)
+        if not self.is_split:
+            return self.numbered("_number").where(is_wanted).drop("_number")
+        rows, earlier, end = self._with_span_ends(), F.col("_earlier"), F.col("_end")
+        inside, outside = (earlier >= after) & (end <= up_to), (end <= after) | (earlier >= up_to)
+        undecided = rows.where(earlier.isNull() | ~(inside | outside))
+        numbered = undecided.withColumn("_number", self._number_in_span() + F.zeroifnull(earlier))
+        return rows.where(inside).union(numbered.where(is_wanted).drop("_number")).drop(*_SPAN_ENDS)
 
     def with_previous(self, name: str, value: Column) -> DataFrame:
         """Add the nearest non-null `value` among the earlier rows of the group."""
@@ -71,6 +82,17 @@ class OrderedGroups:
         """Add the nearest non-null `value` among the later rows of the group."""
         return self._with_nearest(name, value, F.desc, F.min_by)
 
+    def _number_in_span(self) -> Column:
+        return F.row_number().over(Window.partitionBy(*self.keys, SPAN).orderBy(*self.order)).cast("bigint")
+
+    def _with_span_ends(self) -> DataFrame:
+        """Add how many rows of the group lie before the row's span and up to its end, and whether it is the last."""
+        in_order = Window.partitionBy(*self.keys).orderBy(SPAN)
+        end = F.sum("count").over(in_order)
+        sizes = self.split_rows.groupBy(SPAN, *self.keys).count()
+        ends = sizes.select(SPAN, end - F.col("count"), end, F.lead(SPAN).over(in_order).isNull())
+        return join_spans(self.rows, ends.toDF(*_SPAN_ENDS))
+
     def _with_nearest(self, name: str, value: Column, direction, outermost) -> DataFrame:
         within_span = _earlier_rows([*self.keys, SPAN], [direction(column) for column in self.order])
         rows = self.rows.withColumn(name, F.last(value, ignorenulls=True).over(within_span))
@@ -108,7 +130,9 @@ class OrderedGroups:
         for bit in reversed(range(int(spans.max() - 1).bit_length())):
             further = f"{SPAN} + {2**bit}"
             rows = rows.withColumn(SPAN, F.expr(f"if(get(_cuts, {further} - 1) <= _place, {further}, {SPAN})"))
-        return rows.withColumn(SPAN, F.expr(f"_first_span + {SPAN}")).drop("_cuts", "_place", *others.values())
+        # Every step uses the one before three times, so a filter pushed through them would grow threefold each.
+        span = evaluated_once(F.expr(f"_first_span + {SPAN}"))
+        return rows.withColumn(SPAN, span).drop("_cuts", "_place", *others.values())
 
 
 def join_spans(rows: DataFrame, summary: DataFrame) -> DataFrame:

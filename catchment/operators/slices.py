@@ -1,5 +1,6 @@
 """Slicing tables by key, by row number and by time, for reads that resume or run side by side."""
 
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -24,9 +25,8 @@ def slice_by_row_number(rows: DataFrame, order: Sequence[str], offset: int, leng
     Unlike `offset().limit()`, this does not pass the skipped rows through a single task.
     """
     one_group = OrderedGroups(rows.withColumn("_table", evaluated_once(F.lit(0))), ["_table"], order)
-    numbered = one_group.numbered("_row", F.lit(offset))
-    end = "" if length is None else f" AND _row <= {offset + length}"
-    return numbered.where(f"_row > {offset}{end}").drop("_table", "_row")
+    end = sys.maxsize if length is None else offset + length
+    return one_group.between(F.lit(offset), F.lit(end)).drop("_table")
 
 
 def slice_by_time(rows: DataFrame, time: str, start: datetime | None, end: datetime | None) -> DataFrame:

@@ -12,7 +12,7 @@ from catchment.errors import SettingError
 from catchment.functions.cipher import encrypt_text, secret_key
 from catchment.functions.columns import quoted
 from catchment.functions.text import WHITE_SPACE, matches
-from catchment.operators.envelope import DISCARDED, has_text, reject
+from catchment.operators.envelope import DISCARDED, FAULT_COLUMNS, has_text, reject
 from catchment.operators.joins import lookup
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -60,6 +60,8 @@ def parse_labels(pairs: Iterable[str]) -> dict[str, str]:
 
 def add_labels(records: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Give every record these constant fields, overwriting fields of the same name."""
+    if taken := set(labels) & set(FAULT_COLUMNS):
+        raise SettingError(f"the names {sorted(taken)} are reserved for bad records")
     constants = {name: F.lit(value).alias(name, metadata={"label": True}) for name, value in labels.items()}
     columns = {name: quoted(name) for name in records.columns} | constants
     return records.select(*columns.values()) if labels else records

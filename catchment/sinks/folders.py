@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,13 +12,16 @@ from catchment.functions.json_text import JSON_OPTIONS
 from catchment.functions.times import strftime, utc_day
 from catchment.operators.batching import json_batches
 from catchment.operators.transforms import Stage
-from catchment.session import cached, in_parallel, input_bytes
+from catchment.session import in_parallel, input_bytes
 from catchment.sinks.base import Sink
 from catchment.sinks.rendering import json_records
-from catchment.storage.folders import Folder
+from catchment.storage.folders import Folder, held
 
 ROLL_BYTES = 128 * 1024 * 1024
 
+# A batch this many times smaller than the roll size is written without measuring its lines first.
+_JSON_GROWTH = 16
+
 
 def publish(
     folder: Folder,
@@ -120,10 +123,6 @@ class RolledFiles(JsonFolder):
         return 0 if limit is None else max(1, int(limit))
 
 
-# A batch this many times smaller than the roll size is written without measuring its lines first.
-_JSON_GROWTH = 16
-
-
 class TimedBatchFiles(Sink):
     """Each batch of records as one line holding a JSON array, under a path that follows a time pattern.
 
@@ -158,7 +157,7 @@ class TimedBatchFiles(Sink):
         rendered = json_records(placed.drop(*self.leave_out), [*self.partition_by, "position"])
         if not self.order_by:
             rendered = rendered.withColumn("position", F.struct("position.*", F.xxhash64("value")))
-        with cached(json_batches(rendered, self.partition_by, "position", self.batch_len)) as batches:
+        with held(json_batches(rendered, self.partition_by, "position", self.batch_len)) as batches:
             save = batches.select(*self.partition_by, "json_line").write.partitionBy(self.partition_by).text
             add_lines = partial(publish, self.folder, delivery, save, len(self.partition_by), _time_path)
             in_parallel(records.sparkSession, [add_lines, partial(self.index.write, batches, delivery)])
@@ -175,5 +174,5 @@ def _time_path(name: str) -> str:
     return f"{unquote(partition.removeprefix('folder='))}/{rest}"
 
 
-def _collected_at(records: DataFrame):
+def _collected_at(records: DataFrame) -> Column:
     return F.timestamp_millis("collect_time") if "collect_time" in records.columns else F.current_timestamp()

@@ -22,7 +22,7 @@ from catchment.operators.joins import lookup
 from catchment.operators.payloads import type_documents
 from catchment.operators.slices import slice_by_time
 from catchment.sources.base import PullSource
-from catchment.sources.tables import counted_plan, keyed_plan, planned_rows
+from catchment.sources.tables import counted_plan, keyed_plan, numbered_planned_rows, planned_rows
 
 KEY_TYPES = ("string", "list", "set", "hash", "zset")
 UNKNOWN_TYPE = "unknown_type"
@@ -68,7 +68,7 @@ class NewDocuments(StoreSource):
 
     def read(self, plan: DataFrame) -> DataFrame:
         new = planned_rows(self._documents(), "container", ["entry_key"], plan)
-        return type_documents(new.drop("row_no", "row_total"), "message")
+        return type_documents(new, "message")
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class IndexTimeRange(StoreSource):
         return counted_plan(self._hits(), "container", saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
-        hits = planned_rows(self._hits(), "container", ["doc_time", "entry_key"], plan)
+        hits = numbered_planned_rows(self._hits(), "container", ["doc_time", "entry_key"], plan)
         return hits.withColumnsRenamed({"row_no": "hit_no", "row_total": "range_total"})
 
     def _hits(self) -> DataFrame:

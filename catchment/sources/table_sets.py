@@ -1,6 +1,7 @@
 """Sets of source tables: in a relational database, in the landing area or stacked in one table."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,23 +24,28 @@ KeyRange = tuple[int | None, int]
 
 
 class TableSet(ABC):
-    """Named tables that are read as one, told apart by the column `tbl_name`."""
+    """Named tables. Those with the same columns are read as one DataFrame, told apart by `tbl_name`."""
 
     @abstractmethod
     def names(self) -> list[str]:
         """The names of all tables."""
 
     @abstractmethod
-    def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
+    def rows(self, names: Sequence[str], key: str | None = None) -> list[DataFrame]:
         """All rows of those named tables that exist. `key` is an integer column that they share."""
 
+    def keys(self, names: Sequence[str], key: str) -> DataFrame:
+        """tbl_name and `key` of all rows of the named tables."""
+        keys = [rows.selectExpr("tbl_name", f"bigint({quoted(key)}) AS key") for rows in self.rows(names, key)]
+        return reduce(DataFrame.union, keys)
+
     def extents(self, names: Sequence[str], key: str) -> DataFrame:
         """tbl_name, row_count and top_key of each named table that has rows."""
-        tables = self.rows(names, key).groupBy("tbl_name")
-        return tables.agg(F.count("*").alias("row_count"), F.max(quoted(key)).cast("bigint").alias("top_key"))
+        tables = self.keys(names, key).groupBy("tbl_name")
+        return tables.agg(F.count("*").alias("row_count"), F.max("key").alias("top_key"))
 
     @abstractmethod
-    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
+    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> list[DataFrame]:
         """Each table's rows within its range. The bounds are literals, so they reach the source."""
 
 
@@ -52,12 +58,12 @@ class StackedTables(TableSet):
     def names(self) -> list[str]:
         return [row.tbl_name for row in self.stacked.select("tbl_name").distinct().collect()]
 
-    def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
-        return self.stacked.where(F.col("tbl_name").isin(list(names)))
+    def rows(self, names: Sequence[str], key: str | None = None) -> list[DataFrame]:
+        return [self.stacked.where(F.col("tbl_name").isin(list(names)))]
 
-    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
+    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> list[DataFrame]:
         wanted = [(F.col("tbl_name") == name) & F.expr(_within(quoted(key), ends)) for name, ends in ranges.items()]
-        return self.stacked.where(_any_of(wanted))
+        return [self.stacked.where(_any_of(wanted))]
 
 
 @dataclass(frozen=True)
@@ -74,10 +80,10 @@ class LandedTables(TableSet):
         files = Folder(self.landing.spark, self.landing.data_dir).names("*.parquet")
         return [name.removesuffix(".parquet") for name in files]
 
-    def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
+    def rows(self, names: Sequence[str], key: str | None = None) -> list[DataFrame]:
         return _stack(self.landing.spark, self._queried(names), key)
 
-    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
+    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> list[DataFrame]:
         tables = {name: rows.where(_within(quoted(key), ranges[name])) for name, rows in self._queried(ranges).items()}
         return _stack(self.landing.spark, tables, key)
 
@@ -105,17 +111,17 @@ class DatabaseTables(TableSet):
     def names(self) -> list[str]:
         return [name for (name,) in self._load(self.database.dialect.list_tables).collect()]
 
-    def rows(self, names: Sequence[str], key: str | None = None) -> DataFrame:
+    def rows(self, names: Sequence[str], key: str | None = None) -> list[DataFrame]:
         return self._read(dict.fromkeys(names), key)
 
-    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> DataFrame:
+    def key_ranges(self, ranges: Mapping[str, KeyRange], key: str) -> list[DataFrame]:
         return self._read(ranges, key)
 
     def extents(self, names: Sequence[str], key: str) -> DataFrame:
         """Counted by the database, so that planning a pass transfers no rows."""
         totals = f"SELECT COUNT(*) AS row_count, MAX({self.database.quote(key)}) AS top_key"
         extents = [
-            self._load(f"{totals} FROM ({self._query(name)}) t").select(F.lit(name), "*")
+            self._load(f"{totals} FROM ({self._query(name)}) t").select(evaluated_once(F.lit(name)), "*")
             for name in sorted(set(names) & set(self.names()))
         ]
         empty = literal_table(self.spark, [], "tbl_name string, row_count bigint, top_key bigint")
@@ -125,7 +131,7 @@ class DatabaseTables(TableSet):
         is_quoted = f"{self.database.dialect.quotes[0]}{TABLE_MARK}" in self.template
         return self.template.replace(TABLE_MARK, name if is_quoted else self.database.quote(name))
 
-    def _read(self, ranges: Mapping[str, KeyRange | None], key: str | None) -> DataFrame:
+    def _read(self, ranges: Mapping[str, KeyRange | None], key: str | None) -> list[DataFrame]:
         present = set(self.names())
         tables = {name: self._table(name, key, ends) for name, ends in ranges.items() if name in present}
         return _stack(self.spark, tables, key)
@@ -163,11 +169,13 @@ def _within(column: str, ends: KeyRange) -> str:
     return f"{column} <= {high}" + ("" if low is None else f" AND {column} > {low}")
 
 
-def _stack(spark: SparkSession, tables: Mapping[str, DataFrame], key: str | None) -> DataFrame:
-    if not tables:
-        return literal_table(spark, [], f"tbl_name string, `{key or 'row_id'}` bigint")
-    named = [rows.withColumn("tbl_name", evaluated_once(F.lit(name))) for name, rows in tables.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
+def _stack(spark: SparkSession, tables: Mapping[str, DataFrame], key: str | None) -> list[DataFrame]:
+    """One DataFrame for each schema among `tables`, or an empty one if there are none."""
+    alike = defaultdict(list)
+    for name, rows in tables.items():
+        alike[tuple(rows.dtypes)].append(rows.withColumn("tbl_name", evaluated_once(F.lit(name))))
+    stacks = [reduce(DataFrame.union, group) for group in alike.values()]
+    return stacks or [literal_table(spark, [], f"tbl_name string, {quoted(key or 'row_id')} bigint")]
 
 
 def _any_of(conditions: Sequence[Column]) -> Column:

@@ -2,11 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.columns import quoted
+from catchment.functions.values import as_text
 from catchment.operators.coercion import HintType, apply_hints
 from catchment.operators.encodings import normalise_encoding
 from catchment.operators.joins import lookup
@@ -62,11 +64,22 @@ class TableSource(PullSource):
         """The plan by table name. It has at most one row for each of `names`."""
         return {row.resource_name: row for row in plan.collect()}
 
-    def _as_records(self, rows: DataFrame, *identity: str) -> DataFrame:
-        cells = [quoted(name) for name in rows.columns if name != "tbl_name" and name.upper() != ROW_NUMBER_COLUMN]
-        typed = apply_hints(rows, self.hints, keep_nulls=True) if self.hints else rows
-        records = typed.select("tbl_name", *map(quoted, identity), F.struct(*cells).alias("message"))
-        return normalise_encoding(records, self.encoding)
+    def _as_records(self, stacks: Sequence[DataFrame], *keys: str) -> DataFrame:
+        """Messages are structs or, where the tables differ in their columns, maps of text."""
+
+        def records_of(rows: DataFrame) -> DataFrame:
+            cells = [name for name in rows.columns if name != "tbl_name" and name.upper() != ROW_NUMBER_COLUMN]
+            rows = normalise_encoding(rows, self.encoding, cells)
+            if self.hints:
+                rows = apply_hints(rows, self.hints, keep_nulls=True)
+            message = F.struct(*map(quoted, cells))
+            if len(stacks) > 1:
+                texts = [as_text(F.col(quoted(name)), rows.schema[name].dataType) for name in cells]
+                message = F.map_from_arrays(F.lit(cells), F.array(*texts))
+            identity = [F.col(quoted(key)).cast("bigint") for key in keys]
+            return rows.select("tbl_name", *identity, message.alias("message"))
+
+        return reduce(DataFrame.union, map(records_of, stacks))
 
 
 @dataclass(frozen=True)
@@ -96,8 +109,7 @@ class RowsAfterCount(RowsAfterKey):
     """
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        rows = self.tables.rows(list(self.names), self.key)
-        keys = rows.selectExpr("tbl_name AS resource_name", f"bigint({quoted(self.key)}) AS key")
+        keys = self.tables.keys(list(self.names), self.key).withColumnRenamed("tbl_name", "resource_name")
         return (
             OrderedGroups(with_saved_offset(keys, saved, "resource_name"), ["resource_name"], ["key"])
             .numbered("row_no", F.col("saved_offset"))
@@ -121,15 +133,17 @@ class KeylessRows(TableSource):
     order: Sequence[str] = ()
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        return counted_plan(self.tables.rows(list(self.names)), "tbl_name", saved)
+        names = [rows.select("tbl_name") for rows in self.tables.rows(list(self.names))]
+        return counted_plan(reduce(DataFrame.union, names), "tbl_name", saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
-        rows = self.tables.rows(list(self.names))
+        return self._as_records([self._new_rows(rows, plan) for rows in self.tables.rows(list(self.names))])
+
+    def _new_rows(self, rows: DataFrame, plan: DataFrame) -> DataFrame:
         order = [*self.order, *(name for name in rows.columns if name not in (*self.order, "tbl_name"))]
         # Equal rows are told apart by an arbitrary number, which is stored so that it cannot change.
         copies = reusable(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        new = planned_rows(copies, "tbl_name", [*order, "_copy"], plan)
-        return self._as_records(new.select(*map(quoted, rows.columns)))
+        return planned_rows(copies, "tbl_name", [*order, "_copy"], plan).drop("_copy")
 
 
 def keyed_plan(extents: DataFrame, saved: DataFrame) -> DataFrame:
@@ -148,10 +162,19 @@ def counted_plan(rows: DataFrame, resource: str, saved: DataFrame) -> DataFrame:
 
 
 def planned_rows(rows: DataFrame, resource: str, order: Sequence[str], plan: DataFrame) -> DataFrame:
-    """The rows that a `counted_plan` covers, with their `row_no` and their resource's `row_total`."""
-    ranges = plan.where("from_offset < read_offset").select(
-        F.col("resource_name").alias(resource), F.expr("from_offset AS _skipped"), F.expr("read_offset AS row_total")
-    )
-    in_order = OrderedGroups(lookup(rows, ranges, [resource], "inner"), [resource], order)
-    numbered = in_order.numbered("row_no", F.col("_skipped"))
-    return numbered.where("row_no > _skipped AND row_no <= row_total").drop("_skipped")
+    """The rows that a `counted_plan` covers."""
+    in_order = _with_ranges(rows, resource, order, plan)
+    return in_order.between(F.col("_skipped"), F.col("_total")).drop("_skipped", "_total")
+
+
+def numbered_planned_rows(rows: DataFrame, resource: str, order: Sequence[str], plan: DataFrame) -> DataFrame:
+    """`planned_rows` with their `row_no` and their resource's `row_total`, which takes sorting them."""
+    numbered = _with_ranges(rows, resource, order, plan).numbered("row_no", F.col("_skipped"))
+    covered = numbered.where("row_no > _skipped AND row_no <= _total")
+    return covered.drop("_skipped").withColumnRenamed("_total", "row_total")
+
+
+def _with_ranges(rows: DataFrame, resource: str, order: Sequence[str], plan: DataFrame) -> OrderedGroups:
+    ranges = plan.where("from_offset < read_offset").select("resource_name", "from_offset", "read_offset")
+    due = lookup(rows, ranges.toDF(resource, "_skipped", "_total"), [resource], "inner")
+    return OrderedGroups(due, [resource], order)

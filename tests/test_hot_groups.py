@@ -44,6 +44,9 @@ def test_numbers_and_neighbours_cross_spans(spark, skewed, as_if_large):
     ordered, groups = OrderedGroups(rows, ["key"], ["n"]), groups_of(skewed)
     assert ordered.is_split
     assert_same_rows(ordered.numbered("x"), [(*row, n) for group in groups for n, row in enumerate(group, 1)])
+    assert_same_rows(ordered.between(F.lit(2), F.lit(700)), [row for group in groups for row in group[2:700]])
+    resumed = rows_of(ordered.numbered("x", needed_from=F.lit(800)).where("key = 'hot'").select("x"))
+    assert set(range(800, 901)) <= {x for (x,) in resumed} < set(range(750, 901))
     assert_same_rows(ordered.with_previous("x", F.col("value")), nearest(groups))
     assert_same_rows(ordered.with_next("x", F.col("value")), nearest(map(reversed, groups)))
 
@@ -54,6 +57,7 @@ def test_a_hot_group_is_cut_evenly_even_when_its_times_tie(spark, as_if_large):
     ordered = OrderedGroups(rows, ["key"], ["time", "id"])
     assert ordered.rows.groupBy("key", SPAN).count().agg(F.max("count")).first()[0] < 600
     assert ordered.numbered("n").where("n <> if(key = -1, id + 1, 1)").isEmpty()
+    assert ordered.between(F.lit(1), F.lit(150_001)).count() == 150_000
 
 
 def test_empty_input_is_not_cut(spark, as_if_large):

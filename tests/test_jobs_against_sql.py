@@ -26,6 +26,7 @@ SIZE_DEPENDENT = [
     "file_discovery",
     "flow_interface_traffic",
     "flow_sequence_loss",
+    "keyless_table_collect",
     "row_number_pages",
     "search_index_time_range_collect",
     "snmp_interface_rates",

@@ -17,7 +17,7 @@ from catchment.sources.connections import DIALECTS, Database, Dialect
 from catchment.sources.dated import FinishedTables, TableFamily, expected_tables
 from catchment.sources.stores import document_entries
 from catchment.sources.table_sets import DatabaseTables
-from catchment.sources.tables import KeylessRows
+from catchment.sources.tables import KeylessRows, RowsAfterCount
 from catchment.storage.ledger import Ledger
 from catchment.storage.run_log import RunLog
 from tests.support import EPOCH, assert_same_rows, column_of, rows_of
@@ -51,7 +51,7 @@ def test_a_template_copies_between_relational_tables(spark, database, execute, a
     assert_same_rows(tables.query_template_copy(spark, area.path, folder.path, **settings), [(1, 1.5), (99, None)])
     execute("""INSERT INTO "orders" VALUES (1000, 'O', 4)""")
     assert column_of(tables.query_template_copy(spark, area.path, folder.path, **settings), "order_id") == [1, 99, 1000]
-    assert DatabaseTables(spark, database).rows(["orders"], "id").rdd.getNumPartitions() == 3
+    assert DatabaseTables(spark, database).rows(["orders"], "id")[0].rdd.getNumPartitions() == 3
 
 
 def test_a_keyless_table_keeps_its_equal_rows(spark, database, execute, folder):
@@ -64,6 +64,17 @@ def test_a_keyless_table_keeps_its_equal_rows(spark, database, execute, folder):
     assert column_of(sink.read("text string"), "text") == ["a", "b", "b", "b"]
 
 
+def test_tables_with_different_columns_keep_their_own_fields(spark, database, execute, folder):
+    execute('CREATE TABLE "a" ("id" INT, "code" INT)')
+    execute('CREATE TABLE "b" ("id" BIGINT, "code" VARCHAR(9), "note" VARCHAR(9))')
+    execute('INSERT INTO "a" VALUES (1, 7)')
+    execute("""INSERT INTO "b" VALUES (1, 'seven', NULL)""")
+    sink = JsonFolder(folder / "out")
+    Job("j", folder, RowsAfterCount(DatabaseTables(spark, database), ["a", "b"], "id"), [sink]).run()
+    messages = column_of(sink.read("message string"), "message")
+    assert messages == ['{"code":"7","id":"1"}', '{"code":"seven","id":"1","note":null}']
+
+
 def test_connection_presets():
     assert set(DIALECTS) == {"mysql", "oracle", "mssql", "postgre", "dm", "doris"}
     # The login is made up for the test.
