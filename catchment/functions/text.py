@@ -53,9 +53,9 @@ def host_of(address: ColumnOrName) -> Column:
 
 def matches(text: ColumnOrName, regex: str) -> Column:
     """Whether a user's regex occurs in `text`. Only a line feed ends a line, and `(?i)` covers Unicode."""
-    if re.fullmatch(r"[\w :=|-]+", regex):
+    if re.fullmatch(r"(?:[\w :=|-]|\\\.)+", regex):
         # Most rules only list words, and searching for those is ten times faster than running a regex.
-        return reduce(or_, map(as_column(text).contains, regex.split("|")))
+        return reduce(or_, map(as_column(text).contains, regex.replace("\\", "").split("|")))
     return F.rlike(text, F.lit(f"(?du){regex}"))
 
 

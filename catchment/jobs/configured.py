@@ -13,12 +13,15 @@ from catchment.plans.config import Settings, StageContext
 from catchment.plans.registry import Registry
 from catchment.plans.runner import Runner
 from catchment.plans.validation import active_configs, clean_jobs, validate_configs
-from catchment.session import in_parallel
+from catchment.session import in_parallel, spread
 from catchment.sinks.folders import FolderSink
 from catchment.sources.landing import Landing
 from catchment.storage.folders import job_folder
 from catchment.storage.ledger import Ledger
 
+# Four numbers joined by dots. A match only starts at a number's first digit, which keeps the search linear.
+_DOTTED_NUMBERS = r"\d(?<!\d\d)\d*+(?:\.\d++){3}"
+
 ADDRESS_HIDING_CHAIN = (
     {"type": "expmatch", "expmatch": r"198\.18\."},
     {"type": "hide_addresses", "replacement": "x.x.x.x"},
@@ -61,12 +64,12 @@ def custom_stage_job(spark: SparkSession, data_dir: str, *, chain: Sequence[dict
     registry.transforms.register("hide_addresses", _hide_addresses)
     context = StageContext(spark, job_folder(spark, "custom_stage_job"), data_dir)
     stages = [registry.transforms.build(Settings(settings), context) for settings in chain]
-    records = wrap_records(frame_datagrams(Landing(spark, data_dir).read("socket_messages")))
+    records = wrap_records(frame_datagrams(spread(Landing(spark, data_dir).read("socket_messages"))))
     return good_records(apply_stages(records, stages)).select("msg_id", "message", "expmatch")
 
 
 def _hide_addresses(settings: Settings, context: StageContext) -> Stage:
-    hidden = F.regexp_replace("message", r"(?<!\d)\d++(?:\.\d++){3}", settings.require("replacement"))
+    hidden = F.regexp_replace("message", _DOTTED_NUMBERS, settings.require("replacement"))
     return lambda records: records.withColumn("message", hidden)
 
 

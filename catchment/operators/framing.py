@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.functions.text import host_of, trim_space
+from catchment.functions.text import host_of, is_blank, trim_space
 
 
 def frame_datagrams(datagrams: DataFrame, split_lines: bool = False) -> DataFrame:
@@ -15,9 +15,9 @@ def frame_datagrams(datagrams: DataFrame, split_lines: bool = False) -> DataFram
     records = datagrams.withColumn("origin", host_of("peer")).drop("peer")
     if not split_lines:
         return records.withColumn("line_no", F.lit(1)).withColumnRenamed("body", "message")
-    lines = records.selectExpr("*", r"posexplode(split(body, '\n')) AS (line_no, message)").drop("body")
-    trimmed = lines.withColumns({"line_no": F.expr("line_no + 1"), "message": trim_space("message")})
-    return trimmed.where("message <> ''")
+    pieces = records.selectExpr("*", r"posexplode(split(body, '\n')) AS (line_no, message)").drop("body")
+    lines = pieces.where(~is_blank("message"))
+    return lines.withColumns({"line_no": F.expr("line_no + 1"), "message": trim_space("message")})
 
 
 def response_records(responses: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ class OrderedGroups:
             return self.rows.withColumn(name, self._number_in_span()).drop(SPAN)
         rows = self._with_span_ends()
         if needed_from is not None:
-            rows = rows.where(F.col("_is_last") | (F.col("_end") >= needed_from))
+            rows = rows.where(F.isnull(SPAN) | F.col("_is_last") | (F.col("_end") >= needed_from))
         return rows.withColumn(name, self._number_in_span() + F.zeroifnull("_earlier")).drop(*_SPAN_ENDS)
 
     def between(self, after: Column, up_to: Column) -> DataFrame:

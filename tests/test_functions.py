@@ -49,6 +49,7 @@ def test_white_space_is_the_unicode_property(evaluate):
         ("(?i)FAILED|É", [False, True, True, None]),
         ("^login", [False, False, False, None]),
         ("x.é", [False, False, True, None]),
+        (r"x\.é|was d", [True, False, False, None]),
         ("none|", [True, True, True, None]),
     ],
 )

@@ -44,6 +44,7 @@ def test_numbers_and_neighbours_cross_spans(spark, skewed, as_if_large):
     ordered, groups = OrderedGroups(rows, ["key"], ["n"]), groups_of(skewed)
     assert ordered.is_split
     assert_same_rows(ordered.numbered("x"), [(*row, n) for group in groups for n, row in enumerate(group, 1)])
+    assert_same_rows(ordered.numbered("x", needed_from=F.lit(1)), ordered.numbered("x"))
     assert_same_rows(ordered.between(F.lit(2), F.lit(700)), [row for group in groups for row in group[2:700]])
     resumed = rows_of(ordered.numbered("x", needed_from=F.lit(800)).where("key = 'hot'").select("x"))
     assert set(range(800, 901)) <= {x for (x,) in resumed} < set(range(750, 901))
