@@ -44,9 +44,10 @@ def log_patterns(lines: DataFrame, min_share: float = 0.03, min_lines: int = 3)
         lookup(uses.where(f"uses >= {min_lines}"), heads, ["head"])
         .where(f"uses >= head_lines * {min_share}D")
         .groupBy("head")
-        .agg(F.expr("collect_list(concat(pos, ' ', col)) AS fixed"))
+        .agg(F.expr("collect_list(concat(pos, ' ', col)) AS fixed"), F.expr("max(pos) AS last_fixed"))
     )
-    words = f"transform(words, (word, pos) -> if(array_contains(fixed, concat(pos, ' ', word)), word, '{WILDCARD}'))"
+    is_fixed = "if(pos <= last_fixed, array_contains(fixed, concat(pos, ' ', word)), false)"
+    words = f"transform(words, (word, pos) -> if({is_fixed}, word, '{WILDCARD}'))"
     merged = rf"regexp_replace(array_join({words}, ''), r'<\*>(?:\s*+<\*>)++', '{WILDCARD}')"
     patterns = (
         lookup(shapes, fixed_words, ["head"])

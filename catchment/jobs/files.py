@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.json_text import JSON_OPTIONS
-from catchment.jobs.site import EXAMPLE_KEY, saved_progress, wrap_collected
+from catchment.jobs.site import saved_progress, site_key, wrap_collected
 from catchment.operators.chunks import CHUNK_BYTES, CHUNK_FIELDS, file_digests, rebuild_segments, transfer_status
 from catchment.operators.envelope import MAX_RECORD_BYTES
 from catchment.operators.lines import line_size_report
@@ -161,12 +161,12 @@ def encrypted_files_collect(
     work_dir: str | None = None,
     *,
     root: Root = None,
-    key: str | bytes = EXAMPLE_KEY,
+    key: str | bytes | None = None,
 ) -> DataFrame:
     """Decrypt new encrypted log files and deliver their lines. Files that fail are quarantined."""
     landing, folder = Landing(spark, data_dir), job_folder(spark, "encrypted_files_collect", work_dir)
     output = JsonFolder(folder / "lines")
-    _collect("sealed_files", landing, folder, EncryptedLines(_files(landing, root), key=key), output)
+    _collect("sealed_files", landing, folder, EncryptedLines(_files(landing, root), key=site_key(spark, key)), output)
     return output.read("file_path string, line_no int, message string")
 
 

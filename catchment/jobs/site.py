@@ -1,8 +1,9 @@
 """Default settings that several ready-made jobs share. They describe an example site."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from catchment.operators.envelope import wrap_records
 from catchment.sources.landing import Landing
@@ -15,7 +16,9 @@ DATABASE_IP = "192.0.2.50"
 # What the site tags as worth attention.
 ALERT_REGEX = "denied|failed"
 
-# A made-up key that only suits sample data. Real jobs pass their own.
+# Spark hides the value of a setting with "secret" in its name from its logs.
+KEY_SETTING = "spark.catchment.secretKey"
+# A made-up key that only suits sample data.
 EXAMPLE_KEY = "0123456789abcdef"
 
 # The enterprise number reserved for examples by RFC 5612.
@@ -28,3 +31,11 @@ wrap_database_rows = partial(wrap_records, collector=COLLECTOR_IP, origin=DATABA
 def saved_progress(landing: Landing, job: str) -> DataFrame:
     """A job's latest saves in the landing area's ledger."""
     return latest_saves(landing.read("offset_ledger"), job)
+
+
+def site_key(spark: SparkSession, given: str | bytes | None) -> str | bytes:
+    """The AES key that a job was given, else the session's `KEY_SETTING`, else with a warning the example."""
+    key = spark.conf.get(KEY_SETTING, None) if given is None else given
+    if key is None:
+        logging.getLogger("catchment").warning("%s is not set, so the public example key is used", KEY_SETTING)
+    return EXAMPLE_KEY if key is None else key

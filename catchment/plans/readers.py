@@ -17,7 +17,7 @@ from catchment.operators.binlog import change_records
 from catchment.operators.chunks import CHUNK_BYTES
 from catchment.operators.coercion import parse_hints
 from catchment.operators.encodings import normalise_encoding
-from catchment.operators.envelope import nest_message
+from catchment.operators.envelope import nest_message, reject_oversize
 from catchment.operators.framing import frame_datagrams, response_records
 from catchment.operators.snmp import SnmpField, SnmpTable, scalar_rows, table_rows, trap_records
 from catchment.plans.config import Settings, StageContext
@@ -204,7 +204,8 @@ def _socket(settings: Settings, context: StageContext) -> Feed:
 
 
 def _responses(settings: Settings, context: StageContext) -> Feed:
-    return Feed(normalise_encoding(response_records(_stream(context, "pages")), _encoding(settings)))
+    bodies = reject_oversize(response_records(_stream(context, "pages")), context.config.limits["max_colldata_size"])
+    return Feed(normalise_encoding(bodies, _encoding(settings)))
 
 
 def _flows(settings: Settings, context: StageContext) -> Feed:

@@ -2,10 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from catchment.formats.avro import compile_schema
-from catchment.operators.envelope import ENVELOPE_FIELDS, has_text, reject_oversize, wrap_records
+from catchment.operators.envelope import ENVELOPE_FIELDS, wrap_records
 from catchment.operators.payloads import decode_avro
 from catchment.operators.transforms import (
     DEVICE_DETAILS,
@@ -31,13 +29,7 @@ def _raw(settings: Settings, context: StageContext) -> Stage:
         collector=context.config.collector,
         origin=context.config.reader.get("ip", "server", "server_addr", "host", default=context.config.collector),
     )
-
-    def parse(records: DataFrame) -> DataFrame:
-        if has_text(records):
-            records = reject_oversize(records, context.config.limits["max_colldata_size"])
-        return add_labels(wrap(records), labels)
-
-    return parse
+    return lambda records: add_labels(wrap(records), labels)
 
 
 def _expmatch(settings: Settings, context: StageContext) -> Stage:

@@ -51,13 +51,14 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and restore the user's values afterwards. Keep it short."""
+def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Apply SQL settings inside a short block. Without `override`, those that the user has set are left alone."""
     with _SETTINGS_LOCK:
         previous = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():
-                spark.conf.set(key, value)
+                if override or previous[key] is None:
+                    spark.conf.set(key, value)
             yield
         finally:
             for key, value in previous.items():
@@ -114,4 +115,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """`rows` on all cores, ahead of heavy work per row. Only input too small to fill them is shuffled."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _HEAVY_TASK_BYTES)
-    return rows.repartition(tasks) if tasks >= 2 * (size // _SPLIT_BYTES + 1) else rows
+    if tasks < 2 * (size // _SPLIT_BYTES + 1):
+        return rows
+    # Hashing ids and times deals rows out as evenly as taking turns does, without the sort that needs.
+    numbers = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in ("bigint", "timestamp")]
+    return rows.repartition(tasks, *numbers)

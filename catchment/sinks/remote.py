@@ -6,6 +6,7 @@ sent again, but one that fails halfway is repeated whole, so they get every reco
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ class Topic:
             raise SettingError("retries cannot be negative")
 
     def sink(self, job_folder: Folder) -> BrokerSink | JsonFolder:
-        folder = job_folder / f"topics/{self.name.rpartition('/')[2]}"
+        folder = job_folder / f"topics/{quote(self.name, safe='')}"
         if self.brokers:
             producer = {
                 "topic": self.name,
@@ -97,7 +98,7 @@ class SearchIndex:
     id_columns: Sequence[str] = ()
 
     def sink(self, job_folder: Folder) -> ConnectorSink | JsonFolder:
-        folder = job_folder / f"indexes/{self.name}"
+        folder = job_folder / f"indexes/{quote(self.name, safe='')}"
         if not self.nodes:
             return JsonFolder(folder, self._documents)
         options = {"es.nodes": ",".join(self.nodes), "es.resource": self.name}

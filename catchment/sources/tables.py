@@ -143,6 +143,10 @@ class KeylessRows(TableSource):
         order = [*self.order, *(name for name in rows.columns if name not in (*self.order, "tbl_name"))]
         # Equal rows are told apart by an arbitrary number, which is stored so that it cannot change.
         copies = reusable(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        # A first pass takes the tables whole, which needs no order.
+        whole = copies.groupBy("tbl_name").agg(F.lit(0), F.count("*"))
+        if whole.subtract(plan.select("resource_name", "from_offset", "read_offset")).isEmpty():
+            return copies.drop("_copy")
         return planned_rows(copies, "tbl_name", [*order, "_copy"], plan).drop("_copy")
 
 

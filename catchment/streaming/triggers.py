@@ -40,7 +40,7 @@ def for_each_batch(
     stream_name, progress = _stream_name(checkpoint), checkpoint / "progress"
     writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{stream_name}.{number}"))
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
-    with session_settings(stream.sparkSession, _stream_defaults(checkpoint)):
+    with session_settings(stream.sparkSession, _stream_defaults(checkpoint), override=False):
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress.path)
 
 
@@ -50,14 +50,14 @@ def ticks(spark: SparkSession) -> DataFrame:
 
 
 def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
-    """Settings that suit a single machine or a cluster, where the user has chosen none."""
+    """Settings that suit a single machine or a cluster."""
     spark = checkpoint.spark
     defaults = dict(_LOCAL_CHECKPOINTS) if checkpoint.scheme == "file" else {}
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     else:
         defaults |= _STATE_ON_DISK
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return defaults
 
 
 def _stream_name(checkpoint: Folder) -> str:

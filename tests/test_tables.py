@@ -54,14 +54,14 @@ def test_a_template_copies_between_relational_tables(spark, database, execute, a
     assert DatabaseTables(spark, database).rows(["orders"], "id")[0].rdd.getNumPartitions() == 3
 
 
-def test_a_keyless_table_keeps_its_equal_rows(spark, database, execute, folder):
+def test_a_keyless_table_keeps_its_equal_rows(spark, database, execute, folder, as_if_large):
     execute('CREATE TABLE "notes" ("day" INT, "text" VARCHAR(9))')
     sink = FolderSink(folder / "out", lambda records: records.select("message.*"))
     job = Job("j", folder, KeylessRows(DatabaseTables(spark, database), ["notes"], ["day"]), [sink])
-    for values in ("(1, 'b'), (1, 'b')", "(2, 'a'), (1, 'b')"):
-        execute(f'INSERT INTO "notes" VALUES {values}')
-        assert job.run().delivered == 2
-    assert column_of(sink.read("text string"), "text") == ["a", "b", "b", "b"]
+    for values in (["(1, 'b')"] * 60, ["(2, 'a')", *["(1, 'b')"] * 30]):
+        execute(f'INSERT INTO "notes" VALUES {", ".join(values)}')
+        assert job.run().delivered == len(values)
+    assert column_of(sink.read("text string"), "text") == ["a", *["b"] * 90]
 
 
 def test_tables_with_different_columns_keep_their_own_fields(spark, database, execute, folder):
