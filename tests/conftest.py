@@ -11,10 +11,7 @@ import pytest
 from catchment.operators.ordered import SPAN_ROWS_SETTING
 from catchment.session import SMALL_BYTES_SETTING, build_session
 from catchment.storage.folders import Folder
-from tests.support import SampleData
-
-# Hundreds of tiny jobs never repay the JVM's optimising compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.support import SampleData, SampleRuns
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # No result may depend on the session's zone, so the tests run in an awkward one.
@@ -52,6 +49,11 @@ def many_samples():
     return SampleData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def sample_runs(spark, samples, tmp_path_factory):
+    return SampleRuns(spark, samples, tmp_path_factory.mktemp("runs"))
+
+
 @pytest.fixture
 def area(tmp_path):
     """An empty landing area for a test to fill."""

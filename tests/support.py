@@ -1,10 +1,12 @@
 """Reading sample tables outside Spark, building small ones, and comparing results."""
 
 import codecs
+import inspect
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -16,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from catchment.cli import ready_made_jobs
 from catchment.sources.landing import SCHEMAS
 
+JOBS = ready_made_jobs()
+RESUMABLE_JOBS = [name for name, job in JOBS.items() if "work_dir" in inspect.signature(job).parameters]
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -73,6 +79,18 @@ class SampleData:
         return self
 
 
+class SampleRuns:
+    """Runs ready-made jobs over sample data, each always in the same work folder."""
+
+    def __init__(self, spark: SparkSession, data: SampleData, root: Path):
+        self.spark, self.data, self.root = spark, data, root
+        self.first = cache(self.run)
+
+    def run(self, name: str) -> pa.Table:
+        state = {"work_dir": str(self.root / name)} if name in RESUMABLE_JOBS else {}
+        return JOBS[name](self.spark, self.data.path, **state).toArrow()
+
+
 def _arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[table])))
 

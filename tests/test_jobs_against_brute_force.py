@@ -9,14 +9,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from catchment.cli import ready_made_jobs
 from catchment.jobs.flows_sql import EXACT_DISTINCT_DESTINATIONS
 from catchment.jobs.site import EXAMPLE_KEY
 from catchment.operators.binlog import EVENT_NAMES
 from tests.brute_force import files, flows, messages, rows
-from tests.support import SPACES, assert_same_rows, is_filled, rows_of, text_or_none
+from tests.support import JOBS, SPACES, assert_same_rows, is_filled, rows_of, text_or_none
 
-JOBS = ready_made_jobs()
 EXPECTED = {
     name: getattr(module, name) for module in (files, flows, messages, rows) for name in JOBS if hasattr(module, name)
 }
@@ -34,10 +32,10 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job_matches_brute_force(name, spark, samples):
+def test_job_matches_brute_force(name, samples, sample_runs):
     expected = list(EXPECTED[name](samples))
     assert expected
-    assert_same_rows(JOBS[name](spark, samples.path), expected)
+    assert_same_rows(sample_runs.first(name), expected)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

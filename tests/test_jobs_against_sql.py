@@ -4,10 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from catchment.cli import ready_made_jobs
-from tests.support import assert_same_rows
+from tests.support import JOBS, assert_same_rows
 
-JOBS = ready_made_jobs()
 EXPECTED_SQL = {
     name: query
     for name, job in JOBS.items()
@@ -36,18 +34,17 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(name, spark, data):
-    result, expected = JOBS[name](spark, data.path), data.sql(EXPECTED_SQL[name])
-    assert result.columns == expected.column_names
+def check(result, expected):
+    assert result.column_names == expected.column_names
     assert expected.num_rows
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", EXPECTED_SQL)
-def test_job_matches_sql(name, spark, samples):
-    check(name, spark, samples)
+def test_job_matches_sql(name, samples, sample_runs):
+    check(sample_runs.first(name), samples.sql(EXPECTED_SQL[name]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_job_matches_sql_with_the_plan_for_large_data(name, spark, samples, as_if_large):
-    check(name, spark, samples)
+    check(JOBS[name](spark, samples.path).toArrow(), samples.sql(EXPECTED_SQL[name]))

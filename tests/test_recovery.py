@@ -1,13 +1,11 @@
 """Jobs that are stopped or run again lose and repeat nothing."""
 
-import inspect
 import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from catchment.analytics.runs import final_status
-from catchment.cli import ready_made_jobs
 from catchment.jobs import binlog, monitoring, snmp, syslog, topics
 from catchment.operators.framing import frame_datagrams
 from catchment.plans.job import Job
@@ -22,9 +20,7 @@ from catchment.storage.ledger import Ledger
 from catchment.streaming.correlation import pair_nearby
 from catchment.streaming.replay import Replay
 from catchment.streaming.triggers import for_each_batch
-from tests.support import SampleData, assert_same_rows, at, column_of, rows_of
-
-RESUMABLE = {name: job for name, job in ready_made_jobs().items() if "work_dir" in inspect.signature(job).parameters}
+from tests.support import RESUMABLE_JOBS, SampleData, assert_same_rows, at, column_of
 
 
 class Unreachable(FolderSink):
@@ -38,10 +34,10 @@ def datagrams(*ids):
     ]
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
-def test_a_second_run_adds_nothing(name, spark, few_samples, folder):
-    first = rows_of(RESUMABLE[name](spark, few_samples.path, folder.path))
-    assert_same_rows(RESUMABLE[name](spark, few_samples.path, folder.path), first)
+@pytest.mark.parametrize("name", RESUMABLE_JOBS)
+def test_a_second_run_adds_nothing(name, sample_runs):
+    first = sample_runs.first(name)
+    assert_same_rows(sample_runs.run(name), first)
 
 
 def test_a_pass_that_stops_between_sinks_resumes_although_its_source_grew(spark, folder, tmp_path):
