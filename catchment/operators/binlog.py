@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.json_text import json_text
 from catchment.functions.text import matches
+from catchment.operators.copies import drop_copies
 from catchment.operators.envelope import reject
 from catchment.operators.joins import lookup
 
@@ -44,7 +45,7 @@ _IS_CHANGE = "entry_type NOT IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')"
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
     """Replayed copies of an entry count once."""
-    return entries.dropDuplicates(ENTRY_KEY)
+    return drop_copies(entries, ENTRY_KEY)
 
 
 def change_records(entries: DataFrame, subscription: str = ".*") -> DataFrame:

@@ -1,0 +1,28 @@
+"""Counting redelivered copies of a row once."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per value of `keys`, where rows that agree in them are copies of each other.
+
+    A copy may come any time later, so a stream keeps every key in Spark's state store. Unlike a batch
+    query it does not thin out copies before the shuffle, and a flood of them would meet in one task.
+    They are therefore first dropped within each Arrow batch, for which only the keys leave the JVM.
+    """
+    if rows.isStreaming:
+        rows = rows.where(F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()(*keys))
+    return rows.dropDuplicates(list(keys))
+
+
+def _is_first_in_batch(*keys: pa.Array) -> pa.Array:
+    names, size = [f"key{index}" for index in range(len(keys))], len(keys[0])
+    groups = pa.table([*keys, np.arange(size)], [*names, "row"]).group_by(names, use_threads=False)
+    is_first = np.zeros(size, bool)
+    is_first[groups.aggregate([("row", "min")])["row_min"].to_numpy()] = True
+    return pa.array(is_first)

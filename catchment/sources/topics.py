@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
+from catchment.operators.copies import drop_copies
 from catchment.operators.encodings import decode_text
 from catchment.operators.joins import lookup
 from catchment.session import cached
@@ -49,12 +50,9 @@ def pulsar_messages(spark: SparkSession, url: str, topics: Sequence[str], start:
 
 
 def distinct_messages(deliveries: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
-    """The messages of `topics`, or of all topics, with redelivered copies counted once.
-
-    A copy may come any time later, so a stream keeps every key in Spark's state store.
-    """
+    """The messages of `topics`, or of all topics, with redelivered copies counted once."""
     chosen = deliveries.where(F.col("topic").isin(list(topics))) if topics else deliveries
-    return chosen.dropDuplicates(MESSAGE_KEY)
+    return drop_copies(chosen, MESSAGE_KEY)
 
 
 def message_records(messages: DataFrame, encoding: str | None = "UTF-8") -> DataFrame:

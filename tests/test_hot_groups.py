@@ -14,6 +14,10 @@ from catchment.operators.joins import lookup
 from catchment.operators.ordered import SPAN, SPAN_ROWS_SETTING, OrderedGroups
 from catchment.operators.slices import slice_by_row_number
 from catchment.session import literal_table
+from catchment.sinks.folders import FolderSink
+from catchment.sources.landing import Landing
+from catchment.sources.topics import distinct_messages
+from catchment.streaming.triggers import for_each_batch
 from tests.brute_force.flows import components
 from tests.brute_force.messages import greedy_batches
 from tests.support import assert_same_rows, column_of, landed, rows_of
@@ -129,6 +133,16 @@ def test_offset_runs_continue_across_words(spark):
     assert rows_of(audit_offsets(deliveries, saved)) == [expected]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state_store(spark, area, folder):
+    offsets = [*[7] * 30_000, *range(100)]
+    area.add("topic_messages", [{"topic": "t", "partition_no": 0, "msg_offset": n} for n in offsets])
+    sink = FolderSink(folder / "out")
+    query = for_each_batch(distinct_messages(Landing(spark, area.path).stream("topic_messages")), folder, sink.write)
+    query.awaitTermination()
+    assert column_of(sink.read("msg_offset bigint"), "msg_offset") == list(range(100))
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     def is_hinted(table):
         return "broadcast" in lookup(spark.range(3), table, ["id"])._jdf.queryExecution().analyzed().toString()

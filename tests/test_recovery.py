@@ -9,6 +9,7 @@ from catchment.analytics.runs import final_status
 from catchment.jobs import binlog, monitoring, snmp, syslog, topics
 from catchment.operators.framing import frame_datagrams
 from catchment.plans.job import Job
+from catchment.sinks import base
 from catchment.sinks.base import Counts
 from catchment.sinks.folders import FolderSink
 from catchment.sources.base import Feed
@@ -20,7 +21,7 @@ from catchment.storage.ledger import Ledger
 from catchment.streaming.correlation import pair_nearby
 from catchment.streaming.replay import Replay
 from catchment.streaming.triggers import for_each_batch
-from tests.support import RESUMABLE_JOBS, SampleData, assert_same_rows, at, column_of
+from tests.support import JOBS, RESUMABLE_JOBS, SampleData, assert_same_rows, at, column_of
 
 
 class Unreachable(FolderSink):
@@ -40,6 +41,21 @@ def test_a_second_run_adds_nothing(name, sample_runs):
     assert_same_rows(sample_runs.run(name), first)
 
 
+@pytest.mark.parametrize("name", ["binlog_to_topic", "flow_ipfix_collect", "search_index_time_range_collect"])
+def test_losing_caches_and_shuffle_output_before_a_write_changes_nothing(name, spark, sample_runs, monkeypatch):
+    expected, context, write_all = sample_runs.first(name), spark.sparkContext, base.in_parallel
+    engine = context._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_the_executor_first(*arguments):
+        engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+        for cache in context._jsc.getPersistentRDDs():
+            engine.blockManager().master().removeRdd(cache, True)
+        return write_all(*arguments)
+
+    monkeypatch.setattr(base, "in_parallel", lose_the_executor_first)
+    assert_same_rows(JOBS[name](spark, sample_runs.data.path), expected)
+
+
 def test_a_pass_that_stops_between_sinks_resumes_although_its_source_grew(spark, folder, tmp_path):
     log = tmp_path / "app.log"
     log.write_text("one\ntwo\n")

@@ -13,7 +13,7 @@ from catchment.operators.slices import key_ranges, slice_by_key
 from catchment.plans.job import Job
 from catchment.session import literal_table
 from catchment.sinks.folders import FolderSink, JsonFolder
-from catchment.sources.connections import DIALECTS, Database, Dialect
+from catchment.sources.connections import DIALECTS, Database, Dialect, DocumentStore
 from catchment.sources.dated import FinishedTables, TableFamily, expected_tables
 from catchment.sources.stores import document_entries
 from catchment.sources.table_sets import DatabaseTables
@@ -85,6 +85,12 @@ def test_connection_presets():
         Database.preset("sqlite", "db.example", "sales")
 
 
+def test_document_stores_become_connector_options():
+    mongo = DocumentStore("mongodb", "mongodb://db.example", "helpdesk").options("tickets")
+    assert (mongo["format"], mongo["database"], mongo["collection"]) == ("mongodb", "helpdesk", "tickets")
+    assert DocumentStore("elastic", "search.example").options("alerts")["es.resource"] == "alerts"
+
+
 def test_a_stop_before_the_offsets_are_saved_repeats_no_row(spark, area, folder, monkeypatch):
     def land(*ids):
         area.add("source_rows", [{"tbl_name": "vpn_sessions", "row_id": n} for n in ids]).add("offset_ledger", [])
