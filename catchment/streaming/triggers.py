@@ -38,7 +38,15 @@ def for_each_batch(
     otherwise, not even under a new checkpoint, so they can identify deliveries.
     """
     stream_name, progress = _stream_name(checkpoint), checkpoint / "progress"
-    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{stream_name}.{number}"))
+    interrupted = _last_batch(progress / "offsets")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if number == interrupted:
+            # `handle` may know this batch and skip it, but state is only stored when a batch is computed.
+            batch.write.format("noop").mode("append").save()
+        handle(batch, f"{stream_name}.{number}")
+
+    writer = stream.writeStream.foreachBatch(on_batch)
     trigger = {"availableNow": True} if interval is None else {"processingTime": f"{int(interval * 1000)} milliseconds"}
     with session_settings(stream.sparkSession, _stream_defaults(checkpoint), override=False):
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress.path)
@@ -60,6 +68,11 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
     return defaults
 
 
+def _last_batch(log: Folder) -> int | None:
+    """The last batch that an earlier run began. It only comes again if that run did not commit it."""
+    return max((int(name) for name in log.names() if name.isdigit()), default=None)
+
+
 def _stream_name(checkpoint: Folder) -> str:
     names = checkpoint / "name"
     name = next(iter(names.names()), uuid4().hex)

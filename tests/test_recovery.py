@@ -18,6 +18,7 @@ from catchment.sources.files import LogLines
 from catchment.sources.landing import Landing
 from catchment.storage.folders import Folder
 from catchment.storage.ledger import Ledger
+from catchment.storage.state_table import StateTable
 from catchment.streaming.correlation import pair_nearby
 from catchment.streaming.replay import Replay
 from catchment.streaming.triggers import for_each_batch
@@ -102,6 +103,15 @@ def test_a_failed_batch_is_repeated_only_where_it_is_missing(spark, area, folder
     ) == [1, 2, 3]
 
 
+def test_state_survives_a_stop_between_storing_a_batch_and_committing_it(spark, area, folder, monkeypatch):
+    merge = StateTable.merge
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StateTable, "merge", lambda *arguments: merge(*arguments) or 1 / 0)
+        monitoring.stream_input_counters(spark, area.add("socket_messages", datagrams(1, 2)).path, folder.path)
+    counters = monitoring.stream_input_counters(spark, area.add("socket_messages", datagrams(3)).path, folder.path)
+    assert column_of(counters, "records_in") == [3]
+
+
 def test_an_interrupted_load_comes_again_before_newer_files(spark, tmp_path, folder):
     area = SampleData(tmp_path / "odd name 100%").add("socket_messages", datagrams(1))
     _, interrupted = next(Landing(spark, area.path).loads("socket_messages", folder))
