@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     def shortened(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches, block_rows):
-                yield _stars(block["high"].to_numpy(), block["low"].to_numpy())
+                yield star_edges(block["high"].to_numpy(), block["low"].to_numpy())
 
         return materialize(pairs.where("high <> low").distinct().mapInArrow(run, "high bigint, low bigint"))
 
@@ -59,7 +59,7 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     return degrees.where("points_down = 1 AND degree > 1").isEmpty()
 
 
-def _stars(high: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
+def star_edges(high: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
     """Edges with the same components, each straight to the lowest node that this block connects it to."""
     nodes, ends = np.unique(np.concatenate([high, low]), return_inverse=True)
     parent = np.arange(len(nodes))

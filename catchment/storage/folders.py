@@ -48,6 +48,11 @@ class Folder:
     def scheme(self) -> str:
         return self._file_system.getUri().getScheme()
 
+    @property
+    def address(self) -> str:
+        """The full URI, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
