@@ -1,11 +1,15 @@
 """Reports over the run log (`run_reports`). Copies of a report count once throughout."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.functions.times import hour_key
 from catchment.operators.joins import lookup
+from catchment.session import in_parallel
 from catchment.storage.folders import Folder, reusable
+from catchment.storage.seen import SeenNumbers
 from catchment.storage.state_table import StateTable
 
 # The codes under which a run's outcome is reported to operations.
@@ -80,32 +84,31 @@ def reconcile_deliveries(reports: DataFrame, sender_types: DataFrame) -> DataFra
 class RunTotals:
     """Running totals per job, merged from the count reports of all hosts.
 
-    The stored table has one row per job and measure, and one per report taken. Both are committed
-    together, so a report that comes again in a later portion is recognised and never added twice.
+    The ids of the reports taken are stored beside the totals, so one that comes again in a later portion
+    is never added twice. A portion that was interrupted must be merged again before any other.
     """
 
     def __init__(self, folder: Folder):
         schema = "job_name string, measure string, name string, total bigint, last_at timestamp"
         self._table = StateTable(folder, schema, self._combine)
+        self._taken = SeenNumbers(folder / "reports", "report_id bigint")
 
     def merge(self, reports: DataFrame, portion: str) -> None:
-        taken = self._table.read().where("measure = 'report'").selectExpr("try_cast(name AS bigint) AS report_id")
-        fresh = distinct_reports(reports, "counts").join(taken, "report_id", "left_anti")
+        fresh = self._taken.unseen(reports.where("report_kind = 'counts'"), portion)
         measures = """concat(
             array(('reader' AS measure, '' AS name, reader_cnt AS total),
                   ('parser' AS measure, '' AS name, parser_cnt AS total),
-                  ('host' AS measure, service_host AS name, 0L AS total),
-                  ('report' AS measure, string(report_id) AS name, 0L AS total)),
+                  ('host' AS measure, service_host AS name, 0L AS total)),
             transform(ifnull(sender_cnts, array()),
                       s -> ('sender' AS measure, s.sink_type AS name, s.sent AS total)))"""
         increments = fresh.selectExpr("job_name", f"inline({measures})", "reported_at AS last_at")
-        self._table.merge(increments.where("name IS NOT NULL"), portion)
+        add_totals = partial(self._table.merge, increments.where("name IS NOT NULL"), portion)
+        in_parallel(reports.sparkSession, [add_totals, partial(self._taken.add, reports, portion)])
 
     def read(self) -> DataFrame:
         sender_total = "if(measure = 'sender', concat(name, '=', total), NULL)"
         return (
             self._table.read()
-            .where("measure <> 'report'")
             .groupBy("job_name")
             .agg(
                 F.expr("sum(if(measure = 'reader', total, 0)) AS reader_total"),

@@ -1,4 +1,4 @@
-"""The command line: run a configured job, check a configuration, or run a ready-made job."""
+"""The command line: run or check a configured job, run a ready-made job, or compact a table."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ import signal
 import sys
 import time
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 from pathlib import Path
 from threading import Thread
@@ -18,6 +19,9 @@ from catchment import jobs
 from catchment.errors import SettingError
 from catchment.plans.runner import Runner
 from catchment.session import build_session
+from catchment.sinks.compaction import Compaction
+from catchment.sinks.folders import ROLL_BYTES
+from catchment.sources.dated import utc_today
 from catchment.storage.folders import job_folder
 
 
@@ -66,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.set_defaults(action=_job)
 
+    compact = commands.add_parser("compact", help="merge the small files of a catalog table's finished days")
+    compact.add_argument("table")
+    compact.add_argument("--as-of", type=date.fromisoformat, default=utc_today(), help="the first day to leave alone")
+    compact.add_argument("--file-bytes", type=int, default=ROLL_BYTES)
+    compact.set_defaults(action=_compact)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(action=_list_jobs)
     return parser
 
@@ -108,6 +118,11 @@ def _job(options: argparse.Namespace) -> None:
         result.show()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    days = Compaction(build_session(), options.table, options.file_bytes).run(options.as_of)
+    print(f"compacted {len(days)} days")
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
     for name, job in sorted(ready_made_jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")

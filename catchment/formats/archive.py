@@ -8,12 +8,26 @@ import zlib
 from collections.abc import Iterator
 
 BROKEN_ARCHIVE = "broken_archive"
+HELD_BYTES = 256 * 1024 * 1024
 
 
 class BrokenArchive(Exception):
     """An archive cannot be unpacked to its end."""
 
 
+def unpack_whole(content: bytes, member_pattern: str) -> Iterator[tuple[str, bytes]]:
+    """Like `unpack`, but a broken archive raises before it gives any member.
+
+    Members wait in memory until the end is reached. Only an archive that holds more than `HELD_BYTES` is unpacked twice.
+    """
+    members, size = [], 0
+    for member in unpack(content, member_pattern):
+        size += len(member[1])
+        if size <= HELD_BYTES:
+            members.append(member)
+    return iter(members) if size <= HELD_BYTES else unpack(content, member_pattern)
+
+
 def unpack(content: bytes, member_pattern: str) -> Iterator[tuple[str, bytes]]:
     """One by one, the non-empty files whose name matches. Of equal names only the first counts."""
     seen = set()

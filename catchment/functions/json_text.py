@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from catchment.functions.columns import ColumnOrName
+from catchment.functions.columns import ColumnOrName, bind
 
 # Nulls are written, times keep their microseconds, and text of any length can be read back.
 JSON_OPTIONS = {
@@ -43,6 +43,16 @@ def json_text(value: ColumnOrName) -> Column:
     return F.when(reduce(or_, map(text.contains, _RESPELLING_SIGNS)), respelled).otherwise(text)
 
 
+def json_string(text: ColumnOrName) -> Column:
+    """Text as a JSON string, with its quotes."""
+    return bind(json_text(F.array(text)), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
+
+
+def parse_json_string(text: ColumnOrName) -> Column:
+    """The content of a JSON string."""
+    return F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", JSON_OPTIONS), 0)
+
+
 def parse_json_object(text: ColumnOrName, fields: str) -> Column:
     """The struct `fields` of text that is exactly one JSON object, else null.
 

@@ -3,7 +3,6 @@
 Each takes a session and the folder of landed tables (`data_dir`) and returns its result. Keyword
 arguments are its settings. A job that delivers or keeps state also takes `work_dir`: by default it starts
 in a new shared folder, and given the same folder again it carries on and delivers only what is new.
-The exception is a replay, which covers what was stored when it began.
 
 The modules ending in `_sql` state the same results as plain DuckDB SQL. The tests compare the two.
 """

@@ -10,10 +10,10 @@ from catchment.operators import binlog
 from catchment.operators.portions import in_portions
 from catchment.plans.job import Job
 from catchment.sinks.remote import Topic
-from catchment.sources.base import Feed
 from catchment.sources.landing import Landing
 from catchment.storage.folders import job_folder
 from catchment.storage.state_table import StateTable
+from catchment.streaming.changes import change_feed
 from catchment.streaming.triggers import for_each_batch
 
 _CHANGE_RECORD = (
@@ -34,7 +34,7 @@ def binlog_to_topic(
     """Forward the change stream of the subscribed tables to a topic as normalised change records."""
     folder = job_folder(spark, "binlog_to_topic", work_dir)
     sink = topic.sink(folder)
-    feed = Feed(binlog.change_records(Landing(spark, data_dir).stream("binlog_entries"), subscription))
+    feed = change_feed(Landing(spark, data_dir).stream("binlog_entries"), folder, subscription)
     Job("change_feed", folder, feed, [sink], [wrap_collected]).run(interval)
     return sink.read("message string").select(F.inline(F.array(F.from_json("message", _CHANGE_RECORD, JSON_OPTIONS))))
 

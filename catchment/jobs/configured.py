@@ -1,20 +1,24 @@
-"""Jobs that work from the configurations in `job_configs`."""
+"""Jobs that work from the configurations in `job_configs` and `pull_configs`."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchment.jobs.site import AS_OF
 from catchment.operators.envelope import good_records, wrap_records
 from catchment.operators.framing import frame_datagrams
 from catchment.operators.portions import in_portions
-from catchment.operators.transforms import Stage, apply_stages, label_list
-from catchment.plans.config import Settings, StageContext
+from catchment.operators.transforms import Stage, apply_stages
+from catchment.plans.config import JobConfig, Settings, Site, StageContext
+from catchment.plans.job import Job
+from catchment.plans.journal import DATAGRAM_ENTRY, PULLED_ENTRY, Journal
 from catchment.plans.registry import Registry
 from catchment.plans.runner import Runner
 from catchment.plans.validation import active_configs, clean_jobs, validate_configs
-from catchment.session import in_parallel, spread
-from catchment.sinks.folders import FolderSink
+from catchment.session import spread
+from catchment.sources.inboxes import Inboxes
 from catchment.sources.landing import Landing
 from catchment.storage.folders import job_folder
 from catchment.storage.ledger import Ledger
@@ -38,24 +42,35 @@ def configured_jobs_run(spark: SparkSession, data_dir: str, work_dir: str | None
     """Run all active socket jobs side by side, each through its own transforms to all of its senders.
 
     Every job also delivers to one shared journal, which is returned: each message that was sent, with
-    its tag and labels. A configuration that cannot be run is reported in its run log.
+    its tag and labels. A job that cannot be run or fails is reported in its run log and spares the others.
     """
-    folder = job_folder(spark, "configured_jobs_run", work_dir)
-
-    def journal_entries(records: DataFrame) -> DataFrame:
-        return records.select(
-            "msg_id", "line_no", "job_name", "message", "expmatch", label_list(records).alias("labels")
-        )
-
-    journal = FolderSink(folder / "journal", journal_entries)
-    journal.kind = "journal"
-    jobs = Runner(folder, data_dir).build_all(active_configs(Landing(spark, data_dir).read("job_configs"), ["socket"]))
-    for job in jobs:
-        job.sinks.append(journal)
-    in_parallel(spark, [job.run for job in jobs])
-    return journal.read(
-        "msg_id bigint, line_no int, job_name string, message string, expmatch boolean, labels array<string>"
-    )
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "configured_jobs_run", work_dir)
+    inboxes, journal = Inboxes(folder / "inboxes"), Journal(folder / "journal", DATAGRAM_ENTRY)
+    inboxes.fill(landing)
+    runner = Runner(folder, data_dir, site=Site(inboxes=inboxes))
+    runner.run_all(active_configs(landing.read("job_configs"), ["socket"]), lambda job, _: journal.follow_datagrams(job))
+    return journal.entries()
+
+
+def configured_pull_jobs_run(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Run all active file, table and store jobs of `pull_configs` side by side, until nothing is due.
+
+    Each resumes from the landed ledger and saves to its own copy. Every job also delivers to one shared
+    journal, which is returned: where each record came from, its text or fields as sent, its tag and labels.
+    """
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "configured_pull_jobs_run", work_dir)
+    journal = Journal(folder / "journal", PULLED_ENTRY)
+
+    def follow(job: Job, config: JobConfig) -> None:
+        masks = [step for step in config.transforms if step.type == "datamask"]
+        journal.follow_pulled(job, [name for step in masks for name in step.list("keys")])
+
+    site = Site(files_are_landed=True, today=lambda: as_of)
+    runner = Runner(folder, data_dir, saves=landing.read("offset_ledger"), site=site)
+    runner.run_all(active_configs(landing.read("pull_configs")), follow)
+    return journal.entries()
 
 
 def custom_stage_job(spark: SparkSession, data_dir: str, *, chain: Sequence[dict] = ADDRESS_HIDING_CHAIN) -> DataFrame:

@@ -17,7 +17,7 @@ from catchment.sinks.folders import ROLL_BYTES, JsonFolder, RolledFiles
 from catchment.sinks.remote import Topic
 from catchment.sinks.warehouse import TableSink, Warehouse
 from catchment.sources.connections import FileRoot
-from catchment.sources.file_sets import FileSet, FileTable, name_matches, open_tree
+from catchment.sources.file_sets import FileSet, FileTable, FolderTree, name_matches
 from catchment.sources.files import (
     LOG_NAMES,
     ArchiveMembers,
@@ -70,9 +70,12 @@ def log_folder_to_rolled_files(
 
 
 def remote_logs_to_topic(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, root: Root = None, topic: Topic = Topic(
-        "remote_logs"
-    )
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    root: Root = None,
+    topic: Topic = Topic("remote_logs"),
 ) -> DataFrame:
     """Send to a topic the new lines of those log files that were modified and grew since their last save.
 
@@ -200,7 +203,7 @@ def reassemble_files(chunks: DataFrame, output: Folder) -> DataFrame:
 
 
 def _files(landing: Landing, root: Root) -> FileSet:
-    return open_tree(landing.spark, root) if root else FileTable(landing.read("landed_files"))
+    return FolderTree(landing.spark, root) if root else FileTable(landing.read("landed_files"))
 
 
 def _collect(name: str, landing: Landing, folder: Folder, source: FileSource, sink: Sink) -> Job:

@@ -10,26 +10,19 @@ from catchment.analytics import flows
 from catchment.analytics.interfaces import interface_names
 from catchment.functions.times import utc_day
 from catchment.jobs.site import EXAMPLE_ENTERPRISE
-from catchment.operators.fixed_flows import (
-    TEMPLATE_VERSIONS,
-    faulty_packets,
-    fixed_flow_records,
-    fixed_packets,
-    with_version,
-)
+from catchment.operators.fixed_flows import faulty_packets, fixed_flow_records, fixed_packets
 from catchment.operators.flow_fields import TYPE_SIZES, element_dictionary, record_fields, type_fields
-from catchment.operators.template_flows import attach_templates, record_values, rejected_parts
+from catchment.operators.template_flows import attach_templates, record_values, rejected_parts, split_packets
 from catchment.operators.transforms import add_device_details
 from catchment.plans.job import Job
 from catchment.session import in_parallel
 from catchment.sinks.folders import FolderSink, Quarantine
 from catchment.sinks.warehouse import Warehouse
 from catchment.sources.base import Feed
-from catchment.sources.landing import Landing
-from catchment.storage.folders import Folder, held, job_folder
+from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
+from catchment.storage.folders import Folder, held, job_folder, reusable
 from catchment.storage.state_table import StateTable
 from catchment.streaming.flows import TemplateFlowFeed, fixed_flows_and_faults, template_table
-from catchment.streaming.replay import in_time_order
 
 FIXED_FLOW_TABLE = (
     "packet_id bigint, record_no int, eqpt_ip string, version int, export_time timestamp, flow_sequence bigint, "
@@ -57,15 +50,15 @@ def flow_fixed_collect(spark: SparkSession, data_dir: str, work_dir: str | None
 def flow_v9_collect(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decode NetFlow 9 by the templates in force at the time, and save the templates for the next run."""
     folder = job_folder(spark, "flow_v9_collect", work_dir)
-    packets = Landing(spark, data_dir).stream("flow_packets", batch_bytes=None)
-    return _collect_flows(folder, TemplateFlowFeed(packets, folder, [9]), "v9_flows", V9_FLOW_TABLE)
+    feed = TemplateFlowFeed(Landing(spark, data_dir), folder, [9])
+    return _collect_flows(folder, feed, "v9_flows", V9_FLOW_TABLE)
 
 
 def flow_ipfix_collect(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Decode IPFIX, with enterprise and variable-length fields, and save the templates for the next run."""
     folder = job_folder(spark, "flow_ipfix_collect", work_dir)
-    packets = Landing(spark, data_dir).stream("flow_packets", batch_bytes=None)
-    return _collect_flows(folder, TemplateFlowFeed(packets, folder, [10]), "ipfix_flows", IPFIX_FLOW_TABLE)
+    feed = TemplateFlowFeed(Landing(spark, data_dir), folder, [10])
+    return _collect_flows(folder, feed, "ipfix_flows", IPFIX_FLOW_TABLE)
 
 
 def stream_flow_templates(
@@ -73,22 +66,17 @@ def stream_flow_templates(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    replay_periods: int | None = 3,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     interval: float | None = None,
 ) -> DataFrame:
     """Decode a NetFlow 9 and IPFIX stream, remembering each exporter's templates across batches and restarts.
 
-    Replays what is stored, restarting after each period, or without `replay_periods` follows the table.
     Returns per template its definitions and changes, the sets it decoded or came too late for, and totals.
     """
     folder = job_folder(spark, "stream_flow_templates", work_dir)
-    needed = {"flow_packets": lambda packets: with_version(packets).where(f"version IN {TEMPLATE_VERSIONS}")}
-    arrivals = in_time_order(Landing(spark, data_dir), needed, folder / "replay", replay_periods, interval)
-    feed = TemplateFlowFeed(arrivals.streams["flow_packets"], folder, count_activity=True)
-    job = Job("flows", folder, feed, [FolderSink(folder / "flows")], stages=())
-    for _ in arrivals.releases():
-        job.run(interval)
-    return feed.activity.read()
+    feed = TemplateFlowFeed(Landing(spark, data_dir), folder, batch_bytes=batch_bytes, count_activity=True)
+    Job("flows", folder, feed, [FolderSink(folder / "flows")], stages=()).run(interval)
+    return feed.activity()
 
 
 def flow_field_typing(
@@ -100,7 +88,7 @@ def flow_field_typing(
     """
     elements = list(elements)
     dictionary, enterprises = element_dictionary(spark, elements), sorted({entry[0] for entry in elements})
-    sets = attach_templates(_packets(spark, data_dir), [10])
+    sets = attach_templates(reusable(split_packets(_packets(spark, data_dir), [10])))
     relevant = sets.where(F.arrays_overlap("layout.enterprise", F.lit(enterprises).cast("array<bigint>")))
     fields = record_fields(record_values(relevant)).where(F.col("enterprise").isin(enterprises))
     values = [f"{kind}_value" for kind in ("int", "float", "text", "time", "raw")]
@@ -112,9 +100,10 @@ def flow_packet_rejects(spark: SparkSession, data_dir: str, work_dir: str | None
     folder = job_folder(spark, "flow_packet_rejects", work_dir)
     quarantine, templates = Quarantine(folder / "quarantine"), template_table(folder)
     for packets, load in Landing(spark, data_dir).loads("flow_packets", folder):
-        with held(attach_templates(packets, known=templates.read(before=load))) as parts:
+        with held(split_packets(packets)) as parts:
+            in_sets = rejected_parts(attach_templates(parts, templates.read(before=load)))
             in_headers = faulty_packets(packets).withColumn("set_no", F.lit(0))
-            faults = rejected_parts(parts).unionByName(in_headers, allowMissingColumns=True)
+            faults = in_sets.unionByName(in_headers, allowMissingColumns=True)
             in_parallel(spark, [partial(quarantine.write, faults, load), partial(templates.merge, parts, load)])
     rejects = quarantine.read("packet_id bigint, set_no int, exporter string, error string, rejected_bytes binary")
     return rejects.selectExpr(

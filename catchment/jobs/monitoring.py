@@ -10,9 +10,9 @@ from catchment.analytics.offsets import offset_rewinds
 from catchment.operators.counters import (
     RETENTION_SECONDS,
     InputCounters,
+    WindowedCounters,
     outcome_increments,
     sum_table,
-    watermarked_hourly_counts,
     window_increments,
 )
 from catchment.operators.envelope import wrap_records
@@ -23,9 +23,8 @@ from catchment.plans.validation import sender_types
 from catchment.sinks.warehouse import Warehouse
 from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
 from catchment.storage.folders import job_folder
-from catchment.storage.state_table import StateTable
-from catchment.streaming.replay import in_several_batches
-from catchment.streaming.triggers import for_each_batch
+from catchment.storage.run_log import RunLog
+from catchment.streaming.triggers import for_each_batch, rows_dropped_as_late
 
 OUTCOME_SCHEMA = (
     "job_name string, hour_start timestamp, records_in bigint, blank bigint, discarded bigint, records_out bigint"
@@ -63,6 +62,7 @@ def stream_hourly_counters(
     work_dir: str | None = None,
     *,
     noise: str = "heartbeat",
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
     interval: float | None = None,
 ) -> DataFrame:
     """Keep live hourly counters of the records that a job's stream reads, rejects and delivers.
@@ -71,9 +71,9 @@ def stream_hourly_counters(
     """
     folder = job_folder(spark, "stream_hourly_counters", work_dir)
     counters = sum_table(folder / "counters", OUTCOME_SCHEMA, ["job_name", "hour_start"])
-    arrivals = in_several_batches(Landing(spark, data_dir), "socket_messages", folder / "replay", interval=interval)
-    records = discard_matches(wrap_records(frame_datagrams(arrivals.streams["socket_messages"])), noise)
-    arrivals.run(outcome_increments(records), folder / "checkpoint", counters.merge)
+    datagrams = frame_datagrams(Landing(spark, data_dir).stream("socket_messages", batch_bytes))
+    increments = outcome_increments(discard_matches(wrap_records(datagrams), noise))
+    for_each_batch(increments, folder / "checkpoint", counters.merge, interval).awaitTermination()
     return counters.read()
 
 
@@ -82,21 +82,20 @@ def stream_input_counters(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    lateness: str = "7 days",
+    retention_seconds: int = RETENTION_SECONDS,
     interval: float | None = None,
 ) -> DataFrame:
     """Count a live stream's records per job and hour, for as long as an hour's counter is retained.
 
-    Records that arrive more than `lateness` behind the newest one belong to an expired counter.
+    Records that arrive after their hour's counter has expired are not counted, and the run log says how often.
     """
     folder = job_folder(spark, "stream_input_counters", work_dir)
-
-    def newest(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("job_name", "hour_start").agg(F.max("records_in").alias("records_in"))
-
-    counters = StateTable(folder / "counters", "job_name string, hour_start timestamp, records_in bigint", newest)
-    counts = watermarked_hourly_counts(Landing(spark, data_dir).stream("socket_messages", batch_bytes=None), lateness)
-    for_each_batch(counts, folder / "checkpoint", counters.merge, interval, "update").awaitTermination()
+    counters, log = WindowedCounters(folder / "counters", retention_seconds), RunLog(folder / "runs", "input_counters")
+    counts = counters.running_counts(Landing(spark, data_dir).stream("socket_messages"))
+    with log.closing("success" if interval is None else "stopped"):
+        query = for_each_batch(counts, folder / "checkpoint", counters.table.merge, interval, "update")
+        for dropped in rows_dropped_as_late(query):
+            log.warn(f"{dropped} partial counts came after their hour's counter had expired")
     return counters.read()
 
 

@@ -72,6 +72,7 @@ JOIN runs USING (job_name, instance_id)
 STREAM_INPUT_COUNTERS = f"""
 SELECT job_name, date_trunc('hour', {utc("received_at")}) AS hour_start, count(*) AS records_in
 FROM socket_messages GROUP BY 1, 2
+HAVING hour_start + INTERVAL 1 HOUR > (SELECT max({utc("received_at")}) FROM socket_messages) - INTERVAL 7 DAY
 """
 
 LEDGER_REWINDS = """

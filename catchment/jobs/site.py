@@ -1,10 +1,12 @@
 """Default settings that several ready-made jobs share. They describe an example site."""
 
-import logging
+import os
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.errors import SettingError
 from catchment.operators.envelope import wrap_records
 from catchment.sources.landing import Landing
 from catchment.storage.ledger import latest_saves
@@ -13,13 +15,15 @@ from catchment.storage.ledger import latest_saves
 COLLECTOR_IP = "192.0.2.11"
 DATABASE_IP = "192.0.2.50"
 
+# The day on which the example site's data ends.
+AS_OF = date(2024, 3, 5)
+
 # What the site tags as worth attention.
 ALERT_REGEX = "denied|failed"
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 KEY_SETTING = "spark.catchment.secretKey"
-# A made-up key that only suits sample data.
-EXAMPLE_KEY = "0123456789abcdef"
+KEY_VARIABLE = "CATCHMENT_SECRET_KEY"
 
 # The enterprise number reserved for examples by RFC 5612.
 EXAMPLE_ENTERPRISE = 32473
@@ -34,8 +38,8 @@ def saved_progress(landing: Landing, job: str) -> DataFrame:
 
 
 def site_key(spark: SparkSession, given: str | bytes | None) -> str | bytes:
-    """The AES key that a job was given, else the session's `KEY_SETTING`, else with a warning the example."""
-    key = spark.conf.get(KEY_SETTING, None) if given is None else given
+    """The AES key that a job was given, else the session's `KEY_SETTING`, else the environment's `KEY_VARIABLE`."""
+    key = spark.conf.get(KEY_SETTING, os.environ.get(KEY_VARIABLE)) if given is None else given
     if key is None:
-        logging.getLogger("catchment").warning("%s is not set, so the public example key is used", KEY_SETTING)
-    return EXAMPLE_KEY if key is None else key
+        raise SettingError(f"the job needs an AES key: set {KEY_SETTING} or the variable {KEY_VARIABLE}")
+    return key

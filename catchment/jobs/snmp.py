@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catchment.analytics.interfaces import INTERFACE_TABLE, SYS_NAME, interface_rates, link_outages
 from catchment.functions.json_text import JSON_OPTIONS
 from catchment.functions.text import host_of, is_blank
+from catchment.functions.times import DAY_SECONDS
 from catchment.jobs.site import EXAMPLE_ENTERPRISE, wrap_collected
 from catchment.operators.framing import frame_datagrams
 from catchment.operators.snmp import SnmpField, SnmpTable, scalar_rows, table_rows, trap_records
@@ -20,8 +21,7 @@ from catchment.sinks.warehouse import Warehouse
 from catchment.sources.base import Feed
 from catchment.sources.landing import Landing
 from catchment.storage.folders import job_folder
-from catchment.streaming.correlation import pair_nearby
-from catchment.streaming.replay import in_time_order
+from catchment.streaming.correlation import NearbyPairs
 
 _ENTERPRISE = f".1.3.6.1.4.1.{EXAMPLE_ENTERPRISE}"
 
@@ -89,24 +89,22 @@ def stream_trap_log_context(
     work_dir: str | None = None,
     *,
     within_seconds: int = 10,
-    replay_periods: int | None = 3,
+    lateness_seconds: int = 2 * DAY_SECONDS,
     interval: float | None = None,
 ) -> DataFrame:
     """Attach to each trap the log messages that its device sent around that time, joining two streams.
 
-    Replays what is stored or, without `replay_periods`, follows the tables as their files land.
+    Rows are forgotten `lateness_seconds` behind the newest. The run log counts any that come later than that.
     """
-    folder = job_folder(spark, "stream_trap_log_context", work_dir)
-    needed = {
-        "snmp_pdus": lambda pdus: pdus.where("pdu_kind = 'trap'").select("pdu_id", "received_at", "agent"),
-        "socket_messages": lambda messages: messages.select("msg_id", "received_at", "peer", "body"),
-    }
-    arrivals = in_time_order(Landing(spark, data_dir), needed, folder / "replay", replay_periods, interval)
-    traps = arrivals.streams["snmp_pdus"].withColumn("origin", host_of("agent")).where("origin <> ''")
-    logs = frame_datagrams(arrivals.streams["socket_messages"]).where(~is_blank("message"))
-    pairs = pair_nearby(traps, logs, "origin", "received_at", within_seconds).withColumnRenamed("origin", "eqpt_ip")
+    landing, folder = Landing(spark, data_dir), job_folder(spark, "stream_trap_log_context", work_dir)
+    # Files need not land in order of time, so each batch takes all that are waiting.
+    pdus, messages = (landing.stream(name, batch_bytes=None) for name in ("snmp_pdus", "socket_messages"))
+    traps = pdus.where("pdu_kind = 'trap'").select("pdu_id", "received_at", host_of("agent").alias("eqpt_ip"))
+    logs = frame_datagrams(messages).selectExpr("msg_id", "received_at", "origin AS eqpt_ip", "message")
+    sides = traps.where("eqpt_ip <> ''"), logs.where(~is_blank("message"))
+    pairs = NearbyPairs(folder / "recent", *sides, "eqpt_ip", "received_at", within_seconds, lateness_seconds)
     output = FolderSink(folder / "pairs")
-    arrivals.run(pairs, folder / "checkpoint", output.write)
+    Job("trap_context", folder, pairs, [output], stages=()).run(interval)
     return output.read("pdu_id bigint, msg_id bigint, eqpt_ip string, lag_micros bigint, message string")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.json_text import JSON_OPTIONS
 from catchment.jobs.site import wrap_collected
-from catchment.operators.payloads import DOCUMENT_FIELD
+from catchment.operators.documents import DOCUMENT_FIELD, typed_fields
 from catchment.plans.job import Job
 from catchment.sinks.base import Sink
 from catchment.sinks.folders import FolderSink, JsonFolder
@@ -26,8 +26,8 @@ def document_store_collect(
     Scalar fields keep their type and all others become text. Returns the table of fields.
     """
     landing, folder = Landing(spark, data_dir), job_folder(spark, "document_store_collect", work_dir)
-    records = JsonFolder(folder / "documents", lambda documents: documents.drop("fields"))
-    fields = FolderSink(folder / "fields", lambda documents: documents.selectExpr("entry_key", "inline(fields)"))
+    records = JsonFolder(folder / "documents")
+    fields = FolderSink(folder / "fields", lambda documents: typed_fields(documents, "_fields", "entry_key"))
     _collect("doc_sync", landing, folder, NewDocuments(landing.read("store_entries"), [collection]), records, fields)
     return fields.read(f"entry_key string, {DOCUMENT_FIELD}")
 
@@ -55,7 +55,7 @@ def search_index_time_range_collect(
 def search_index_key_collect(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, index: str = "alerts", offset_key: str = "epoch"
 ) -> DataFrame:
-    """Collect an index's documents by a rising integer field, so that each run reads only higher ones."""
+    """Collect an index's documents by a rising integer field, and quarantine those that lack it."""
     landing, folder = Landing(spark, data_dir), job_folder(spark, "search_index_key_collect", work_dir)
     output = JsonFolder(folder / "documents")
     source = index_source(landing.read("store_entries"), [index], offset_key=offset_key)
@@ -90,11 +90,14 @@ def key_value_snapshot_collect(
 ) -> DataFrame:
     """Collect each matching key of a key-value store once, as a JSON record and into a snapshot table."""
     landing, folder = Landing(spark, data_dir), job_folder(spark, "key_value_snapshot_collect", work_dir)
-    records = JsonFolder(folder / "keys", lambda keys: keys.drop("fields", "items", "scores"))
-    snapshot = FolderSink(folder / "snapshot", lambda keys: keys.drop("message"))
-    _collect(
-        "cache_scan", landing, folder, KeyValues(landing.read("store_entries"), [store], pattern), records, snapshot
+    lists = (
+        "if(entry_type = 'hash', _fields.member, NULL) AS fields",
+        "_fields.value AS items",
+        "if(entry_type = 'zset', _fields.score, NULL) AS scores",
     )
+    snapshot = FolderSink(folder / "snapshot", lambda keys: keys.selectExpr("entry_key", "entry_type", *lists))
+    source = KeyValues(landing.read("store_entries"), [store], pattern)
+    _collect("cache_scan", landing, folder, source, JsonFolder(folder / "keys"), snapshot)
     return snapshot.read(
         "entry_key string, entry_type string, fields array<string>, items array<string>, scores array<double>"
     )

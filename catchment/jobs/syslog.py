@@ -1,39 +1,42 @@
 """Jobs that deliver the datagrams in `socket_messages` and the responses in `pages`."""
 
 from collections.abc import Collection, Iterator, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.functions.text import byte_size
+from catchment.functions.text import byte_size, is_blank
 from catchment.functions.times import utc_day
-from catchment.jobs.site import ALERT_REGEX, wrap_collected
+from catchment.jobs.site import ALERT_REGEX, AS_OF, wrap_collected
 from catchment.operators.batching import assign_sized_batches, close_batches
-from catchment.operators.envelope import BLANK, MAX_RECORD_BYTES, OVERSIZE, good_records, reject_oversize, wrap_records
-from catchment.operators.framing import frame_datagrams, response_records
-from catchment.operators.joins import lookup
-from catchment.operators.transforms import (
-    add_device_details,
+from catchment.operators.envelope import (
+    BLANK,
+    MAX_RECORD_BYTES,
+    OVERSIZE,
     add_labels,
-    discard_matches,
-    label,
-    parse_labels,
-    tag_matches,
+    as_delivered,
+    good_records,
+    reject_oversize,
+    wrap_records,
 )
+from catchment.operators.framing import frame_datagrams, response_records
+from catchment.operators.joins import lookup
+from catchment.operators.transforms import add_device_details, discard_matches, label, parse_labels, tag_matches
 from catchment.plans.job import Job
-from catchment.session import spread
+from catchment.session import literal_table, spread
 from catchment.sinks.base import Sink, deliver
-from catchment.sinks.folders import FolderSink, JsonFolder, LineFolder, Quarantine, TimedBatchFiles
+from catchment.sinks.compaction import Compaction
+from catchment.sinks.folders import ROLL_BYTES, FolderSink, JsonFolder, LineFolder, Quarantine, TimedBatchFiles
 from catchment.sinks.remote import Topic
 from catchment.sinks.rendering import COLLECTION_FIELDS, collection_lines
 from catchment.sinks.warehouse import Warehouse
 from catchment.sources.base import Feed
-from catchment.sources.landing import Landing
+from catchment.sources.landing import DEFAULT_BATCH_BYTES, SCHEMAS, Landing
 from catchment.storage.folders import Folder, job_folder
 from catchment.storage.run_log import RunLog
-from catchment.streaming.replay import in_several_batches
 
 
 def socket_to_topic(
@@ -94,26 +97,26 @@ class _InterruptedOnce(Sink):
         self.sink.write(records, delivery)
 
 
-def fan_out_with_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def fan_out_with_restart(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
     """Rehearse a failure: deliver one stream to three sinks, stop in the middle of a batch, and resume.
 
     The first batch reaches two JSON folders but not the warehouse. Returns what each sink finally holds
     per job, which shows that the restart lost and repeated nothing.
     """
     folder = job_folder(spark, "fan_out_with_restart", work_dir)
-    arrivals = in_several_batches(Landing(spark, data_dir), "socket_messages", folder / "replay")
     schema = "msg_id bigint, job_name string, message string"
     archive, mirror = JsonFolder(folder / "archive"), JsonFolder(folder / "mirror")
     table = Warehouse.inside(folder).table("messages", schema)
-    datagrams = Feed(frame_datagrams(arrivals.streams["socket_messages"]))
+    datagrams = Feed(frame_datagrams(Landing(spark, data_dir).stream("socket_messages", batch_bytes)))
     job = Job("fan_out", folder, datagrams, [archive, mirror, _InterruptedOnce(table)])
-    for _ in arrivals.releases():
-        try:
-            job.run()
-        except StreamingQueryException as failure:
-            if _InterruptedOnce.REASON not in str(failure):
-                raise
-            job.run()
+    try:
+        job.run()
+    except StreamingQueryException as failure:
+        if _InterruptedOnce.REASON not in str(failure):
+            raise
+        job.run()
     held = {"archive": archive.read(schema), "mirror": mirror.read(schema), "warehouse": table.read()}
     rows = reduce(DataFrame.union, [records.withColumn("sink", F.lit(name)) for name, records in held.items()])
     return rows.groupBy("sink", "job_name").agg(
@@ -139,7 +142,7 @@ def envelope_prefix_labels(
     """
     labels = parse_labels(static_labels)
     wrapped = good_records(wrap_records(_datagrams(spark, data_dir), prefix=prefix, fields=fields))
-    return label(add_labels(wrapped.drop("job_name", "line_no"), labels), label_key, label_value)
+    return as_delivered(label(add_labels(wrapped.drop("job_name", "line_no"), labels), label_key, label_value))
 
 
 def error_split_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -236,6 +239,35 @@ def json_collection_table(spark: SparkSession, data_dir: str, work_dir: str | No
     return table.read().select(F.json_tuple("line", *COLLECTION_FIELDS).alias(*COLLECTION_FIELDS))
 
 
+def collection_table_compaction(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: date = AS_OF, file_bytes: int = ROLL_BYTES
+) -> DataFrame:
+    """Load new datagrams into a table by day, each job in files of its own, and merge the files of finished days.
+
+    Returns what each day holds afterwards, and its files before and after. `Compaction` takes any such table.
+    """
+    folder = job_folder(spark, "collection_table_compaction", work_dir)
+    schema = f"{SCHEMAS['socket_messages']}, collect_day date"
+    table = Warehouse.inside(folder).table("datagrams", schema, partition_by=["collect_day"], files_by="job_name")
+    for messages, load in Landing(spark, data_dir).loads("socket_messages", folder):
+        table.write(messages.where(~is_blank("body")).withColumn("collect_day", utc_day("received_at")), load)
+    compaction = Compaction(spark, table.table, file_bytes)
+    before = literal_table(spark, compaction.files().select("day", "files").collect(), "day date, files_before bigint")
+    compaction.run(as_of)
+    contents = table.read().groupBy(F.col("collect_day").alias("day")).agg(
+        F.expr("count(*) AS records"),
+        F.expr("count(DISTINCT msg_id) AS distinct_ids"),
+        F.expr("sum(octet_length(body)) AS body_bytes"),
+    )
+    return contents.join(before, "day").join(compaction.files(), "day").select(
+        F.col("day").alias("collect_day"),
+        (F.col("day") < as_of).alias("finished"),
+        *("records", "distinct_ids", "body_bytes", "files_before"),
+        F.col("files").alias("files_after"),
+        "stored_bytes",
+    )
+
+
 def deliver_responses(responses: DataFrame, folder: Folder, load: str, max_bytes: int = MAX_RECORD_BYTES) -> None:
     """Deliver fetched bodies as JSON records under `folder`, and warn of each oversize one in the run log."""
     records = _checked_responses(responses, max_bytes)

@@ -1,6 +1,6 @@
 """Jobs that collect relational tables. Unless `source` is given, `source_rows` stands in for the database."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.functions.times import parse_any_timestamp
-from catchment.jobs.site import COLLECTOR_IP, saved_progress, site_key, wrap_database_rows
+from catchment.jobs.site import AS_OF, COLLECTOR_IP, saved_progress, site_key, wrap_database_rows
 from catchment.operators import transforms
 from catchment.operators.coercion import apply_hints, parse_hints
 from catchment.operators.envelope import good_records, nest_message, wrap_records
@@ -19,10 +19,10 @@ from catchment.sinks.base import Sink
 from catchment.sinks.folders import FolderSink
 from catchment.sinks.remote import ConnectorSink, database_sink
 from catchment.sinks.rendering import delimited_line, json_records, map_to_target
-from catchment.sinks.warehouse import Warehouse
+from catchment.sinks.warehouse import TableSink, Warehouse
 from catchment.sources.base import PullSource
 from catchment.sources.connections import Database
-from catchment.sources.dated import TableFamily, expected_tables
+from catchment.sources.dated import FinishedTables, TableFamily, expected_tables, utc_today
 from catchment.sources.landing import Landing
 from catchment.sources.table_sets import DatabaseTables, LandedTables, StackedTables, TableSet
 from catchment.sources.tables import KeylessRows, RowsAfterCount, RowsAfterKey, work_list
@@ -30,7 +30,7 @@ from catchment.storage.folders import Folder, job_folder
 
 AUDIT_TABLES = ("access_audit", "vpn_sessions", "badge_swipes")
 REQUESTED_TABLES = (*AUDIT_TABLES, "print_jobs")
-AS_OF = date(2024, 3, 5)
+DAILY_LOGINS = TableFamily("login_", "YYYYMMDD", "2024-02-25")
 
 SYNC_MAPPING = {
     "tbl_name": "src_table",
@@ -63,7 +63,7 @@ COLLECTED_FAMILIES = (
     TableFamily("archive_", "YYYY", "2021"),
 )
 KNOWN_FAMILIES = (
-    TableFamily("login_", "YYYYMMDD", "2024-02-25"),
+    DAILY_LOGINS,
     TableFamily("login_", "YYYY-MM-DD", "2024-02-25", step=2),
     TableFamily("login_", "YYYY_MM_DD", "2024-02-27", step=7),
     TableFamily("billing_", "YYYY_MM", "2023-11"),
@@ -153,6 +153,30 @@ def dated_tables_to_warehouse(
     return table.read().select("tbl_name", "row_id", "family", "period_start", "account", "amount")
 
 
+def table_follower(
+    folder: Folder,
+    database: TableSet,
+    tables: Sequence[str] = REQUESTED_TABLES,
+    families: Sequence[TableFamily] = (DAILY_LOGINS,),
+    today: Callable[[], date] = utc_today,
+) -> tuple[Job, TableSink]:
+    """A job that keeps collecting from a live database, and the table that it fills.
+
+    Every pass looks anew at the date and at which tables exist, reports the expected ones that are
+    missing, and appends the new rows with its number. Run it with an interval to let it go on for days.
+    """
+    source = RowsAfterKey(database, FinishedTables(folder.spark, families, today, tables), "row_id")
+    job = Job("follow", folder, source, [], [wrap_database_rows])
+
+    def shape(records: DataFrame) -> DataFrame:
+        cells = [F.col("message")[name].alias(name) for name in ("account", "amount", "remark")]
+        return records.select("tbl_name", "row_id", job.ledger.next_commit().alias("pass_no"), *cells)
+
+    columns = "tbl_name string, row_id bigint, pass_no int, account string, amount string, remark string"
+    job.sinks.append(Warehouse.inside(folder).table("followed_rows", columns, shape))
+    return job, job.sinks[0]
+
+
 def query_template_copy(
     spark: SparkSession,
     data_dir: str,
@@ -187,7 +211,7 @@ def keyless_table_collect(
     table: str = "lineitem",
     order: Sequence[str] = ("l_orderkey",),
 ) -> DataFrame:
-    """Collect the new rows of a table that has no unique key, by row number, repeated rows included."""
+    """Collect the new rows of a table that has no unique key, by a column that never falls, repeated rows included."""
     landing, folder = Landing(spark, data_dir), job_folder(spark, "keyless_table_collect", work_dir)
     copy = FolderSink(folder / table, lambda records: records.select("message.*"))
     _collect("keyless_sync", landing, folder, KeylessRows(LandedTables(landing), [table], order), copy)

@@ -5,21 +5,30 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from catchment.analytics.offsets import audit_offsets
 from catchment.formats.avro import compile_schema
+from catchment.functions.json_text import parse_json_string
 from catchment.functions.text import count_unicode_escapes, unescape_unicode, utf8_or_null
-from catchment.jobs.site import saved_progress, wrap_collected
+from catchment.jobs.site import ALERT_REGEX, saved_progress, wrap_collected
 from catchment.operators.encodings import decode_gbk
 from catchment.operators.payloads import avro_record
-from catchment.operators.transforms import discard_matches, label
+from catchment.operators.transforms import discard_matches, label, tag_matches
 from catchment.plans.job import Job
 from catchment.sinks.remote import SearchIndex, Topic
-from catchment.sources.base import Feed
+from catchment.sinks.rendering import COLLECTION_FIELDS, delimited_line
+from catchment.sinks.warehouse import Warehouse
+from catchment.sources.base import DistinctFeed
 from catchment.sources.landing import Landing
-from catchment.sources.topics import TopicConsumer, distinct_messages, starting_offsets
+from catchment.sources.topics import (
+    TopicConsumer,
+    distinct_messages,
+    message_records,
+    of_topics,
+    seen_messages,
+    starting_offsets,
+)
 from catchment.storage.folders import job_folder
 from catchment.storage.ledger import Ledger
 
@@ -57,9 +66,9 @@ def topic_to_topic_relay(
     """
     landing, folder = Landing(spark, data_dir), job_folder(spark, "topic_to_topic_relay", work_dir)
     ledger, sink = Ledger(folder / "ledger", landing.read("offset_ledger")), target.sink(folder)
-    subscribed = F.col("topic").isin(list(topics))
-    starts = starting_offsets(folder, ledger.latest("relay"), landing.read("topic_messages").where(subscribed), start)
-    consumer = TopicConsumer(landing.stream("topic_messages").where(subscribed), starts, ledger, "relay")
+    starts = starting_offsets(folder, ledger.latest("relay"), of_topics(landing.read("topic_messages"), topics), start)
+    deliveries = of_topics(landing.stream("topic_messages"), topics)
+    consumer = TopicConsumer(deliveries, starts, seen_messages(folder), ledger, "relay")
     stages = [wrap_collected, partial(discard_matches, regex=noise), partial(label, key="zone", value="core")]
     Job("relay", folder, consumer, [sink], stages).run(interval)
     return sink.read(
@@ -95,7 +104,7 @@ def topic_avro_to_search_index(
 
     deliveries = Landing(spark, data_dir).stream("topic_messages").where("payload IS NOT NULL")
     sink = index.sink(folder)
-    feed = Feed(distinct_messages(deliveries, [topic]), documents)
+    feed = DistinctFeed(of_topics(deliveries, [topic]), seen_messages(folder), documents)
     Job("avro_index", folder, feed, [sink], [wrap_collected]).run(interval)
     stored = StructType.fromDDL("partition_no int, msg_offset bigint, decoded boolean, raw binary")
     stored.add("record", record_type)
@@ -104,6 +113,30 @@ def topic_avro_to_search_index(
     return sink.read(stored).selectExpr("partition_no", "msg_offset", "decoded", *fields, "raw")
 
 
+def topic_to_text_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    topics: Sequence[str] = ("app_logs", "gateway_logs"),
+    separator: str = "|",
+    warehouse: Warehouse | None = None,
+    target_table: str = "topic_lines",
+    interval: float | None = None,
+) -> DataFrame:
+    """Load topics into a warehouse table of delimited text from which every message reads back whole.
+
+    Unreadable and blank payloads are quarantined. Returns the table, with each row's line as it is stored.
+    """
+    folder = job_folder(spark, "topic_to_text_warehouse", work_dir)
+    table = (warehouse or Warehouse.inside(folder)).delimited_table(target_table, separator)
+    deliveries = of_topics(Landing(spark, data_dir).stream("topic_messages"), topics)
+    feed = DistinctFeed(deliveries, seen_messages(folder), message_records)
+    Job("text_load", folder, feed, [table], [wrap_collected, partial(tag_matches, regex=ALERT_REGEX)]).run(interval)
+    stored = table.read().fillna("").withColumn("stored_line", delimited_line(COLLECTION_FIELDS, separator))
+    return stored.withColumn("message", parse_json_string("message"))
+
+
 def gbk_to_utf8(spark: SparkSession, data_dir: str, *, topic: str = "legacy_gbk") -> DataFrame:
     """Convert a topic's messages from GBK to Unicode text, keeping the bytes of those that do not decode."""
     return decode_gbk(_payloads(spark, data_dir, topic), "payload", "message").selectExpr(

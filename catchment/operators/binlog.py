@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from catchment.functions.json_text import json_text
 from catchment.functions.text import matches
-from catchment.operators.copies import drop_copies
 from catchment.operators.envelope import reject
 from catchment.operators.joins import lookup
 
@@ -45,17 +44,21 @@ _IS_CHANGE = "entry_type NOT IN ('TRANSACTIONBEGIN', 'TRANSACTIONEND')"
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
     """Replayed copies of an entry count once."""
-    return drop_copies(entries, ENTRY_KEY)
+    return entries.dropDuplicates(ENTRY_KEY)
 
 
-def change_records(entries: DataFrame, subscription: str = ".*") -> DataFrame:
-    """One raw record per entry of the tables that `subscription` names, without transaction marks.
+def subscribed_changes(entries: DataFrame, subscription: str = ".*") -> DataFrame:
+    """The entries of the tables that `subscription` names, without transaction marks.
 
     The subscription is a comma list of regexes, one of which must match all of 'database.table'.
-    Entries without an event code are rejected.
     """
     any_pattern = "|".join(f"(?:{pattern.strip()})" for pattern in subscription.split(","))
     subscribed = matches(F.expr("concat(db_name, '.', tbl_name)"), rf"\A(?:{any_pattern})\z")
+    return entries.where(_IS_CHANGE).where(subscribed)
+
+
+def change_records(changes: DataFrame) -> DataFrame:
+    """One raw record per entry. Those without an event code are rejected."""
     message = F.struct(
         *ENTRY_KEY,
         "db_name",
@@ -64,7 +67,6 @@ def change_records(entries: DataFrame, subscription: str = ".*") -> DataFrame:
         F.expr("ifnull(array_size(row_changes), 0)").alias("row_count"),
         F.ifnull(json_text("row_changes"), F.lit("[]")).alias("row_json"),
     )
-    changes = distinct_entries(entries.where(_IS_CHANGE).where(subscribed))
     return reject(changes, F.isnull("event_code"), UNDECODABLE).select(
         F.expr("db_host AS origin"), F.expr("executed_at AS received_at"), message.alias("message"), "error"
     )

@@ -23,19 +23,18 @@ CHUNK_FIELDS = (
 SEGMENT_CHUNKS = 256
 
 
-def cut_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """`CHUNK_FIELDS` rows for the `file_bytes` of each `file_path`, from its `from_offset` on."""
+def cut_chunks(blocks: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """`CHUNK_FIELDS` rows for the `block_bytes` that begin at `block_start` in a `file_path` of `file_size`."""
     if chunk_bytes < 1:
         raise SettingError("the chunk size must be at least 1")
-    # One pass over the file; a `substring` per chunk would copy the whole file for each.
-    rest = f"decode(substring(file_bytes, int(from_offset) + 1), '{BYTE_CHARSET}')"
-    slices = files.selectExpr("*", "bigint(length(file_bytes)) AS file_size").selectExpr(
+    # One pass over the block; a `substring` per chunk would copy the whole block for each.
+    slices = blocks.selectExpr(
         "file_path",
         "file_size",
-        "from_offset",
-        f"posexplode(regexp_extract_all({rest}, '(?s).{{1,{chunk_bytes}}}', 0))",
+        "block_start",
+        f"posexplode(regexp_extract_all(decode(block_bytes, '{BYTE_CHARSET}'), '(?s).{{1,{chunk_bytes}}}', 0))",
     )
-    start = f"from_offset + bigint(pos) * {chunk_bytes}"
+    start = f"block_start + bigint(pos) * {chunk_bytes}"
     return slices.withColumn("chunk_base64", base64_text(F.encode("col", BYTE_CHARSET))).selectExpr(
         "file_path",
         f"int(({start}) DIV {chunk_bytes}) AS chunk_no",
@@ -47,6 +46,13 @@ def cut_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     )
 
 
+def whole_blocks(files: DataFrame) -> DataFrame:
+    """Rows of file_path and file_bytes as input for `cut_chunks`."""
+    return files.selectExpr(
+        "file_path", "bigint(length(file_bytes)) AS file_size", "0L AS block_start", "file_bytes AS block_bytes"
+    )
+
+
 def transfer_status(chunks: DataFrame) -> DataFrame:
     """Per file_path: chunk_count, the distinct chunks_received, and whether the file is `complete`."""
     return (

@@ -62,7 +62,10 @@ def _convert(cell: Column, shape: T.DataType, hint: HintType) -> Column:
     return F.when(F.abs(number) < float("inf"), number) if hint is _FLOAT else number
 
 
-def flatten_documents(rows: DataFrame) -> DataFrame:
-    """Keep the scalar columns of typed documents as they are and render all others as text."""
-    others = [field for field in rows.schema if not isinstance(field.dataType, _SCALARS)]
-    return rows.withColumns({field.name: as_text(F.col(quoted(field.name)), field.dataType) for field in others})
+def flat_columns(documents: DataFrame) -> list[Column]:
+    """The columns of typed documents: scalars as they are, and all others as text."""
+
+    def flat(value: Column, shape: T.DataType) -> Column:
+        return value if isinstance(shape, _SCALARS) else as_text(value, shape)
+
+    return [flat(F.col(quoted(field.name)), field.dataType).alias(field.name) for field in documents.schema]

@@ -54,9 +54,9 @@ class InputCounters:
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("job_name", "hour_start").agg(
-            F.expr("sum(records_in) AS records_in"), F.expr("min(first_at) AS first_at"), F.expr(
-                "max(last_at) AS last_at"
-            )
+            F.expr("sum(records_in) AS records_in"),
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
         )
 
 
@@ -83,7 +83,31 @@ def window_increments(records: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def watermarked_hourly_counts(stream: DataFrame, lateness: str) -> DataFrame:
-    """Running counts per job and hour in Spark's state store, which forgets an hour after `lateness`."""
-    hours = stream.withWatermark("received_at", lateness).groupBy("job_name", F.window("received_at", "1 hour"))
-    return hours.count().selectExpr("job_name", "window.start AS hour_start", "count AS records_in")
+class WindowedCounters:
+    """Records per job and UTC hour, counted in Spark's state store and mirrored in a stored table.
+
+    Both forget an hour once it ended `retention_seconds` before the newest record.
+    """
+
+    def __init__(self, folder: Folder, retention_seconds: int = RETENTION_SECONDS):
+        schema = "job_name string, hour_start timestamp, records_in bigint, last_at timestamp"
+        self.retention_seconds = retention_seconds
+        self.table = StateTable(folder, schema, self._newest, tidy=self._retained)
+
+    def running_counts(self, stream: DataFrame) -> DataFrame:
+        """The stream whose updates are merged into `table`."""
+        watched = stream.withWatermark("received_at", f"{self.retention_seconds} seconds")
+        hours = watched.groupBy("job_name", F.window("received_at", "1 hour"))
+        counts = hours.agg(F.count("*").alias("records_in"), F.max("received_at").alias("last_at"))
+        return counts.selectExpr("job_name", "window.start AS hour_start", "records_in", "last_at")
+
+    def read(self) -> DataFrame:
+        return self._retained(self.table.read()).drop("last_at")
+
+    def _retained(self, counters: DataFrame) -> DataFrame:
+        age = (self.retention_seconds + HOUR_SECONDS) * 1_000_000
+        return counters.where(F.unix_micros("hour_start") > counters.select(F.unix_micros(F.max("last_at")) - age).scalar())
+
+    @staticmethod
+    def _newest(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("job_name", "hour_start").agg(*(F.max(name).alias(name) for name in ("records_in", "last_at")))

@@ -3,9 +3,15 @@
 Sources produce *raw records*: a `message` of any type, columns that identify it and, where known,
 `origin` (the sender's address), `received_at` and `collect_ip`. A stage that finds fault with a record
 sets its `error` instead of dropping it, so every record ends up delivered or quarantined.
+
+Content that has names but is no plain row, like the members of a store's entry, travels as a list of
+`fields` and becomes the message only after the transforms. Labels and the key prefix likewise
+apply only when a sink asks for the `delivered_fields`, so no name of the user's can get in a stage's way.
+Columns whose name begins with an underscore are private and never delivered.
 """
 
-from collections.abc import Collection
+import json
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +23,7 @@ from catchment.functions.text import is_blank
 
 ENVELOPE_FIELDS = ("collect_time", "collect_ip", "eqpt_ip")
 FAULT_COLUMNS = ("error", "rejected_bytes")
+FIELDS = "array<struct<name: string, value: string>>"
 MAX_RECORD_BYTES = 2 * 1024 * 1024
 
 BLANK = "Data is Space"
@@ -24,6 +31,10 @@ OVERSIZE = "oversize"
 INVALID_UTF8 = "invalid_utf8"
 DISCARDED = "discarded"
 
+# An empty column whose metadata carries the labels and the key prefix, which are the same for all records.
+_NAMING = "_naming"
+_PREFIXED = ("message", "collect_time")
+
 
 def has_text(records: DataFrame, name: str = "message") -> bool:
     """Whether the column exists and holds text rather than a row, list or bytes."""
@@ -88,10 +99,43 @@ def wrap_records(
         "eqpt_ip": given("origin", origin),
     }
     if "message" in known:
-        records = reject(records, is_blank("message") if has_text(records) else F.isnull("message"), BLANK)
+        is_empty = is_blank("message") if has_text(records) else F.isnull("message")
+        records = reject(records, is_empty & F.isnull("fields") if "fields" in known else is_empty, BLANK)
     wrapped = records.withColumns({**envelope, "expmatch": F.lit(True)}).drop(
         "origin", "received_at", *(name for name in ENVELOPE_FIELDS if name not in fields)
     )
-    if not prefix:
-        return wrapped
-    return wrapped.withColumnsRenamed({name: prefix + name for name in ("message", "collect_time")})
+    return _with_naming(wrapped, prefix=prefix) if prefix else wrapped
+
+
+def add_labels(records: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Give every record these constants. When it is delivered, they overwrite fields of exactly their name."""
+    return _with_naming(records, labels=labels_of(records) | dict(labels)) if labels else records
+
+
+def labels_of(records: DataFrame) -> dict[str, str]:
+    return _naming(records).get("labels", {})
+
+
+def without_private_columns(records: DataFrame) -> DataFrame:
+    return records.drop(*(name for name in records.columns if name.startswith("_")))
+
+
+def delivered_fields(records: DataFrame) -> dict[str, Column]:
+    """A record's values under the names that a receiver sees: with the key prefix and the labels."""
+    prefix, names = _naming(records).get("prefix", ""), without_private_columns(records).columns
+    fields = {prefix + name if name in _PREFIXED else name: F.col(quoted(name)) for name in names}
+    return fields | {name: F.lit(value) for name, value in labels_of(records).items()}
+
+
+def as_delivered(records: DataFrame) -> DataFrame:
+    """The `delivered_fields` as columns."""
+    return records.select(*(value.alias(name) for name, value in delivered_fields(records).items()))
+
+
+def _naming(records: DataFrame) -> dict:
+    return json.loads(records.schema[_NAMING].metadata["json"]) if _NAMING in records.columns else {}
+
+
+def _with_naming(records: DataFrame, **changes) -> DataFrame:
+    metadata = {"json": json.dumps(_naming(records) | changes)}
+    return records.drop(_NAMING).select("*", F.lit("").alias(_NAMING, metadata=metadata))

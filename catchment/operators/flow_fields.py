@@ -42,7 +42,7 @@ _FLOAT = f"if(read_as LIKE 'float%', {wire.ieee_float('value')}, NULL)"
 _TEXT = f"""CASE
     WHEN read_as = 'boolean' THEN string(value = X'01')
     WHEN read_as = 'macAddress' THEN {wire.mac_text("value")}
-    WHEN read_as IN ('ipv4Address', 'ipv6Address') THEN {wire.ip_text("value")} END"""
+    WHEN read_as IN ('ipv4Address', 'ipv6Address') THEN {wire.ip_text("value", mapped_prefix="")} END"""
 _NANOS_PER_UNIT = """CASE read_as WHEN 'dateTimeSeconds' THEN 1000000000 WHEN 'dateTimeMilliseconds' THEN 1000000
     WHEN 'dateTimeMicroseconds' THEN 1000 ELSE 1 END"""
 _MICROS = f"try_cast(floor({_NUMBER} * {_NANOS_PER_UNIT} / 1000) AS bigint)"

@@ -1,7 +1,5 @@
-"""Decoding structured payloads: Avro records, XML responses and JSON documents."""
+"""Decoding structured payloads: Avro records and XML responses."""
 
-import json
-from collections.abc import Iterator
 from functools import partial
 from io import BytesIO
 
@@ -14,18 +12,8 @@ from catchment.formats.xml_nodes import MALFORMED_XML, children_of
 from catchment.functions.columns import ColumnOrName, as_column
 from catchment.functions.json_text import json_text
 from catchment.functions.text import base64_text, utf8_or_null
-from catchment.operators.envelope import reject
-from catchment.operators.expand import expand, parse_values
-
-NODES = "array<struct<tag: string, text: string>>"
-DOCUMENT_FIELD = (
-    "field_name string, field_type string, bool_value boolean, long_value bigint, double_value double, "
-    "time_value timestamp, string_value string"
-)
-NOT_A_DOCUMENT = "not_a_document"
-
-# Epoch milliseconds of the years 1 to 9999.
-_CALENDAR_MILLIS = range(-62_135_596_800_000, 253_402_300_800_000)
+from catchment.operators.envelope import FIELDS, reject
+from catchment.operators.expand import parse_values
 
 
 def avro_record(content: ColumnOrName, schema_json: str) -> Column:
@@ -52,8 +40,8 @@ def decode_avro(records: DataFrame, schema_json: str) -> DataFrame:
 
 
 def node_objects(nodes: str) -> Column:
-    """A column of `NODES` as a list of one-key objects, which keeps order and repeated tags."""
-    return F.expr(f"transform({nodes}, node -> map(node.tag, node.text))")
+    """A column of `FIELDS` as a list of one-key objects, which keeps order and repeated tags."""
+    return F.expr(f"transform({nodes}, node -> map(node.name, node.value))")
 
 
 def extract_xml_nodes(responses: DataFrame, content: str, parent_name: str) -> DataFrame:
@@ -61,60 +49,10 @@ def extract_xml_nodes(responses: DataFrame, content: str, parent_name: str) -> D
 
     Malformed responses are rejected, and those without such children give no record.
     """
-    nodes = parse_values(partial(children_of, parent_name=parent_name), T.DataType.fromDDL(NODES), F.col(content))
+    nodes = parse_values(partial(children_of, parent_name=parent_name), T.DataType.fromDDL(FIELDS), F.col(content))
     parsed = responses.withColumn("_nodes", nodes).where("_nodes IS NULL OR size(_nodes) > 0")
     malformed = F.isnull("_nodes")
     records = parsed.withColumns(
         {"message": node_objects("_nodes"), "rejected_bytes": F.when(malformed, F.col(content).cast("binary"))}
     )
     return reject(records, malformed, MALFORMED_XML).drop(content, "_nodes")
-
-
-def type_documents(documents: DataFrame, text: str) -> DataFrame:
-    """Replace JSON documents by their top-level `fields` (`DOCUMENT_FIELD`) and a flat `message`.
-
-    Booleans, 64-bit integers, other numbers, strings and {"$date": milliseconds} keep their type.
-    Everything else becomes JSON text. Text that is no JSON object is rejected.
-    """
-    outputs = f"fields array<struct<{DOCUMENT_FIELD}>>, message string, error string"
-    return expand(documents, _typed_document, [text], outputs)
-
-
-def _typed_document(text: str | None) -> Iterator[tuple]:
-    try:
-        # `int` refuses NaN and Infinity, which are no JSON.
-        document = json.loads(text or "", parse_constant=int)
-    except (ValueError, RecursionError):
-        document = None
-    if not isinstance(document, dict):
-        yield None, text, NOT_A_DOCUMENT
-        return
-    fields = [_typed_field(name, value) for name, value in document.items()]
-    flat = {field["field_name"]: field.get("string_value", value) for field, value in zip(fields, document.values())}
-    yield fields, _compact(flat), None
-
-
-def _compact(value) -> str:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-
-
-def _typed_field(name: str, value) -> dict:
-    match value:
-        case bool():
-            kind, column = "boolean", "bool_value"
-        case int() if -(2**63) <= value < 2**63:
-            kind, column = "long", "long_value"
-        case int() | float():
-            kind, column, value = "double", "double_value", float(repr(value))
-        case str():
-            kind, column, value = "string", "string_value", _well_formed(value)
-        case {"$date": millis} if len(value) == 1 and type(millis) is int and millis in _CALENDAR_MILLIS:
-            kind, column, value = "date", "time_value", millis * 1000
-        case _:
-            kind, column, value = "other", "string_value", _well_formed(_compact(value))
-    return {"field_name": _well_formed(name), "field_type": kind, column: value}
-
-
-def _well_formed(text: str) -> str:
-    """JSON escapes can spell unpaired surrogates, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -1,27 +1,33 @@
 """Cutting a table into consecutive portions, to work off a backlog step by step."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 
-def portion_starts(tables: Sequence[DataFrame], column: str, count: int) -> list[Column]:
-    """Where the second to last of `count` equal ranges of a never-null time or integer column begin."""
-    is_time = isinstance(tables[0].schema[column].dataType, TimestampType)
-    numbers = [table.select((F.unix_micros(column) if is_time else F.col(column)).alias("n")) for table in tables]
-    low, high = reduce(DataFrame.union, numbers).selectExpr("ifnull(min(n), 0)", "ifnull(max(n), 0)").first()
-    starts = [F.lit(low + (high - low + 1) * index // count) for index in range(1, count)]
-    return [F.timestamp_micros(start) for start in starts] if is_time else starts
-
-
 def in_portions(loads: Iterable[tuple[DataFrame, str]], column: str, count: int) -> Iterator[tuple[DataFrame, str]]:
-    """Each named load as `count` named ranges of `column`, in order. The ranges are pushed down to the scan."""
+    """Each named load as `count` named portions: shares of its files or, if it has too few, ranges of `column`."""
     for rows, load in loads:
-        rest = rows
-        for number, start in enumerate(portion_starts([rows], column, count), 1):
-            yield rest.where(F.col(column) < start), f"{load}.{number}"
-            rest = rows.where(F.col(column) >= start)
-        yield rest, f"{load}.{count}"
+        if len(rows.inputFiles()) >= count:
+            share = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(count))
+            portions = [rows.where(share == number) for number in range(count)]
+        else:
+            portions = equal_ranges(rows, column, count)
+        for number, portion in enumerate(portions, 1):
+            yield portion, f"{load}.{number}"
+
+
+def equal_ranges(rows: DataFrame, column: str, count: int) -> Iterator[DataFrame]:
+    """`rows` in `count` rising ranges of a never-null time or integer column, which are pushed down to the scan."""
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    number = F.unix_micros(column) if is_time else F.col(column)
+    low, high = rows.select(F.zeroifnull(F.min(number)), F.zeroifnull(F.max(number))).first()
+    rest = rows
+    for index in range(1, count):
+        edge = F.lit(low + (high - low + 1) * index // count)
+        edge = F.timestamp_micros(edge) if is_time else edge
+        yield rest.where(F.col(column) < edge)
+        rest = rows.where(F.col(column) >= edge)
+    yield rest

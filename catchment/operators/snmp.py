@@ -121,23 +121,28 @@ def scalar_rows(pdus: DataFrame, fields: Sequence[SnmpField]) -> DataFrame:
 def table_rows(pdus: DataFrame, table: SnmpTable) -> DataFrame:
     """One row per poll and index that has any of the table's fields. Of repeated OIDs the last counts."""
     inherited = [quoted(field.name) for field in table.inherited]
-    varbinds = _with_scalars(polls(pdus), table.inherited).selectExpr(
-        *POLL_COLUMNS, *inherited, "posexplode(varbinds) AS (_position, _v)"
+    candidates = ", ".join(
+        f"({field.index_sql('v.oid')} AS index, {n} AS field, at AS at)" for n, field in enumerate(table.fields)
     )
-    indexes = ", ".join(field.index_sql("_v.oid") for field in table.fields)
-    cells = varbinds.selectExpr("*", f"posexplode(array({indexes})) AS (_field, _index)").where("_index <> ''")
-    latest = [F.expr(f"max_by(_v, _position) FILTER (WHERE _field = {n}) AS _f{n}") for n in range(len(table.fields))]
-    return (
-        cells.groupBy(*POLL_COLUMNS, *inherited, "_index")
-        .agg(*latest)
-        .select(
-            "pdu_id",
-            F.col("_index").alias(table.index_name),
-            "agent_host",
-            "polled_at",
-            *inherited,
-            *(field.value(f"_f{n}").alias(field.name) for n, field in enumerate(table.fields)),
-        )
+    cells = f"sort_array(filter(flatten(transform(varbinds, (v, at) -> array({candidates}))), c -> c.index <> ''))"
+    # Sorted, the cells of one index are neighbours, so each poll is cut into its rows without a shuffle.
+    ends = "filter(transform(_cells, (c, i) -> if(c.index <=> get(_cells, i + 1).index, 0, i + 1)), end -> end > 0)"
+    latest = ", ".join(
+        f"get(varbinds, try_element_at(filter(run, c -> c.field = {n}), -1).at) AS _f{n}" for n in range(len(table.fields))
+    )
+    first = "ifnull(get(_ends, i - 1), 0)"
+    runs = f"transform(_ends, (end, i) -> transform(sequence({first}, end - 1), cell -> _cells[cell]))"
+    assembled = _with_scalars(polls(pdus), table.inherited).selectExpr("*", f"{cells} AS _cells")
+    rows = assembled.selectExpr("*", f"{ends} AS _ends").selectExpr(
+        *POLL_COLUMNS, *inherited, f"inline(transform({runs}, run -> (run[0].index AS _index, {latest})))"
+    )
+    return rows.select(
+        "pdu_id",
+        F.col("_index").alias(table.index_name),
+        "agent_host",
+        "polled_at",
+        *inherited,
+        *(field.value(f"_f{n}").alias(field.name) for n, field in enumerate(table.fields)),
     )
 
 

@@ -1,13 +1,14 @@
 """Decoding NetFlow 9 and IPFIX, whose records follow templates that each exporter announces.
 
 Packets are split into templates and data sets, each data set takes the latest earlier template of its
-exporter, version and id, and the template then cuts it into records. One exporter may send most
-packets, so that lookup runs over `OrderedGroups` and not in one task per exporter.
+exporter, version and id, and the template then cuts it into records. Exporters repeat their templates
+often but seldom change them, so the changes are broadcast with the time for which each held, and no
+payload is shuffled. Only if there are too many for that does the lookup run over `OrderedGroups`.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
@@ -17,11 +18,15 @@ from catchment.functions.text import utf8_repaired
 from catchment.operators.expand import expand, parse_values
 from catchment.operators.fixed_flows import TEMPLATE_VERSIONS, with_version
 from catchment.operators.ordered import OrderedGroups
+from catchment.session import is_small
 from catchment.storage.folders import reusable
 
 MALFORMED = "malformed"
 NO_TEMPLATE = "no_template"
 
+# A data set is compared with each change of its template, as long as none has more than this many.
+MAX_BROADCAST_CHANGES = 500
+
 TEMPLATE_KEY = ["exporter", "version", "template_id"]
 _ORDER = ["received_at", "packet_id", "position"]
 _FIELDS = "array<struct<enterprise: bigint, element: int, size: int>>"
@@ -62,26 +67,44 @@ def split_packets(packets: DataFrame, versions: Sequence[int] = TEMPLATE_VERSION
     return expand(chosen, parts, ["payload"], outputs)
 
 
-def attach_templates(
-    packets: DataFrame, versions: Sequence[int] = TEMPLATE_VERSIONS, known: DataFrame | None = None
-) -> DataFrame:
-    """`split_packets` with `layout`, the template in force just before each part, and any `error`.
+def attach_templates(parts: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The data sets and unsound packets among `split_packets`, with the `layout` in force and any `error`.
 
-    `known` holds the `current_templates` of earlier runs. They count as older than all of `packets`.
+    `known` holds the `announcements` of earlier runs. Only the time decides which template applies.
     """
-    rows = reusable(split_packets(packets, versions)).withColumn("is_new", F.lit(True))
-    if known is not None:
-        earlier = known.select(*TEMPLATE_KEY, *_ORDER, "fields", F.lit(False).alias("is_new"))
-        rows = rows.unionByName(earlier, allowMissingColumns=True)
-    laid_out = OrderedGroups(rows, TEMPLATE_KEY, ["is_new", *_ORDER]).with_previous("layout", F.col("fields"))
-    error = f"CASE WHEN set_no = 0 THEN '{MALFORMED}' WHEN fields IS NULL AND layout IS NULL THEN '{NO_TEMPLATE}' END"
-    return laid_out.where("is_new").selectExpr("* EXCEPT (is_new)", f"{error} AS error")
+    history = announcements(parts) if known is None else announcements(parts).unionByName(known)
+    changes, sets = reusable(layout_changes(history)), parts.where("fields IS NULL").drop("fields")
+    if is_small(history) or (is_small(changes) and _are_few_per_template(changes)):
+        laid_out = _by_validity(sets, changes)
+    else:
+        in_order = OrderedGroups(sets.unionByName(changes, allowMissingColumns=True), TEMPLATE_KEY, _ORDER)
+        laid_out = in_order.with_previous("layout", F.col("fields")).where("fields IS NULL").drop("fields")
+    error = f"CASE WHEN set_no = 0 THEN '{MALFORMED}' WHEN layout IS NULL THEN '{NO_TEMPLATE}' END"
+    return laid_out.selectExpr("*", f"{error} AS error")
+
+
+def announcements(parts: DataFrame) -> DataFrame:
+    """The templates among `split_packets`, in `TEMPLATE_SCHEMA`."""
+    return parts.where("fields IS NOT NULL").select(*TEMPLATE_KEY, *_ORDER, "fields")
+
 
+def layout_changes(history: DataFrame, keep: Column | None = None) -> DataFrame:
+    """The `announcements` that differ from the one before, and any others that meet `keep`."""
+    compared = OrderedGroups(history, TEMPLATE_KEY, _ORDER).with_previous("_earlier", F.col("fields"))
+    is_change = F.expr("NOT fields <=> _earlier")
+    return compared.where(is_change if keep is None else is_change | keep).drop("_earlier")
 
-def current_templates(parts: DataFrame) -> DataFrame:
-    """The latest template per exporter, version and id, in `TEMPLATE_SCHEMA`."""
-    latest = F.max(F.struct(*_ORDER, "fields")).alias("latest")
-    return parts.where("fields IS NOT NULL").groupBy(*TEMPLATE_KEY).agg(latest).select(*TEMPLATE_KEY, "latest.*")
+
+def _are_few_per_template(changes: DataFrame) -> bool:
+    return changes.groupBy(*TEMPLATE_KEY).count().where(F.col("count") > MAX_BROADCAST_CHANGES).isEmpty()
+
+
+def _by_validity(sets: DataFrame, changes: DataFrame) -> DataFrame:
+    key, place = F.struct(*TEMPLATE_KEY), F.struct(*_ORDER)
+    until = F.lead(place).over(Window.partitionBy(*TEMPLATE_KEY).orderBy(*_ORDER))
+    valid = changes.select(key, place, until, "fields").toDF("_template", "_since", "_until", "layout")
+    applies = (key == F.col("_template")) & (place > F.col("_since")) & F.ifnull(place < F.col("_until"), F.lit(True))
+    return sets.join(F.broadcast(valid), applies, "left").drop("_template", "_since", "_until")
 
 
 def rejected_parts(laid_out: DataFrame) -> DataFrame:
@@ -144,19 +167,16 @@ def template_flow_records(laid_out: DataFrame, all_fields: bool = False) -> Data
     return element_values(laid_out, ELEMENTS, all_fields).withColumns(columns).drop("start_millis", "start_seconds")
 
 
-def template_activity(laid_out: DataFrame) -> DataFrame:
+def template_activity(parts: DataFrame, laid_out: DataFrame) -> DataFrame:
     """Each template, data set and record as an increment to the totals of its exporter, version and id."""
-    parts = laid_out.where("set_no > 0").selectExpr(
-        *TEMPLATE_KEY,
-        "bigint(fields IS NOT NULL) AS definitions",
-        "bigint(fields <> layout) AS layout_changes",
-        "bigint(error IS NOT NULL) AS undecoded_sets",
-        "bigint(fields IS NULL AND error IS NULL) AS decoded_sets",
+    definitions = announcements(parts).selectExpr(*TEMPLATE_KEY, "1L AS definitions")
+    sets = laid_out.where("set_no > 0").selectExpr(
+        *TEMPLATE_KEY, "bigint(error IS NOT NULL) AS undecoded_sets", "bigint(error IS NULL) AS decoded_sets"
     )
     records = element_values(laid_out, {"octets": ELEMENTS["octets"]}).selectExpr(
         *TEMPLATE_KEY, "1L AS records", f"{wire.unsigned('octets', 'decimal(38,0)')} AS octets"
     )
-    return parts.unionByName(records, allowMissingColumns=True)
+    return definitions.unionByName(sets, allowMissingColumns=True).unionByName(records, allowMissingColumns=True)
 
 
 def _data_sets(laid_out: DataFrame) -> DataFrame:
@@ -169,7 +189,7 @@ def _data_sets(laid_out: DataFrame) -> DataFrame:
         F.when(is_variable, F.col("layout.size")),
     )
     offsets = F.expr("aggregate(layout, array(0), (ends, f) -> concat(ends, array(element_at(ends, -1) + f.size)))")
-    sets = laid_out.where("content IS NOT NULL AND error IS NULL").drop("fields", "error", "position")
+    sets = laid_out.where("content IS NOT NULL AND error IS NULL").drop("error", "position")
     return sets.withColumns({"walked": walked, "offsets": offsets})
 
 

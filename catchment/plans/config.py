@@ -1,14 +1,17 @@
 """Job configurations: a reader, a parser, ordered transforms and senders, each with its settings."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from catchment.errors import SettingError
 from catchment.operators.envelope import MAX_RECORD_BYTES
+from catchment.sources.dated import utc_today
+from catchment.sources.inboxes import Inboxes
 from catchment.sources.landing import Landing
 from catchment.storage.folders import Folder
 
@@ -82,6 +85,19 @@ class JobConfig:
         )
 
 
+@dataclass(frozen=True)
+class Site:
+    """What holds for all jobs of a runner.
+
+    With `files_are_landed`, a reader's directory is a folder of the table `landed_files`. `inboxes` has
+    each job's datagrams apart, and `today` decides which dated tables are finished.
+    """
+
+    files_are_landed: bool = False
+    inboxes: Inboxes | None = None
+    today: Callable[[], date] = utc_today
+
+
 @dataclass(frozen=True)
 class StageContext:
     """What the factory of a stage may use. `folder` belongs to that stage alone.
@@ -93,6 +109,7 @@ class StageContext:
     folder: Folder
     data_dir: str | None = None
     config: JobConfig | None = None
+    site: Site = Site()
 
     @property
     def landing(self) -> Landing:

@@ -1,13 +1,12 @@
 """A collection job: one source, a chain of stages and any number of sinks."""
 
-import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from catchment.operators.envelope import wrap_records
+from catchment.operators.joins import lookup
 from catchment.operators.transforms import Stage, apply_stages
 from catchment.session import spread
 from catchment.sinks.base import Counts, Sink, deliver
@@ -16,7 +15,9 @@ from catchment.sources.base import Feed, PullSource
 from catchment.storage.folders import Folder, own_scratch
 from catchment.storage.ledger import Ledger
 from catchment.storage.run_log import RunLog
-from catchment.streaming.triggers import for_each_batch, ticks
+from catchment.streaming.triggers import for_each_batch, has_open_batch, ticks
+
+_MARK = "ledger_mark"
 
 
 class Job:
@@ -51,9 +52,9 @@ class Job:
         Records the run's final status and returns its counts.
         """
         self._counts = Counts()
-        with self._closing("success" if interval is None else "stopped"):
+        with self.log.closing("success" if interval is None else "stopped"):
             if isinstance(self.source, PullSource) and interval is None:
-                self._collect_pass()
+                self._collect_all_due()
             else:
                 query = self.start(interval)
                 try:
@@ -66,12 +67,14 @@ class Job:
         """Start the job as a streaming query without waiting for it."""
         checkpoint = self.folder / "checkpoint"
         if isinstance(self.source, Feed):
+            if not has_open_batch(checkpoint):
+                self.source.prepare()
             return for_each_batch(self.source.stream, checkpoint, self._collect_batch, interval)
 
         def on_tick(*_) -> None:
             # Most ticks of a timer find nothing, and those should leave nothing in the ledger.
             if interval is None or not self._is_idle():
-                self._collect_pass()
+                self._collect_all_due()
 
         return for_each_batch(ticks(self.folder.spark), checkpoint, on_tick, interval)
 
@@ -79,42 +82,49 @@ class Job:
     def _is_idle(self) -> bool:
         return self.ledger.is_up_to_date(self.name, self.source.plan)
 
+    def _collect_all_due(self) -> None:
+        """Finish an interrupted pass, then make new ones until nothing that was due is left."""
+        if self.ledger.has_open_pass(self.name):
+            self._collect_pass(self.source)
+        due = self.source
+        while due is not None:
+            due = self._collect_pass(due)
+
     @own_scratch()
-    def _collect_pass(self) -> None:
-        current = self.ledger.begin(self.name, self.source.plan)
+    def _collect_pass(self, source: PullSource) -> PullSource | None:
+        current = self.ledger.begin(self.name, source.plan)
         plan = current.plan
-        for warning in self.source.warnings(plan):
-            self.log.warn(warning)
-        self._deliver(self.source.read(plan), current.name)
+        self._warn(source.warnings(plan))
+        records = source.read(plan)
+        if _MARK in records.columns:
+            self._deliver_marked(records, current.name)
+        else:
+            self._deliver(records, current.name)
+        rest = source.remainder(plan)
         self.ledger.commit(current)
+        return rest
 
     @own_scratch()
     def _collect_batch(self, batch: DataFrame, delivery: str) -> None:
-        with self.source.records(spread(batch), delivery) as records:
+        with self.source.records(spread(batch), delivery, self.log) as records:
             self._deliver(records, delivery)
 
-    def _deliver(self, records: DataFrame, delivery: str) -> None:
-        counts = deliver(apply_stages(records, self.stages), self.sinks, self.quarantine, delivery)
+    def _deliver_marked(self, records: DataFrame, delivery: str) -> None:
+        """Skip the records whose mark the ledger has, and save the marks of the others once they are delivered."""
+        taken = self.ledger.latest(self.name).selectExpr("resource_name AS _marked")
+        named = records.selectExpr(f"* EXCEPT ({_MARK})", f"{_MARK} AS _mark", f"{_MARK}.resource_name AS _marked")
+        new = lookup(named, taken, ["_marked"], "left_anti").drop("_marked")
+        self._deliver(new, delivery, lambda batch: self.ledger.save(self.name, batch.select("_mark.*"), f"{delivery}.marks"))
+
+    def _deliver(self, records: DataFrame, delivery: str, then: Callable[[DataFrame], None] | None = None) -> None:
+        finished = apply_stages(records, [*self.stages, self.source.finish])
+        counts = deliver(finished, self.sinks, self.quarantine, delivery, then)
         self._counts += counts
         self.log.counts(counts.read, counts.parsed, [(sink.kind, counts.delivered) for sink in self.sinks])
 
-    @contextmanager
-    def _closing(self, outcome: str) -> Iterator[None]:
-        try:
-            yield
-        except Exception as error:
-            outcome = "failure"
-            self.log.warn(_cause_of(error))
-            raise
-        except KeyboardInterrupt:
-            outcome = "stopped"
-            raise
-        finally:
-            self.log.close(outcome)
-
-
-def _cause_of(error: Exception) -> str:
-    """The first line of an error. A stream wraps the error of its batch in text, so that one is preferred."""
-    text = f"{type(error).__name__}: {error}"
-    inner = re.search(r"\n([\w.]+(?:Error|Exception): .*)", text)
-    return inner[1] if inner else text.splitlines()[0]
+    def _warn(self, warnings: list[str] | DataFrame) -> None:
+        if not isinstance(warnings, DataFrame):
+            for text in warnings:
+                self.log.warn(text)
+        elif not warnings.isEmpty():
+            self.log.warn_each(warnings)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.analytics.interfaces import INTERFACE_TABLE
-from catchment.operators.binlog import change_records
+from catchment.errors import SettingError
 from catchment.operators.chunks import CHUNK_BYTES
 from catchment.operators.coercion import parse_hints
 from catchment.operators.encodings import normalise_encoding
@@ -22,46 +22,56 @@ from catchment.operators.framing import frame_datagrams, response_records
 from catchment.operators.snmp import SnmpField, SnmpTable, scalar_rows, table_rows, trap_records
 from catchment.plans.config import Settings, StageContext
 from catchment.plans.connections import brokers_of, database_of, file_root_of
+from catchment.session import literal_table
 from catchment.sinks.rendering import with_text_message
 from catchment.sources import files, stores, tables, topics
-from catchment.sources.base import Feed, PullSource
+from catchment.sources.base import DistinctFeed, Feed, PullSource
 from catchment.sources.connections import DocumentStore
 from catchment.sources.dated import FinishedTables, TableFamily
-from catchment.sources.file_sets import FileTable, open_tree
+from catchment.sources.file_sets import FileSet, FileTable, FolderTree
+from catchment.sources.followed_logs import FollowedLogs
+from catchment.sources.landing import SCHEMAS
 from catchment.sources.table_sets import WHOLE_TABLE, DatabaseTables, StackedTables
+from catchment.streaming.changes import change_feed
 from catchment.streaming.flows import AnyFlowFeed
 
-FILES_PER_PASS = 1000
-
 # The value of `collection_type` that makes `tables` the prefixes of date-suffixed families.
 _DATED = 1
 # The values of `timestamp_type`.
 _TIME_KINDS = {1: "date", 2: "epoch_seconds"}
+# The settings by which a store's reader may be told a server.
+_SERVER_SETTINGS = ("datasource", "addr", "address", "host", "server", "url", "zookeeper", "single_addr", "cluster_addr")
+
+
+def _files(settings: Settings, context: StageContext) -> FileSet:
+    directory = settings.get("directory", "path")
+    if directory and not context.site.files_are_landed:
+        return FolderTree(context.spark, file_root_of(settings))
+    landed = FileTable(context.landing.read("landed_files"))
+    return landed.under(directory) if directory else landed
 
 
-def _file_source(kind: type[files.FileSource], settings: Settings, context: StageContext, **options) -> PullSource:
-    root = file_root_of(settings)
-    if pattern := settings.get("pattern", "regularrules", "regular_filter"):
-        options["pattern"] = pattern
+def _name_pattern(settings: Settings, default: str) -> str:
+    return settings.get("pattern", "regularrules", "regular_filter", default=default)
+
+
+def _file_source(
+    kind: type[files.FileSource], settings: Settings, context: StageContext, pattern: str | None = None, **options
+) -> PullSource:
     return kind(
-        open_tree(context.spark, root) if root else FileTable(context.landing.read("landed_files")),
-        max_files=settings.get("max_collection_num", default=FILES_PER_PASS if root else None),
+        _files(settings, context),
+        pattern=_name_pattern(settings, kind.pattern if pattern is None else pattern),
+        max_files=settings.get("max_collection_num"),
         max_file_bytes=settings.get("max_collection_size"),
         **options,
     )
 
 
-def _log_files(settings: Settings, context: StageContext, **options) -> PullSource:
-    return _file_source(
-        files.LogLines,
-        settings,
-        context,
-        encoding=_encoding(settings),
-        max_record_bytes=context.config.limits["max_colldata_size"],
-        follow=bool(settings.get("follow")),
-        restart_shrunk=bool(settings.get("follow")),
-        **options,
-    )
+def _log_files(settings: Settings, context: StageContext, pattern: str = files.LOG_NAMES, **options) -> PullSource:
+    lines = {"encoding": _encoding(settings), "max_record_bytes": context.config.limits["max_colldata_size"]}
+    if settings.get("follow"):
+        return FollowedLogs(_files(settings, context), _name_pattern(settings, pattern), **lines)
+    return _file_source(files.LogLines, settings, context, pattern, **lines, **options)
 
 
 def _xml(settings: Settings, context: StageContext) -> PullSource:
@@ -94,15 +104,13 @@ def _archives(settings: Settings, context: StageContext) -> PullSource:
 
 
 def _binary(settings: Settings, context: StageContext) -> PullSource:
-    return _file_source(
-        files.BinaryChunks, settings, context, chunk_bytes=settings.get("readerbuf_size", default=CHUNK_BYTES)
-    )
+    chunk_bytes = settings.get("readerbuf_size", default=CHUNK_BYTES)
+    return _file_source(files.BinaryChunks, settings, context, files.LOG_NAMES, chunk_bytes=chunk_bytes)
 
 
 def _encrypted(settings: Settings, context: StageContext) -> PullSource:
-    return _file_source(
-        files.EncryptedLines, settings, context, key=settings.require("key"), encoding=_encoding(settings)
-    )
+    options = {"key": settings.require("key", "prikey"), "encoding": _encoding(settings)}
+    return _file_source(files.EncryptedLines, settings, context, files.LOG_NAMES, **options)
 
 
 def _web_service(settings: Settings, context: StageContext) -> PullSource:
@@ -117,7 +125,7 @@ def _relational(settings: Settings, context: StageContext) -> PullSource:
         source = DatabaseTables(context.spark, database, settings.get("sql", default=WHOLE_TABLE))
     else:
         source, order_key = StackedTables(context.landing.read("source_rows")), order_key or "row_id"
-    names = _table_names(settings, context) if settings.list("tables") else source.names()
+    names = _table_names(settings, context) if settings.list("tables") else source
     if offset_key := settings.get("offset_key"):
         return tables.RowsAfterKey(source, names, offset_key, **options)
     if order_key:
@@ -131,13 +139,18 @@ def _table_names(settings: Settings, context: StageContext) -> Iterable[str]:
         return names
     layout, start = settings.require("datetimeformat"), settings.require("startdate")
     step, unit = settings.get("dategap") or 1, settings.get("dateunit")
-    return FinishedTables(context.spark, [TableFamily(prefix, layout, start, step, unit) for prefix in names])
+    families = [TableFamily(prefix, layout, start, step, unit) for prefix in names]
+    return FinishedTables(context.spark, families, context.site.today)
 
 
 def _store(settings: Settings, context: StageContext, entry_types: str) -> tuple:
-    """The landed entries of one kind of store, and the containers to read; None stands for all."""
-    entries = context.landing.read("store_entries").where(f"entry_type {entry_types}")
-    return entries, _table_names(settings, context) if settings.list("tables") else None
+    """The landed entries and the containers to read. Without `tables`, that is all that hold `entry_types`."""
+    if settings.get(*_SERVER_SETTINGS):
+        raise SettingError(f"a {settings.type} reader can't reach a server; export the store to the landing area")
+    entries = context.landing.read("store_entries")
+    if settings.list("tables"):
+        return entries, _table_names(settings, context)
+    return entries.where(f"entry_type {entry_types}"), None
 
 
 def _document_store(settings: Settings, context: StageContext) -> tuple:
@@ -146,11 +159,13 @@ def _document_store(settings: Settings, context: StageContext) -> tuple:
         return _store(settings, context, "= 'document'")
     store = DocumentStore(settings.type, address, settings.get("database"))
     settings.require("tables")
-    containers = [
-        stores.document_entries(context.spark.read.load(**store.options(name)), name, store.key)
-        for name in _table_names(settings, context)
-    ]
-    return reduce(DataFrame.union, containers), None
+
+    def entries(names: list[str]) -> DataFrame:
+        found = [stores.document_entries(context.spark.read.load(**store.options(n)), n, store.key) for n in names]
+        nothing = literal_table(context.spark, [], SCHEMAS["store_entries"])
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found, nothing)
+
+    return entries, _table_names(settings, context)
 
 
 def _documents(settings: Settings, context: StageContext) -> PullSource:
@@ -181,24 +196,26 @@ def _key_values(settings: Settings, context: StageContext) -> PullSource:
 
 def _topic(settings: Settings, context: StageContext) -> Feed:
     names, start = settings.list("topic", "topics"), settings.get("read_from", default="oldest").lower()
-    if brokers := brokers_of(settings):
-        messages = topics.kafka_messages(
-            context.spark, topics.kafka_options(brokers, names, start, settings.get("groupid"))
-        )
-    elif url := settings.get("url"):
-        messages = topics.pulsar_messages(context.spark, url, names, start)
-    else:
-        messages = topics.distinct_messages(_stream(context, "topic_messages"), names)
     keeps_bytes = any(transform.type == "avro" for transform in context.config.transforms)
-    return Feed(messages, partial(topics.message_records, encoding=None if keeps_bytes else _encoding(settings)))
+    as_records = partial(topics.message_records, encoding=None if keeps_bytes else _encoding(settings))
+    if brokers := brokers_of(settings):
+        options = topics.kafka_options(brokers, names, start, settings.get("groupid"))
+        return Feed(topics.kafka_messages(context.spark, options), as_records)
+    if url := settings.get("url"):
+        return Feed(topics.pulsar_messages(context.spark, url, names, start), as_records)
+    deliveries = topics.of_topics(_stream(context, "topic_messages"), names)
+    return DistinctFeed(deliveries, topics.seen_messages(context.folder), as_records)
 
 
 def _change_log(settings: Settings, context: StageContext) -> Feed:
-    return Feed(change_records(_stream(context, "binlog_entries"), settings.get("filter", default=".*")))
+    return change_feed(_stream(context, "binlog_entries"), context.folder, settings.get("filter", default=".*"))
 
 
 def _socket(settings: Settings, context: StageContext) -> Feed:
-    datagrams = _stream(context, "socket_messages").where(F.col("job_name") == context.config.name)
+    if inboxes := context.site.inboxes:
+        datagrams = inboxes.stream(context.config.name, _batch_bytes(context))
+    else:
+        datagrams = _stream(context, "socket_messages").where(F.col("job_name") == context.config.name)
     records = frame_datagrams(datagrams, split_lines=settings.get("split_by_line") is True)
     return Feed(normalise_encoding(records, _encoding(settings)))
 
@@ -209,8 +226,7 @@ def _responses(settings: Settings, context: StageContext) -> Feed:
 
 
 def _flows(settings: Settings, context: StageContext) -> Feed:
-    # Templates apply in the order of receipt, which files need not follow, so a batch takes all that wait.
-    return AnyFlowFeed(context.landing.stream("flow_packets", batch_bytes=None), context.folder)
+    return AnyFlowFeed(context.landing, context.folder, batch_bytes=_batch_bytes(context))
 
 
 def _traps(settings: Settings, context: StageContext) -> Feed:
@@ -253,9 +269,12 @@ def _snmp_table(entry: dict, scalars: list[SnmpField]) -> SnmpTable:
 
 
 def _stream(context: StageContext, table: str) -> DataFrame:
-    """A landed stream whose batches hold about `batch_size` bytes for each core of the cluster."""
-    cores = context.spark.sparkContext.defaultParallelism
-    return context.landing.stream(table, context.config.limits["batch_size"] * cores)
+    return context.landing.stream(table, _batch_bytes(context))
+
+
+def _batch_bytes(context: StageContext) -> int:
+    """A batch holds about `batch_size` bytes for each core of the cluster."""
+    return context.config.limits["batch_size"] * context.spark.sparkContext.defaultParallelism
 
 
 def _encoding(settings: Settings) -> str:

@@ -1,14 +1,16 @@
 """Building and running jobs from their JSON configurations."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
+from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from catchment.errors import SettingError
-from catchment.plans.config import JobConfig, StageContext
+from catchment.plans.config import JobConfig, Site, StageContext
 from catchment.plans.job import Job
 from catchment.plans.registry import Registry
 from catchment.plans.validation import validate_configs
@@ -29,6 +31,7 @@ class Runner:
     data_dir: str | None = None
     registry: Registry = field(default_factory=Registry)
     saves: DataFrame | None = None
+    site: Site = Site()
 
     @property
     def spark(self) -> SparkSession:
@@ -60,7 +63,7 @@ class Runner:
         folder = self.job_folder(config.name)
 
         def context(stage: str) -> StageContext:
-            return StageContext(self.spark, folder / stage, self.data_dir, config)
+            return StageContext(self.spark, folder / stage, self.data_dir, config, self.site)
 
         source = self.registry.readers.build(config.reader, context("reader"))
         stages = [self.registry.parsers.build(config.parser, context("parser"))]
@@ -72,22 +75,32 @@ class Runner:
             sinks[-1].kind = settings.type
         return Job(config.name, folder, source, sinks, stages, self.saves)
 
-    def build_all(self, configs: DataFrame) -> list[Job]:
-        """The jobs of a table of configurations. One that cannot be run gets a failed run in its log."""
+    def run_all(self, configs: DataFrame, extend: Callable[[Job, JobConfig], None] = lambda *_: None) -> list[str]:
+        """Run a table of configurations side by side, each job after `extend` has seen it.
 
-        def build(row) -> Job | None:
+        One that cannot be run or fails gets that in its run log and spares the others. Returns their names.
+        """
+
+        def build(row: Row) -> Job:
             try:
                 if row.verdict != "ok":
-                    raise SettingError(row.verdict)
-                return self.build(replace(JobConfig.from_json(row.config_json), name=row.job_name))
-            except SettingError as fault:
-                log = RunLog(self.job_folder(row.job_name) / "runs", row.job_name)
-                log.warn(f"the configuration cannot be run: {fault}")
-                log.close("failure")
-                return None
+                    raise SettingError(f"the configuration cannot be run: {row.verdict}")
+                config = replace(JobConfig.from_json(row.config_json), name=row.job_name)
+                extend(job := self.build(config), config)
+                return job
+            except Exception:
+                with RunLog(self.job_folder(row.job_name) / "runs", row.job_name).closing("failure"):
+                    raise
+
+        def fails(row: Row) -> bool:
+            with suppress(Exception):
+                build(row).run()
+                return False
+            return True
 
         checked = validate_configs(configs, self.registry).select("job_name", "config_json", "verdict").collect()
-        return [job for job in in_parallel(self.spark, [lambda row=row: build(row) for row in checked]) if job]
+        outcomes = in_parallel(self.spark, [partial(fails, row) for row in checked])
+        return [row.job_name for row, has_failed in zip(checked, outcomes) if has_failed]
 
     def job_folder(self, name: str) -> Folder:
         return self.folder / f"job-{quote(name, safe='')}"

@@ -31,10 +31,12 @@ def _rolled_files(settings: Settings, context: StageContext) -> Sink:
 def _warehouse(settings: Settings, context: StageContext) -> Sink:
     database = settings.get("dbname")
     warehouse = Warehouse(context.spark, database) if database else Warehouse.inside(context.folder)
-    table = settings.get("tablename", default="collected")
+    table, separator = settings.get("tablename", default="collected"), settings.get("column_separator")
     if mapping := settings.get("mapping"):
-        return warehouse.mapped_table(table, mapping)
-    return warehouse.json_table(table) if settings.get("json") else warehouse.collection_table(table)
+        return warehouse.mapped_table(table, mapping, separator)
+    if settings.get("json"):
+        return warehouse.json_table(table)
+    return warehouse.delimited_table(table, separator) if separator else warehouse.collection_table(table)
 
 
 def _relational(settings: Settings, context: StageContext, prefer: str) -> Sink:
@@ -46,6 +48,9 @@ def _relational(settings: Settings, context: StageContext, prefer: str) -> Sink:
         return database_sink(
             context.folder, database, settings.require("table", "tablename"), shape, limits["batch_len"]
         )
+    if separator := settings.get("column_separator"):
+        stand_in = Warehouse.inside(context.folder)
+        return stand_in.mapped_table("rows", mapping, separator) if mapping else stand_in.delimited_table("rows", separator)
     return FolderSink(context.folder, shape)
 
 

@@ -3,13 +3,12 @@
 from functools import partial
 
 from catchment.formats.avro import compile_schema
-from catchment.operators.envelope import ENVELOPE_FIELDS, wrap_records
+from catchment.operators.envelope import ENVELOPE_FIELDS, add_labels, wrap_records
 from catchment.operators.payloads import decode_avro
 from catchment.operators.transforms import (
     DEVICE_DETAILS,
     Stage,
     add_device_details,
-    add_labels,
     discard_matches,
     label,
     mask_fields,

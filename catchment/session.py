@@ -83,7 +83,7 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) ->
     """Submit independent Spark actions together. All finish before the first failure is raised."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(min(len(actions), 16)) as pool:
+    with ThreadPoolExecutor(min(len(actions), max(16, spark.sparkContext.defaultParallelism // 8))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 

@@ -1,7 +1,7 @@
 """What every sink offers, and the delivery of one batch to several of them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,9 +38,16 @@ class Counts:
         return Counts(self.read + other.read, self.parsed + other.parsed, self.delivered + other.delivered)
 
 
-def deliver(records: DataFrame, sinks: Sequence[Sink], quarantine: Sink, delivery: str) -> Counts:
+def deliver(
+    records: DataFrame,
+    sinks: Sequence[Sink],
+    quarantine: Sink,
+    delivery: str,
+    then: Callable[[DataFrame], None] | None = None,
+) -> Counts:
     """Compute `records` once, then give the good ones to every sink and the bad ones to `quarantine`.
 
+    `then` gets all of them once every write has succeeded.
     After a failure, call it again with the same `delivery` name: only the missing writes are made.
     """
     with held(with_error_column(records)) as batch:
@@ -54,4 +61,6 @@ def deliver(records: DataFrame, sinks: Sequence[Sink], quarantine: Sink, deliver
         if rejected:
             writes.append(partial(quarantine.write, bad_records(packed), delivery))
         in_parallel(records.sparkSession, writes)
+        if then:
+            then(packed)
     return Counts(read, read - rejected + discarded, read - rejected)

@@ -1,46 +1,26 @@
-"""Folder sinks. Each delivery is written aside, sealed, and only then moved among the visible files."""
+"""Folder sinks, which hold a subfolder for each delivery and partition."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from catchment.functions.json_text import JSON_OPTIONS
 from catchment.functions.times import strftime, utc_day
 from catchment.operators.batching import json_batches
+from catchment.operators.envelope import without_private_columns
 from catchment.operators.transforms import Stage
-from catchment.session import in_parallel, input_bytes
+from catchment.session import in_parallel
 from catchment.sinks.base import Sink
+from catchment.sinks.publishing import publish
 from catchment.sinks.rendering import json_records
 from catchment.storage.folders import Folder, held
 
 ROLL_BYTES = 128 * 1024 * 1024
 
-# A batch this many times smaller than the roll size is written without measuring its lines first.
-_JSON_GROWTH = 16
-
-
-def publish(
-    folder: Folder,
-    delivery: str,
-    write: Callable[[str], None],
-    depth: int = 0,
-    place: Callable[[str], str] = str,
-) -> list[str]:
-    """Add the files that `write(path)` makes to `folder`, exactly once per delivery name.
-
-    The sealed copy is emptied file by file and stays behind as the receipt. A repeated call finds
-    it, writes nothing and moves whatever an interruption left. Files lie `depth` folders deep, and
-    `place` maps their relative paths to the final ones. Returns the delivery's partition folders.
-    """
-    sealed = folder.write_once(f"_deliveries/{delivery}", write)
-    for name in sealed.names("*/" * depth + "part-*"):
-        (sealed / name).move_to(folder / place(name))
-    return sealed.names("/".join(["*=*"] * depth)) if depth else []
-
 
 class FolderSink(Sink):
     """Parquet files, in folders by the columns `partition_by`. `shape` prepares the rows to store."""
@@ -59,7 +39,8 @@ class FolderSink(Sink):
     def read(self, schema: StructType | str) -> DataFrame:
         """The named columns of everything delivered so far."""
         struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        reader = self.folder.spark.read.format(self.file_format).schema(struct).options(**JSON_OPTIONS)
+        stored = StructType([*struct, StructField("delivery", StringType())])
+        reader = self.folder.spark.read.format(self.file_format).schema(stored).options(**JSON_OPTIONS)
         return reader.load(self.folder.create().path).to(struct.toNullable())
 
     def _save(self, records: DataFrame, path: str) -> None:
@@ -72,7 +53,7 @@ class Quarantine(FolderSink):
     kind = "quarantine"
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, partition_by=["error"])
+        super().__init__(folder, without_private_columns, ["error"])
 
 
 class JsonFolder(FolderSink):
@@ -114,8 +95,6 @@ class RolledFiles(JsonFolder):
 
     def _lines_per_file(self, lines: DataFrame) -> int:
         """Spark rolls by line count: take the one that suits the overfull file with the longest lines."""
-        if input_bytes(lines) * _JSON_GROWTH < self.roll_bytes:
-            return 0
         files = lines.withColumn("task", F.spark_partition_id()).groupBy("task", *self.partition_by)
         sizes = files.agg(F.expr("sum(octet_length(value) + 1) AS size"), F.count("*").alias("lines"))
         fitting = sizes.where(f"size > {self.roll_bytes}").selectExpr(f"min(lines / size) * {self.roll_bytes}")
@@ -168,10 +147,10 @@ class TimedBatchFiles(Sink):
         return files.text(self.folder.create().path).toDF("json_line")
 
 
-def _time_path(name: str) -> str:
-    """'folder=2024%2F03%2F01/part-0' becomes '2024/03/01/part-0'."""
-    partition, rest = name.split("/", 1)
-    return f"{unquote(partition.removeprefix('folder='))}/{rest}"
+def _time_path(partition: str) -> str:
+    """'folder=2024%2F03%2F01/job=a' becomes '2024/03/01/job=a'."""
+    time, *groups = partition.removeprefix("folder=").split("/")
+    return "/".join([unquote(time), *groups])
 
 
 def _collected_at(records: DataFrame) -> Column:

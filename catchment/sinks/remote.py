@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from catchment.errors import SettingError
 from catchment.functions.json_text import JSON_OPTIONS
+from catchment.operators.envelope import as_delivered
 from catchment.operators.transforms import Stage
 from catchment.sinks.base import Sink
 from catchment.sinks.folders import JsonFolder
@@ -104,7 +105,7 @@ class SearchIndex:
         options = {"es.nodes": ",".join(self.nodes), "es.resource": self.name}
         if self.id_columns:
             options["es.mapping.id"] = "document_id"
-        return ConnectorSink(folder, ELASTICSEARCH_CONNECTOR, options, self._documents)
+        return ConnectorSink(folder, ELASTICSEARCH_CONNECTOR, options, lambda records: as_delivered(self._documents(records)))
 
     def _documents(self, records: DataFrame) -> DataFrame:
         documents = with_text_message(records)

@@ -1,5 +1,6 @@
 """The shapes in which sinks deliver records: JSON, the five-field collection row and mapped columns."""
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
@@ -7,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampNTZType, TimestampType
 
+from catchment.errors import SettingError
 from catchment.functions.columns import ColumnOrName, as_column, quoted
-from catchment.functions.json_text import json_text
+from catchment.functions.json_text import json_string, json_text
 from catchment.functions.times import floor_time, utc_text
 from catchment.functions.values import as_text
+from catchment.operators.envelope import delivered_fields
 
 COLLECTION_FIELDS = ("collect_time", "collect_ip", "eqpt_ip", "expmatch", "message")
 
@@ -26,7 +29,8 @@ def json_records(records: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
 
     The columns `beside` stay next to the object instead of going into it.
     """
-    inside = F.struct(*(quoted(name) for name in sorted(records.columns) if name not in beside))
+    fields = delivered_fields(records.drop(*beside))
+    inside = F.named_struct(*(part for name in sorted(fields) for part in (F.lit(name), fields[name])))
     return with_text_message(records).select(*beside, json_text(inside).alias("value"))
 
 
@@ -35,11 +39,7 @@ def collection_rows(records: DataFrame, beside: Sequence[str] = ()) -> DataFrame
     known = set(records.columns)
     millis = F.col("collect_time") if "collect_time" in known else F.lit(None).cast("bigint")
     texts = {
-        name: F.expr(f"ifnull({name if name in known else 'NULL'}, '')") for name in (
-            "collect_ip",
-            "eqpt_ip",
-            "message",
-        )
+        name: F.expr(f"ifnull({name if name in known else 'NULL'}, '')") for name in ("collect_ip", "eqpt_ip", "message")
     }
     rows = with_text_message(records).withColumns({"collect_time": floor_time(F.timestamp_millis(millis), 1), **texts})
     return rows.select(*beside, *COLLECTION_FIELDS)
@@ -70,6 +70,25 @@ def collection_lines(records: DataFrame, separator: str = "|", beside: Sequence[
     return collection_text(records, beside).select(*beside, line.alias("load_line"), unsafe.alias("unsafe"))
 
 
+def check_separator(separator: str) -> None:
+    """A separator must be told from times and from the escapes that keep it out of the text."""
+    if not separator or re.search(r'[\w"\\ :\r\n\0-]|[^\0-\uffff]', separator):
+        raise SettingError("a separator has no letters, digits, quotes, backslashes, spaces, line breaks, ':' or '-'")
+
+
+def escaped_collection_text(records: DataFrame, separator: str) -> DataFrame:
+    """`collection_text` that no loader can split wrongly: the message is a JSON string, and addresses are escaped alike."""
+
+    def escaped(name: str) -> Column:
+        text = json_string(name)
+        for character in dict.fromkeys(separator):
+            text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
+        return text
+
+    addresses = {name: F.regexp_replace(escaped(name), r'\A"|"\z', "") for name in ("collect_ip", "eqpt_ip")}
+    return collection_text(records).withColumns({**addresses, "message": escaped("message")})
+
+
 def map_to_target(
     records: DataFrame,
     mapping: Mapping[str, str],
@@ -82,15 +101,17 @@ def map_to_target(
     A field is looked up in the envelope and in the message's row; `prefer` says which wins where both
     have it, even with a null. Unmapped columns and unknown fields are null, and times become text.
     """
-    envelope = {field.name: field.dataType for field in records.schema}
-    payload, message = envelope.get("message"), F.col("message")
+    values = {name: F.col(quoted(name)) for name in records.columns} | delivered_fields(records)
+    envelope = {name: field.dataType for name, field in zip(values, records.select(*values.values()).schema)}
+    payload = records.schema["message"].dataType if "message" in records.columns else None
+    message = F.col("message")
 
     def delivered(value: Column, shape: DataType) -> Column:
         needs_text = isinstance(shape, (StructType, MapType, ArrayType, TimestampType, TimestampNTZType))
         return as_text(value, shape) if needs_text else value
 
     def value_of(name: str | None) -> Column:
-        outer = delivered(F.col(quoted(name)), envelope[name]) if name in envelope else F.expr("string(NULL)")
+        outer = delivered(values[name], envelope[name]) if name in envelope else F.expr("string(NULL)")
         if name is None or (prefer == "envelope" and name in envelope):
             return outer
         if isinstance(payload, StructType) and name in payload.names:
@@ -98,6 +119,9 @@ def map_to_target(
         if isinstance(payload, MapType):
             own = as_text(message[name], payload.valueType)
             return F.when(F.map_contains_key(message, name), own).otherwise(outer.cast("string"))
+        if "_fields" in envelope:
+            named = F.filter("_fields", lambda field: field["name"] == name)
+            return F.when(F.size(named) > 0, F.element_at(named, -1)["value"]).otherwise(outer.cast("string"))
         return outer
 
     sources = {target: source for source, target in mapping.items()}

@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +14,37 @@ from catchment.functions.columns import quoted
 from catchment.functions.times import utc_day
 from catchment.operators.transforms import Stage
 from catchment.sinks.base import Sink
-from catchment.sinks.folders import publish
-from catchment.sinks.rendering import collection_json, collection_rows, map_to_target
+from catchment.sinks.publishing import publish_files
+from catchment.sinks.rendering import (
+    COLLECTION_FIELDS,
+    check_separator,
+    collection_json,
+    collection_rows,
+    escaped_collection_text,
+    map_to_target,
+)
 from catchment.storage.folders import Folder
 
 # Formats whose tables are plain folders of files, into which a finished load can be moved.
-_FOLDER_FORMATS = ("parquet", "orc", "json", "text")
+_FOLDER_FORMATS = ("parquet", "orc", "json", "text", "csv")
+
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_VERBATIM_TEXT = {**_UNTRIMMED, "emptyValue": ""}
+
+
+class TableStorage(NamedTuple):
+    """How and where the catalog keeps a table."""
+
+    format: str
+    location: str
+    partition_by: list[str]
+    options: dict[str, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, table: str) -> "TableStorage":
+        facts = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        layout = facts.get("partition_columns", []), facts.get("storage_properties", {})
+        return cls(facts.get("provider", "").lower(), facts["location"], *layout)
 
 
 class Warehouse:
@@ -39,7 +66,7 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(table)}"
 
     def create_table(
-        self, name: str, schema: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
+        self, name: str, schema: str, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str
     ) -> None:
         """Create the table if absent. Files that an earlier session left in its folder are kept."""
         table = self.qualified(name)
@@ -48,19 +75,26 @@ class Warehouse:
         location = Folder(self.spark, self.spark.catalog.getDatabase(self.database).locationUri) / name
         has_data = location.exists()
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+        settings = ", ".join(f"{_sql_text(key)} {_sql_text(value)}" for key, value in options.items())
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {file_format} {partitions} "
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING {file_format} "
+            f"{f'OPTIONS ({settings})' if options else ''} {partitions} "
             f"LOCATION {_sql_text(location.create().path)}"
         )
         if has_data and partition_by:
             self.spark.catalog.recoverPartitions(table)
 
     def table(
-        self, name: str, schema: str, shape: Stage | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: str,
+        shape: Stage | None = None,
+        partition_by: Sequence[str] = (),
+        files_by: str | None = None,
     ) -> "TableSink":
         """A sink for the table `name`, which is created with `schema` if absent."""
         self.create_table(name, schema, partition_by)
-        return TableSink(self.spark, self.qualified(name), shape)
+        return TableSink(self.spark, self.qualified(name), shape, files_by)
 
     def collection_table(self, name: str) -> "TableSink":
         """The five-column collection table, partitioned by the day of collection."""
@@ -79,8 +113,21 @@ class Warehouse:
         self.create_table(name, "line string", file_format="text")
         return TableSink(self.spark, self.qualified(name), collection_json)
 
-    def mapped_table(self, name: str, mapping: Mapping[str, str]) -> "TableSink":
-        """An existing table, filled in its own column order from the envelope first and then the row."""
+    def delimited_table(self, name: str, separator: str = "|") -> "TableSink":
+        """A table of delimited text with the five collection fields. The message is stored as a JSON string."""
+        check_separator(separator)
+        schema = ", ".join(f"{field} string" for field in COLLECTION_FIELDS)
+        self.create_table(name, schema, file_format="csv", sep=separator, quote="", **_VERBATIM_TEXT)
+        return TableSink(self.spark, self.qualified(name), partial(escaped_collection_text, separator=separator))
+
+    def mapped_table(self, name: str, mapping: Mapping[str, str], separator: str | None = None) -> "TableSink":
+        """A table that is filled in its own column order, from the envelope first and then the row.
+
+        If absent, it is created with the mapped columns as text: in Parquet or, with a `separator`, as quoted CSV.
+        """
+        storage = {"file_format": "csv", "sep": separator, "multiLine": "true", **_UNTRIMMED} if separator else {}
+        targets = dict.fromkeys(mapping.values())
+        self.create_table(name, ", ".join(f"{quoted(column)} string" for column in targets), **storage)
         columns = self.spark.table(self.qualified(name)).columns
         return TableSink(
             self.spark, self.qualified(name), lambda records: map_to_target(records, mapping, columns, "envelope")
@@ -92,26 +139,29 @@ class TableSink(Sink):
 
     A table of plain files gets each delivery exactly once. Any other table is appended to through
     its own writer, and a delivery can be repeated if the job stops just as that append ends.
+    With `files_by`, no file holds two values of that column.
     """
 
     kind = "table"
 
-    def __init__(self, spark: SparkSession, table: str, shape: Stage | None = None):
+    def __init__(self, spark: SparkSession, table: str, shape: Stage | None = None, files_by: str | None = None):
         self.spark = spark
         self.table = table
+        self.files_by = files_by
         self.shape = shape or (lambda records: records)
         self.schema = spark.table(table).schema
-        description = spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0]
-        self._format, self._location, self._partition_by = _storage_of(description)
+        self.storage = TableStorage.of(spark, table)
 
     def write(self, records: DataFrame, delivery: str) -> None:
         rows = self.shape(records).select(*(F.col(quoted(field.name)).cast(field.dataType) for field in self.schema))
-        folder = Folder(self.spark, self._location)
-        if self._format not in _FOLDER_FORMATS:
+        file_format, location, partition_by, options = self.storage
+        folder = Folder(self.spark, location)
+        if file_format not in _FOLDER_FORMATS:
             folder.do_once(f"_deliveries/{delivery}", lambda: rows.write.insertInto(self.table))
             return
-        save = rows.write.format(self._format).partitionBy(self._partition_by).save
-        if partitions := publish(folder, delivery, save, len(self._partition_by)):
+        groups = {"file_group": F.md5(quoted(self.files_by))} if self.files_by else {}
+        writer = rows.withColumns(groups).write.format(file_format).options(**options).partitionBy(*partition_by, *groups)
+        if partitions := publish_files(folder, delivery, writer.save, len(partition_by), grouped=bool(groups)):
             self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(map(_partition_sql, partitions))}")
         self.spark.catalog.refreshTable(self.table)
 
@@ -119,11 +169,6 @@ class TableSink(Sink):
         return self.spark.table(self.table)
 
 
-def _storage_of(description: str) -> tuple[str, str, list[str]]:
-    facts = json.loads(description)
-    return facts.get("provider", "").lower(), facts["location"], facts.get("partition_columns", [])
-
-
 def _partition_sql(path: str) -> str:
     pairs = (map(unquote, level.split("=", 1)) for level in path.split("/"))
     return f"PARTITION ({', '.join(f'{quoted(name)} = {_sql_text(value)}' for name, value in pairs)})"

@@ -7,9 +7,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from catchment.operators.transforms import Stage
+from catchment.storage.folders import held
+from catchment.storage.run_log import RunLog
+from catchment.storage.seen import SeenNumbers
 
 
-class PullSource(ABC):
+class Source:
+    """What both kinds of source offer."""
+
+    def finish(self, records: DataFrame) -> DataFrame:
+        """The last stage of a job. A source that gives its content as `fields` makes the message of them here."""
+        return records
+
+
+class PullSource(Source, ABC):
     """Files, tables or stores whose unread part is collected in passes."""
 
     @abstractmethod
@@ -22,21 +33,49 @@ class PullSource(ABC):
 
     @abstractmethod
     def read(self, plan: DataFrame) -> DataFrame:
-        """The raw records that `plan` covers, and no more even if the source has grown since."""
+        """The raw records that `plan` covers, and no more even if the source has grown since.
 
-    def warnings(self, plan: DataFrame) -> list[str]:
-        """What the run log should say about this pass."""
+        Records that can't be known without reading them may bring a `ledger_mark`, a struct of
+        resource_name and read_offset. They are skipped if the ledger has it, and add it when they are delivered.
+        """
+
+    def warnings(self, plan: DataFrame) -> list[str] | DataFrame:
+        """What the run log should say about this pass: a few texts, or a column of any number."""
         return []
 
+    def remainder(self, plan: DataFrame) -> "PullSource | None":
+        """The source of whatever was due but did not fit this pass."""
+        return None
+
 
-class Feed:
+class Feed(Source):
     """A stream of raw records. `per_batch` does the decoding steps that a stream itself cannot run."""
 
     def __init__(self, stream: DataFrame, per_batch: Stage | None = None):
         self.stream = stream
         self.per_batch = per_batch or (lambda batch: batch)
 
+    def prepare(self) -> None:
+        """Called before the stream starts, unless it first has to finish an interrupted batch."""
+
     @contextmanager
-    def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:
+    def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
         """A batch's raw records. The block ends normally only once they are delivered."""
         yield self.per_batch(batch)
+
+
+class DistinctFeed(Feed):
+    """A stream of numbered messages, in which redelivered copies count once."""
+
+    def __init__(self, stream: DataFrame, seen: SeenNumbers, per_batch: Stage | None = None):
+        super().__init__(stream, per_batch)
+        self.seen = seen
+
+    @contextmanager
+    def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
+        with held(batch) as arrived:
+            yield self.per_batch(self.seen.unseen(arrived, delivery))
+            self._save_progress(arrived, delivery)
+
+    def _save_progress(self, arrived: DataFrame, delivery: str) -> None:
+        self.seen.add(arrived, delivery)

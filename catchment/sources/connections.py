@@ -157,7 +157,7 @@ class Brokers:
 
 @dataclass(frozen=True)
 class FileRoot:
-    """A folder on any Hadoop file system, such as `hdfs://`, `ftp://` or `sftp://`, with its login.
+    """A folder, or an address such as `hdfs://`, `ftp://` or `sftp://`, with its login.
 
     A Kerberos keytab for HDFS belongs to the whole application: pass it to `spark-submit --keytab`.
     """
@@ -167,32 +167,18 @@ class FileRoot:
     password: str | None = field(default=None, repr=False)
     kerberos: Kerberos | None = None
 
-    def options(self) -> dict[str, str]:
-        """Hadoop settings for reading this root. They keep the password out of paths and records."""
+    def __post_init__(self):
         parts = urlsplit(self.address)
-        host = parts.hostname
         if parts.password:
             raise SettingError("give the password as a setting, not inside the address")
-        if parts.scheme in ("ftp", "sftp") and not (host and self.user):
+        if parts.scheme in ("ftp", "sftp") and not (parts.hostname and self.user):
             raise SettingError(f"an {parts.scheme} root needs a host and a user")
-        if parts.scheme == "ftp":
-            return {
-                f"fs.ftp.user.{host}": self.user,
-                f"fs.ftp.password.{host}": self.password or "",
-                "fs.ftp.data.connection.mode": "PASSIVE_LOCAL_DATA_CONNECTION_MODE",
-                "fs.ftp.transfer.mode": "STREAM_TRANSFER_MODE",
-                "fs.ftp.impl.disable.cache": "true",
-            }
-        if parts.scheme == "sftp":
-            return {
-                f"fs.sftp.user.{host}": self.user,
-                f"fs.sftp.password.{host}.{self.user}": self.password or "",
-                "fs.sftp.impl": "org.apache.hadoop.fs.sftp.SFTPFileSystem",
-                "fs.sftp.impl.disable.cache": "true",
-            }
-        if login := self.kerberos:
-            return {
-                "hadoop.security.authentication": "kerberos",
-                "dfs.namenode.kerberos.principal": f"{login.service}/_HOST@{login.realm}",
-            }
-        return {}
+
+    def hadoop_settings(self) -> dict[str, str]:
+        """What an HDFS client needs beyond the cluster's own configuration."""
+        if not (login := self.kerberos):
+            return {}
+        return {
+            "hadoop.security.authentication": "kerberos",
+            "dfs.namenode.kerberos.principal": f"{login.service}/_HOST@{login.realm}",
+        }

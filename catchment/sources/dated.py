@@ -1,8 +1,8 @@
 """Families of tables whose names end in a date."""
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,13 +75,25 @@ def expected_tables(spark: SparkSession, families: Sequence[TableFamily], as_of:
     )
 
 
+def utc_today() -> date:
+    return datetime.now(UTC).date()
+
+
 @dataclass(frozen=True)
 class FinishedTables:
-    """The names of `expected_tables` as of whenever it is iterated, so a running job meets new periods."""
+    """The names `listed`, and those of `expected_tables` as of whenever it is iterated.
+
+    A running job therefore meets each new period as soon as it has ended.
+    """
 
     spark: SparkSession
     families: Sequence[TableFamily]
+    today: Callable[[], date] = utc_today
+    listed: Sequence[str] = ()
+    _by_day: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __iter__(self) -> Iterator[str]:
-        expected = expected_tables(self.spark, self.families, datetime.now(UTC).date())
-        return (row.tbl_name for row in expected.collect())
+        if (day := self.today()) not in self._by_day:
+            self._by_day.clear()
+            self._by_day[day] = [row.tbl_name for row in expected_tables(self.spark, self.families, day).collect()]
+        return iter([*self.listed, *self._by_day[day]])

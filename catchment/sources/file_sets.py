@@ -4,11 +4,11 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +17,24 @@ from catchment.operators.expand import expand
 from catchment.operators.joins import lookup
 from catchment.session import literal_table
 from catchment.sources.connections import FileRoot
-from catchment.sources.landing import escape_glob
-from catchment.storage.folders import materialize
+from catchment.sources.file_stores import Entry, FileStore, store_of
+from catchment.storage.folders import Folder, materialize
 
 BLOCK_BYTES = 32 * 1024 * 1024
 WALK_ENTRIES = 20_000
 
-# A pass over at most this many files opens them by name instead of listing the tree again.
-_MAX_NAMED_FILES = 100_000
+# A log is recognised under a new name by this many of its first bytes.
+HEAD_BYTES = 1024
+ROTATION_NUMBER = r"\.[0-9]+$"
 
 _FILE_SYSTEM = "^[^/:]+:(//[^/]*)?"
 _LISTING = "file_path string, file_size bigint, modified_at timestamp"
+_BLOCK = "modified_at timestamp, block_start bigint, block_bytes binary"
 
 
-def name_matches(pattern: str) -> Column:
-    """Whether a regex occurs in the name after the last slash of `file_path`."""
-    return matches(F.substring_index("file_path", "/", -1), pattern)
+def name_matches(pattern: str, path: Column | str = "file_path") -> Column:
+    """Whether a regex occurs in the name after the last slash of a path."""
+    return matches(F.substring_index(path, "/", -1), pattern)
 
 
 class FileSet(ABC):
@@ -46,20 +48,24 @@ class FileSet(ABC):
     def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
         """`wanted` with modified_at and the whole file_bytes. All wanted names match `pattern`."""
 
+    @abstractmethod
+    def byte_blocks(self, wanted: DataFrame, pattern: str, multiple: int) -> DataFrame:
+        """`wanted` with its byte range as blocks (block_start, block_bytes), cut after a `multiple` of bytes."""
+
+    @abstractmethod
     def line_blocks(self, wanted: DataFrame, pattern: str, max_line_bytes: int, rewind: bool) -> DataFrame:
         """`wanted` with modified_at and its byte range as blocks (block_start, block_bytes) of lines.
 
         With `rewind`, a range that begins inside a line is extended back to the start of that line,
         or until the line is known to be longer than `max_line_bytes`.
         """
-        start = "from_offset"
-        if rewind:
-            reach = f"least(from_offset, {max_line_bytes + 1})"
-            earlier = f"decode(substring(file_bytes, int(from_offset - {reach}) + 1, int({reach})), '{BYTE_CHARSET}')"
-            start = rf"from_offset - length(substring_index({earlier}, '\n', -1))"
-        placed = self.contents(wanted, pattern).withColumn("block_start", F.expr(start))
-        block = "substring(file_bytes, int(block_start) + 1, int(to_offset - block_start))"
-        return placed.selectExpr("* EXCEPT (file_bytes)", f"{block} AS block_bytes")
+
+    @abstractmethod
+    def ends(self, paths: DataFrame, max_line_bytes: int) -> DataFrame:
+        """The listing of these files with their `head` and the `rest` after their last line feed.
+
+        Of a rest that is longer than `max_line_bytes`, one byte more is given.
+        """
 
 
 @dataclass(frozen=True)
@@ -68,145 +74,174 @@ class FileTable(FileSet):
 
     rows: DataFrame
 
+    def under(self, path: str) -> "FileTable":
+        """The file at `path`, or the files at any depth under it."""
+        is_inside = F.col("file_path").startswith(f"{path.rstrip('/')}/")
+        return FileTable(self.rows.where(is_inside | (F.col("file_path") == path)))
+
     def listing(self) -> DataFrame:
         return self.rows.selectExpr("file_path", "bigint(length(file_bytes)) AS file_size", "modified_at")
 
     def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
         return lookup(self.rows.where(name_matches(pattern)), wanted, ["file_path"], "inner")
 
+    def byte_blocks(self, wanted: DataFrame, pattern: str, multiple: int) -> DataFrame:
+        return self.line_blocks(wanted, pattern, 0, rewind=False)
+
+    def line_blocks(self, wanted: DataFrame, pattern: str, max_line_bytes: int, rewind: bool) -> DataFrame:
+        start = f"from_offset - length({_line_before('from_offset', max_line_bytes)})" if rewind else "from_offset"
+        placed = self.contents(wanted.drop("head"), pattern).withColumn("block_start", F.expr(start))
+        block = "substring(file_bytes, int(block_start) + 1, int(to_offset - block_start))"
+        return placed.selectExpr("* EXCEPT (file_bytes)", f"{block} AS block_bytes")
+
+    def ends(self, paths: DataFrame, max_line_bytes: int) -> DataFrame:
+        return self.contents(paths, "").selectExpr(
+            "file_path",
+            "bigint(length(file_bytes)) AS file_size",
+            "modified_at",
+            f"substring(file_bytes, 1, {HEAD_BYTES}) AS head",
+            f"{_line_before('file_size', max_line_bytes)} AS rest",
+        )
+
 
 class FolderTree(FileSet):
-    """The files at any depth under a mounted folder, or an address that Arrow's file systems can open.
+    """The files at any depth under a root: a mounted folder, or an HDFS, FTP, SFTP or object store address.
 
     Executors do the listing and fetch just the wanted bytes, in blocks of `block_bytes`, so neither the
-    number of files nor the size of one log is limited by a single machine.
+    number of files nor the size of one log is limited by a single machine. A root without a scheme
+    lies on the cluster's default file system. A file that is gone by the time it is read gives nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str | os.PathLike, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, spark: SparkSession, root: FileRoot | str | os.PathLike, block_bytes: int = BLOCK_BYTES):
+        root = root if isinstance(root, FileRoot) else FileRoot(os.fspath(root))
+        if not re.match(_FILE_SYSTEM, root.address):
+            root = replace(root, address=Folder(spark, root.address or "/").qualified)
         self.spark = spark
         self.block_bytes = block_bytes
-        system, path = _split_address(os.fspath(root))
-        self._system, self._path = (system, path) if system else ("file://", os.path.abspath(path))
+        self.store = store_of(root)
+        self.path = re.sub(_FILE_SYSTEM, "", root.address) or "/"
 
     def listing(self) -> DataFrame:
         """Each task walks a limited number of entries and hands the folders it did not reach to the next step."""
-        waiting, found = literal_table(self.spark, [(self._path,)], "file_path string"), []
+        waiting, found = literal_table(self.spark, [(self.path,)], "file_path string"), []
         while not (found and waiting.isEmpty()):
             starts = self._on_all_cores(waiting, "file_path") if found else waiting
-            walk = partial(_walk, self._system, WALK_ENTRIES, not found)
+            walk = partial(_walk, self.store, WALK_ENTRIES, not found)
             found.append(materialize(expand(starts, walk, ["file_path"], _LISTING)))
             waiting = found[-1].where("file_size IS NULL").select("file_path")
         return reduce(DataFrame.union, found).where("file_size IS NOT NULL")
 
     def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
-        whole = wanted.selectExpr("*", "0L AS _floor", "0L AS _start", "to_offset AS _end", "true AS _is_last")
-        return self._read(whole, 0).drop("block_start").withColumnRenamed("block_bytes", "file_bytes")
+        whole = wanted.selectExpr("*", "0L AS _start", "to_offset AS _end")
+        return self._read(whole, _read_bytes).drop("block_start").withColumnRenamed("block_bytes", "file_bytes")
+
+    def byte_blocks(self, wanted: DataFrame, pattern: str, multiple: int) -> DataFrame:
+        return self._read(_ranges(wanted, max(1, self.block_bytes // multiple) * multiple), _read_bytes)
 
     def line_blocks(self, wanted: DataFrame, pattern: str, max_line_bytes: int, rewind: bool) -> DataFrame:
-        starts = f"explode(sequence(from_offset, to_offset - 1, {self.block_bytes})) AS _start"
-        ranges = wanted.selectExpr("*", starts).selectExpr(
-            "*",
-            f"{'0L' if rewind else 'from_offset'} AS _floor",
-            f"least(_start + {self.block_bytes}, to_offset) AS _end",
-            f"_start + {self.block_bytes} >= to_offset AS _is_last",
-        )
-        return self._read(ranges, max_line_bytes + 1)
-
-    def _read(self, ranges: DataFrame, reach: int) -> DataFrame:
-        return expand(
-            self._on_all_cores(ranges, "file_path", "_start").withColumn("_path", F.col("file_path")),
-            partial(_read_block, self._system, reach),
-            ["_path", "_floor", "_start", "_end", "_is_last"],
-            "modified_at timestamp, block_start bigint, block_bytes binary",
-            batch_rows=8,
-        )
+        """If `wanted` has each file's `head`, one that was rotated meanwhile is read under its new name."""
+        details = {
+            "_floor": "0L" if rewind else "from_offset",
+            "_size": "to_offset",
+            "_head": "head" if "head" in wanted.columns else "X''",
+        }
+        ranges = _ranges(wanted, self.block_bytes).withColumns({name: F.expr(sql) for name, sql in details.items()})
+        return self._read(ranges.drop("head"), partial(_read_lines, reach=max_line_bytes + 1), *details)
+
+    def ends(self, paths: DataFrame, max_line_bytes: int) -> DataFrame:
+        read = partial(_read_ends, self.store, max_line_bytes + 1)
+        outputs = f"{_LISTING}, head binary, rest binary"
+        return expand(self._on_all_cores(paths, "file_path"), read, ["file_path"], outputs, batch_rows=64)
+
+    def _read(self, ranges: DataFrame, read: Callable, *details: str) -> DataFrame:
+        dealt = self._on_all_cores(ranges, "file_path", "_start").withColumn("_path", F.col("file_path"))
+        return expand(dealt, partial(read, self.store), ["_path", "_start", "_end", *details], _BLOCK, batch_rows=8)
 
     def _on_all_cores(self, work: DataFrame, *columns: str) -> DataFrame:
         """These are tiny rows that stand for much work, so their tasks must not be merged by size."""
         return work.repartition(self.spark.sparkContext.defaultParallelism, *columns)
 
 
-class HadoopTree(FileSet):
-    """The files at any depth under a root on any Hadoop file system, such as HDFS, FTP or SFTP.
+def _line_before(offset: str, max_line_bytes: int) -> str:
+    """SQL for the `file_bytes` between `offset` and the line feed before it, up to one more than the limit."""
+    reach = f"least({offset}, {max_line_bytes + 1})"
+    earlier = f"decode(substring(file_bytes, int({offset} - {reach}) + 1, int({reach})), '{BYTE_CHARSET}')"
+    return rf"encode(substring_index({earlier}, '\n', -1), '{BYTE_CHARSET}')"
 
-    Files are read whole, up to 2 GiB each. Like all Spark sources it skips empty, `.x` and `_x` files.
-    """
 
-    def __init__(self, spark: SparkSession, root: FileRoot):
-        self.spark = spark
-        self.root = root
-        self._options = root.options()
+def _ranges(wanted: DataFrame, size: int) -> DataFrame:
+    starts = wanted.selectExpr("*", f"explode(sequence(from_offset, to_offset - 1, {size})) AS _start")
+    return starts.selectExpr("*", f"least(_start + {size}, to_offset) AS _end")
 
-    def listing(self) -> DataFrame:
-        # No file is opened, so Spark's allowance of a few files per task would only waste tasks.
-        return self._load([self.root.address]).drop("file_bytes").coalesce(self.spark.sparkContext.defaultParallelism)
 
-    def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
-        paths = [self.root.address]
-        named = wanted.select("file_path").limit(_MAX_NAMED_FILES + 1).collect()
-        if 0 < len(named) <= _MAX_NAMED_FILES:
-            system, _ = _split_address(self.root.address)
-            paths = [system + row.file_path for row in named]
-        files = self._load(paths).where(name_matches(pattern)).drop("file_size")
-        return lookup(files, wanted, ["file_path"], "inner")
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, **self._options)
-        return reader.load([escape_glob(path) for path in paths]).selectExpr(
-            f"regexp_replace(path, '{_FILE_SYSTEM}', '') AS file_path",
-            "length AS file_size",
-            "modificationTime AS modified_at",
-            "content AS file_bytes",
-        )
+def _walk(store: FileStore, allowance: int, must_exist: bool, path: str) -> Iterator[Entry]:
+    """The files under `path`, and the folders that were left when the allowance ran out."""
+    top, folders = store.entry(path), deque()
+    if must_exist and not top:
+        raise FileNotFoundError(path)
+    entries = [top] if top else []
+    while True:
+        yield from (entry for entry in entries if entry.size is not None)
+        folders.extend(entry for entry in entries if entry.size is None)
+        if not folders or allowance <= 0:
+            break
+        entries = store.entries(folders.popleft().path)
+        allowance -= len(entries) + 1
+    yield from folders
 
 
-def open_tree(spark: SparkSession, root: FileRoot | str) -> FileSet:
-    """A `FolderTree` for a mounted folder, else a `HadoopTree`, which needs no native library."""
-    root = root if isinstance(root, FileRoot) else FileRoot(root)
-    system = _split_address(root.address)[0] or spark._jsc.hadoopConfiguration().get("fs.defaultFS")
-    return FolderTree(spark, root.address) if system.startswith("file:") else HadoopTree(spark, root)
+def _read_bytes(store: FileStore, path: str, start: int, end: int) -> Iterator[tuple]:
+    with suppress(FileNotFoundError):
+        yield _file_at(store, path).modified_at, start, store.read(path, start, end - start)
 
 
-def _split_address(address: str) -> tuple[str, str]:
-    """The scheme and server, if any, and the path."""
-    path = re.sub(_FILE_SYSTEM, "", address)
-    return address.removesuffix(path), path
+def _read_lines(
+    store: FileStore, path: str, start: int, end: int, floor: int, size: int, head: bytes, reach: int
+) -> Iterator[tuple]:
+    """The lines that end between `start` and `end`. The first may begin earlier, but not before `floor`."""
+    with suppress(FileNotFoundError):
+        file = _holder_of(store, path, head, size) if head else _file_at(store, path)
+        content = store.read(file.path, start, end - start)
+        if end < size:
+            content = content[: content.rfind(b"\n") + 1]
+        begun = _read_back(store, file.path, start, max(floor, start - reach)) if content else b""
+        yield file.modified_at, start - len(begun), begun + content
 
 
-def _walk(system: str, allowance: int, must_exist: bool, path: str) -> Iterator[tuple]:
-    """The files under `path`, and without a size the folders that were left when the allowance ran out."""
-    files, _ = FileSystem.from_uri(f"{system}/")
-    entries, folders = [files.get_file_info(path)], deque()
-    if must_exist and entries[0].type == FileType.NotFound:
-        raise FileNotFoundError(path)
-    while True:
-        yield from ((entry.path, entry.size, entry.mtime) for entry in entries if entry.is_file)
-        folders.extend(entry.path for entry in entries if entry.type == FileType.Directory)
-        if not folders or allowance <= 0:
+def _read_ends(store: FileStore, reach: int, path: str) -> Iterator[tuple]:
+    with suppress(FileNotFoundError):
+        file = _file_at(store, path)
+        head = store.read(path, 0, min(file.size, HEAD_BYTES))
+        yield *file, head, _read_back(store, path, file.size, max(0, file.size - reach))
+
+
+def _read_back(store: FileStore, path: str, end: int, limit: int) -> bytes:
+    """The bytes between `end` and the line feed before it, but none before `limit`."""
+    found, step = b"", 4096
+    while end > limit:
+        size = min(step, end - limit)
+        _, line_feed, part = store.read(path, end - size, size).rpartition(b"\n")
+        end, found, step = end - len(part), part + found, step * 8
+        if line_feed or not part:
             break
-        entries = files.get_file_info(FileSelector(folders.popleft(), allow_not_found=True))
-        allowance -= len(entries) + 1
-    yield from ((folder, None, None) for folder in folders)
+    return found
+
 
+def _file_at(store: FileStore, path: str) -> Entry:
+    if not (file := store.entry(path)) or file.size is None:
+        raise FileNotFoundError(path)
+    return file
 
-def _read_block(system: str, reach: int, path: str, floor: int, start: int, end: int, is_last: bool) -> Iterator[tuple]:
-    """The lines that end between `start` and `end`. The first may begin earlier, but not before `floor`.
 
-    A file that was removed since it was listed has none.
-    """
-    files, _ = FileSystem.from_uri(f"{system}/")
-    status = files.get_file_info(path)
-    if not status.is_file:
-        return
-    with files.open_input_file(path) as file:
-        content = file.read_at(end - start, start)
-        if not is_last:
-            content = content[: content.rfind(b"\n") + 1]
-        limit, step = max(floor, start - reach), 4096
-        while content and start > limit:
-            size = min(step, start - limit)
-            _, line_feed, head = file.read_at(size, start - size).rpartition(b"\n")
-            start, content, step = start - len(head), head + content, step * 8
-            if line_feed or not head:
-                break
-    yield status.mtime, start, content
+def _holder_of(store: FileStore, path: str, head: bytes, size: int) -> Entry:
+    """The file that has what was found at `path`: that one, or after a rotation a numbered file of its log."""
+
+    def candidates() -> Iterator[Entry | None]:
+        yield store.entry(path)
+        log = re.sub(ROTATION_NUMBER, "", path)
+        yield from (file for file in store.entries(os.path.dirname(path)) if re.sub(ROTATION_NUMBER, "", file.path) == log)
+
+    for file in candidates():
+        if file and (file.size or 0) >= size and store.read(file.path, 0, len(head)) == head:
+            return file
+    raise FileNotFoundError(path)

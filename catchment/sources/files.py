@@ -3,13 +3,13 @@
 import re
 from abc import abstractmethod
 from collections.abc import Iterator
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catchment.formats.archive import BROKEN_ARCHIVE, BrokenArchive, unpack
+from catchment.formats.archive import BROKEN_ARCHIVE, BrokenArchive, unpack_whole
 from catchment.formats.workbook import workbook_rows
 from catchment.formats.xml_nodes import MALFORMED_XML, children_of, record_rows
 from catchment.functions.cipher import secret_key
@@ -17,11 +17,11 @@ from catchment.functions.json_text import json_text
 from catchment.functions.text import is_blank
 from catchment.operators.chunks import CHUNK_BYTES, cut_chunks
 from catchment.operators.encodings import decode_text
-from catchment.operators.envelope import BLANK, MAX_RECORD_BYTES, reject
+from catchment.operators.envelope import BLANK, FIELDS, MAX_RECORD_BYTES, reject
 from catchment.operators.expand import expand
 from catchment.operators.joins import lookup
 from catchment.operators.lines import decrypt_lines, line_records, split_lines
-from catchment.operators.payloads import NODES, extract_xml_nodes, node_objects
+from catchment.operators.payloads import extract_xml_nodes, node_objects
 from catchment.sources.base import PullSource
 from catchment.sources.file_sets import FileSet, name_matches
 from catchment.storage.folders import reusable
@@ -37,16 +37,15 @@ def discover_files(
     max_file_bytes: int | None = None,
     max_files: int | None = None,
     modified_only: bool = False,
-    restart_shrunk: bool = False,
 ) -> DataFrame:
     """Decide for every listed file what the next pass does with it.
 
     Adds saved_offset and a status: 'ignored' (name), 'too_large', 'done', 'unchanged' (with
     `modified_only`: not modified since its save), 'selected', or 'deferred' once `max_files` files
-    with lower paths are selected. With `restart_shrunk`, a file shorter than its offset starts over.
+    with lower paths are selected.
     """
     saves = saved.selectExpr("resource_name AS file_path", "read_offset", "saved_at")
-    offset = "if(read_offset <= file_size, read_offset, 0)" if restart_shrunk else "ifnull(read_offset, 0)"
+    offset = "ifnull(read_offset, 0)"
     status = F.when(~name_matches(pattern), "ignored")
     if max_file_bytes:
         status = status.when(F.expr(f"file_size > {max_file_bytes}"), "too_large")
@@ -67,7 +66,10 @@ def discover_files(
 
 @dataclass(frozen=True)
 class FileSource(PullSource):
-    """The files that `discover_files` selects. The ledger holds each file's size when it was read."""
+    """The files that `discover_files` selects. The ledger holds each file's size when it was read.
+
+    With `max_files`, further passes take the paths after the last one, so busy files can't starve the others.
+    """
 
     files: FileSet
     _: KW_ONLY
@@ -75,22 +77,30 @@ class FileSource(PullSource):
     max_file_bytes: int | None = None
     max_files: int | None = None
     modified_only: bool = False
-    restart_shrunk: bool = False
+    after_path: str = ""
 
     def plan(self, saved: DataFrame) -> DataFrame:
         found = discover_files(
-            self.files.listing().where(name_matches(self.pattern)),
+            self.files.listing().where(name_matches(self.pattern) & (F.col("file_path") > self.after_path)),
             saved,
             self.pattern,
             max_file_bytes=self.max_file_bytes,
             max_files=self.max_files,
             modified_only=self.modified_only,
-            restart_shrunk=self.restart_shrunk,
         )
         return found.where("status = 'selected'").selectExpr(
             "file_path AS resource_name", "saved_offset AS from_offset", "file_size AS read_offset"
         )
 
+    def warnings(self, plan: DataFrame) -> list[str]:
+        return ["the folder is missing or holds no file"] if plan.isEmpty() and self.files.listing().isEmpty() else []
+
+    def remainder(self, plan: DataFrame) -> "FileSource | None":
+        if not self.max_files:
+            return None
+        taken, last_path = self._wanted(plan).agg(F.count("*"), F.max("file_path")).first()
+        return replace(self, after_path=last_path) if taken >= self.max_files else None
+
     def _wanted(self, plan: DataFrame) -> DataFrame:
         return plan.selectExpr("resource_name AS file_path", "from_offset", "read_offset AS to_offset")
 
@@ -99,21 +109,16 @@ class FileSource(PullSource):
 class LogLines(FileSource):
     """The lines after each file's saved offset, with file_path, start_offset and the range read.
 
-    An unterminated last line counts as a line. With `follow`, files are taken to be still growing:
-    that line waits instead, and is delivered whole by the pass that finds its line feed.
+    An unterminated last line counts as a line. Files that are still being written need `FollowedLogs`.
     """
 
-    follow: bool = False
     encoding: str = "UTF-8"
     max_record_bytes: int = MAX_RECORD_BYTES
 
-    def lines(self, plan: DataFrame) -> DataFrame:
-        """The planned lines as `line_bytes`, before any check or decoding."""
-        blocks = self.files.line_blocks(self._wanted(plan), self.pattern, self.max_record_bytes, self.follow)
-        return split_lines(blocks.withColumnRenamed("modified_at", "received_at"), not self.follow)
-
     def read(self, plan: DataFrame) -> DataFrame:
-        return line_records(self.lines(plan), self.max_record_bytes, self.encoding)
+        blocks = self.files.line_blocks(self._wanted(plan), self.pattern, self.max_record_bytes, rewind=False)
+        lines = split_lines(blocks.withColumnRenamed("modified_at", "received_at"))
+        return line_records(lines, self.max_record_bytes, self.encoding)
 
 
 class WholeFiles(FileSource):
@@ -187,9 +192,9 @@ class BinaryChunks(FileSource):
     pattern: str = r"\.bin\z"
 
     def read(self, plan: DataFrame) -> DataFrame:
-        contents = self.files.contents(self._wanted(plan), self.pattern)
-        planned = contents.withColumn("file_bytes", F.expr("substring(file_bytes, 1, int(to_offset))"))
-        return cut_chunks(planned, self.chunk_bytes).select(F.struct("*").alias("message"))
+        blocks = self.files.byte_blocks(self._wanted(plan), self.pattern, max(1, self.chunk_bytes))
+        chunks = cut_chunks(blocks.withColumnRenamed("to_offset", "file_size"), self.chunk_bytes)
+        return chunks.select(F.struct("*").alias("message"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -209,52 +214,36 @@ class ArchiveMembers(FileSource):
     def plan(self, saved: DataFrame) -> DataFrame:
         finished = saved.where("endswith(resource_name, '/')")
         archives = super().plan(finished.withColumn("resource_name", F.rtrim("resource_name", F.lit("/"))))
-        contents = self.files.contents(self._wanted(reusable(archives)), self.pattern)
-        listed = expand(
-            contents.select("file_path", "file_bytes"),
-            partial(_member_sizes, self.member_pattern),
-            ["file_bytes"],
-            "member_name string, read_offset bigint",
-        )
-        taken = saved.where("NOT endswith(resource_name, '/')").select("resource_name")
-        return lookup(_with_member_resource(listed), taken, ["resource_name"], "left_anti")
+        return archives.withColumn("resource_name", F.concat("resource_name", F.lit("/")))
 
     def read(self, plan: DataFrame) -> DataFrame:
-        archives = plan.where("endswith(resource_name, '/')")
-        wanted = self._wanted(archives.withColumn("resource_name", F.rtrim("resource_name", F.lit("/"))))
-        contents = self.files.contents(wanted, self.pattern)
+        contents = self.files.contents(self._wanted(plan), self.pattern)
         members = expand(
             contents.selectExpr("file_path", "modified_at AS received_at", "file_bytes"),
             partial(_member_contents, self.member_pattern, self.xml_pattern, self.xml_parent),
             ["file_bytes"],
-            f"member_name string, member_size bigint, is_xml boolean, content binary, nodes {NODES}, error string",
+            f"member_name string, member_size bigint, is_xml boolean, content binary, fields {FIELDS}, error string",
             batch_rows=256,
         )
-        new = lookup(_with_member_resource(members), plan.select("resource_name"), ["resource_name"], "left_semi")
-        records = reject(decode_text(new, "content", self.encoding), is_blank("message"), BLANK)
-        records = reject(records, F.expr("is_xml AND nodes IS NULL"), MALFORMED_XML)
-        message = F.ifnull(json_text(node_objects("nodes")), "message")
-        return records.withColumn("message", message).drop("nodes", "resource_name")
-
-
-def _with_member_resource(members: DataFrame) -> DataFrame:
-    return members.withColumn("resource_name", F.expr("concat(file_path, '/', member_name)"))
+        records = reject(decode_text(members, "content", self.encoding), is_blank("message"), BLANK)
+        records = reject(records, F.expr("is_xml AND fields IS NULL"), MALFORMED_XML)
+        name = "concat(file_path, '/', ifnull(member_name, concat('/broken at ', member_size)))"
+        mark = F.expr(f"struct({name} AS resource_name, member_size AS read_offset)")
+        return records.withColumns({"message": F.expr("if(fields IS NULL, message, NULL)"), "ledger_mark": mark})
 
+    def finish(self, records: DataFrame) -> DataFrame:
+        message = F.ifnull(json_text(node_objects("fields")), "message")
+        return records.withColumn("message", message).withColumnRenamed("fields", "_fields")
 
-def _member_sizes(member_pattern: str, archive: bytes) -> list[tuple]:
-    """The nameless member stands for the archive itself. A broken archive has no other."""
-    try:
-        members = [(name, len(content)) for name, content in unpack(archive, member_pattern)]
-    except BrokenArchive:
-        members = []
-    return [("", len(archive)), *members]
+    def _wanted(self, plan: DataFrame) -> DataFrame:
+        return super()._wanted(plan.withColumn("resource_name", F.rtrim("resource_name", F.lit("/"))))
 
 
 def _member_contents(member_pattern: str, xml_pattern: str, xml_parent: str | None, archive: bytes) -> Iterator[tuple]:
-    """Members that come out before an archive turns out broken are not in the plan, which drops them."""
+    """A broken archive gives one nameless member."""
     try:
-        for name, content in unpack(archive, member_pattern):
+        for name, content in unpack_whole(archive, member_pattern):
             is_xml = bool(re.search(xml_pattern, name))
             yield name, len(content), is_xml, content, children_of(content, xml_parent) if is_xml else None, None
     except BrokenArchive:
-        yield "", len(archive), False, None, None, BROKEN_ARCHIVE
+        yield None, len(archive), False, None, None, BROKEN_ARCHIVE

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catchment.session import literal_table
 from catchment.storage.folders import Folder
 
 _CELLS = "array<struct<col_name: string, col_value: string, is_key: boolean, updated: boolean>>"
@@ -53,6 +54,8 @@ SCHEMAS = {
         "eqpt_device_type string"
     ),
     "job_configs": "job_name string, config_json string",
+    "pull_configs": "job_name string, config_json string",
+    "file_snapshots": "file_path string, pass_no int, modified_at timestamp, file_bytes binary",
 }
 
 # A stream works off a backlog in batches of about this many stored bytes.
@@ -71,28 +74,28 @@ class Landing:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
-    def is_one_file(self, name: str) -> bool:
-        return (Folder(self.spark, self.data_dir) / f"{name}.parquet").is_file()
-
     def loads(self, name: str, job_folder: Folder) -> Iterator[tuple[DataFrame, str]]:
         """The files of a table that a batch job has not finished yet, each time as rows and a name for them.
 
         A load is finished when the loop goes on. One that was interrupted comes again first, with the
         same files and name. Unlike a stream's batches, loads are plain scans that filters are pushed into.
         """
-        notes, taken = job_folder / f"loads/{name}", set()
-        finished = set((notes / "finished").names())
-        for load in notes.names("[0-9]*"):
-            files = notes.get(load).decode().splitlines()
-            taken.update(files)
-            if load not in finished:
-                yield self._files_of(name, files), load
+        notes = job_folder / f"loads/{name}"
+        earlier = notes.names("[0-9]*")[-1:]
+        for load in earlier:
+            if not (notes / f"finished/{load}").exists():
+                yield self._files_of(name, notes.get(load).decode().splitlines()), load
                 (notes / f"finished/{load}").create()
         table = self.read(name)
-        if files := sorted(set(table.inputFiles()) - taken):
+        files = table.inputFiles()
+        if earlier:
+            taken = self.spark.read.text(f"{escape_glob(notes.path)}/[0-9]*")
+            present = literal_table(self.spark, zip(files), "value string")
+            files = present.join(taken, "value", "left_anti").toArrow()["value"].to_pylist()
+        if files:
             load = f"{time.time_ns()}.{uuid4().hex}"
             notes.put(load, "\n".join(files).encode())
-            yield self._files_of(name, files) if taken else table, load
+            yield self._files_of(name, files) if earlier else table, load
             (notes / f"finished/{load}").create()
 
     def _files_of(self, name: str, addresses: list[str]) -> DataFrame:

@@ -4,28 +4,32 @@ They read `entries` in the shape of the table `store_entries`, which a store's o
 export provides, and decide what is new.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catchment.errors import SettingError
 from catchment.functions.columns import evaluated_once, quoted
 from catchment.functions.json_text import JSON_OPTIONS, json_text, parse_json_object
 from catchment.functions.text import glob_to_regex
 from catchment.functions.times import parse_utc_text
-from catchment.operators.coercion import flatten_documents
+from catchment.operators.coercion import flat_columns
+from catchment.operators.documents import document_text, split_documents
 from catchment.operators.envelope import reject
 from catchment.operators.joins import lookup
-from catchment.operators.payloads import type_documents
 from catchment.operators.slices import slice_by_time
 from catchment.sources.base import PullSource
-from catchment.sources.tables import counted_plan, keyed_plan, numbered_planned_rows, planned_rows
+from catchment.sources.marks import marked_plan, marked_rows
+from catchment.sources.tables import numbered_planned_rows, planned_rows
+from catchment.storage.ledger import counted_plan
 
 KEY_TYPES = ("string", "list", "set", "hash", "zset")
 UNKNOWN_TYPE = "unknown_type"
+NO_OFFSET_KEY = "no_offset_key"
 
 # Microseconds per unit for the kinds of time field that are epoch numbers.
 _EPOCH_UNITS = {"epoch_seconds": 1_000_000, "epoch_millis": 1_000}
@@ -33,27 +37,38 @@ TIME_KINDS = ("date", *_EPOCH_UNITS)
 
 
 def document_entries(documents: DataFrame, container: str, key: str) -> DataFrame:
-    """Typed documents, as a store's Spark connector reads them, in the shape of `store_entries`."""
-    flat = flatten_documents(documents.withColumn("_entry_key", F.col(key).cast("string")))
-    return flat.select(
-        F.col("_entry_key").alias("entry_key"),
+    """Typed documents, as a store's Spark connector reads them, in the shape of `store_entries`.
+
+    The typed fields also stay in `document`, so that filters on them reach the store.
+    """
+    return documents.select(
+        F.col(key).cast("string").alias("entry_key"),
         F.lit(container).alias("container"),
         F.lit("document").alias("entry_type"),
-        json_text(F.struct(*map(quoted, documents.columns))).alias("text_value"),
+        json_text(F.struct(*flat_columns(documents))).alias("text_value"),
+        F.struct(*map(quoted, documents.columns)).alias("document"),
     )
 
 
 @dataclass(frozen=True)
 class StoreSource(PullSource):
-    """The entries of some containers (collections, indexes, tables or key spaces), or with None of all."""
+    """The entries of some containers (collections, indexes, tables or key spaces), or with None of all.
+
+    `entries` may be a function of the containers' names, which is then asked anew in every pass.
+    """
 
-    entries: DataFrame
+    entries: DataFrame | Callable[[list[str]], DataFrame]
     containers: Iterable[str] | None
 
+    def warnings(self, plan: DataFrame) -> list[str]:
+        missing = [name for name in self.containers or () if self._of([name]).isEmpty()]
+        return [f"the container {name} is missing or empty" for name in missing]
+
+    def _of(self, names: list[str]) -> DataFrame:
+        return self.entries(names) if callable(self.entries) else self.entries.where(F.col("container").isin(names))
+
     def _entries(self, *columns: str) -> DataFrame:
-        if self.containers is None:
-            return self.entries.selectExpr(*columns)
-        return self.entries.where(F.col("container").isin(list(self.containers))).selectExpr(*columns)
+        return (self.entries if self.containers is None else self._of(list(self.containers))).selectExpr(*columns)
 
     def _documents(self) -> DataFrame:
         return self._entries("container", "entry_key", "text_value AS message")
@@ -61,14 +76,17 @@ class StoreSource(PullSource):
 
 @dataclass(frozen=True)
 class NewDocuments(StoreSource):
-    """A collection's documents beyond the saved count, in key order, with typed top-level fields."""
+    """A collection's documents beyond the saved count, in key order, each as a flat JSON object."""
 
     def plan(self, saved: DataFrame) -> DataFrame:
         return counted_plan(self._documents(), "container", saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
         new = planned_rows(self._documents(), "container", ["entry_key"], plan)
-        return type_documents(new, "message")
+        return split_documents(new, "message")
+
+    def finish(self, records: DataFrame) -> DataFrame:
+        return _with_message(records, document_text(F.col("fields"), flat=True))
 
 
 @dataclass(frozen=True)
@@ -92,31 +110,58 @@ class IndexTimeRange(StoreSource):
         return hits.withColumnsRenamed({"row_no": "hit_no", "row_total": "range_total"})
 
     def _hits(self) -> DataFrame:
-        if self.time_kind == "date":
-            time = parse_utc_text(_document_field(self.time_field, "string"))
+        entries = self._entries("*").withColumnRenamed("text_value", "message")
+        if "document" in entries.columns and self.time_field in entries.schema["document"].dataType.names:
+            value, shape = F.col("document")[self.time_field], entries.schema["document"].dataType[self.time_field]
+            entries, time = self._asked_of_store(entries, value, shape.dataType)
         else:
-            unit = F.lit(_EPOCH_UNITS[self.time_kind])
-            time = F.timestamp_micros(F.try_multiply(_document_field(self.time_field, "bigint"), unit))
-        timed = self._documents().withColumn("doc_time", evaluated_once(time))
+            time = self._time_of(_document_field(self.time_field, "string" if self.time_kind == "date" else "bigint"))
+        timed = entries.select("container", "entry_key", "message", evaluated_once(time).alias("doc_time"))
         return slice_by_time(timed, "doc_time", self.start, self.end)
 
+    def _asked_of_store(self, entries: DataFrame, value: Column, shape: T.DataType) -> tuple[DataFrame, Column]:
+        """The range as comparisons with the field in its own type, which connectors pass on, and the field's time."""
+        is_instant = isinstance(shape, T.TimestampType)
+
+        def bound(moment: datetime) -> Column:
+            if is_instant:
+                return F.lit(moment)
+            if isinstance(shape, T.NumericType) and self.time_kind != "date":
+                return F.lit(int(moment.timestamp() * 1_000_000) // _EPOCH_UNITS[self.time_kind])
+            return F.lit(f"{moment.astimezone(UTC):%Y-%m-%d %H:%M:%S}").try_cast(shape)
+
+        if self.start is not None:
+            entries = entries.where(value >= bound(self.start))
+        if self.end is not None:
+            entries = entries.where(value <= bound(self.end))
+        if isinstance(shape, (T.DateType, T.TimestampNTZType)):
+            return entries, F.concat(value.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
+        return entries, value if is_instant else self._time_of(value)
+
+    def _time_of(self, value: Column) -> Column:
+        if self.time_kind == "date":
+            return parse_utc_text(value)
+        return F.timestamp_micros(F.try_multiply(value.try_cast("bigint"), F.lit(_EPOCH_UNITS[self.time_kind])))
+
 
 @dataclass(frozen=True)
 class IndexAfterKey(StoreSource):
-    """An index's documents whose rising integer field `offset_key` is above the highest one delivered."""
+    """An index's new documents by the integer field `offset_key`, which never falls but may repeat.
+
+    Documents without it are rejected, each once.
+    """
 
     offset_key: str
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        return keyed_plan(self._keyed().groupBy("container").agg(F.count("doc_key"), F.max("doc_key")), saved)
+        return marked_plan(self._marked(), saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
-        ranges = plan.selectExpr("resource_name AS container", "from_key", "last_key")
-        documents = lookup(self._keyed(), ranges, ["container"], "inner")
-        return documents.where("ifnull(doc_key > from_key, true) AND doc_key <= last_key").drop("from_key", "last_key")
+        return reject(marked_rows(self._marked(), plan), F.isnull("doc_key"), NO_OFFSET_KEY)
 
-    def _keyed(self) -> DataFrame:
-        return self._documents().withColumn("doc_key", evaluated_once(_document_field(self.offset_key, "bigint")))
+    def _marked(self) -> DataFrame:
+        keyed = self._documents().withColumn("doc_key", evaluated_once(_document_field(self.offset_key, "bigint")))
+        return keyed.selectExpr("*", "container AS _resource", "doc_key AS _mark", "entry_key AS _identity")
 
 
 @dataclass(frozen=True)
@@ -160,17 +205,21 @@ class UnseenRows(StoreSource):
         return lookup(keys, saved.select("resource_name"), ["resource_name"], "left_anti")
 
     def read(self, plan: DataFrame) -> DataFrame:
-        cells = "transform(ifnull(members, array()), m -> concat(ifnull(m.field_name, ''), '=', ifnull(m.item, '')))"
-        rows = _planned_keys(self._entries("entry_key", "members"), plan)
-        return rows.selectExpr("entry_key", f"map(entry_key, sort_array({cells})) AS message")
+        cell = "(ifnull(m.field_name, '') AS name, ifnull(m.item, '') AS value)"
+        rows = _planned_keys(self._entries("container", "entry_key", "members"), plan)
+        return rows.selectExpr("container", "entry_key", f"transform(ifnull(members, array()), m -> {cell}) AS fields")
+
+    def finish(self, records: DataFrame) -> DataFrame:
+        cells = "sort_array(transform(fields, cell -> concat(cell.name, '=', cell.value)))"
+        return _with_message(records, F.expr(f"map(entry_key, {cells})"))
 
 
 @dataclass(frozen=True)
 class KeyValues(StoreSource):
     """Each key that matches a glob, once, as {key: value} with the value in the shape of its type.
 
-    Records also carry the value as the parallel lists `fields`, `items` and `scores`. Keys of another
-    type than `KEY_TYPES` are rejected and saved with offset 0, so they count as not taken.
+    Its items are the record's fields, each with any `score`, and outside a hash named after the key. Keys of
+    another type than `KEY_TYPES` are rejected and saved with offset 0, so they count as not taken.
     """
 
     pattern: str = "*"
@@ -182,24 +231,19 @@ class KeyValues(StoreSource):
         return lookup(keys, saved.where("read_offset > 0").select("resource_name"), ["resource_name"], "left_anti")
 
     def read(self, plan: DataFrame) -> DataFrame:
-        keys = _planned_keys(self._matching(), plan).selectExpr(
-            "*",
-            "if(entry_type = 'hash', sort_array(transform(members, m -> (m.field_name, m.item))), NULL) AS pairs",
-            "if(entry_type = 'zset', sort_array(transform(members, m -> (m.score, m.item))), NULL) AS ranked",
-        )
-        items = """CASE entry_type WHEN 'string' THEN array(text_value) WHEN 'hash' THEN pairs.item
-            WHEN 'set' THEN sort_array(array_distinct(members.item)) WHEN 'zset' THEN ranked.item
-            ELSE members.item END"""
-        shaped = keys.selectExpr("*", "pairs.field_name AS fields", f"{items} AS items", "ranked.score AS scores")
-        records = shaped.select("entry_key", "entry_type", "fields", "items", "scores", _key_message().alias("message"))
+        records = _planned_keys(self._matching(), plan).select("container", "entry_key", "entry_type", _key_items())
         return reject(records, F.expr(f"entry_type NOT IN {KEY_TYPES}"), UNKNOWN_TYPE)
 
+    def finish(self, records: DataFrame) -> DataFrame:
+        return _with_message(records, _key_message())
+
     def warnings(self, plan: DataFrame) -> list[str]:
         unknown = plan.where("read_offset = 0").count()
-        return [f"{unknown} keys have an unknown type and are listed in the quarantine"] if unknown else []
+        found = [f"{unknown} keys have an unknown type and are listed in the quarantine"] if unknown else []
+        return super().warnings(plan) + found
 
     def _matching(self) -> DataFrame:
-        keys = self._entries("entry_key", "entry_type", "text_value", "ifnull(members, array()) AS members")
+        keys = self._entries("container", "entry_key", "entry_type", "text_value", "ifnull(members, array()) AS members")
         return keys.where(F.rlike("entry_key", F.lit(glob_to_regex(self.pattern))))
 
 
@@ -207,16 +251,35 @@ def _planned_keys(entries: DataFrame, plan: DataFrame) -> DataFrame:
     return lookup(entries, plan.selectExpr("resource_name AS entry_key"), ["entry_key"], "left_semi")
 
 
+def _with_message(records: DataFrame, message: Column) -> DataFrame:
+    return records.withColumn("message", message).withColumnRenamed("fields", "_fields")
+
+
+def _key_items() -> Column:
+    """A key's value as `fields`, in the order of its type. `member` is a hash field's own name, which may be null."""
+
+    def item(value: str, score: str = "NULL", member: str = "NULL", name: str = "entry_key") -> str:
+        return f"({name} AS name, {value} AS value, double({score}) AS score, string({member}) AS member)"
+
+    pairs, ranked = (f"sort_array(transform(members, m -> (m.{first}, m.item)))" for first in ("field_name", "score"))
+    named = item("m.item", member="m.field_name", name="ifnull(m.field_name, '')")
+    return F.expr(f"""CASE entry_type WHEN 'string' THEN array({item("text_value")})
+        WHEN 'hash' THEN transform({pairs}, m -> {named})
+        WHEN 'set' THEN transform(sort_array(array_distinct(members.item)), text -> {item("text")})
+        WHEN 'zset' THEN transform({ranked}, m -> {item("m.item", "m.score")})
+        ELSE transform(members, m -> {item("m.item")}) END AS fields""")
+
+
 def _key_message() -> Column:
     def keyed(value: str) -> Column:
         return F.to_json(F.expr(f"map(entry_key, {value})"), JSON_OPTIONS)
 
-    # An object has each name once; the pairs are sorted, so equal names are neighbours.
-    named = "filter(pairs, (p, i) -> p.field_name IS NOT NULL AND NOT p.field_name <=> get(pairs, i + 1).field_name)"
+    # An object has each name once; the fields are sorted, so equal names are neighbours.
+    named = "filter(fields, (f, i) -> f.member IS NOT NULL AND NOT f.member <=> get(fields, i + 1).member)"
     kind = F.col("entry_type")
     return (
-        F.when(kind == "string", keyed("text_value"))
-        .when(kind == "hash", keyed(f"map_from_entries({named})"))
-        .when(kind == "zset", keyed("ranked"))
-        .otherwise(keyed("items"))
+        F.when(kind == "string", keyed("get(fields, 0).value"))
+        .when(kind == "hash", keyed(f"map_from_entries(transform({named}, f -> (f.member, f.value)))"))
+        .when(kind == "zset", keyed("transform(fields, f -> (f.score, f.value AS item))"))
+        .otherwise(keyed("fields.value"))
     )

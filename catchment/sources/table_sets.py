@@ -2,9 +2,11 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
+from numbers import Number
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +32,13 @@ class TableSet(ABC):
     def names(self) -> list[str]:
         """The names of all tables."""
 
+    def __iter__(self) -> Iterator[str]:
+        """The names as of now, so that a source which is given the set in place of names finds new tables."""
+        return iter(self.names())
+
     @abstractmethod
     def rows(self, names: Sequence[str], key: str | None = None) -> list[DataFrame]:
-        """All rows of those named tables that exist. `key` is an integer column that they share."""
+        """All rows of those named tables that exist. `key` is a column that they share, best a number or time."""
 
     def keys(self, names: Sequence[str], key: str) -> DataFrame:
         """tbl_name and `key` of all rows of the named tables."""
@@ -144,13 +150,14 @@ class DatabaseTables(TableSet):
         if ends:
             query = f"SELECT * FROM ({query}) t WHERE {_within(column, ends)}"
         low, high = self._load(f"SELECT MIN({column}) AS low_key, MAX({column}) AS high_key FROM ({query}) t").first()
-        if low is None:
+        if not isinstance(low, (Number, date)):
             return self._load(query)
+        bound = str if isinstance(low, date) else int
         return self._load(
             query,
             partitionColumn=key,
-            lowerBound=int(low),
-            upperBound=int(high),
+            lowerBound=bound(low),
+            upperBound=bound(high),
             numPartitions=self.database.connections,
         )
 

@@ -1,13 +1,15 @@
 """Incremental table sources: the rows added since the last pass, by row count or by key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catchment.functions.columns import quoted
+from catchment.functions.json_text import JSON_OPTIONS
 from catchment.functions.values import as_text
 from catchment.operators.coercion import HintType, apply_hints
 from catchment.operators.encodings import normalise_encoding
@@ -15,9 +17,9 @@ from catchment.operators.joins import lookup
 from catchment.operators.ordered import OrderedGroups
 from catchment.session import literal_table
 from catchment.sources.base import PullSource
+from catchment.sources.marks import marked_plan, marked_rows, planned_resources
 from catchment.sources.table_sets import TableSet
-from catchment.storage.folders import reusable
-from catchment.storage.ledger import with_saved_offset
+from catchment.storage.ledger import keyed_plan, with_saved_offset
 
 # A query template may number its rows in a column of this name, which is then not delivered as data.
 ROW_NUMBER_COLUMN = "INCREMENTAL"
@@ -76,7 +78,7 @@ class TableSource(PullSource):
             if len(stacks) > 1:
                 texts = [as_text(F.col(quoted(name)), rows.schema[name].dataType) for name in cells]
                 message = F.map_from_arrays(F.lit(cells), F.array(*texts))
-            identity = [F.col(quoted(key)).cast("bigint") for key in keys]
+            identity = [F.col(quoted(key)).cast("bigint").alias(name) for key in keys for name in (key, "_key")]
             return rows.select("tbl_name", *identity, message.alias("message"))
 
         return reduce(DataFrame.union, map(records_of, stacks))
@@ -104,12 +106,21 @@ class RowsAfterKey(TableSource):
 class RowsAfterCount(RowsAfterKey):
     """The rows beyond the saved number of rows, in the order of the unique integer `key`.
 
-    Only the keys are numbered, to find the one at the saved position. The rows themselves are then
-    read as a key range, without a shuffle.
+    Given only a count, the keys are numbered to find the one at that position. The pass then saves its
+    last key as well, and later passes go on from there. Rows are read as a key range, without a shuffle.
     """
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        keys = self.tables.keys(list(self.names), self.key).withColumnRenamed("tbl_name", "resource_name")
+        names = list(self.names)
+        own = saved.where(F.col("resource_name").isin(names) & (F.col("memo") == self.key))
+        resumed = [row.resource_name for row in own.select("resource_name").collect()]
+        plan = self._from_counts([name for name in names if name not in resumed], saved)
+        if resumed:
+            plan = plan.unionByName(keyed_plan(self.tables.extents(resumed, self.key), own), allowMissingColumns=True)
+        return plan.withColumn("memo", F.lit(self.key))
+
+    def _from_counts(self, names: list[str], saved: DataFrame) -> DataFrame:
+        keys = self.tables.keys(names, self.key).withColumnRenamed("tbl_name", "resource_name")
         return (
             OrderedGroups(with_saved_offset(keys, saved, "resource_name"), ["resource_name"], ["key"])
             .numbered("row_no", F.col("saved_offset"))
@@ -125,44 +136,42 @@ class RowsAfterCount(RowsAfterKey):
 
 @dataclass(frozen=True)
 class KeylessRows(TableSource):
-    """The rows beyond the saved number of rows, for tables without an integer key.
+    """The new rows of tables without a unique key, repeated rows included.
 
-    Rows are ordered by `order` and then by all columns. New rows must sort after the old ones.
+    If the first column of `order` is an integer or a time, it must not fall as rows are added, and the
+    ledger only counts the rows that have its highest value or none. Otherwise it counts every distinct row.
     """
 
     order: Sequence[str] = ()
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        names = [rows.select("tbl_name") for rows in self.tables.rows(list(self.names))]
-        return counted_plan(reduce(DataFrame.union, names), "tbl_name", saved)
+        marks = [rows.select("_resource", "_mark", "_identity") for rows in self._marked()]
+        return marked_plan(reduce(DataFrame.union, marks), saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
-        return self._as_records([self._new_rows(rows, plan) for rows in self.tables.rows(list(self.names))])
-
-    def _new_rows(self, rows: DataFrame, plan: DataFrame) -> DataFrame:
-        order = [*self.order, *(name for name in rows.columns if name not in (*self.order, "tbl_name"))]
-        # Equal rows are told apart by an arbitrary number, which is stored so that it cannot change.
-        copies = reusable(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        # A first pass takes the tables whole, which needs no order.
-        whole = copies.groupBy("tbl_name").agg(F.lit(0), F.count("*"))
-        if whole.subtract(plan.select("resource_name", "from_offset", "read_offset")).isEmpty():
-            return copies.drop("_copy")
-        return planned_rows(copies, "tbl_name", [*order, "_copy"], plan).drop("_copy")
-
-
-def keyed_plan(extents: DataFrame, saved: DataFrame) -> DataFrame:
-    """A plan from each resource's last saved key to its highest. `extents` holds name, rows and that key."""
-    starts = saved.selectExpr("resource_name", "last_key AS from_key")
-    plan = lookup(extents.toDF("resource_name", "read_offset", "top_key"), starts, ["resource_name"])
-    return plan.withColumn("last_key", F.greatest("top_key", "from_key"))
-
-
-def counted_plan(rows: DataFrame, resource: str, saved: DataFrame) -> DataFrame:
-    """A plan from each resource's saved offset to its number of rows. Offsets never move back."""
-    counts = rows.groupBy(F.col(resource).alias("resource_name")).count()
-    return with_saved_offset(counts, saved, "resource_name").selectExpr(
-        "resource_name", "saved_offset AS from_offset", "greatest(count, saved_offset) AS read_offset"
-    )
+        return self._as_records([marked_rows(rows, plan) for rows in self._marked()])
+
+    def _planned(self, plan: DataFrame) -> dict:
+        return super()._planned(planned_resources(plan))
+
+    def _marked(self) -> Iterator[DataFrame]:
+        for rows in self.tables.rows(list(self.names), next(iter(self.order), None)):
+            identity = F.md5(F.to_json(F.struct(*map(quoted, rows.columns)), JSON_OPTIONS))
+            yield rows.withColumns({"_resource": F.col("tbl_name"), "_mark": self._mark(rows), "_identity": identity})
+
+    def _mark(self, rows: DataFrame) -> Column:
+        for name in self.order[:1]:
+            value = F.col(quoted(name))
+            match rows.schema[name].dataType:
+                case T.IntegralType() | T.DecimalType(scale=0):
+                    return value.try_cast("bigint")
+                case T.DateType():
+                    return F.unix_date(value).cast("bigint")
+                case T.TimestampType():
+                    return F.unix_micros(value)
+                case T.TimestampNTZType():
+                    return F.unix_micros(F.concat(value.cast("string"), F.lit("Z")).try_cast("timestamp"))
+        return F.lit(None).cast("bigint")
 
 
 def planned_rows(rows: DataFrame, resource: str, order: Sequence[str], plan: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """Topic sources: broker deliveries with each message once, from the consumer's saved offsets."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
-from catchment.operators.copies import drop_copies
 from catchment.operators.encodings import decode_text
 from catchment.operators.joins import lookup
-from catchment.session import cached
-from catchment.sources.base import Feed
+from catchment.session import in_parallel
+from catchment.sources.base import DistinctFeed
 from catchment.sources.connections import Brokers
 from catchment.storage.folders import Folder
 from catchment.storage.ledger import Ledger, with_saved_offset
+from catchment.storage.seen import SeenNumbers
 
 MESSAGE_KEY = ["topic", "partition_no", "msg_offset"]
 
@@ -49,10 +49,19 @@ def pulsar_messages(spark: SparkSession, url: str, topics: Sequence[str], start:
     return deliveries.selectExpr("__topic AS topic", "__publishTime AS produced_at", "binary(value) AS payload")
 
 
+def of_topics(deliveries: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """The deliveries of `topics`, or without any of all topics."""
+    return deliveries.where(F.col("topic").isin(list(topics))) if topics else deliveries
+
+
 def distinct_messages(deliveries: DataFrame, topics: Sequence[str] = ()) -> DataFrame:
-    """The messages of `topics`, or of all topics, with redelivered copies counted once."""
-    chosen = deliveries.where(F.col("topic").isin(list(topics))) if topics else deliveries
-    return drop_copies(chosen, MESSAGE_KEY)
+    """The stored messages `of_topics`, with redelivered copies counted once."""
+    return of_topics(deliveries, topics).dropDuplicates(MESSAGE_KEY)
+
+
+def seen_messages(job_folder: Folder) -> SeenNumbers:
+    """Where a `DistinctFeed` of deliveries keeps the offsets that it has taken of each partition."""
+    return SeenNumbers(job_folder / "seen", "topic string, partition_no int, msg_offset bigint")
 
 
 def message_records(messages: DataFrame, encoding: str | None = "UTF-8") -> DataFrame:
@@ -75,22 +84,20 @@ def starting_offsets(folder: Folder, saved: DataFrame, present: DataFrame, start
     return folder.spark.read.schema(offsets.schema).parquet(folder.write_once("starts", offsets.write.parquet).path)
 
 
-class TopicConsumer(Feed):
+class TopicConsumer(DistinctFeed):
     """Text records from `starts` onwards. After each delivery the next offsets are saved to `ledger`."""
 
-    def __init__(self, deliveries: DataFrame, starts: DataFrame, ledger: Ledger, job: str):
+    def __init__(self, deliveries: DataFrame, starts: DataFrame, seen: SeenNumbers, ledger: Ledger, job: str):
         placed = with_saved_offset(deliveries.withColumn("_partition", partition_name()), starts, "_partition")
         unread = placed.where("msg_offset >= saved_offset").drop("_partition", "saved_offset")
-        super().__init__(distinct_messages(unread))
+        super().__init__(unread, seen, message_records)
         self.ledger = ledger
         self.job = job
 
-    @contextmanager
-    def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:
-        with cached(batch) as messages:
-            yield message_records(messages)
-            ends = with_saved_offset(_next_offsets(messages), self.ledger.latest(self.job), "resource_name")
-            self.ledger.save(self.job, ends.where("read_offset > saved_offset"), delivery)
+    def _save_progress(self, arrived: DataFrame, delivery: str) -> None:
+        ends = with_saved_offset(_next_offsets(arrived), self.ledger.latest(self.job), "resource_name")
+        save = partial(self.ledger.save, self.job, ends.where("read_offset > saved_offset"), delivery)
+        in_parallel(arrived.sparkSession, [save, partial(self.seen.add, arrived, delivery)])
 
 
 def _next_offsets(messages: DataFrame) -> DataFrame:

@@ -53,21 +53,31 @@ class Folder:
         """The full URI, which means the same on every machine."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The path with the scheme and server of its file system, not escaped."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
-    def is_file(self) -> bool:
-        return self._file_system.getFileStatus(self._location).isFile()
-
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob. None if the folder does not exist."""
-        depth = pattern.count("/") + 1
-        found = self._file_system.globStatus((self / pattern)._location) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        depth, java = pattern.count("/") + 1, self.spark._jvm
+        if not (found := self._file_system.globStatus((self / pattern)._location)):
+            return []
+        # Joined in the JVM, because every single path would cost several calls into it.
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+
+    def size(self, pattern: str) -> int:
+        """The bytes of the few files that match a glob."""
+        return sum(status.getLen() for status in self._file_system.globStatus((self / pattern)._location) or [])
 
     def move_to(self, target: "Folder") -> None:
         self._file_system.mkdirs(target._location.getParent())

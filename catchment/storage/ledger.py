@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.operators.joins import lookup
@@ -14,39 +14,59 @@ from catchment.storage.folders import Folder
 from catchment.storage.state_table import StateTable
 
 # What a pass is to read of a resource: from where (offset or key, excluded) up to where (included).
+# A `memo` is whatever else the source wants back with its saves, and a `note` serves this pass alone.
 PLAN_COLUMNS = {
     "resource_name": "string",
     "from_offset": "bigint",
     "read_offset": "bigint",
     "from_key": "bigint",
     "last_key": "bigint",
+    "memo": "string",
+    "note": "string",
 }
 _PLAN_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in PLAN_COLUMNS.items())
 _SAVE_SCHEMA = f"job_name string, commit_id bigint, saved_at timestamp, {_PLAN_SCHEMA}"
 _PASS_NAMES = "[0-9a-f]*"
-_SAVED_VALUES = ("read_offset", "last_key", "saved_at")
+_SAVED_VALUES = ("read_offset", "last_key", "saved_at", "memo")
 
 
 def latest_saves(saves: DataFrame, job: str) -> DataFrame:
-    """One job's newest save per resource: resource_name, read_offset, last_key, saved_at."""
-    newest = [F.max_by(name, "commit_id").alias(name) for name in _SAVED_VALUES]
-    return saves.where(F.col("job_name") == job).groupBy("resource_name").agg(*newest)
+    """One job's newest save per resource: resource_name, read_offset, last_key, saved_at and any memo."""
+    return saves.where(F.col("job_name") == job).groupBy("resource_name").agg(*_newest_values(saves))
 
 
 def current_ledger(saves: DataFrame) -> DataFrame:
     """Every job's newest save per resource, with the number of different saves that it has had."""
-    newest = [F.max_by(name, "commit_id").alias(name) for name in _SAVED_VALUES]
     return saves.groupBy("job_name", "resource_name").agg(
-        F.max("commit_id").alias("commit_id"), *newest, F.count_distinct("commit_id").alias("saves")
+        F.max("commit_id").alias("commit_id"), *_newest_values(saves), F.count_distinct("commit_id").alias("saves")
     )
 
 
+def _newest_values(saves: DataFrame) -> list[Column]:
+    return [F.max_by(name, "commit_id").alias(name) for name in _SAVED_VALUES if name in saves.columns]
+
+
 def with_saved_offset(rows: DataFrame, saved: DataFrame, resource: str) -> DataFrame:
     """Add `saved_offset` from `latest_saves` for the resource named in a column, 0 without a save."""
     offsets = saved.select(F.col("resource_name").alias(resource), F.col("read_offset").alias("saved_offset"))
     return lookup(rows, offsets, [resource]).fillna({"saved_offset": 0})
 
 
+def keyed_plan(extents: DataFrame, saved: DataFrame) -> DataFrame:
+    """A plan from each resource's last saved key to its highest. `extents` holds name, rows and that key."""
+    starts = saved.selectExpr("resource_name", "last_key AS from_key")
+    plan = lookup(extents.toDF("resource_name", "read_offset", "top_key"), starts, ["resource_name"])
+    return plan.withColumn("last_key", F.greatest("top_key", "from_key"))
+
+
+def counted_plan(rows: DataFrame, resource: str, saved: DataFrame) -> DataFrame:
+    """A plan from each resource's saved offset to its number of rows. Offsets never move back."""
+    counts = rows.groupBy(F.col(resource).alias("resource_name")).count()
+    return with_saved_offset(counts, saved, "resource_name").selectExpr(
+        "resource_name", "saved_offset AS from_offset", "greatest(count, saved_offset) AS read_offset"
+    )
+
+
 @dataclass(frozen=True)
 class OpenPass:
     """A pass whose plan is written down but whose offsets do not count yet."""
@@ -79,7 +99,7 @@ class Ledger:
         return latest_saves(self.saves(), job)
 
     def current(self) -> DataFrame:
-        return current_ledger(self.saves())
+        return current_ledger(self.saves().drop("memo"))
 
     def upsert(self, saves: DataFrame, portion: str) -> None:
         """Add saves that bring their own job_name and commit_id, in any order and with any repeats."""
@@ -89,11 +109,18 @@ class Ledger:
         """Record resource_name and read_offset rows as the job's newest saves."""
         self._table.merge(self._as_saves(job, progress, datetime.now(UTC)), portion)
 
+    def has_open_pass(self, job: str) -> bool:
+        return bool(self._passes(job).names(_PASS_NAMES))
+
+    def next_commit(self) -> Column:
+        """The number that the next save gets. In a ledger of one job's passes, it is the number of the pass."""
+        return self.saves().selectExpr("ifnull(max(commit_id), 0) + 1").scalar()
+
     def is_up_to_date(self, job: str, make_plan: Callable[[DataFrame], DataFrame]) -> bool:
         """Whether the job has no unfinished pass, and a new one would move no offset or key."""
-        if self._passes(job).names(_PASS_NAMES):
+        if self.has_open_pass(job):
             return False
-        latest, position = self.latest(job), ["resource_name", "read_offset", "last_key"]
+        latest, position = self.latest(job), ["resource_name", "read_offset", "last_key", "memo"]
         planned = self._as_saves(job, make_plan(latest), datetime.now(UTC))
         return planned.select(position).subtract(latest.select(position)).isEmpty()
 
@@ -119,11 +146,10 @@ class Ledger:
         return self.folder / f"_open/{quote(job, safe='')}"
 
     def _as_saves(self, job: str, progress: DataFrame, saved_at: datetime) -> DataFrame:
-        next_commit = self.saves().selectExpr("ifnull(max(commit_id), 0) + 1").scalar()
         given = set(progress.columns)
         return progress.select(
             F.lit(job).alias("job_name"),
-            next_commit.alias("commit_id"),
+            self.next_commit().alias("commit_id"),
             F.lit(saved_at).alias("saved_at"),
             *(
                 F.expr(f"cast({name if name in given else 'NULL'} AS {data_type}) AS {name}")

@@ -1,10 +1,12 @@
 """The run log: counts, warnings and final status of every run, in the shape of `run_reports`."""
 
 import logging
+import re
 import secrets
 import socket
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from io import BytesIO
 from uuid import uuid4
@@ -54,6 +56,21 @@ class RunLog:
         self._flush()
         self._instance = uuid4().hex
 
+    @contextmanager
+    def closing(self, outcome: str) -> Iterator[None]:
+        """Close the run with `outcome` after the block, or with what went wrong in it."""
+        try:
+            yield
+        except Exception as error:
+            outcome = "failure"
+            self.warn(_cause_of(error))
+            raise
+        except KeyboardInterrupt:
+            outcome = "stopped"
+            raise
+        finally:
+            self.close(outcome)
+
     def read(self) -> DataFrame:
         return self.read_all(self.folder.spark, [self.folder.create().path])
 
@@ -77,3 +94,10 @@ class RunLog:
             pq.write_table(arrow_table(self._pending, _SCHEMA), content)
             self.folder.put(f"part-{uuid4().hex}.parquet", content.getvalue())
         self._pending, self._flushed_at = [], time.monotonic()
+
+
+def _cause_of(error: Exception) -> str:
+    """The first line of an error. A stream wraps the error of its batch in text, so that one is preferred."""
+    text = f"{type(error).__name__}: {error}"
+    inner = re.search(r"\n([\w.]+(?:Error|Exception): .*)", text)
+    return inner[1] if inner else text.splitlines()[0]

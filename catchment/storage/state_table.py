@@ -55,6 +55,10 @@ class StateTable:
     def has(self, portion: str) -> bool:
         return any(commit.portion == portion for commit in self._commits)
 
+    def is_empty(self, before: str | None = None) -> bool:
+        """Whether nothing has been merged, or had been before the portion `before`."""
+        return self.seed is None and all(commit.portion == before for commit in self._commits[:1])
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the portion `before` was merged."""
         live = _live(list(takewhile(lambda commit: commit.portion != before, self._commits)))

@@ -1,39 +1,78 @@
 """Joining two streams on a key and nearness in time."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.sources.base import Feed
+from catchment.storage.folders import Folder, held
+from catchment.storage.run_log import RunLog
+from catchment.storage.state_table import StateTable
+
+_MICROS = 1_000_000
+
 
-def pair_nearby(
-    events: DataFrame, context: DataFrame, key: str, time: str, within_seconds: int, lateness: str = "1 minute"
-) -> DataFrame:
-    """Pair every event with the `context` rows of its key at most `within_seconds` away, either way.
+class NearbyPairs(Feed):
+    """Every row of `events` with the `context` rows of its key at most `within_seconds` away, either way.
 
-    Both sides have the columns `key` and `time`; `lag_micros` is the context's time minus the event's.
-    Time slots are part of the join key, so a busy key is spread over many tasks and an event is only
-    compared with rows near it. Streams forget a row once both have moved on by the window and `lateness`.
+    Both streams have the columns `key` and `time`; `lag_micros` is the context's time minus the event's.
+    A batch is joined with itself and with the stored recent rows. Only rows within `lateness_seconds`
+    of the newest are stored, so a backlog of any size or order pairs fully and leaves little state.
+    A row that comes later than that pairs with what is still there, and is counted in the run log.
     """
-    reach = within_seconds * 1_000_000
-
-    def slot(micros: str) -> str:
-        return f"floor(({micros}) / {2 * reach})"
-
-    # An event's window is as long as a slot, so it touches exactly two.
-    first_slot = slot(f"unix_micros(_event_time) - {reach}")
-    left = (
-        events.withColumnRenamed(time, "_event_time")
-        .withWatermark("_event_time", lateness)
-        .selectExpr("*", f"explode(array({first_slot}, {first_slot} + 1)) AS _event_slot")
-    )
-    right = (
-        context.withColumnsRenamed({time: "_context_time", key: "_context_key"})
-        .withWatermark("_context_time", lateness)
-        .selectExpr("*", f"{slot('unix_micros(_context_time)')} AS _context_slot")
-    )
-    window = f"INTERVAL {within_seconds} SECONDS"
-    near = f"""{key} = _context_key AND _event_slot = _context_slot
-        AND _context_time >= _event_time - {window} AND _context_time <= _event_time + {window}"""
-    return left.join(right, F.expr(near)).selectExpr(
-        "* EXCEPT (_event_time, _event_slot, _context_key, _context_time, _context_slot)",
-        "unix_micros(_context_time) - unix_micros(_event_time) AS lag_micros",
-    )
+
+    def __init__(
+        self,
+        folder: Folder,
+        events: DataFrame,
+        context: DataFrame,
+        key: str,
+        time: str,
+        within_seconds: int,
+        lateness_seconds: int,
+    ):
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(key, F.unix_micros(time).alias("at"), F.struct(*rows.drop(key, time).columns).alias(name))
+
+        super().__init__(side(events, "event").unionByName(side(context, "context"), allowMissingColumns=True))
+        self._key = key
+        self._reach = within_seconds * _MICROS
+        self._lateness = lateness_seconds * _MICROS
+        self.recent = StateTable(folder, self.stream.schema.toNullable(), lambda rows: rows, tidy=self._recent_part)
+
+    @contextmanager
+    def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
+        with held(batch) as arrived:
+            rows = arrived.withColumn("is_new", F.lit(True))
+            if not self.recent.is_empty(before=delivery):
+                rows = rows.unionByName(self._partners(arrived, delivery, log).withColumn("is_new", F.lit(False)))
+            yield self._pairs(rows)
+            self.recent.merge(self._recent_part(arrived), delivery)
+
+    def _partners(self, arrived: DataFrame, delivery: str, log: RunLog) -> DataFrame:
+        """The stored rows within the batch's span of time."""
+        stored, at = self.recent.read(before=delivery), F.col("at")
+        horizon = stored.agg(F.max("at") - self._lateness).first()[0]
+        low, high, late = arrived.agg(F.min(at), F.max(at), F.count_if(at < horizon)).first()
+        if late:
+            log.warn(f"{late} rows came more than {self._lateness // _MICROS} seconds late and may have lost partners")
+        return stored.where(at.between(F.lit(low) - self._reach, F.lit(high) + self._reach))
+
+    def _recent_part(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("at") >= rows.agg(F.max("at") - self._lateness - self._reach).scalar())
+
+    def _pairs(self, rows: DataFrame) -> DataFrame:
+        """Time slots are part of the join key, so a busy key is spread over many tasks."""
+        width = max(1, 2 * self._reach)
+        # An event's window is as long as a slot, so it touches at most two.
+        first = f"floor((at - {self._reach}) / {width})"
+        events = rows.where("event IS NOT NULL").selectExpr(
+            self._key, "event", "at AS event_at", "is_new AS is_new_event", f"explode(array({first}, {first} + 1)) AS slot"
+        )
+        context = rows.where("context IS NOT NULL").selectExpr("* EXCEPT (event)", f"floor(at / {width}) AS slot")
+        near = events.join(context, [self._key, "slot"]).where(f"abs(at - event_at) <= {self._reach}")
+        return near.where("is_new OR is_new_event").selectExpr(
+            self._key, "event.*", "context.*", "at - event_at AS lag_micros"
+        )

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catchment.operators.counters import sum_table
 from catchment.operators.envelope import nest_message
@@ -14,22 +15,30 @@ from catchment.operators.fixed_flows import (
     faulty_packets,
     fixed_flow_records,
 )
+from catchment.operators.joins import lookup
 from catchment.operators.template_flows import (
     TEMPLATE_KEY,
     TEMPLATE_SCHEMA,
+    announcements,
     attach_templates,
-    current_templates,
+    layout_changes,
     rejected_parts,
+    split_packets,
     template_activity,
     template_flow_records,
 )
-from catchment.session import in_parallel
+from catchment.session import in_parallel, input_bytes
 from catchment.sources.base import Feed
+from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
 from catchment.storage.folders import Folder, held
+from catchment.storage.run_log import RunLog
 from catchment.storage.state_table import StateTable
+from catchment.streaming.triggers import for_each_batch
+
+REPETITION_DAYS = 7
 
 _ACTIVITY_SCHEMA = (
-    "exporter string, version int, template_id int, definitions bigint, layout_changes bigint, "
+    "exporter string, version int, template_id int, definitions bigint, "
     "undecoded_sets bigint, decoded_sets bigint, records bigint, octets decimal(38,0)"
 )
 
@@ -41,42 +50,72 @@ def fixed_flows_and_faults(packets: DataFrame) -> DataFrame:
 
 
 def template_table(job_folder: Folder) -> StateTable:
-    """Where a job keeps each exporter's current templates."""
-    return StateTable(job_folder / "templates", TEMPLATE_SCHEMA, current_templates)
+    """Where a job keeps every change of each exporter's templates, and their repetitions for `REPETITION_DAYS`.
+
+    A repetition can still turn out to be a change, if a different template arrives late just before it.
+    """
+
+    def thinned(history: DataFrame) -> DataFrame:
+        horizon = history.selectExpr(f"max(received_at) - INTERVAL {REPETITION_DAYS} DAYS").scalar()
+        return layout_changes(history, keep=F.col("received_at") >= horizon)
+
+    return StateTable(job_folder / "templates", TEMPLATE_SCHEMA, announcements, tidy=thinned)
 
 
 class TemplateFlowFeed(Feed):
-    """The records of NetFlow 9 or IPFIX packets, with undecodable packets and data sets as bad records.
+    """The records of landed NetFlow 9 or IPFIX packets, with undecodable packets and data sets as bad records.
 
-    Templates are kept without expiry in a table under `folder`, where they outlive batches and restarts.
-    A batch that is run again sees them as they were before it. With `count_activity`, `activity` also
-    totals what was seen under each template.
+    Templates are kept with their times in a table under `folder`, where they outlive batches and restarts,
+    so a late packet gets the template of its own time. Files need not follow the order of receipt: of a
+    backlog that takes several batches, all templates are learned first. With `count_activity`,
+    `activity` also totals what was seen under each template.
     """
 
     all_fields = False
 
     def __init__(
         self,
-        packets: DataFrame,
+        landing: Landing,
         folder: Folder,
         versions: Sequence[int] = TEMPLATE_VERSIONS,
+        batch_bytes: int = DEFAULT_BATCH_BYTES,
         count_activity: bool = False,
     ):
-        super().__init__(packets)
+        super().__init__(landing.stream("flow_packets", batch_bytes))
+        self.landing = landing
+        self.folder = folder
         self.versions = versions
+        self.batch_bytes = batch_bytes
         self.templates = template_table(folder)
-        self.activity = sum_table(folder / "activity", _ACTIVITY_SCHEMA, TEMPLATE_KEY) if count_activity else None
+        self._totals = sum_table(folder / "activity", _ACTIVITY_SCHEMA, TEMPLATE_KEY) if count_activity else None
+
+    def prepare(self) -> None:
+        def learn(batch: DataFrame, name: str) -> None:
+            self.templates.merge(split_packets(batch, self.versions), name)
+
+        if input_bytes(self.landing.read("flow_packets")) > self.batch_bytes:
+            for_each_batch(self.stream, self.folder / "learning", learn).awaitTermination()
 
     @contextmanager
-    def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:
-        with held(attach_templates(batch, self.versions, self.templates.read(before=delivery))) as laid_out:
+    def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
+        with held(split_packets(batch, self.versions)) as parts:
+            laid_out = attach_templates(parts, self.templates.read(before=delivery))
             flows = template_flow_records(laid_out, self.all_fields)
             yield flows.unionByName(rejected_parts(laid_out), allowMissingColumns=True)
-            merges = [partial(self.templates.merge, laid_out, delivery)]
-            if self.activity:
-                merges.append(partial(self.activity.merge, template_activity(laid_out), delivery))
+            merges = [partial(self.templates.merge, parts, delivery)]
+            if self._totals:
+                merges.append(partial(self._totals.merge, template_activity(parts, laid_out), delivery))
             in_parallel(batch.sparkSession, merges)
 
+    def activity(self) -> DataFrame:
+        changes = layout_changes(self.templates.read()).groupBy(*TEMPLATE_KEY).count()
+        return lookup(self._totals.read(), changes, TEMPLATE_KEY).selectExpr(
+            *TEMPLATE_KEY,
+            "definitions",
+            "ifnull(count - 1, 0) AS layout_changes",
+            *("undecoded_sets", "decoded_sets", "records", "octets"),
+        )
+
 
 class AnyFlowFeed(TemplateFlowFeed):
     """Packets of every version as raw records whose message is one flow, with all of its fields."""
@@ -84,7 +123,7 @@ class AnyFlowFeed(TemplateFlowFeed):
     all_fields = True
 
     @contextmanager
-    def records(self, batch: DataFrame, delivery: str) -> Iterator[DataFrame]:
-        with super().records(batch, delivery) as templated:
+    def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
+        with super().records(batch, delivery, log) as templated:
             flows = templated.unionByName(fixed_flows_and_faults(batch).drop("eqpt_ip"), allowMissingColumns=True)
             yield nest_message(flows, origin="substring_index(exporter, ':', 1)", received_at="received_at")

@@ -1,34 +1,30 @@
-"""Following log files while they grow."""
+"""Following log files while they grow and rotate."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from catchment.operators.envelope import reject_oversize
+from catchment.operators.transforms import Stage
 from catchment.plans.job import Job
 from catchment.sinks.folders import FolderSink
 from catchment.sources.file_sets import FileSet
-from catchment.sources.files import LOG_NAMES, LogLines
+from catchment.sources.files import LOG_NAMES
+from catchment.sources.followed_logs import FollowedLogs
 from catchment.storage.folders import Folder
 
-TAILED_LINES = "file_path string, start_offset bigint, to_offset bigint, line_bytes binary"
-
-
-class _RawLines(LogLines):
-    def read(self, plan: DataFrame) -> DataFrame:
-        return reject_oversize(self.lines(plan), self.max_record_bytes, "line_bytes")
+TAILED_LINES = "file_path string, start_offset bigint, to_offset bigint, line_bytes binary, is_whole boolean"
 
 
 class Tail(Job):
-    """A job that appends every finished line of growing files to a folder, as bytes, exactly once.
+    """A job that appends every line of `FollowedLogs` to a folder, as bytes, exactly once.
 
-    Each trigger lists the files, compares their sizes with the ledger and reads what was added. A file
-    that shrank is taken to be rotated and read from its start. Offsets are rows of the ledger and not
-    part of the stream's checkpoint, so the number of files is not limited by one machine.
+    Each trigger lists the files, compares them with the ledger and reads what was added. Offsets are
+    rows of the ledger and not part of the stream's checkpoint, so one machine does not limit the number of files.
     """
 
-    def __init__(self, folder: Folder, files: FileSet, pattern: str = LOG_NAMES):
+    def __init__(self, folder: Folder, files: FileSet, pattern: str = LOG_NAMES, stages: Sequence[Stage] = ()):
         self.output = FolderSink(folder / "lines")
-        source = _RawLines(files, pattern=pattern, follow=True, restart_shrunk=True)
-        super().__init__("tail", folder, source, [self.output], stages=())
+        super().__init__("tail", folder, FollowedLogs(files, pattern, encoding=None), [self.output], stages)
 
     def lines(self) -> DataFrame:
         """The lines so far. `to_offset` is the size that the file had when the line was found."""

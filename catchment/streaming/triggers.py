@@ -1,6 +1,6 @@
 """Running a function on every micro-batch, once over what is there or on a timer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from catchment.session import session_settings
 from catchment.storage.folders import Folder
 
+_POLL_SECONDS = 10
+
 # Without Hadoop's native library, the default manager starts several processes for each local rename.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -52,6 +54,23 @@ def for_each_batch(
         return writer.trigger(**trigger).start(outputMode=output_mode, checkpointLocation=progress.path)
 
 
+def has_open_batch(checkpoint: Folder) -> bool:
+    """Whether a stream that starts from this checkpoint first repeats a batch."""
+    return _last_batch(checkpoint / "progress/offsets") != _last_batch(checkpoint / "progress/commits")
+
+
+def rows_dropped_as_late(query: StreamingQuery) -> Iterator[int]:
+    """Wait for a query to end, and tell meanwhile how many rows each batch lost to its watermark."""
+    reported, has_ended = -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                reported = progress.batchId
+                yield dropped
+
+
 def ticks(spark: SparkSession) -> DataFrame:
     """A stream with one row per trigger, which lets Spark's timer repeat the passes of a pulled source."""
     return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()

@@ -90,10 +90,10 @@ def _sorted_fields(pairs):
     return names, [fields[name] for name in names]
 
 
-def xml_files_to_table(data):
-    for file in _new_files(data, ".xml", "xml_files"):
+def xml_files_to_table(data, job="xml_files", root="inventory"):
+    for file in _new_files(data, ".xml", job):
         document = _document(file.file_bytes)
-        if document and document.documentElement.localName == "inventory":
+        if document and document.documentElement.localName == root:
             assets = [node for node in _children(document.documentElement) if node.localName == "asset"]
             for number, asset in enumerate(assets, 1):
                 yield file.file_path, number, *_sorted_fields((n.localName, _own_text(n)) for n in _children(asset))
@@ -160,3 +160,20 @@ def workbook_files_to_table(data):
                 if max(cells) == max(header, default=0):
                     pairs = ((header.get(n, ""), cells.get(n, "")) for n in range(1, max(cells) + 1))
                     yield file.file_path, name, number, *_sorted_fields(pairs)
+
+
+def followed_lines(passes):
+    """(path, pass, start, line, is_whole) for a list of {path: content}, one for each pass."""
+
+    def same_log(state, path):
+        return [content for other, content in state.items() if other.rpartition(".log")[0] == path.rpartition(".log")[0]]
+
+    passes = [{path: content for path, content in state.items() if re.search(r"\.log(\.\d+)?$", path)} for state in passes]
+    for number, (before, now, after) in enumerate(zip([{}, *passes], passes, [*passes[1:], passes[-1]]), 1):
+        for path, content in now.items():
+            done = max((len(old) for old in same_log(before, path) if content.startswith(old)), default=0)
+            is_continued = any(later.startswith(content) for later in same_log(after, path))
+            for start, line, size in lines_from(content):
+                is_whole = size > len(line)
+                if len(line) <= LIMIT and (start + size > done if is_whole else not is_continued):
+                    yield path, number, start, line, is_whole

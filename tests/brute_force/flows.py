@@ -29,10 +29,10 @@ class Reader(io.BytesIO):
         return int.from_bytes(self.take(size))
 
 
-def address_text(content):
+def address_text(content, mapped_prefix="::ffff:"):
     address = ip_address(content)
     mapped = getattr(address, "ipv4_mapped", None)
-    return f"::ffff:{mapped}" if mapped else str(address)
+    return f"{mapped_prefix}{mapped}" if mapped else str(address)
 
 
 def _text(value):
@@ -157,7 +157,7 @@ def typed(name, value):
     elif (name, size) == ("macAddress", 6):
         slots[2] = value.hex(":")
     elif (name, size) in (("ipv4Address", 4), ("ipv6Address", 16)):
-        slots[2] = address_text(value)
+        slots[2] = address_text(value, mapped_prefix="")
     elif name == "string":
         slots[2] = _text(value)
     elif nanos and size == (4 if nanos == 10**9 else 8) and _instant(value, nanos):

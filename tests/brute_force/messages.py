@@ -63,14 +63,14 @@ def configured_jobs_run(data):
                 yield message.msg_id, number, message.job_name, piece, tag, sorted(map("=".join, labels.items()))
 
 
-def _messages(data, *topics):
+def distinct_messages(data, *topics):
     deliveries = (m for m in data.rows("topic_messages") if m.topic in topics and m.payload is not None)
     return {(m.topic, m.partition_no, m.msg_offset): m for m in deliveries}.values()
 
 
 def topic_to_topic_relay(data):
     offsets = data.offsets("relay")
-    for m in _messages(data, "app_logs", "gateway_logs"):
+    for m in distinct_messages(data, "app_logs", "gateway_logs"):
         text = text_or_none(m.payload)
         if m.msg_offset >= offsets[f"{m.topic}:{m.partition_no}"] and is_filled(text):
             if "heartbeat" not in text and "DEBUG" not in text:
@@ -78,7 +78,7 @@ def topic_to_topic_relay(data):
 
 
 def gbk_to_utf8(data):
-    for m in _messages(data, "legacy_gbk"):
+    for m in distinct_messages(data, "legacy_gbk"):
         text = text_or_none(m.payload, "gbk")
         yield m.partition_no, m.msg_offset, text is not None, text, m.payload if text is None else None
 
@@ -95,7 +95,7 @@ def unescaped(text):
 
 
 def unicode_unescape(data):
-    for m in _messages(data, "audit_escaped"):
+    for m in distinct_messages(data, "audit_escaped"):
         if (text := text_or_none(m.payload)) is not None:
             yield m.partition_no, m.msg_offset, *unescaped(text)
 
@@ -129,7 +129,7 @@ def _login(payload):
 
 
 def topic_avro_to_search_index(data):
-    for m in _messages(data, "logins_avro"):
+    for m in distinct_messages(data, "logins_avro"):
         try:
             yield m.partition_no, m.msg_offset, True, *_login(m.payload), None
         except (struct.error, KeyError, UnicodeDecodeError):
@@ -162,9 +162,8 @@ def snmp_value_conversion(data):
             v["oid"]: v["bytes_value"] if v["num_value"] is None else v["num_value"] for v in poll.varbinds or [] if v
         }
         name = values.get(".1.3.6.1.2.1.1.5.0")
-        name = name.decode(
-            errors="each_byte"
-        ) or None if isinstance(name, bytes) else None if name is None else str(name)
+        if name is not None:
+            name = (name.decode(errors="each_byte") if isinstance(name, bytes) else str(name)) or None
         heat, sessions, raw_address = (values.get(f".1.3.6.1.4.1.32473.1.{n}.0") for n in (1, 2, 3))
         heat = number(heat, rb"[+-]?(\d+\.?\d*|\.\d+)", float)
         address = ip_address(raw_address) if isinstance(raw_address, bytes) and len(raw_address) in (4, 16) else None
@@ -183,6 +182,7 @@ def document_store_collect(data):
             elif isinstance(value, dict) and list(value) == ["$date"] and type(value["$date"]) is int:
                 kind, value = "date", EPOCH + timedelta(milliseconds=value["$date"])
             elif kind == "other":
-                value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+                spelled = json.loads(ticket.text_value, parse_float="<<{}>>".format)[name]
+                value = re.sub('"<<(.*?)>>"', r"\1", json.dumps(spelled, separators=(",", ":"), ensure_ascii=False))
             slot = {"boolean": 0, "long": 1, "double": 2, "date": 3}.get(kind, 4)
             yield ticket.entry_key, name, kind, *(value if n == slot else None for n in range(5))

@@ -3,15 +3,18 @@
 TEST_DATA_DIR names the folder that holds the sample data sets.
 """
 
+import base64
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from catchment.jobs.site import KEY_SETTING
 from catchment.operators.ordered import SPAN_ROWS_SETTING
 from catchment.session import SMALL_BYTES_SETTING, build_session
 from catchment.storage.folders import Folder
-from tests.support import SampleData, SampleRuns
+from tests.support import EXAMPLE_KEY, SampleData, SampleRuns
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            KEY_SETTING: EXAMPLE_KEY,
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         },
@@ -74,3 +78,28 @@ def as_if_large(spark):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session")
+def decrypt(spark):
+    """AES-CBC through the JDK itself. None for anything that is not well sealed."""
+    crypto = spark._jvm.javax.crypto
+
+    @cache
+    def cipher_of(key):
+        cipher = crypto.Cipher.getInstance("AES/CBC/NoPadding")
+        cipher.init(2, crypto.spec.SecretKeySpec(key.encode(), "AES"), crypto.spec.IvParameterSpec(bytes(16)))
+        return cipher
+
+    def run(text, key=EXAMPLE_KEY):
+        try:
+            sealed = base64.b64decode(text, validate=True)
+        except ValueError:
+            return None
+        if len(sealed) < 32 or len(sealed) % 16:
+            return None
+        padded = bytes(cipher_of(key).doFinal(sealed))[16:]
+        size = padded[-1]
+        return padded[:-size] if 1 <= size <= 16 and padded.endswith(bytes([size] * size)) else None
+
+    return run

@@ -2,7 +2,9 @@
 
 import codecs
 import inspect
+import io
 import math
+import tarfile
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -24,6 +26,9 @@ from catchment.sources.landing import SCHEMAS
 JOBS = ready_made_jobs()
 RESUMABLE_JOBS = [name for name, job in JOBS.items() if "work_dir" in inspect.signature(job).parameters]
 
+# The published key under which the sample files are encrypted.
+EXAMPLE_KEY = "0123456789abcdef"
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -48,6 +53,21 @@ def text_or_none(content: bytes | None, encoding: str = "utf-8") -> str | None:
         return None
 
 
+def stored(files: Mapping[str, bytes]) -> list[dict]:
+    """Rows of `landed_files`."""
+    return [{"file_path": path, "modified_at": NOON, "file_bytes": content} for path, content in files.items()]
+
+
+def tar_gz(members: Iterable[tuple[str, bytes]]) -> bytes:
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w:gz") as archive:
+        for name, content in members:
+            entry = tarfile.TarInfo(name)
+            entry.size = len(content)
+            archive.addfile(entry, io.BytesIO(content))
+    return packed.getvalue()
+
+
 class SampleData:
     """A landing area as plain Python rows and as DuckDB views."""
 

@@ -9,8 +9,12 @@ import pytest
 from catchment.analytics.runs import final_status, reconcile_deliveries
 from catchment.cli import main
 from catchment.errors import SettingError
-from catchment.jobs.configured import configured_jobs_run, custom_stage_job, job_config_validation
-from catchment.jobs.site import EXAMPLE_KEY
+from catchment.jobs.configured import (
+    configured_jobs_run,
+    configured_pull_jobs_run,
+    custom_stage_job,
+    job_config_validation,
+)
 from catchment.jobs.topics import LOGIN_SCHEMA
 from catchment.plans.config import Settings
 from catchment.plans.connections import database_of, file_root_of
@@ -22,7 +26,7 @@ from catchment.plans.validation import sender_types, validate_configs
 from catchment.sinks.folders import FolderSink
 from catchment.sources.file_sets import FolderTree
 from catchment.sources.files import LogLines
-from tests.support import assert_same_rows, at, column_of, landed, rows_of
+from tests.support import EXAMPLE_KEY, assert_same_rows, at, column_of, landed, rows_of, stored, tar_gz
 
 _SYS_NAME = {"field_name": "name", "field_oid": "1.3.6.1.2.1.1.5.0", "field_is_tag": True}
 _IF_MAC = {"field_name": "mac", "field_oid": "1.3.6.1.2.1.2.2.1.6", "field_conversion": "hwaddr"}
@@ -30,7 +34,8 @@ _IF_MAC = {"field_name": "mac", "field_oid": "1.3.6.1.2.1.2.2.1.6", "field_conve
 # Settings under which each reader finds something in the sample tables.
 READER_SETTINGS = {
     "xls": {"xls_regularrules": r"\.xlsx$"},
-    "gmsm2": {"key": EXAMPLE_KEY},
+    "binary": {"regularrules": r"\.bin$"},
+    "gmsm2": {"key": EXAMPLE_KEY, "regularrules": r"\.enc$"},
     "webservice": {"webservice_xml_body_node": "Result"},
     "mysql": {"Mysql_tables": ["access_audit"], "mysql_schema": ["attempts l"]},
     "oracle": {"oracle_tables": "vpn_sessions,gone", "oracle_offset_key": "row_id"},
@@ -159,9 +164,8 @@ def test_transforms_run_in_their_order(few_samples, folder):
 @pytest.mark.parametrize("is_clean, again", [(True, 1), (False, 0)])
 def test_submitting_again_clears_progress_unless_told_not_to(folder, tmp_path, is_clean, again):
     (tmp_path / "app.log").write_text("line\n")
-    submitted, runner = config(
-        {"type": "file", "file_path": str(tmp_path / "app.log")}, isclean=is_clean
-    ), Runner(folder)
+    submitted = config({"type": "file", "file_path": str(tmp_path / "app.log")}, isclean=is_clean)
+    runner = Runner(folder)
     assert [runner.run(submitted, resubmit=flag).delivered for flag in (False, False, True)] == [1, 0, again]
 
 
@@ -170,6 +174,7 @@ def test_configurations_that_cannot_run_are_reported_and_spare_the_others(spark,
         "sound": config(),
         "unknown": config(senders=[{"type": "fax"}]),
         "unusable": config(transforms=[{"type": "avro"}]),
+        "failing": config(transforms=[{"type": "vendor"}]),
     }
     area.add("job_configs", [{"job_name": name, "config_json": json.dumps(value)} for name, value in configs.items()])
     area.add(
@@ -179,10 +184,82 @@ def test_configurations_that_cannot_run_are_reported_and_spare_the_others(spark,
     assert column_of(configured_jobs_run(spark, area.path, folder.path), "job_name") == ["sound"]
     assert_same_rows(
         final_status(Runner(folder).reports()).select("job_name", "status"),
-        [("sound", 4), ("unknown", 5), ("unusable", 5)],
+        [("sound", 4), ("unknown", 5), ("unusable", 5), ("failing", 5)],
     )
 
 
+def test_any_label_name_works_and_other_transforms_leave_the_journal_alone(spark, area, folder):
+    names = ["Env", "env", "error", "message", "vendor"]
+    transforms = [
+        {"type": "label", "key": ".".join(names), "value": "v"},
+        {"type": "vendor", "vendorInfo": [{"eqpt_ip": "192.0.2.1", "vendor": "listed"}]},
+        {"type": "expmatch", "expmatch": "^text$", "isnegate": True},
+        {"type": "datamask", "signkey": EXAMPLE_KEY, "keys": ["message", "msg_id", "expmatch"]},
+    ]
+    area.add("job_configs", [{"job_name": "j", "config_json": json.dumps(config(transforms=transforms))}])
+    area.add("socket_messages", [{"msg_id": 1, "job_name": "j", "received_at": at(0), "body": "text"}])
+    journal = configured_jobs_run(spark, area.path, folder.path)
+    assert_same_rows(journal, [(1, 1, "j", "text", False, [f"{name}=v" for name in names])])
+    (sent,) = Path(folder.path).glob("job-j/senders/**/part-*")
+    assert json.loads(sent.read_text()).items() >= dict.fromkeys(names, "v").items()
+
+
+def test_no_file_holds_a_masked_field_in_clear(spark, area, folder):
+    # The phone number is made up for the test.
+    phone, members = "5550100123", [("phone", "5550100123", None), ("city", "Oz", None)]
+    xml = f"<r><asset><phone>{phone}</phone><city>Oz</city></asset></r>".encode()
+    texts = [f'{{"phone":"{phone}","city":"Oz"}}', f'{{"ph\\u006fne":{phone},"city":"Oz"}}']
+    entries = [{"container": "docs", "entry_type": "document", "text_value": text} for text in texts]
+    entries += [{"container": kind, "entry_type": kind, "members": members} for kind in ("row", "hash")]
+    area.add("store_entries", [{"entry_key": f"k{n}", **entry} for n, entry in enumerate(entries)])
+    area.add("source_rows", [{"tbl_name": "t", "row_id": 1, "phone": phone, "remark": "Oz"}]).add("offset_ledger", [])
+    area.add("landed_files", stored({"/a.xml": xml, "/a.soap": xml, "/a.tar.gz": tar_gz([("a.xml", xml)])}))
+    readers = {
+        **dict.fromkeys(["mongodb", "elastic", "hbase", "redis", "mysql", "xml"], {}),
+        "compress": {"xml_root_node": "asset"},
+        "webservice": {"xml_body_node": "asset"},
+    }
+    masking = [{"type": "datamask", "signkey": EXAMPLE_KEY, "keys": ["phone"]}]
+    configs = {name: config({"type": name, **own}, transforms=masking) for name, own in readers.items()}
+    area.add("pull_configs", [{"job_name": name, "config_json": json.dumps(value)} for name, value in configs.items()])
+    assert phone not in str(rows_of(configured_pull_jobs_run(spark, area.path, folder.path).select("fields", "masked")))
+    for name in readers:
+        sent = "".join(path.read_text() for path in Path(folder.path).glob(f"job-{name}/senders/**/part-*"))
+        assert "phone" in sent and "Oz" in sent and phone not in sent, name
+
+
+def test_a_key_prefix_only_renames_what_is_sent(folder, tmp_path):
+    (tmp_path / "app.log").write_text("noise\nkeep; this\n")
+    submitted = config(
+        {"type": "file", "path": str(tmp_path / "app.log")},
+        parser={"type": "raw", "internal_key_prefix": "raw_"},
+        transforms=[{"type": "expmatch", "expmatch": "noise", "isdiscard": True}],
+        senders=[
+            {"type": "kafka"},
+            {"type": "hive"},
+            {"type": "hive", "column_separator": ";"},
+            {"type": "doris", "column_separator": ";", "mapping": {"raw_message": "line"}},
+        ],
+    )
+    topic, typed, delimited, mapped = run(Runner(folder), submitted)[0].sinks
+    assert rows_of(topic.read("raw_message string")) == rows_of(mapped.read()) == [("keep; this",)]
+    assert rows_of(typed.read().where("collect_time IS NOT NULL").select("message")) == [("keep; this",)]
+    assert column_of(delimited.read(), "message") == [r'"keep\u003b this"']
+
+
+@pytest.mark.parametrize("limit", [{}, {"max_collection_num": 1000}])
+def test_a_bounded_job_delivers_every_file(folder, tmp_path, limit):
+    (logs := tmp_path / "logs").mkdir()
+    for number in range(2500):
+        (logs / f"{number}.log").write_text("line\n")
+    assert Runner(folder).run(config({"type": "folder", "directory": str(logs), **limit})).delivered == 2500
+
+
+def test_a_server_that_a_reader_cannot_reach_is_rejected(few_samples, folder):
+    with pytest.raises(SettingError, match="landing area"):
+        Runner(folder, few_samples.path).run(config({"type": "redis", "redis_addr": "cache.example:6379"}))
+
+
 def test_users_register_every_kind_of_stage(folder, tmp_path):
     (tmp_path / "app.log").write_text("line\n")
     registry = Registry()
@@ -224,6 +301,7 @@ def test_connection_settings():
         "xml_collectiontype": 2,
         "xml_server_addr": "files.example",
         "xml_server_port": 22,
+        "xml_server_user": "ann",
         "xml_directory": "/in",
     }
     assert file_root_of(Settings(remote)).address == "sftp://files.example:22/in"
@@ -234,10 +312,9 @@ def test_command_line(spark, few_samples, tmp_path, capsys):
     senders = [{"type": "file", "file_send_path": f"{tmp_path}/out/%Y"}]
     path = tmp_path / "job.json"
     path.write_text(json.dumps(config({"type": "file", "file_path": str(tmp_path / "app.log")}, senders=senders)))
-    assert main(["check", str(path)]) == main(
-        ["run", str(path), "--work-dir", str(tmp_path / "work")]
-    ) == main(["jobs"]) == 0
+    assert main(["check", str(path)]) == main(["jobs"]) == 0
+    assert main(["run", str(path), "--work-dir", str(tmp_path / "work")]) == 0
     assert main(["job", "device_coverage", "--data-dir", few_samples.path, "--output", str(tmp_path / "coverage")]) == 0
     assert main(["job", "absent", "--data-dir", few_samples.path]) == 2
     assert "read 3, delivered 2" in capsys.readouterr().out
-    assert list(tmp_path.glob("out/2*/part-*")) and list(tmp_path.glob("coverage/part-*"))
+    assert list(tmp_path.glob("out/2*/delivery=*/part-*")) and list(tmp_path.glob("coverage/part-*"))

@@ -6,13 +6,16 @@ from decimal import Decimal
 
 import pytest
 
+from catchment.analytics.interfaces import INTERFACE_TABLE
 from catchment.errors import SettingError
 from catchment.formats.avro import compile_schema
 from catchment.jobs import flows, snmp
 from catchment.operators.encodings import normalise_encoding
 from catchment.operators.payloads import avro_record, decode_avro
-from catchment.operators.snmp import SnmpField
+from catchment.operators.snmp import SnmpField, table_rows
+from catchment.operators.template_flows import attach_templates, split_packets
 from catchment.session import literal_table
+from catchment.sources.landing import Landing
 from tests.brute_force import flows as expected
 from tests.support import assert_same_rows, at, column_of, rows_of
 
@@ -101,6 +104,37 @@ def test_templates_are_remembered_for_the_next_run(spark, area, folder):
     assert column_of(table, "octets") == [Decimal(2**64 - 1)]
 
 
+def test_a_late_packet_gets_the_template_of_its_own_time(spark, area, folder):
+    for second, element in [(0, 1), (100, 2)]:
+        area.add("flow_packets", packets(v9(flow_set(0, template(256, (element, 1)))), first=second))
+    flows.flow_v9_collect(spark, area.path, folder.path)
+    area.add("flow_packets", packets(v9(flow_set(256, bytes([77]))), first=50))
+    assert rows_of(flows.flow_v9_collect(spark, area.path, folder.path).select("octets", "packets")) == [(77, None)]
+
+
+def test_a_backlog_in_any_order_decodes_in_bounded_batches_as_in_one(spark, area, folder):
+    layouts = [v9(flow_set(0, template(256, (element, 1)))) for element in (1, 2)]
+    for second, payload in [(30, v9(flow_set(256, b"\5"))), (0, layouts[0]), (20, layouts[0]), (10, layouts[1])]:
+        area.add("flow_packets", packets(payload, first=second))
+    totals = flows.stream_flow_templates(spark, area.path, folder.path, batch_bytes=1)
+    assert_same_rows(totals, expected.stream_flow_templates(area))
+    assert len((folder / "activity").names("0*")) == 4
+
+
+def test_payloads_and_polls_are_not_shuffled(spark, samples):
+    landing = Landing(spark, samples.path)
+    sets = attach_templates(split_packets(landing.read("flow_packets")))
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("BroadcastExchange")[0]
+    assert "Exchange" not in table_rows(landing.read("snmp_pdus"), INTERFACE_TABLE)._jdf.queryExecution().toString()
+
+
+def test_a_mapped_ipv4_field_is_plain_dotted_decimal(spark, area):
+    address = bytes(10) + b"\xff\xff\xc0\0\2\1"
+    area.add("flow_packets", packets(ipfix(flow_set(2, template(256, (20, 16, 32473))), flow_set(256, address))))
+    assert column_of(flows.flow_field_typing(spark, area.path), "text_value") == ["192.0.2.1"]
+
+
 def test_a_dictionary_with_an_unknown_type_is_rejected(spark, area):
     with pytest.raises(SettingError):
         flows.flow_field_typing(spark, area.path, elements=[(0, 1, "unsigned128")])

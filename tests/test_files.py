@@ -4,35 +4,31 @@ import hashlib
 import io
 import os
 import random
-import tarfile
 import zipfile
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from catchment.errors import SettingError
 from catchment.formats.workbook import workbook_rows
 from catchment.formats.xml_nodes import children_of, record_rows
 from catchment.functions.cipher import encrypt_text, secret_key
 from catchment.jobs import files as jobs
-from catchment.operators.chunks import cut_chunks, file_digests, rebuild_segments, transfer_status
+from catchment.operators.chunks import cut_chunks, file_digests, rebuild_segments, transfer_status, whole_blocks
 from catchment.operators.lines import line_size_report
 from catchment.plans.job import Job
 from catchment.session import literal_table
 from catchment.sinks.folders import FolderSink, Quarantine
 from catchment.sources import file_sets
-from catchment.sources.connections import FileRoot, Kerberos
-from catchment.sources.file_sets import FileTable, FolderTree, HadoopTree, open_tree
-from catchment.sources.files import LogLines, discover_files
+from catchment.sources.file_sets import FileTable, FolderTree
+from catchment.sources.files import BinaryChunks, LogLines, discover_files
+from catchment.storage.ledger import Ledger
 from catchment.streaming.tail import Tail
 from tests.brute_force import files as expected
-from tests.support import NOON, assert_same_rows, column_of, landed, rows_of
+from tests.support import assert_same_rows, column_of, landed, rows_of, stored, tar_gz
 
 NO_SAVES = "resource_name string, read_offset bigint, saved_at timestamp"
-
-
-def stored(files):
-    return [{"file_path": path, "modified_at": NOON, "file_bytes": content} for path, content in files.items()]
+PLAN = "resource_name string, from_offset bigint, read_offset bigint"
 
 
 def reasons(folder):
@@ -85,13 +81,17 @@ def test_a_large_tree_is_listed_in_steps_with_hidden_and_empty_files(spark, tmp_
     for path in paths:
         path.parent.mkdir(parents=True, exist_ok=True)
         path.touch()
-    assert column_of(open_tree(spark, f"file:{tmp_path}").listing(), "file_path") == sorted(map(str, paths))
+    assert column_of(FolderTree(spark, f"file:{tmp_path}").listing(), "file_path") == sorted(map(str, paths))
     with pytest.raises(Exception, match="FileNotFoundError"):
         FolderTree(spark, tmp_path / "typo").listing()
 
 
 def in_blocks_or_whole(spark, root, block_bytes):
-    return FolderTree(spark, root, block_bytes) if block_bytes else HadoopTree(spark, FileRoot(str(root)))
+    if block_bytes:
+        return FolderTree(spark, root, block_bytes)
+    files = [(path, datetime.fromtimestamp(path.stat().st_mtime, UTC)) for path in root.iterdir()]
+    rows = [{"file_path": str(path), "modified_at": time, "file_bytes": path.read_bytes()} for path, time in files]
+    return FileTable(landed(spark, "landed_files", rows))
 
 
 @pytest.mark.parametrize("block_bytes", [7, 64, None])
@@ -100,9 +100,7 @@ def test_blocks_of_a_large_file_hold_each_line_once(spark, tmp_path, block_bytes
     content = b"\n".join(b"x" * chooser.choice([0, 1, 6, 7, 20, 21, 150]) for _ in range(120)) + b"end"
     path = tmp_path / "odd {name} 100%.log"
     path.write_bytes(content)
-    plan = literal_table(
-        spark, [(str(path), 3, len(content))], "resource_name string, from_offset bigint, read_offset bigint"
-    )
+    plan = literal_table(spark, [(str(path), 3, len(content))], PLAN)
     records = LogLines(in_blocks_or_whole(spark, tmp_path, block_bytes), max_record_bytes=20).read(plan)
     lines = [(start, line.decode()) for start, line, _ in expected.lines_from(content, 3)]
     assert_same_rows(
@@ -112,14 +110,50 @@ def test_blocks_of_a_large_file_hold_each_line_once(spark, tmp_path, block_bytes
 
 
 @pytest.mark.parametrize("block_bytes", [4, None])
-def test_the_tail_carries_cut_lines_and_notices_rotation(spark, folder, tmp_path, block_bytes):
-    log = tmp_path / "app.log"
-    for content in (b"one\r\n\nt\xe4", b"one\r\n\nt\xe4\xb8", b"one\r\n\nt\xe4\xb8\xad\nrest", b"new\n"):
-        log.write_bytes(content)
-        tail = Tail(folder, in_blocks_or_whole(spark, log, block_bytes))
-        tail.start().awaitTermination()
-    lines = tail.lines().select("start_offset", "line_bytes")
-    assert_same_rows(lines, [(0, b"one\r"), (5, b""), (6, "t中".encode()), (0, b"new")])
+def test_the_tail_follows_content_through_rotation_truncation_and_removal(spark, folder, tmp_path, block_bytes):
+    grown, logs = b"one\r\n\nt\xe4\xb8\xad\nrest", tmp_path / "logs"
+    passes = [
+        {"a.log": grown[:8], "_b.log": b"1\n2\ncut", "c.log": b"long line\nx", "d.log.tmp": b"no\n"},
+        {"a.log": b"new\n", "a.log.1": grown, "_b.log": b"3\n4\n5\n6\n", "c.log": b"s\n"},
+        {"a.log.1": b"new\nmore\n", "_b.log": b"3\n4\n5\n6\n", "c.log": b"t\n"},
+    ]
+    passes = [{str(logs / name): content for name, content in state.items()} for state in [*passes, passes[-1]]]
+    logs.mkdir()
+    for state in passes:
+        for path in logs.iterdir():
+            path.unlink()
+        for path, content in state.items():
+            (logs / path).write_bytes(content)
+        tail = Tail(folder, in_blocks_or_whole(spark, logs, block_bytes))
+        tail.run()
+    assert_same_rows(tail.lines().drop("to_offset"), [(line[0], *line[2:]) for line in expected.followed_lines(passes)])
+    warnings = [text.removeprefix(f"{logs}/") for text in column_of(tail.log.read().where("is_warning"), "log_text")]
+    fates = ["_b.log: replaced", "a.log.1: truncated", "c.log: replaced", "c.log: truncated"]
+    assert [text.partition(" after")[0] for text in warnings] == fates
+
+
+def test_files_that_rotate_or_vanish_after_planning_do_not_stop_a_pass(spark, folder, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.log").write_text(f"old {name}\n")
+    tail = Tail(folder, FolderTree(spark, tmp_path))
+    tail.ledger.begin(tail.name, tail.source.plan)
+    (tmp_path / "a.log").rename(tmp_path / "a.log.1")
+    (tmp_path / "a.log").write_text("new line\n")
+    (tmp_path / "b.log").unlink()
+    tail.run()
+    assert column_of(tail.lines(), "line_bytes") == [b"new line", b"old a"]
+
+
+def test_only_the_new_bytes_of_a_huge_file_are_read(spark, tmp_path):
+    path, start = tmp_path / "sparse.log", 3 * 2**30
+    with path.open("wb") as file:
+        file.seek(start)
+        file.write(b"last line\n")
+    plan = literal_table(spark, [(str(path), start, start + 10)], PLAN)
+    files = FolderTree(spark, tmp_path, block_bytes=9)
+    assert rows_of(LogLines(files).read(plan).select("start_offset", "message")) == [(start, "last line")]
+    chunks = BinaryChunks(files, chunk_bytes=4).read(plan).select("message.start_offset", "message.chunk_base64")
+    assert_same_rows(chunks, [(start, "bGFzdA=="), (start + 4, "IGxpbg=="), (start + 8, "ZQo=")])
 
 
 def test_rejected_lines_keep_their_reason(spark, folder):
@@ -139,7 +173,6 @@ def test_the_size_report_accounts_for_every_byte(spark):
 
 
 def test_archives_are_all_or_nothing_and_resume_by_member(spark, area, folder):
-    packed = io.BytesIO()
     members = [
         ("old.log", b"sent"),
         ("a.log", b""),
@@ -148,12 +181,8 @@ def test_archives_are_all_or_nothing_and_resume_by_member(spark, area, folder):
         ("bad.xml", b"<a>"),
         ("x.bin", b"1"),
     ]
-    with tarfile.open(fileobj=packed, mode="w:gz") as archive:
-        for name, content in [*members, ("d/r.xml", b"<all><report><k>1</k><k/></report></all>")]:
-            entry = tarfile.TarInfo(name)
-            entry.size = len(content)
-            archive.addfile(entry, io.BytesIO(content))
-    area.add("landed_files", stored({"/whole.tar.gz": packed.getvalue(), "/cut.tar.gz": packed.getvalue()[:-3]}))
+    packed = tar_gz([*members, ("d/r.xml", b"<all><report><k>1</k><k/></report></all>")])
+    area.add("landed_files", stored({"/whole.tar.gz": packed, "/cut.tar.gz": packed[:-3]}))
     area.add(
         "offset_ledger",
         [{"commit_id": 1, "job_name": "archives", "resource_name": "/whole.tar.gz/old.log", "read_offset": 0}],
@@ -161,6 +190,7 @@ def test_archives_are_all_or_nothing_and_resume_by_member(spark, area, folder):
     collected = jobs.archive_members_collect(spark, area.path, folder.path).drop("file_path", "member_size")
     assert_same_rows(collected, [("a.log", "first", None, None), ("d/r.xml", None, ["k", "k"], ["1", ""])])
     assert reasons(folder) == ["broken_archive", "malformed_xml"]
+    assert "/whole.tar.gz/d/r.xml" in column_of(Ledger(folder / "ledger").latest("archives"), "resource_name")
 
 
 def test_files_that_do_not_decrypt_are_set_aside_without_the_key(spark, area, folder, tmp_path):
@@ -178,7 +208,7 @@ def test_files_that_do_not_decrypt_are_set_aside_without_the_key(spark, area, fo
 
 def test_chunks_are_rebuilt_across_segments(spark):
     contents = {"whole": random.Random(1).randbytes(1000), "holed": bytes(100)}
-    chunks = cut_chunks(landed(spark, "landed_files", stored(contents)).withColumn("from_offset", F.lit(0)), 7)
+    chunks = cut_chunks(whole_blocks(landed(spark, "landed_files", stored(contents))), 7)
     delivered = chunks.union(chunks).where("file_path = 'whole' OR chunk_no <> 3").orderBy(F.rand(1))
     status = transfer_status(delivered)
     assert_same_rows(status, [("whole", 143, 143, True), ("holed", 15, 14, False)])
@@ -211,19 +241,3 @@ def test_workbook_rows_without_cell_addresses_and_below_a_title():
     rows = workbook_rows(package.getvalue(), header_row=2, first_data_row=3)
     assert rows == [("S", 3, [("a", ""), ("k", "3")], None), ("S", 5, [("1", "4")], "wrong_width")]
     assert workbook_rows(package.getvalue()[:50], 1, 2) == [(None, None, None, "unreadable_workbook")]
-
-
-def test_remote_roots_become_hadoop_settings():
-    # The logins are made up for the test.
-    ftp, sftp = FileRoot("ftp://files.example/logs", "ann", "pw"), FileRoot(
-        "sftp://files.example:2222/logs", "ann", "pw"
-    )
-    assert ftp.options()["fs.ftp.password.files.example"] == sftp.options()[
-        "fs.sftp.password.files.example.ann"
-    ] == "pw"
-    assert "pw" not in repr(ftp)
-    hdfs = FileRoot("hdfs://name.example/logs", kerberos=Kerberos("ann", "EXAMPLE", "/ann.keytab", "nn"))
-    assert hdfs.options()["dfs.namenode.kerberos.principal"] == "nn/_HOST@EXAMPLE"
-    for address in ("ftp://files.example/logs", "ftp://ann:pw@files.example/logs"):
-        with pytest.raises(SettingError):
-            FileRoot(address).options()

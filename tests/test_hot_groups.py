@@ -13,11 +13,12 @@ from catchment.operators.graphs import chain_roots, connected_components
 from catchment.operators.joins import lookup
 from catchment.operators.ordered import SPAN, SPAN_ROWS_SETTING, OrderedGroups
 from catchment.operators.slices import slice_by_row_number
+from catchment.plans.job import Job
 from catchment.session import literal_table
 from catchment.sinks.folders import FolderSink
+from catchment.sources.base import DistinctFeed
 from catchment.sources.landing import Landing
-from catchment.sources.topics import distinct_messages
-from catchment.streaming.triggers import for_each_batch
+from catchment.sources.topics import seen_messages
 from tests.brute_force.flows import components
 from tests.brute_force.messages import greedy_batches
 from tests.support import assert_same_rows, column_of, landed, rows_of
@@ -133,14 +134,14 @@ def test_offset_runs_continue_across_words(spark):
     assert rows_of(audit_offsets(deliveries, saved)) == [expected]
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state_store(spark, area, folder):
+def test_a_flood_of_copies_counts_once_and_leaves_one_row_of_state(spark, area, folder):
     offsets = [*[7] * 30_000, *range(100)]
     area.add("topic_messages", [{"topic": "t", "partition_no": 0, "msg_offset": n} for n in offsets])
     sink = FolderSink(folder / "out")
-    query = for_each_batch(distinct_messages(Landing(spark, area.path).stream("topic_messages")), folder, sink.write)
-    query.awaitTermination()
+    feed = DistinctFeed(Landing(spark, area.path).stream("topic_messages"), seen_messages(folder))
+    Job("j", folder, feed, [sink], stages=()).run()
     assert column_of(sink.read("msg_offset bigint"), "msg_offset") == list(range(100))
-    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert feed.seen.ranges.read().count() == 1
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark):

@@ -1,18 +1,17 @@
 """The jobs without SQL, against plain Python, a round trip or held-out data."""
 
-import base64
 import json
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from catchment.jobs.flows_sql import EXACT_DISTINCT_DESTINATIONS
-from catchment.jobs.site import EXAMPLE_KEY
 from catchment.operators.binlog import EVENT_NAMES
-from tests.brute_force import files, flows, messages, rows
+from tests.brute_force import files, flows, messages, pulled, rows
 from tests.support import JOBS, SPACES, assert_same_rows, is_filled, rows_of, text_or_none
 
 EXPECTED = {
@@ -43,27 +42,6 @@ def test_job_matches_brute_force_with_the_plan_for_large_data(name, spark, sampl
     assert_same_rows(JOBS[name](spark, samples.path), EXPECTED[name](samples))
 
 
-@pytest.fixture(scope="module")
-def decrypt(spark):
-    """AES-CBC through the JDK itself. None for anything that is not well sealed."""
-    crypto = spark._jvm.javax.crypto
-    cipher = crypto.Cipher.getInstance("AES/CBC/NoPadding")
-    cipher.init(2, crypto.spec.SecretKeySpec(EXAMPLE_KEY.encode(), "AES"), crypto.spec.IvParameterSpec(bytes(16)))
-
-    def run(text):
-        try:
-            sealed = base64.b64decode(text, validate=True)
-        except ValueError:
-            return None
-        if len(sealed) < 32 or len(sealed) % 16:
-            return None
-        padded = bytes(cipher.doFinal(sealed))[16:]
-        size = padded[-1]
-        return padded[:-size] if 1 <= size <= 16 and padded.endswith(bytes([size] * size)) else None
-
-    return run
-
-
 def test_encrypted_files_give_their_lines(spark, samples, decrypt):
     offsets = samples.offsets("sealed_files")
     expected = [
@@ -91,6 +69,33 @@ def test_masked_fields_decrypt_to_their_input(spark, samples, decrypt):
     )
 
 
+def test_configured_pull_jobs_send_what_their_readers_hold(samples, sample_runs, decrypt):
+    expected, keys = list(pulled.journal(samples, decrypt)), pulled.mask_keys(samples)
+
+    def opened(job, masked):
+        pairs = (entry.split("=", 1) for entry in masked)
+        return sorted(f"{name}={decrypt(value, keys[job]).decode()}" for name, value in pairs)
+
+    sent = rows_of(sample_runs.first("configured_pull_jobs_run"))
+    assert len({row[0] for row in expected}) >= 20
+    assert_same_rows([(*row[:5], opened(row[0], row[5]), *row[6:]) for row in sent], expected)
+
+
+@pytest.mark.parametrize("separator", ["|", "\t", "=<"])
+def test_delimited_text_reads_back_whole(spark, samples, folder, separator):
+    loaded = rows_of(JOBS["topic_to_text_warehouse"](spark, samples.path, folder.path, separator=separator))
+    expected = [
+        (f"{m.produced_at:%F %T}" if m.produced_at else "", "192.0.2.11", "", f"{is_alert:d}", text)
+        for m in messages.distinct_messages(samples, "app_logs", "gateway_logs")
+        if is_filled(text := text_or_none(m.payload))
+        for is_alert in ["denied" in text or "failed" in text]
+    ]
+    assert_same_rows([row[:5] for row in loaded], expected)
+    stored = b"".join(path.read_bytes() for path in Path(folder.path).glob("warehouse/*/part-*")).splitlines()
+    assert sorted(stored) == sorted(row[5].encode() for row in loaded)
+    assert_same_rows([(*cells[:-1], json.loads(cells[-1])) for cells in (r[5].split(separator) for r in loaded)], expected)
+
+
 def test_change_records_carry_their_rows_as_json(spark, samples):
     expected = {
         (e.db_host, e.log_file, e.log_offset): (

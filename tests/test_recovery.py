@@ -18,10 +18,9 @@ from catchment.sources.files import LogLines
 from catchment.sources.landing import Landing
 from catchment.storage.folders import Folder
 from catchment.storage.ledger import Ledger
+from catchment.storage.run_log import RunLog
 from catchment.storage.state_table import StateTable
-from catchment.streaming.correlation import pair_nearby
-from catchment.streaming.replay import Replay
-from catchment.streaming.triggers import for_each_batch
+from catchment.streaming import triggers
 from tests.support import JOBS, RESUMABLE_JOBS, SampleData, assert_same_rows, at, column_of
 
 
@@ -39,7 +38,9 @@ def datagrams(*ids):
 @pytest.mark.parametrize("name", RESUMABLE_JOBS)
 def test_a_second_run_adds_nothing(name, sample_runs):
     first = sample_runs.first(name)
-    assert_same_rows(sample_runs.run(name), first)
+    # The only column that tells of the run itself and not of its result.
+    compared = [column for column in first.column_names if column != "files_before"]
+    assert_same_rows(sample_runs.run(name).select(compared), first.select(compared))
 
 
 @pytest.mark.parametrize("name", ["binlog_to_topic", "flow_ipfix_collect", "search_index_time_range_collect"])
@@ -66,14 +67,15 @@ def test_a_pass_that_stops_between_sinks_resumes_although_its_source_grew(spark,
     log.write_text("one\ntwo\nzero\n")
     job = Job("j", folder, source, [first, second])
     assert job.ledger.latest("j").isEmpty()
-    assert [job.run().delivered for _ in range(3)] == [2, 1, 0]
+    assert [job.run().delivered for _ in range(3)] == [3, 0, 0]
     for sink in (first, second):
         assert column_of(sink.read("message string"), "message") == ["one", "two", "zero"]
     assert column_of(final_status(job.log.read()), "status") == [4, 4, 4, 5]
 
 
 def test_a_delivery_that_stops_among_its_renames_is_completed(spark, folder, monkeypatch):
-    sink, rows, moved, move = FolderSink(folder), spark.range(0, 40, 1, 4), [], Folder.move_to
+    sink, moved, move = FolderSink(folder, partition_by=["part"]), [], Folder.move_to
+    rows = spark.range(0, 40, 1, 5).selectExpr("id", "id % 4 AS part")
 
     def move_three(self, target):
         if len(moved) == 3:
@@ -98,13 +100,14 @@ def test_a_failed_batch_is_repeated_only_where_it_is_missing(spark, area, folder
     assert column_of(final_status(failing.log.read()), "last_warning") == ["ConnectionError: sink is down"]
     area.add("socket_messages", datagrams(3))
     assert Job("j", folder, feed, [first, second]).run() == Counts(3, 3, 3)
-    assert column_of(first.read("msg_id bigint"), "msg_id") == column_of(
-        second.read("msg_id bigint"), "msg_id"
-    ) == [1, 2, 3]
+    for sink in (first, second):
+        assert column_of(sink.read("msg_id bigint"), "msg_id") == [1, 2, 3]
 
 
-def test_state_survives_a_stop_between_storing_a_batch_and_committing_it(spark, area, folder, monkeypatch):
-    merge = StateTable.merge
+@pytest.mark.parametrize("store", [{}, triggers._STATE_ON_DISK], ids=["heap", "rocksdb"])
+def test_state_survives_a_stop_between_storing_a_batch_and_committing_it(spark, area, folder, monkeypatch, store):
+    merge, defaults = StateTable.merge, triggers._stream_defaults
+    monkeypatch.setattr(triggers, "_stream_defaults", lambda checkpoint: defaults(checkpoint) | store)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StateTable, "merge", lambda *arguments: merge(*arguments) or 1 / 0)
         monitoring.stream_input_counters(spark, area.add("socket_messages", datagrams(1, 2)).path, folder.path)
@@ -196,40 +199,47 @@ def test_a_pulled_source_runs_on_a_timer(spark, folder, tmp_path):
     assert column_of(sink.read("message string"), "message") == ["one", "two"]
 
 
-def test_pairs_at_the_edge_of_the_window_survive_batch_boundaries(spark, area):
+def traps(*ids):
+    return [{"pdu_id": n, "pdu_kind": "trap", "agent": "192.0.2.1", "received_at": at(n)} for n in ids]
+
+
+def warnings(folder):
+    return column_of(RunLog(folder / "runs", "").read().where("is_warning"), "log_text")
+
+
+def test_pairs_at_the_edge_of_the_window_survive_restarts_in_any_order(spark, area, folder):
     seconds = range(0, 61, 5)
-    area.add("socket_messages", datagrams(*seconds))
-    area.add(
-        "snmp_pdus", [{"pdu_id": n, "pdu_kind": "trap", "agent": "192.0.2.1", "received_at": at(n)} for n in seconds]
-    )
-    pairs = snmp.stream_trap_log_context(spark, area.path).select("pdu_id", "msg_id")
+    for logs, events in [(seconds[8:], seconds[:4]), (seconds[:3], seconds[4:9]), (seconds[3:8], seconds[9:])]:
+        area.add("socket_messages", datagrams(*logs)).add("snmp_pdus", traps(*events))
+        pairs = snmp.stream_trap_log_context(spark, area.path, folder.path).select("pdu_id", "msg_id")
     assert_same_rows(pairs, [(trap, log) for trap in seconds for log in seconds if abs(trap - log) <= 10])
+    assert not warnings(folder)
 
 
-def test_the_stream_join_forgets_rows_that_cannot_pair_any_more(spark, folder):
-    rows = spark.range(300).selectExpr("'device' AS key", "timestamp_seconds(1700000000 + id * 600) AS time")
-    replay, sink = Replay(folder / "replay", {"events": rows, "context": rows}, "time"), FolderSink(folder / "pairs")
-    pairs = pair_nearby(replay.streams["events"], replay.streams["context"], "key", "time", 10)
-    for _ in replay.releases():
-        query = for_each_batch(pairs, folder / "checkpoint", sink.write)
-        query.awaitTermination()
-    assert sink.read("lag_micros bigint").count() == 300
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] < 10
+def test_the_stream_join_keeps_only_recent_rows_and_reports_later_ones(spark, area, folder):
+    seconds = range(0, 30_000, 100)
+    for logs, events in [(seconds, seconds), ([5, 29_805], [])]:
+        area.add("socket_messages", datagrams(*logs)).add("snmp_pdus", traps(*events))
+        pairs = snmp.stream_trap_log_context(spark, area.path, folder.path, lateness_seconds=100)
+    assert column_of(pairs, "msg_id") == sorted([*seconds, 29_805])
+    assert spark.read.parquet(f"{folder.path}/recent/0*").count() < 10
+    assert warnings(folder) == ["1 rows came more than 100 seconds late and may have lost partners"]
 
 
-def test_a_folder_of_files_is_streamed_where_it_lies(spark, area, folder):
-    for ids in ([1], [2], [3], [4]):
+def test_windowed_counters_expire_and_report_what_comes_too_late(spark, area, folder):
+    for ids in ([0], [31 * 86_400], [1]):
         area.add("socket_messages", datagrams(*ids))
-    assert column_of(syslog.fan_out_with_restart(spark, area.path), "records") == [4, 4, 4]
-    monitoring.stream_hourly_counters(spark, area.path, folder.path)
-    counters = monitoring.stream_hourly_counters(spark, area.add("socket_messages", datagrams(0)).path, folder.path)
-    assert column_of(counters, "records_in") == [5]
-    assert len((folder / "counters").names("0*")) > 3 and not (folder / "replay").exists()
+        counters = monitoring.stream_input_counters(spark, area.path, folder.path)
+    assert_same_rows(counters, [("j", at(31 * 86_400), 1)])
+    assert_same_rows(counters, monitoring.stream_input_counters(spark, area.path))
+    assert len(warnings(folder)) == 1
 
 
-def test_live_streams_pair_across_a_restart(spark, area, folder):
-    area.add("snmp_pdus", [{"pdu_id": 1, "pdu_kind": "trap", "agent": "192.0.2.1", "received_at": at(0)}])
-    for ids in ([-11, -10], [10, 11]):
+@pytest.mark.parametrize("job", [syslog.fan_out_with_restart, monitoring.stream_hourly_counters])
+def test_a_stream_whose_input_grew_equals_a_fresh_run(spark, area, folder, job):
+    for ids in ([1], [2]):
         area.add("socket_messages", datagrams(*ids))
-        pairs = snmp.stream_trap_log_context(spark, area.path, folder.path, replay_periods=None)
-    assert column_of(pairs, "msg_id") == [-10, 10]
+    job(spark, area.path, folder.path, batch_bytes=1)
+    resumed = job(spark, area.add("socket_messages", datagrams(0)).path, folder.path)
+    assert_same_rows(resumed, job(spark, area.path))
+    assert (folder / "checkpoint/progress/commits").names("[0-9]") == ["0", "1", "2"]

@@ -2,21 +2,24 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
 from catchment.functions.cipher import decode_base64, decrypt_bytes, secret_key
+from catchment.jobs.site import KEY_VARIABLE, site_key
 from catchment.operators.envelope import wrap_records
 from catchment.operators.transforms import discard_matches, label, label_list, mask_fields, parse_labels, tag_matches
 from catchment.session import literal_table
-from catchment.sinks.folders import RolledFiles, TimedBatchFiles
+from catchment.sinks.folders import FolderSink, RolledFiles, TimedBatchFiles
 from catchment.sinks.remote import ConnectorSink, SearchIndex, Topic
 from catchment.sinks.rendering import collection_lines, json_records, map_to_target
 from catchment.sinks.warehouse import Warehouse
 from catchment.sources.connections import Brokers, Kerberos
 from catchment.sources.topics import kafka_options
+from catchment.storage.folders import Folder
 from tests.support import assert_same_rows, at, column_of, rows_of
 
 # Made up for the tests.
@@ -82,6 +85,27 @@ def test_fields_inside_a_row_are_masked_and_the_key_stays_out_of_the_plan(spark,
     assert KEY not in plan and KEY.encode().hex().upper() not in plan
 
 
+def test_masking_has_no_default_key(spark, monkeypatch):
+    monkeypatch.delenv(KEY_VARIABLE, raising=False)
+    with pytest.raises(SettingError, match="AES key"):
+        site_key(SimpleNamespace(conf={}), None)
+
+
+@pytest.mark.parametrize("separator", ["", "u", "\\", " ", "-", "|\n"])
+def test_a_separator_that_could_be_misread_is_rejected(folder, separator):
+    with pytest.raises(SettingError):
+        Warehouse.inside(folder).delimited_table("lines", separator)
+
+
+def test_publishing_takes_as_many_renames_for_many_files_as_for_few(spark, folder, monkeypatch):
+    moves, move = [], Folder.move_to
+    monkeypatch.setattr(Folder, "move_to", lambda *arguments: moves.append(move(*arguments)))
+    table = Warehouse.inside(folder).table("numbers", "id bigint")
+    for sink in (table, FolderSink(folder / "plain")):
+        sink.write(spark.range(0, 150, 1, 150), "first")
+    assert len(moves) == 2 and table.read().count() == 150
+
+
 def test_structured_messages_become_json_strings_with_sorted_keys(spark):
     records = spark.sql("SELECT map('b', '<', 'a', NULL) AS message, true AS expmatch")
     assert column_of(json_records(records), "value") == [r'{"expmatch":true,"message":"{\"a\":null,\"b\":\"<\"}"}']
@@ -124,7 +148,7 @@ def test_files_roll_at_about_their_size(spark, folder):
         F.repeat(F.lit("x"), 80).alias("message"), F.lit(0).alias("collect_time")
     )
     RolledFiles(folder, "logs", roll_bytes=10_000).write(records, "first")
-    sizes = [path.stat().st_size for path in Path(folder.path).glob("collect_day=1970-01-01/job=logs/part-*")]
+    sizes = [path.stat().st_size for path in Path(folder.path).glob("collect_day=1970-01-01/job=logs/*/part-*")]
     assert 9000 < max(sizes) <= 10_000
 
 
@@ -133,8 +157,8 @@ def test_batches_are_added_under_their_time_folders(folder, texts):
     sink.write(texts("a", "b", "c", "d", step=1500), "first")
     sink.write(texts("e"), "second")
     lines = [
-        (path.parent.name, line)
-        for path in Path(folder.path).glob("2024/03-01/*/part-*")
+        (path.parents[1].name, line)
+        for path in Path(folder.path).glob("2024/03-01/*/*/part-*")
         for line in path.read_text().splitlines()
     ]
     batches = sorted((hour, "".join(record["message"] for record in json.loads(line))) for hour, line in lines)

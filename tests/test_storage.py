@@ -14,6 +14,7 @@ from catchment.storage import state_table
 from catchment.storage.folders import job_folder, materialize, own_scratch, shared_folder
 from catchment.storage.ledger import Ledger
 from catchment.storage.run_log import RunLog
+from catchment.storage.seen import SeenNumbers
 from tests.support import assert_same_rows, at, column_of, landed, rows_of
 
 
@@ -120,6 +121,21 @@ def test_a_report_in_two_portions_is_added_once(spark, folder):
     assert rows_of(totals.read()) == [("j", 300, 0, ("kafka=3",), (), at(3))]
 
 
+def test_seen_numbers_grow_with_their_gaps_and_stay_exact(spark, folder):
+    def numbers(start, end, key="a"):
+        return spark.range(start, end).selectExpr(f"'{key}' AS key", "id AS n")
+
+    seen = SeenNumbers(folder, "key string, n bigint")
+    seen.add(numbers(-5, 100_000).where("n <> 70000"), "first")
+    seen.add(numbers(100_000, 200_000), "second")
+    assert seen.ranges.read().count() < 20
+    late = numbers(-6, 200_001).union(numbers(70_000, 70_001)).union(numbers(3, 4, "b"))
+    for _ in range(2):
+        assert_same_rows(seen.unseen(late, "third"), [("a", -6), ("a", 70_000), ("a", 200_000), ("b", 3)])
+        seen.add(late, "third")
+    assert seen.unseen(late, "fourth").isEmpty() and seen.unseen(late.limit(0), "fourth").isEmpty()
+
+
 def test_a_counter_expires_exactly_at_the_end_of_its_retention(spark, folder):
     hourly = InputCounters(folder)
     for portion, seconds in enumerate([(1800, 3601), (1, 7201)]):

@@ -1,5 +1,6 @@
 """Table and store sources. JDBC runs against the Derby library inside Spark's own process."""
 
+import json
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
@@ -8,14 +9,14 @@ import pytest
 
 from catchment.errors import SettingError
 from catchment.jobs import stores, tables
-from catchment.operators.coercion import apply_hints, flatten_documents, parse_hints
+from catchment.operators.coercion import apply_hints, flat_columns, parse_hints
 from catchment.operators.slices import key_ranges, slice_by_key
 from catchment.plans.job import Job
 from catchment.session import literal_table
-from catchment.sinks.folders import FolderSink, JsonFolder
+from catchment.sinks.folders import FolderSink, JsonFolder, Quarantine
 from catchment.sources.connections import DIALECTS, Database, Dialect, DocumentStore
 from catchment.sources.dated import FinishedTables, TableFamily, expected_tables
-from catchment.sources.stores import document_entries
+from catchment.sources.stores import IndexTimeRange, document_entries
 from catchment.sources.table_sets import DatabaseTables
 from catchment.sources.tables import KeylessRows, RowsAfterCount
 from catchment.storage.ledger import Ledger
@@ -64,6 +65,41 @@ def test_a_keyless_table_keeps_its_equal_rows(spark, database, execute, folder,
     assert column_of(sink.read("text string"), "text") == ["a", *["b"] * 90]
 
 
+@pytest.mark.parametrize("order", [["day"], ["seen"], ["text"], []])
+def test_a_keyless_table_gives_new_rows_wherever_they_sort(spark, database, execute, folder, order):
+    execute('CREATE TABLE "notes" ("day" INT, "seen" TIMESTAMP, "text" VARCHAR(9))')
+    sink = FolderSink(folder / "out", lambda records: records.select("message.*"))
+    job = Job("j", folder, KeylessRows(DatabaseTables(spark, database), ["notes"], order), [sink])
+    batches = [[(1, "a"), (5, "b"), (9, "z")], [(9, "new"), (None, "undated")], [(9, "z"), (10, "c"), (11, "d")]]
+    for rows in batches:
+        values = (f"({day}, '2024-03-{day:02} 00:00:00', '{t}')" if day else f"(NULL, NULL, '{t}')" for day, t in rows)
+        execute(f'INSERT INTO "notes" VALUES {", ".join(values)}')
+        assert job.run().delivered == len(rows)
+    assert_same_rows(sink.read("day int, text string"), sum(batches, []))
+
+
+def test_a_running_job_finds_new_tables_and_days(spark, database, execute, folder):
+    def add(table, row_id):
+        if table not in source.names():
+            cells = ", ".join(f'"{name}" VARCHAR(9)' for name in ("account", "amount", "remark"))
+            execute(f'CREATE TABLE "{table}" ("row_id" INT, {cells})')
+        execute(f"""INSERT INTO "{table}" VALUES ({row_id}, '', NULL, 'r')""")
+
+    source, days = DatabaseTables(spark, database), [date(2024, 2, 26)]
+    job, target = tables.table_follower(folder, source, ["audit", "late"], today=lambda: days[-1])
+    for table in ("audit", "login_20240226"):
+        add(table, 1)
+    job.run()
+    for table in ("audit", "late"):
+        add(table, 2)
+    days.append(date(2024, 2, 27))
+    job.run()
+    delivered = [("audit", 1, 1), ("login_20240226", 1, 2), ("audit", 2, 2), ("late", 2, 2)]
+    assert_same_rows(target.read(), [(*row, "", None, "r") for row in delivered])
+    missing = [text.split()[2] for text in column_of(job.log.read().where("is_warning"), "log_text")]
+    assert missing == ["late", "login_20240225", "login_20240225"] and "late" in list(source)
+
+
 def test_tables_with_different_columns_keep_their_own_fields(spark, database, execute, folder):
     execute('CREATE TABLE "a" ("id" INT, "code" INT)')
     execute('CREATE TABLE "b" ("id" BIGINT, "code" VARCHAR(9), "note" VARCHAR(9))')
@@ -100,8 +136,8 @@ def test_a_stop_before_the_offsets_are_saved_repeats_no_row(spark, area, folder,
         patch.setattr(Ledger, "commit", lambda *_: 1 / 0)
         tables.table_sync_incremental(spark, area.path, folder.path)
     land(500)
-    assert column_of(tables.table_sync_incremental(spark, area.path, folder.path), "src_id") == [-4, 10]
-    assert column_of(tables.table_sync_incremental(spark, area.path, folder.path), "src_id") == [-4, 10, 500]
+    for _ in range(2):
+        assert column_of(tables.table_sync_incremental(spark, area.path, folder.path), "src_id") == [-4, 10, 500]
     assert "the table print_jobs is missing or empty" in column_of(RunLog(folder / "runs", "").read(), "log_text")
 
 
@@ -155,9 +191,9 @@ def test_a_malformed_hint_is_rejected_before_reading(spark, area, hint):
 
 def test_typed_documents_keep_only_their_scalars(spark):
     documents = spark.sql("SELECT 1 AS n, array(1, NULL) AS list, struct('<' AS a) AS object, 1.50 AS exact")
-    assert rows_of(flatten_documents(documents)) == [(1, "[1,null]", '{"a":"<"}', "1.50")]
+    assert rows_of(documents.select(flat_columns(documents))) == [(1, "[1,null]", '{"a":"<"}', "1.50")]
     entry = ("1", "things", "document", r'{"n":1,"object":"{\"a\":\"<\"}"}')
-    assert rows_of(document_entries(documents.select("n", "object"), "things", "n")) == [entry]
+    assert rows_of(document_entries(documents.select("n", "object"), "things", "n").drop("document")) == [entry]
 
 
 def documents(area, container, texts, first=0):
@@ -187,6 +223,33 @@ def test_document_fields_are_typed_by_how_they_are_written(spark, area, folder):
     assert message.startswith('{"a":"1}","b":2.0,') and message.endswith('"f":"null","g":true}')
 
 
+def test_nested_numbers_keep_their_text(spark, area):
+    path = documents(area, "tickets", [' { "a" : [1.50, 1e3,1e999,0.12345678901234567890, " x, "] } ', "{}"])
+    values = column_of(stores.document_store_collect(spark, path), "string_value")
+    assert values == ['[1.50,1e3,1e999,0.12345678901234567890," x, "]']
+
+
+@pytest.mark.parametrize(
+    "field, kind", [("timestamp_seconds(id * 86400)", "date"), ("date_from_unix_date(int(id))", "date"), ("id * 86400", "epoch_seconds")]
+)
+def test_a_range_on_a_typed_field_is_pushed_to_the_store(spark, folder, field, kind):
+    spark.range(5).selectExpr("id", f"{field} AS ts").write.parquet((folder / "index").path)
+    entries = document_entries(spark.read.parquet((folder / "index").path), "alerts", "id")
+    source = IndexTimeRange(entries, ["alerts"], "ts", kind, EPOCH + timedelta(days=1), EPOCH + timedelta(days=3))
+    sink = JsonFolder(folder / "out")
+    Job("j", folder, source, [sink]).run()
+    assert column_of(sink.read("entry_key string"), "entry_key") == ["1", "2", "3"]
+    assert "GreaterThanOrEqual(ts," in source._hits()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_offset_key_may_repeat_and_documents_without_one_are_quarantined_once(spark, area, folder):
+    for first, epochs in [(5, [1, 7, None]), (0, [7]), (8, [7, 8, None])]:
+        path = documents(area, "alerts", [json.dumps({"epoch": epoch}) for epoch in epochs], first)
+        delivered = stores.search_index_key_collect(spark, path, folder.path)
+    assert column_of(delivered, "entry_key") == ["d0", "d5", "d6", "d8", "d9"]
+    assert column_of(Quarantine(folder / "quarantine").read("entry_key string"), "entry_key") == ["d10", "d7"]
+
+
 def test_a_time_range_may_be_in_epoch_numbers(spark, area):
     path = documents(area, "alerts", ['{"t":10}', '{"t":20}', '{"t":21}', '{"t":"15"}', '{"t":15', "{}"])
     ends = {"start": EPOCH + timedelta(seconds=10), "end": EPOCH + timedelta(seconds=20)}
