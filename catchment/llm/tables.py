@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchment.operators.joins import lookup
 from catchment.session import session_settings
 from catchment.storage.folders import materialize
 
@@ -30,9 +29,10 @@ def document_key(*columns: str) -> Column:
 def with_verdicts(docs: DataFrame, key: Column, verdicts: DataFrame, how: str) -> DataFrame:
     """Join `docs` to `verdicts`, which have a column `key`.
 
-    Each row of `docs` comes whole in the struct `document`, so none of its names can clash.
+    Each row of `docs` comes whole in the struct `document`, so none of its names can clash. Verdicts
+    grow with the corpus, so no broadcast is asked for.
     """
-    return lookup(docs.select(F.struct("*").alias("document"), key.alias("key")), verdicts, ["key"], how)
+    return docs.select(F.struct("*").alias("document"), key.alias("key")).join(verdicts, "key", how)
 
 
 def any_document() -> Column:
