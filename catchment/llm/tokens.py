@@ -1,16 +1,19 @@
 """Token ids from a `tokenizers` file."""
 
 import os
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched, chain
+from operator import or_
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from catchment.llm.texts import Texts, Words, bounds_of, ranges, row_slices, utf8
 
@@ -19,8 +22,12 @@ ID_TYPE = np.dtype("<u4")
 # Larger than for other work on texts, because a word is looked up once per slice.
 ENCODED_AT_ONCE = 4 * 1024 * 1024
 
-_REMEMBERED_WORDS = 1_300_000
-_LONGEST_REMEMBERED = 40
+# The table of known words takes 128 MiB, and their ids up to 64 MiB. Words that don't fit a key are not kept.
+_SLOT_BITS = 22
+_POOL_IDS = 1 << 24
+_KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+_KEY_BYTES = _KEY_FACTORS.nbytes
+_TOKENIZED_AT_ONCE = 256
 _PROBE = "  It's 12 o'clock,\tsaid\r\n\nÉMILE.\vΟΔΟΣ ́x\f'sure' 中文 e.g., ...  !  done.\n".encode()
 
 
@@ -55,14 +62,13 @@ class Encoder:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _by_text(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        return _end_to_end([self._known.tokenize(text) for text in texts.to_arrow().to_pylist()])
+        encoded = [self._known.tokenize(text).ids for text in _decoded(texts.to_arrow())]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of([*map(len, encoded)])
 
     def _by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        codes, vocabulary = words.encode()
-        ids, bounds = _end_to_end(list(map(self._known.__getitem__, vocabulary.to_numpy(zero_copy_only=False))))
-        lengths = np.diff(bounds)[codes]
-        return ids[ranges(bounds[codes], lengths)], bounds_of(lengths)[words.bounds]
+        words, firsts = _words_and_clause_marks(texts)
+        ids, bounds = self._known.encode(words)
+        return ids, bounds[firsts]
 
     @cached_property
     def _known(self) -> "_KnownWords":
@@ -73,29 +79,78 @@ class Encoder:
 
     @cached_property
     def _words_stand_alone(self) -> bool:
-        return self._known.tokenize(_PROBE) == b"".join(self._known[word] for word in _PROBE.split())
+        probe = Texts.of(pa.array([_PROBE]))
+        return np.array_equal(self._by_text(probe)[0], self._by_word(probe)[0])
 
 
-class _KnownWords(dict):
-    """The ids of words as bytes, tokenized on first use. It forgets everything when it is full."""
+class _KnownWords:
+    """The ids of the words met so far, in a hash table of fixed size that whole arrays of words look up at once.
+
+    A slot holds a word's own bytes and length, so a hit is exact, and where its ids lie in a pool.
+    A new word takes over its slot, and a full pool empties the table.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.tokenizer = tokenizer
-
-    def tokenize(self, text: bytes) -> bytes:
-        return array("I", self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        closes_clause = word[-1] in b".," and word[-2:-1].isalpha()
-        ids = self[word[:-1]] + self[word[-1:]] if closes_clause else self.tokenize(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def tokenize(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def encode(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, end to end, and the bounds between the words."""
+        if len(self._pool) > _POOL_IDS:
+            self._forget()
+        keys = _keys(words)
+        slots = (keys @ _KEY_FACTORS >> 64 - _SLOT_BITS).astype(np.intp)
+        rows = self._table.take(slots, axis=0)
+        missing = np.flatnonzero(reduce(or_, (rows[:, :-1] != keys).T) | (words.lengths >= _KEY_BYTES))
+        distinct = words.to_arrow().take(missing).dictionary_encode()
+        rows[missing, :-1], rows[missing, -1] = keys[missing], self._learn(distinct.dictionary)[distinct.indices]
+        self._table[slots[missing]] = rows[missing]
+        starts, lengths = np.divmod(rows[:, -1].astype(np.int64), 1 << 32)
+        return self._pool[ranges(starts, lengths)], bounds_of(lengths)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add the words' ids to the pool. Returns for each their start, in the high half, and their number."""
+        pool, lengths = [self._pool], [np.empty(0, np.int64)]
+        # Tokenizing many words as one text is much faster. Offsets tell which word a token came from.
+        for some in batched(_decoded(words), _TOKENIZED_AT_ONCE):
+            encoding, starts = self.tokenize(" ".join(some)), bounds_of([len(word) + 1 for word in some])
+            pool.append(np.array(encoding.ids, np.uint32))
+            lengths.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], starts)))
+        bounds = len(self._pool) + bounds_of(np.concatenate(lengths))
+        self._pool = np.concatenate(pool)
+        return bounds[:-1] << 32 | np.diff(bounds)
+
+    def _forget(self) -> None:
+        self._table = np.zeros((1 << _SLOT_BITS, len(_KEY_FACTORS) + 1), np.uint64)
+        self._pool = np.empty(0, np.uint32)
+
+
+def _keys(words: Texts) -> np.ndarray:
+    """Each word's first bytes, padded with zeros and ended by its length, as 64-bit numbers."""
+    lengths = np.minimum(words.lengths, _KEY_BYTES)
+    keys = sliding_window_view(np.pad(words.data, (0, _KEY_BYTES)), _KEY_BYTES)[words.bounds[:-1]]
+    keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _words_and_clause_marks(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """The words as rows, with a last full stop or comma after a letter apart, and the row at which each text begins."""
+    words = Words(texts)
+    data, edges = texts.data[words.inside], bounds_of(words.ends - words.starts)
+    marked = np.flatnonzero(np.isin(data[edges[1:] - 1], list(b".,")) & (np.diff(edges) > 1)) + 1
+    marked = marked[np.isin(data[edges[marked] - 2], list(ascii_letters.encode()))]
+    cut = np.insert(edges, marked, edges[marked] - 1)
+    return Texts(data, cut), np.searchsorted(cut, edges[words.bounds])
 
 
 def encoder_input(docs: DataFrame) -> DataFrame:
@@ -105,8 +160,3 @@ def encoder_input(docs: DataFrame) -> DataFrame:
 def id_rows(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each range of `ids` as one binary value of little-endian unsigned 32-bit integers."""
     return Texts(ids.astype(ID_TYPE, copy=False).view(np.uint8), bounds * ID_TYPE.itemsize).to_arrow().cast("binary")
-
-
-def _end_to_end(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(encoded), np.uint32), bounds_of(lengths)
