@@ -18,7 +18,7 @@ class BrokenArchive(Exception):
 def unpack_whole(content: bytes, member_pattern: str) -> Iterator[tuple[str, bytes]]:
     """Like `unpack`, but a broken archive raises before it gives any member.
 
-    Members wait in memory until the end is reached. Only an archive that holds more than `HELD_BYTES` is unpacked twice.
+    Members wait in memory until the end is reached. Only an archive with more than `HELD_BYTES` is unpacked twice.
     """
     members, size = [], 0
     for member in unpack(content, member_pattern):

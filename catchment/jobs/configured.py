@@ -48,7 +48,8 @@ def configured_jobs_run(spark: SparkSession, data_dir: str, work_dir: str | None
     inboxes, journal = Inboxes(folder / "inboxes"), Journal(folder / "journal", DATAGRAM_ENTRY)
     inboxes.fill(landing)
     runner = Runner(folder, data_dir, site=Site(inboxes=inboxes))
-    runner.run_all(active_configs(landing.read("job_configs"), ["socket"]), lambda job, _: journal.follow_datagrams(job))
+    socket_jobs = active_configs(landing.read("job_configs"), ["socket"])
+    runner.run_all(socket_jobs, lambda job, _: journal.follow_datagrams(job))
     return journal.entries()
 
 

@@ -240,7 +240,12 @@ def json_collection_table(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def collection_table_compaction(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, as_of: date = AS_OF, file_bytes: int = ROLL_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    as_of: date = AS_OF,
+    file_bytes: int = ROLL_BYTES,
 ) -> DataFrame:
     """Load new datagrams into a table by day, each job in files of its own, and merge the files of finished days.
 

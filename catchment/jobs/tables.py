@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catchment.functions.times import parse_any_timestamp
 from catchment.jobs.site import AS_OF, COLLECTOR_IP, saved_progress, site_key, wrap_database_rows
-from catchment.operators import transforms
+from catchment.operators import masking, transforms
 from catchment.operators.coercion import apply_hints, parse_hints
 from catchment.operators.envelope import good_records, nest_message, wrap_records
 from catchment.operators.joins import lookup
@@ -279,7 +279,7 @@ def mask_fields(
     """Encrypt the sensitive fields of source rows and leave everything else as it is."""
     rows = Landing(spark, data_dir).read("source_rows")
     filled = sum((F.isnotnull(name).cast("int") for name in rows.columns if name in fields), F.lit(0))
-    masked = transforms.mask_fields(rows.withColumn("masked_count", filled), fields, site_key(spark, key))
+    masked = masking.mask_fields(rows.withColumn("masked_count", filled), fields, site_key(spark, key))
     return masked.select("tbl_name", "row_id", "account", "phone", "masked_count", "amount", "remark")
 
 

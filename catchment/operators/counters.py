@@ -106,8 +106,10 @@ class WindowedCounters:
 
     def _retained(self, counters: DataFrame) -> DataFrame:
         age = (self.retention_seconds + HOUR_SECONDS) * 1_000_000
-        return counters.where(F.unix_micros("hour_start") > counters.select(F.unix_micros(F.max("last_at")) - age).scalar())
+        oldest = counters.select(F.unix_micros(F.max("last_at")) - age)
+        return counters.where(F.unix_micros("hour_start") > oldest.scalar())
 
     @staticmethod
     def _newest(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("job_name", "hour_start").agg(*(F.max(name).alias(name) for name in ("records_in", "last_at")))
+        highest = [F.max(name).alias(name) for name in ("records_in", "last_at")]
+        return counts.groupBy("job_name", "hour_start").agg(*highest)

@@ -128,7 +128,8 @@ def table_rows(pdus: DataFrame, table: SnmpTable) -> DataFrame:
     # Sorted, the cells of one index are neighbours, so each poll is cut into its rows without a shuffle.
     ends = "filter(transform(_cells, (c, i) -> if(c.index <=> get(_cells, i + 1).index, 0, i + 1)), end -> end > 0)"
     latest = ", ".join(
-        f"get(varbinds, try_element_at(filter(run, c -> c.field = {n}), -1).at) AS _f{n}" for n in range(len(table.fields))
+        f"get(varbinds, try_element_at(filter(run, c -> c.field = {n}), -1).at) AS _f{n}"
+        for n in range(len(table.fields))
     )
     first = "ifnull(get(_ends, i - 1), 0)"
     runs = f"transform(_ends, (end, i) -> transform(sequence({first}, end - 1), cell -> _cells[cell]))"

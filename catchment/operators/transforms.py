@@ -6,22 +6,16 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from catchment.errors import SettingError
-from catchment.functions.cipher import encrypt_text, secret_key
-from catchment.functions.columns import quoted
 from catchment.functions.text import WHITE_SPACE, matches
-from catchment.operators.documents import document_fields, document_text
-from catchment.operators.envelope import DISCARDED, FAULT_COLUMNS, add_labels, has_text, labels_of, reject
+from catchment.operators.envelope import DISCARDED, add_labels, has_text, labels_of, reject
 from catchment.operators.joins import lookup
 
 Stage = Callable[[DataFrame], DataFrame]
 
 DEVICE_DETAILS = ("vendor", "dev_type", "product", "eqpt_name", "eqpt_device_type")
 
-_NEVER_MASKED = ("expmatch", "collect_time", *FAULT_COLUMNS)
-
 
 def apply_stages(records: DataFrame, stages: Iterable[Stage]) -> DataFrame:
     return reduce(lambda so_far, stage: stage(so_far), stages, records)
@@ -70,63 +64,6 @@ def label_list(records: DataFrame) -> Column:
     return F.lit(pairs).cast("array<string>").alias("labels")
 
 
-def mask_fields(records: DataFrame, fields: Sequence[str], key: str | bytes) -> DataFrame:
-    """Encrypt the named fields: in the envelope, in a structured message, and in one that is a JSON object's text.
-
-    Null stays null, every other value is masked in its text form, and unknown names are passed over.
-    The tag and the collection time stay as they are. The payload of an unreadable record may hold any
-    field, so it is encrypted whole.
-    """
-    if not fields:
-        raise SettingError("masking needs at least one field")
-    secret, wanted = F.col("_secret"), list(fields)
-
-    def mask(value: Column) -> Column:
-        return encrypt_text(value.cast("string"), secret)
-
-    def mask_listed(listed: Column) -> Column:
-        def masked(field: Column) -> Column:
-            is_hit = field["name"].isin(wanted) & field["value"].isNotNull()
-            return field.withField("value", F.when(is_hit, mask(field["value"])).otherwise(field["value"]))
-
-        return F.transform(listed, masked)
-
-    def mask_document(listed: Column) -> Column:
-        def flagged(field: Column) -> Column:
-            is_hit = field["name"].isin(wanted) & field["value"].isNotNull()
-            return field.withField("is_masked", field["is_masked"] | is_hit)
-
-        return F.transform(mask_listed(listed), flagged)
-
-    def mask_inside(value: Column, shape: DataType) -> Column:
-        match shape:
-            case StructType():
-                names = [name for name in shape.names if name in wanted]
-                return reduce(lambda row, name: row.withField(quoted(name), mask(value[name])), names, value)
-            case MapType(valueType=StringType()):
-                return F.transform_values(value, lambda name, item: F.when(name.isin(wanted), mask(item)).otherwise(item))
-            case ArrayType():
-                return F.transform(value, lambda element: mask_inside(element, shape.elementType))
-            case StringType():
-                is_hit = F.arrays_overlap("_document.name", F.lit(wanted))
-                return F.when(is_hit, document_text(mask_document(F.col("_document")))).otherwise(value)
-        return value
-
-    shapes = {field.name: field.dataType for field in records.schema}
-    masked = {name: mask(F.col(quoted(name))) for name in shapes if name in wanted and name not in _NEVER_MASKED}
-    if "message" in shapes and "message" not in masked:
-        if has_text(records):
-            objects = F.when(F.col("message").rlike(r"\A\s*\{"), F.col("message"))
-            records = records.withColumn("_document", document_fields(objects))
-        masked["message"] = mask_inside(F.col("message"), shapes["message"])
-    if isinstance(listed := shapes.get("fields"), ArrayType):
-        masked["fields"] = (mask_document if "is_masked" in listed.elementType.names else mask_listed)(F.col("fields"))
-    if "rejected_bytes" in shapes:
-        masked["rejected_bytes"] = encrypt_text("rejected_bytes", secret).cast("binary")
-    keyed = records.withColumn("_secret", secret_key(records.sparkSession, key))
-    return keyed.withColumns(masked).drop("_secret", "_document")
-
-
 def current_devices(devices: DataFrame) -> DataFrame:
     """One row per address of the device list: its last entry's details and its `list_entries`."""
     return (

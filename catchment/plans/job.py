@@ -114,7 +114,11 @@ class Job:
         taken = self.ledger.latest(self.name).selectExpr("resource_name AS _marked")
         named = records.selectExpr(f"* EXCEPT ({_MARK})", f"{_MARK} AS _mark", f"{_MARK}.resource_name AS _marked")
         new = lookup(named, taken, ["_marked"], "left_anti").drop("_marked")
-        self._deliver(new, delivery, lambda batch: self.ledger.save(self.name, batch.select("_mark.*"), f"{delivery}.marks"))
+
+        def save_marks(delivered: DataFrame) -> None:
+            self.ledger.save(self.name, delivered.select("_mark.*"), f"{delivery}.marks")
+
+        self._deliver(new, delivery, save_marks)
 
     def _deliver(self, records: DataFrame, delivery: str, then: Callable[[DataFrame], None] | None = None) -> None:
         finished = apply_stages(records, [*self.stages, self.source.finish])

@@ -40,7 +40,7 @@ _DATED = 1
 # The values of `timestamp_type`.
 _TIME_KINDS = {1: "date", 2: "epoch_seconds"}
 # The settings by which a store's reader may be told a server.
-_SERVER_SETTINGS = ("datasource", "addr", "address", "host", "server", "url", "zookeeper", "single_addr", "cluster_addr")
+_SERVER_SETTINGS = ("datasource", "addr", "host", "server", "url", "zookeeper", "single_addr", "cluster_addr")
 
 
 def _files(settings: Settings, context: StageContext) -> FileSet:

@@ -50,7 +50,9 @@ def _relational(settings: Settings, context: StageContext, prefer: str) -> Sink:
         )
     if separator := settings.get("column_separator"):
         stand_in = Warehouse.inside(context.folder)
-        return stand_in.mapped_table("rows", mapping, separator) if mapping else stand_in.delimited_table("rows", separator)
+        if mapping:
+            return stand_in.mapped_table("rows", mapping, separator)
+        return stand_in.delimited_table("rows", separator)
     return FolderSink(context.folder, shape)
 
 

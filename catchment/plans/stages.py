@@ -4,6 +4,7 @@ from functools import partial
 
 from catchment.formats.avro import compile_schema
 from catchment.operators.envelope import ENVELOPE_FIELDS, add_labels, wrap_records
+from catchment.operators.masking import mask_fields
 from catchment.operators.payloads import decode_avro
 from catchment.operators.transforms import (
     DEVICE_DETAILS,
@@ -11,7 +12,6 @@ from catchment.operators.transforms import (
     add_device_details,
     discard_matches,
     label,
-    mask_fields,
     parse_labels,
     tag_matches,
 )

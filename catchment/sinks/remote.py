@@ -105,7 +105,7 @@ class SearchIndex:
         options = {"es.nodes": ",".join(self.nodes), "es.resource": self.name}
         if self.id_columns:
             options["es.mapping.id"] = "document_id"
-        return ConnectorSink(folder, ELASTICSEARCH_CONNECTOR, options, lambda records: as_delivered(self._documents(records)))
+        return ConnectorSink(folder, ELASTICSEARCH_CONNECTOR, options, lambda rows: as_delivered(self._documents(rows)))
 
     def _documents(self, records: DataFrame) -> DataFrame:
         documents = with_text_message(records)

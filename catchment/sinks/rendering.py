@@ -39,7 +39,8 @@ def collection_rows(records: DataFrame, beside: Sequence[str] = ()) -> DataFrame
     known = set(records.columns)
     millis = F.col("collect_time") if "collect_time" in known else F.lit(None).cast("bigint")
     texts = {
-        name: F.expr(f"ifnull({name if name in known else 'NULL'}, '')") for name in ("collect_ip", "eqpt_ip", "message")
+        name: F.expr(f"ifnull({name if name in known else 'NULL'}, '')")
+        for name in ("collect_ip", "eqpt_ip", "message")
     }
     rows = with_text_message(records).withColumns({"collect_time": floor_time(F.timestamp_millis(millis), 1), **texts})
     return rows.select(*beside, *COLLECTION_FIELDS)
@@ -77,7 +78,7 @@ def check_separator(separator: str) -> None:
 
 
 def escaped_collection_text(records: DataFrame, separator: str) -> DataFrame:
-    """`collection_text` that no loader can split wrongly: the message is a JSON string, and addresses are escaped alike."""
+    """`collection_text` that no loader can split wrongly: the message is a JSON string, addresses are escaped."""
 
     def escaped(name: str) -> Column:
         text = json_string(name)

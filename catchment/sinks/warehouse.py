@@ -160,8 +160,9 @@ class TableSink(Sink):
             folder.do_once(f"_deliveries/{delivery}", lambda: rows.write.insertInto(self.table))
             return
         groups = {"file_group": F.md5(quoted(self.files_by))} if self.files_by else {}
-        writer = rows.withColumns(groups).write.format(file_format).options(**options).partitionBy(*partition_by, *groups)
-        if partitions := publish_files(folder, delivery, writer.save, len(partition_by), grouped=bool(groups)):
+        writer = rows.withColumns(groups).write.format(file_format).options(**options)
+        save = writer.partitionBy(*partition_by, *groups).save
+        if partitions := publish_files(folder, delivery, save, len(partition_by), grouped=bool(groups)):
             self.spark.sql(f"ALTER TABLE {self.table} ADD IF NOT EXISTS {' '.join(map(_partition_sql, partitions))}")
         self.spark.catalog.refreshTable(self.table)
 

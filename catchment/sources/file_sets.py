@@ -238,8 +238,8 @@ def _holder_of(store: FileStore, path: str, head: bytes, size: int) -> Entry:
 
     def candidates() -> Iterator[Entry | None]:
         yield store.entry(path)
-        log = re.sub(ROTATION_NUMBER, "", path)
-        yield from (file for file in store.entries(os.path.dirname(path)) if re.sub(ROTATION_NUMBER, "", file.path) == log)
+        log, neighbours = re.sub(ROTATION_NUMBER, "", path), store.entries(os.path.dirname(path))
+        yield from (file for file in neighbours if re.sub(ROTATION_NUMBER, "", file.path) == log)
 
     for file in candidates():
         if file and (file.size or 0) >= size and store.read(file.path, 0, len(head)) == head:

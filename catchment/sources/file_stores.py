@@ -154,8 +154,8 @@ class SftpStore(FileStore):
 
     def entries(self, folder: str) -> list[Entry]:
         with suppress(FileNotFoundError):
-            found = self._client.listdir_attr(folder)
-            return [entry for facts in found if (entry := self._entry_of(posixpath.join(folder, facts.filename), facts))]
+            found = {posixpath.join(folder, facts.filename): facts for facts in self._client.listdir_attr(folder)}
+            return [entry for path, facts in found.items() if (entry := self._entry_of(path, facts))]
         return []
 
     def read(self, path: str, start: int, size: int) -> bytes:

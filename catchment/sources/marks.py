@@ -5,8 +5,12 @@ The ledger keeps each resource's highest mark. Rows strictly between two saved m
 may still come for a saved mark itself, or without one, so those are counted in the ledger by identity.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catchment.operators.joins import lookup
 from catchment.storage.folders import reusable
@@ -16,6 +20,31 @@ _BY_IDENTITY = "by identity"
 _IS_ON_EDGE = "_mark IS NULL OR _mark IN (_from_mark, _last_mark)"
 
 
+class Scale(NamedTuple):
+    """How the values of a type become marks, and marks values."""
+
+    mark: Callable[[Column], Column]
+    value: Callable[[Column], Column]
+
+
+def scale_of(shape: T.DataType) -> Scale | None:
+    """None for a type that is neither an integer nor a time."""
+    match shape:
+        case T.IntegralType() | T.DecimalType(scale=0):
+            return Scale(lambda value: value.try_cast("bigint"), lambda mark: mark.cast(shape))
+        case T.DateType():
+            return Scale(lambda value: F.unix_date(value).cast("bigint"), F.date_from_unix_date)
+        case T.TimestampType():
+            return Scale(F.unix_micros, F.timestamp_micros)
+        case T.TimestampNTZType():
+            epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+            return Scale(
+                lambda value: F.timestamp_diff("microsecond", epoch, value),
+                lambda mark: F.timestamp_add("microsecond", mark, epoch),
+            )
+    return None
+
+
 def marked_plan(rows: DataFrame, saved: DataFrame) -> DataFrame:
     """A `keyed_plan` for the resources, and a `counted_plan` for the rows on its edges."""
     resources = reusable(keyed_plan(rows.groupBy("_resource").agg(F.count("*"), F.max("_mark")), saved))

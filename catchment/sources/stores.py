@@ -243,7 +243,7 @@ class KeyValues(StoreSource):
         return super().warnings(plan) + found
 
     def _matching(self) -> DataFrame:
-        keys = self._entries("container", "entry_key", "entry_type", "text_value", "ifnull(members, array()) AS members")
+        keys = self._entries("* EXCEPT (members)", "ifnull(members, array()) AS members")
         return keys.where(F.rlike("entry_key", F.lit(glob_to_regex(self.pattern))))
 
 

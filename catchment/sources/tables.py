@@ -4,9 +4,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from catchment.functions.columns import quoted
 from catchment.functions.json_text import JSON_OPTIONS
@@ -17,7 +16,7 @@ from catchment.operators.joins import lookup
 from catchment.operators.ordered import OrderedGroups
 from catchment.session import literal_table
 from catchment.sources.base import PullSource
-from catchment.sources.marks import marked_plan, marked_rows, planned_resources
+from catchment.sources.marks import marked_plan, marked_rows, planned_resources, scale_of
 from catchment.sources.table_sets import TableSet
 from catchment.storage.ledger import keyed_plan, with_saved_offset
 
@@ -145,33 +144,30 @@ class KeylessRows(TableSource):
     order: Sequence[str] = ()
 
     def plan(self, saved: DataFrame) -> DataFrame:
-        marks = [rows.select("_resource", "_mark", "_identity") for rows in self._marked()]
+        own = saved.where(F.col("resource_name").isin(list(self.names)))
+        stacks = self._marked(dict(own.select("resource_name", "last_key").collect()))
+        marks = [rows.select("_resource", "_mark", "_identity") for rows in stacks]
         return marked_plan(reduce(DataFrame.union, marks), saved)
 
     def read(self, plan: DataFrame) -> DataFrame:
-        return self._as_records([marked_rows(rows, plan) for rows in self._marked()])
+        stacks = self._marked({name: row.from_key for name, row in self._planned(plan).items()})
+        return self._as_records([marked_rows(rows, plan) for rows in stacks])
 
     def _planned(self, plan: DataFrame) -> dict:
         return super()._planned(planned_resources(plan))
 
-    def _marked(self) -> Iterator[DataFrame]:
-        for rows in self.tables.rows(list(self.names), next(iter(self.order), None)):
+    def _marked(self, starts: Mapping[str, int | None]) -> Iterator[DataFrame]:
+        """The rows from the lowest of the tables' saved marks on. That bound is a literal, so it reaches the source."""
+        names, column = list(self.names), next(iter(self.order), None)
+        marks = [starts.get(name) for name in self.tables.names() if name in names] if starts else []
+        for rows in self.tables.rows(names, column):
+            mark = F.lit(None).cast("bigint")
+            if scale := column and scale_of(rows.schema[column].dataType):
+                mark = scale.mark(value := F.col(quoted(column)))
+                if marks and None not in marks:
+                    rows = rows.where(value.isNull() | (value >= scale.value(F.lit(min(marks)))))
             identity = F.md5(F.to_json(F.struct(*map(quoted, rows.columns)), JSON_OPTIONS))
-            yield rows.withColumns({"_resource": F.col("tbl_name"), "_mark": self._mark(rows), "_identity": identity})
-
-    def _mark(self, rows: DataFrame) -> Column:
-        for name in self.order[:1]:
-            value = F.col(quoted(name))
-            match rows.schema[name].dataType:
-                case T.IntegralType() | T.DecimalType(scale=0):
-                    return value.try_cast("bigint")
-                case T.DateType():
-                    return F.unix_date(value).cast("bigint")
-                case T.TimestampType():
-                    return F.unix_micros(value)
-                case T.TimestampNTZType():
-                    return F.unix_micros(F.concat(value.cast("string"), F.lit("Z")).try_cast("timestamp"))
-        return F.lit(None).cast("bigint")
+            yield rows.withColumns({"_resource": F.col("tbl_name"), "_mark": mark, "_identity": identity})
 
 
 def planned_rows(rows: DataFrame, resource: str, order: Sequence[str], plan: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ class NearbyPairs(Feed):
         lateness_seconds: int,
     ):
         def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(key, F.unix_micros(time).alias("at"), F.struct(*rows.drop(key, time).columns).alias(name))
+            rest = F.struct(*rows.drop(key, time).columns)
+            return rows.select(key, F.unix_micros(time).alias("at"), rest.alias(name))
 
         super().__init__(side(events, "event").unionByName(side(context, "context"), allowMissingColumns=True))
         self._key = key
@@ -68,8 +69,9 @@ class NearbyPairs(Feed):
         width = max(1, 2 * self._reach)
         # An event's window is as long as a slot, so it touches at most two.
         first = f"floor((at - {self._reach}) / {width})"
+        slots = f"explode(array({first}, {first} + 1)) AS slot"
         events = rows.where("event IS NOT NULL").selectExpr(
-            self._key, "event", "at AS event_at", "is_new AS is_new_event", f"explode(array({first}, {first} + 1)) AS slot"
+            self._key, "event", "at AS event_at", "is_new AS is_new_event", slots
         )
         context = rows.where("context IS NOT NULL").selectExpr("* EXCEPT (event)", f"floor(at / {width}) AS slot")
         near = events.join(context, [self._key, "slot"]).where(f"abs(at - event_at) <= {self._reach}")

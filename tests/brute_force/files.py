@@ -165,10 +165,13 @@ def workbook_files_to_table(data):
 def followed_lines(passes):
     """(path, pass, start, line, is_whole) for a list of {path: content}, one for each pass."""
 
+    def log_of(path):
+        return (found := re.fullmatch(r"(.*\.log)(\.\d+)?", path)) and found[1]
+
     def same_log(state, path):
-        return [content for other, content in state.items() if other.rpartition(".log")[0] == path.rpartition(".log")[0]]
+        return [content for other, content in state.items() if log_of(other) == log_of(path)]
 
-    passes = [{path: content for path, content in state.items() if re.search(r"\.log(\.\d+)?$", path)} for state in passes]
+    passes = [{path: content for path, content in state.items() if log_of(path)} for state in passes]
     for number, (before, now, after) in enumerate(zip([{}, *passes], passes, [*passes[1:], passes[-1]]), 1):
         for path, content in now.items():
             done = max((len(old) for old in same_log(before, path) if content.startswith(old)), default=0)

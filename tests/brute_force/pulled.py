@@ -14,6 +14,8 @@ from tests.brute_force.messages import json_object
 from tests.support import is_filled, text_or_none
 
 AS_OF = date(2024, 3, 5)
+STORES = ("mongodb", "elastic", "hbase", "redis")
+KEY_TYPES = ("string", "list", "set", "hash", "zset")
 
 
 def _runnable(data):
@@ -32,7 +34,7 @@ def journal(data, decrypt):
     for job, config in _runnable(data).items():
         kind = config["reader"]["type"]
         settings = {key.removeprefix(f"{kind}_"): value for key, value in config["reader"].items()}
-        read = _files if "directory" in settings else _stores if kind in ("mongodb", "elastic", "hbase", "redis") else _rows
+        read = _files if "directory" in settings else _stores if kind in STORES else _rows
         for resource, record_id, content in read(data, job, settings | {"decrypt": decrypt}):
             if entry := _transformed(content, config["transforms"]):
                 yield job, resource, str(record_id), *entry
@@ -116,8 +118,8 @@ def _stores(data, job, settings):
                 unseen = [(e, _members(e)) for e in entries if e.entry_key not in offsets]
                 found = [(e, [(field or "", item or "") for field, item in members]) for e, members in unseen]
             case "redis":
-                keys = [e for e in entries if fnmatchcase(e.entry_key, settings["pattern"]) and not offsets[e.entry_key]]
-                found = [(e, _items(e)) for e in keys if e.entry_type in ("string", "list", "set", "hash", "zset")]
+                keys = [e for e in entries if fnmatchcase(e.entry_key, settings["pattern"])]
+                found = [(e, _items(e)) for e in keys if e.entry_type in KEY_TYPES and not offsets[e.entry_key]]
             case _:
                 due = _hits(entries, settings)[offsets[name] :] if "timestamp_key" in settings else entries
                 found = [(e, e.text_value) for e in due if is_filled(e.text_value) and len(entries) > offsets[name]]
@@ -132,7 +134,8 @@ def _hits(entries, settings):
         except ValueError:
             return ""
 
-    return sorted((e for e in entries if settings["query_starttime"] <= time_of(e) <= settings["query_endtime"]), key=time_of)
+    hits = [entry for entry in entries if settings["query_starttime"] <= time_of(entry) <= settings["query_endtime"]]
+    return sorted(hits, key=time_of)
 
 
 def _members(entry):

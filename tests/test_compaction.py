@@ -31,7 +31,8 @@ def test_sample_days_keep_their_records_in_one_file(samples, sample_runs):
         if is_filled(message.body):
             days[message.received_at.date()].append(message)
     report = rows_of(sample_runs.first("collection_table_compaction"))
-    totals = [(day, day < AS_OF, len(own), len(own), sum(len(m.body.encode()) for m in own)) for day, own in days.items()]
+    sizes = {day: [len(message.body.encode()) for message in own] for day, own in days.items()}
+    totals = [(day, day < AS_OF, len(own), len(own), sum(own)) for day, own in sizes.items()]
     assert_same_rows([row[:5] for row in report], totals)
     for day, finished, *_, before, after, size in report:
         assert before >= len({message.job_name for message in days[day]}) and size > 0

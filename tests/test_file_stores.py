@@ -62,8 +62,9 @@ class SftpStandIn:
     open, stat = staticmethod(open), staticmethod(os.stat)
 
     def listdir_attr(self, folder):
-        facts = ("st_mode", "st_size", "st_mtime")
-        return [SimpleNamespace(filename=e.name, **{f: getattr(e.stat(), f) for f in facts}) for e in os.scandir(folder)]
+        for entry in os.scandir(folder):
+            facts = {name: getattr(entry.stat(), name) for name in ("st_mode", "st_size", "st_mtime")}
+            yield SimpleNamespace(filename=entry.name, **facts)
 
 
 @pytest.mark.parametrize(

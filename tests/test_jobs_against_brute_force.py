@@ -93,7 +93,8 @@ def test_delimited_text_reads_back_whole(spark, samples, folder, separator):
     assert_same_rows([row[:5] for row in loaded], expected)
     stored = b"".join(path.read_bytes() for path in Path(folder.path).glob("warehouse/*/part-*")).splitlines()
     assert sorted(stored) == sorted(row[5].encode() for row in loaded)
-    assert_same_rows([(*cells[:-1], json.loads(cells[-1])) for cells in (r[5].split(separator) for r in loaded)], expected)
+    lines = [row[5].split(separator) for row in loaded]
+    assert_same_rows([(*cells[:-1], json.loads(cells[-1])) for cells in lines], expected)
 
 
 def test_change_records_carry_their_rows_as_json(spark, samples):

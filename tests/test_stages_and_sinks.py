@@ -11,7 +11,8 @@ from catchment.errors import SettingError
 from catchment.functions.cipher import decode_base64, decrypt_bytes, secret_key
 from catchment.jobs.site import KEY_VARIABLE, site_key
 from catchment.operators.envelope import wrap_records
-from catchment.operators.transforms import discard_matches, label, label_list, mask_fields, parse_labels, tag_matches
+from catchment.operators.masking import mask_fields
+from catchment.operators.transforms import discard_matches, label, label_list, parse_labels, tag_matches
 from catchment.session import literal_table
 from catchment.sinks.folders import FolderSink, RolledFiles, TimedBatchFiles
 from catchment.sinks.remote import ConnectorSink, SearchIndex, Topic

@@ -230,7 +230,12 @@ def test_nested_numbers_keep_their_text(spark, area):
 
 
 @pytest.mark.parametrize(
-    "field, kind", [("timestamp_seconds(id * 86400)", "date"), ("date_from_unix_date(int(id))", "date"), ("id * 86400", "epoch_seconds")]
+    "field, kind",
+    [
+        ("timestamp_seconds(id * 86400)", "date"),
+        ("date_from_unix_date(int(id))", "date"),
+        ("id * 86400", "epoch_seconds"),
+    ],
 )
 def test_a_range_on_a_typed_field_is_pushed_to_the_store(spark, folder, field, kind):
     spark.range(5).selectExpr("id", f"{field} AS ts").write.parquet((folder / "index").path)
