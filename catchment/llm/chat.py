@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
+from catchment.functions.columns import bind
 from catchment.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 
+TRAINED_ROLE = "assistant"
+
 _ESCAPE = "\\"
 _NO_SPANS = "array<struct<start: bigint, length: bigint>>"
 
@@ -47,20 +50,17 @@ class ChatTemplate:
 
 
 def format_chats(
-    records: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    layouts: Mapping[str, Layout] = LAYOUTS,
-    trained_role: str = "assistant",
+    records: DataFrame, template: ChatTemplate = ChatTemplate(), layouts: Mapping[str, Layout] = LAYOUTS
 ) -> DataFrame:
     """For every row of `conv_id` and `record` (JSON text): its `layout`, the `formatted` text and its `loss_mask`.
 
-    The mask lists where the texts of `trained_role` lie (start from 0 and length, in UTF-8 bytes).
-    A record that `canonical_turns` can't convert keeps its row, with nulls. Texts are never shuffled.
+    The mask lists where the assistant's texts lie (start from 0 and length, in UTF-8 bytes). A record
+    that `canonical_turns` can't convert keeps its row, with nulls. Texts are never shuffled.
     """
 
     def rendered(turn: Column) -> Column:
         head = F.concat(F.lit(template.opening), template.escape(turn["role"]), F.lit(template.separator))
-        is_trained = turn["role"] == trained_role
+        is_trained = turn["role"] == TRAINED_ROLE
         return F.struct(head.alias("head"), template.escape(turn["text"]).alias("body"), is_trained.alias("is_trained"))
 
     def advance(state: Column, part: Column) -> Column:
@@ -89,9 +89,9 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 
 def masked_texts(formatted: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The texts under the loss mask, unescaped."""
-    content = formatted.cast("binary")
 
-    def text(span: Column) -> Column:
-        return template.unescape(F.substring(content, span["start"] + 1, span["length"]).cast("string"))
+    def texts(content: Column) -> Column:
+        cut = F.transform(loss_mask, lambda span: F.substring(content, span["start"] + 1, span["length"]))
+        return F.transform(cut, lambda text: template.unescape(text.cast("string")))
 
-    return F.transform(loss_mask, text)
+    return bind(formatted.cast("binary"), texts)

@@ -105,6 +105,21 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     return chosen.select("conv_id", "schema_id", "layout", F.coalesce(*converted).alias("turns"))
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text`: each conversation's `turns`, and the same as a `record`.
+
+    A conversation becomes one training text, so it must fit one row. Turns go by number (null last),
+    then by role and text. Repeated rows stay, a null role or text is empty, and a null id is an id.
+    """
+    turn = F.expr("struct(turn IS NULL AS unplaced, turn, ifnull(role, '') AS role, ifnull(text, '') AS text)")
+    grouped = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return grouped.selectExpr(
+        "conv_id",
+        "transform(turns, turn -> (turn.role, turn.text)) AS turns",
+        "to_json(named_struct('messages', transform(turns, turn -> (turn.role, turn.text AS content)))) AS record",
+    )
+
+
 def schema_census(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
     """Every `schema_id` with its `paths`, its number of `records` and its `layout`, which is null if none fits."""
     schemas = _fingerprinted(records, layouts).groupBy("schema_id", "paths").agg(F.count("*").alias("records"))

@@ -10,7 +10,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchment.llm.tables import any_document, document_key, shuffle_partitions, staged, with_total_before, with_verdicts
+from catchment.llm.tables import (
+    any_document,
+    document_key,
+    shuffle_partitions,
+    staged,
+    with_total_before,
+    with_verdicts,
+)
 from catchment.llm.texts import WORD_PATTERN
 from catchment.operators.joins import lookup
 

@@ -21,13 +21,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
 from catchment.llm.tables import document_key, staged
 from catchment.llm.texts import Texts, Words, ranges, utf8
 from catchment.operators.joins import lookup
+from catchment.operators.ranges import merge_ranges
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -70,7 +71,7 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         verdicts, is_settled = _search_shards(staged(_shared_passages(pieces, search)), search)
         found.append(verdicts.where("content IS NULL"))
         if is_settled:
-            return _merge_spans(reduce(DataFrame.union, found))
+            return _spans_by_document(reduce(DataFrame.union, found))
         pieces = verdicts.where("content IS NOT NULL").drop("end")
         # Shorter stretches leave a route fewer distinct windows, so its parts have more in common.
         search = replace(search, anchor=search.window, stretch=max(1, search.stretch // 4), seed=search.seed + 1)
@@ -123,13 +124,8 @@ def _search_shards(passages: DataFrame, search: RepeatSearch) -> tuple[DataFrame
     return (verdicts if is_settled else staged(verdicts)), is_settled
 
 
-def _merge_spans(found: DataFrame) -> DataFrame:
-    """Join each document's ranges where they overlap or touch."""
-    in_order = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = found.withColumn("opening", F.when(reached.isNull() | (F.col("start") > reached), F.col("start")))
-    grouped = opening.withColumn("start", F.max("opening").over(in_order))
-    merged = grouped.groupBy(*_ORIGIN).agg(F.max("end").alias("end"))
+def _spans_by_document(found: DataFrame) -> DataFrame:
+    merged = merge_ranges(found, ["doc_id", "text_key"])
     listed = merged.groupBy("doc_id", "text_key").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
     return staged(listed.select(F.struct("doc_id", "text_key").alias("key"), "spans"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
 from catchment.llm.chat import ChatTemplate, format_chats, masked_texts, parse_turns
-from catchment.llm.chat_layouts import LAYOUTS, Messages, canonical_turns, schema_census
+from catchment.llm.chat_layouts import LAYOUTS, Messages, canonical_turns, gather_turns, schema_census
 from catchment.session import literal_table
 from tests.support import assert_same_rows, column_of
 
@@ -71,6 +71,18 @@ def test_any_text_comes_back_and_only_answers_are_masked(spark, template):
     )
 
 
+def test_rows_by_turn_are_gathered_even_if_one_conversation_has_most(spark):
+    rows = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, id, NULL) AS conv_id",
+        "nullif(-id, -2) AS turn",
+        "if(id % 2 = 0, 'assistant', NULL) AS role",
+        "repeat(string(id), 50) AS text",
+    )
+    output = format_chats(gather_turns(rows)).where("conv_id IS NULL")
+    answers = [str(n) * 50 for n in reversed(range(0, 30_000, 2)) if n % 3]
+    assert_same_rows(output.select(masked_texts(F.col("formatted"), F.col("loss_mask"))), [(answers,)])
+
+
 def test_the_standard_form_needs_no_python(spark):
     output = format_chats(records(spark, [messages([("user", r"\ </turn>")]), None]))
     assert column_of(output, "formatted") == [None, r"<turn>user<text>\0 \3</turn>"]

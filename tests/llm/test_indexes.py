@@ -37,7 +37,8 @@ def test_suffixes_of_longer_and_periodic_texts_are_sorted(text):
 def test_the_wavelet_tree_ranks_in_about_the_entropy():
     chooser = np.random.default_rng(1)
     sequence = np.unique(chooser.zipf(1.6, 20_000), return_inverse=True)[1]
-    tree, symbols, prefixes = WaveletTree(sequence), chooser.choice(sequence, 300), chooser.integers(0, 20_001, (2, 300))
+    tree = WaveletTree(sequence)
+    symbols, prefixes = chooser.choice(sequence, 300), chooser.integers(0, 20_001, (2, 300))
     expected = [[np.sum(sequence[:length] == symbol) for symbol, length in zip(symbols, row)] for row in prefixes]
     assert tree.rank(symbols, prefixes).tolist() == expected
     counts = np.bincount(sequence)

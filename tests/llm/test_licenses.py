@@ -73,7 +73,9 @@ def test_an_automaton_accepts_what_the_regex_of_its_template_does(texts):
     assert found.to_pylist() == [len(re.findall("(?=c?a(?:bc?)?(?:a|cc|).{0,2}b)", text)) for text in texts]
 
 
-@pytest.mark.parametrize("markup", ["", "a <<endOptional>>", "<<beginOptional>> a", "a <<b>>", '<<var;match=".{1,2}">>'])
+@pytest.mark.parametrize(
+    "markup", ["", "a <<endOptional>>", "<<beginOptional>> a", "a <<b>>", '<<var;match=".{1,2}">>']
+)
 def test_bad_markup_is_rejected(markup):
     with pytest.raises(SettingError):
         Automaton(markup)

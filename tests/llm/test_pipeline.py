@@ -21,7 +21,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, samples, folder):
     good, distinct, shortened, mixed = map(rows_of, tables)
 
     assert set(good) < set(rows_of(source)) and not any(counted(*row)[-1] for row in good)
-    assert {row[0] for row in distinct} == {lowest for *_, lowest in expected_groups(good)} and set(distinct) < set(good)
+    assert {row[0] for row in distinct} == {lowest for *_, lowest in expected_groups(good)}
+    assert set(distinct) < set(good)
     judged = staying([(row[0], tuple(words_of(row[1]))) for row in distinct], 50)
     remaining = {doc_id: [word for word, stay in zip(words, stays) if stay] for doc_id, words, stays in judged}
     assert {row[0]: words_of(row[1]) for row in shortened} == {key: words for key, words in remaining.items() if words}
