@@ -82,7 +82,8 @@ class Compaction:
         if not day.exists():
             merged.move_to(day)
         inputs = set(work.get("inputs").decode().split("\n"))
-        for folder in (merged, replaced):
+        # If a delivery made the day anew just then, the rename has put the merged folder inside it.
+        for folder in (merged, day / "merged", replaced):
             move_files(folder, day, {file: file for file in folder.names("[!_.]*") if file not in inputs})
         work.move_to(self._folder / f"_compaction/done/{name}")
 
