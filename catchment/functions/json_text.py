@@ -45,7 +45,7 @@ def json_text(value: ColumnOrName) -> Column:
 
 def json_string(text: ColumnOrName) -> Column:
     """Text as a JSON string, with its quotes."""
-    return bind(json_text(F.array(text)), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
+    return bind(F.to_json(F.array(text)), lambda listed: F.substring(listed, 2, F.length(listed) - 2))
 
 
 def parse_json_string(text: ColumnOrName) -> Column:

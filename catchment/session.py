@@ -88,6 +88,16 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], Result]]) ->
     return [future.result() for future in running]
 
 
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run Spark actions while the block runs, and wait for them at its end."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+    for future in running:
+        future.result()
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """Rows of Python values under a Spark schema, in Arrow."""
     struct = StructType.fromDDL(schema)

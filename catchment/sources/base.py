@@ -3,10 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from catchment.operators.transforms import Stage
+from catchment.session import alongside
 from catchment.storage.folders import held
 from catchment.storage.run_log import RunLog
 from catchment.storage.seen import SeenNumbers
@@ -60,7 +62,10 @@ class Feed(Source):
 
     @contextmanager
     def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
-        """A batch's raw records. The block ends normally only once they are delivered."""
+        """A batch's raw records. The block ends normally only once they are delivered.
+
+        State that is only ever read as it was before a delivery may be stored alongside that delivery.
+        """
         yield self.per_batch(batch)
 
 
@@ -74,8 +79,10 @@ class DistinctFeed(Feed):
     @contextmanager
     def records(self, batch: DataFrame, delivery: str, log: RunLog) -> Iterator[DataFrame]:
         with held(batch) as arrived:
-            yield self.per_batch(self.seen.unseen(arrived, delivery))
-            self._save_progress(arrived, delivery)
+            unseen = self.seen.unseen(arrived, delivery)
+            with alongside(batch.sparkSession, partial(self.seen.add, arrived, delivery)):
+                yield self.per_batch(unseen)
+                self._after_delivery(arrived, delivery)
 
-    def _save_progress(self, arrived: DataFrame, delivery: str) -> None:
-        self.seen.add(arrived, delivery)
+    def _after_delivery(self, arrived: DataFrame, delivery: str) -> None:
+        """A place to save further progress."""

@@ -1,7 +1,6 @@
 """Topic sources: broker deliveries with each message once, from the consumer's saved offsets."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from catchment.errors import SettingError
 from catchment.operators.encodings import decode_text
 from catchment.operators.joins import lookup
-from catchment.session import in_parallel
 from catchment.sources.base import DistinctFeed
 from catchment.sources.connections import Brokers
 from catchment.storage.folders import Folder
@@ -94,10 +92,9 @@ class TopicConsumer(DistinctFeed):
         self.ledger = ledger
         self.job = job
 
-    def _save_progress(self, arrived: DataFrame, delivery: str) -> None:
+    def _after_delivery(self, arrived: DataFrame, delivery: str) -> None:
         ends = with_saved_offset(_next_offsets(arrived), self.ledger.latest(self.job), "resource_name")
-        save = partial(self.ledger.save, self.job, ends.where("read_offset > saved_offset"), delivery)
-        in_parallel(arrived.sparkSession, [save, partial(self.seen.add, arrived, delivery)])
+        self.ledger.save(self.job, ends.where("read_offset > saved_offset"), delivery)
 
 
 def _next_offsets(messages: DataFrame) -> DataFrame:

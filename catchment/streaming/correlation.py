@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catchment.session import alongside
 from catchment.sources.base import Feed
 from catchment.storage.folders import Folder, held
 from catchment.storage.run_log import RunLog
@@ -49,8 +51,8 @@ class NearbyPairs(Feed):
             rows = arrived.withColumn("is_new", F.lit(True))
             if not self.recent.is_empty(before=delivery):
                 rows = rows.unionByName(self._partners(arrived, delivery, log).withColumn("is_new", F.lit(False)))
-            yield self._pairs(rows)
-            self.recent.merge(self._recent_part(arrived), delivery)
+            with alongside(batch.sparkSession, partial(self.recent.merge, self._recent_part(arrived), delivery)):
+                yield self._pairs(rows)
 
     def _partners(self, arrived: DataFrame, delivery: str, log: RunLog) -> DataFrame:
         """The stored rows within the batch's span of time."""

@@ -27,7 +27,7 @@ from catchment.operators.template_flows import (
     template_activity,
     template_flow_records,
 )
-from catchment.session import in_parallel, input_bytes
+from catchment.session import alongside, input_bytes
 from catchment.sources.base import Feed
 from catchment.sources.landing import DEFAULT_BATCH_BYTES, Landing
 from catchment.storage.folders import Folder, held
@@ -101,11 +101,11 @@ class TemplateFlowFeed(Feed):
         with held(split_packets(batch, self.versions)) as parts:
             laid_out = attach_templates(parts, self.templates.read(before=delivery))
             flows = template_flow_records(laid_out, self.all_fields)
-            yield flows.unionByName(rejected_parts(laid_out), allowMissingColumns=True)
             merges = [partial(self.templates.merge, parts, delivery)]
             if self._totals:
                 merges.append(partial(self._totals.merge, template_activity(parts, laid_out), delivery))
-            in_parallel(batch.sparkSession, merges)
+            with alongside(batch.sparkSession, *merges):
+                yield flows.unionByName(rejected_parts(laid_out), allowMissingColumns=True)
 
     def activity(self) -> DataFrame:
         changes = layout_changes(self.templates.read()).groupBy(*TEMPLATE_KEY).count()
