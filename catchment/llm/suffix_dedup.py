@@ -12,11 +12,14 @@ from pyspark.sql.types import BinaryType
 from catchment.llm.shards import RepeatSearch, repeated_spans
 from catchment.llm.suffix_array import permuted_common_prefixes, suffix_array
 from catchment.llm.tables import document_key, with_verdicts
-from catchment.llm.texts import Texts, utf8
+from catchment.llm.texts import Texts, ranges, utf8
 from catchment.operators.expand import parse_values
 
+# The owner of a window that runs past the end of its passage.
+_NOBODY = np.iinfo(np.int64).max
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 50, shard_bytes: int = 1024 * 1024) -> DataFrame:
+
+def remove_repeated_bytes(docs: DataFrame, window: int = 50, shard_bytes: int = 2 * 1024 * 1024) -> DataFrame:
     """Remove every byte under a string of `window` bytes that also occurs in a document with a lower `doc_id`.
 
     Returns for every row `doc_id`, `n_bytes`, `n_removed`, the maximal removed `spans` (start, end)
@@ -47,14 +50,23 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, shard_bytes: int =
 
 
 def _repeated_windows(passages: Texts, owners: np.ndarray, window: int) -> np.ndarray:
-    """Suffixes that share `window` bytes are neighbours in the suffix array. All but their lowest owner repeat."""
+    """Equal passages enter the suffix array once, under their lowest owner. It then answers for all of them."""
+    encoded = passages.to_arrow().dictionary_encode()
+    distinct, codes = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
+    lowest = np.full(len(distinct), _NOBODY)
+    np.minimum.at(lowest, codes, owners)
+    first_owners = _first_owners(distinct, lowest, window)[ranges(distinct.bounds[codes], passages.lengths)]
+    return (first_owners < np.repeat(owners, passages.lengths)) & (passages.room() >= window)
+
+
+def _first_owners(passages: Texts, owners: np.ndarray, window: int) -> np.ndarray:
+    """The lowest owner of the window at each position. Suffixes that share it are neighbours in the suffix array."""
     order = suffix_array(passages.data)
     firsts = np.flatnonzero(permuted_common_prefixes(passages.data, order)[order] < window)
-    is_whole = passages.room() >= window
-    owner = np.where(is_whole, np.repeat(owners, passages.lengths), len(owners))[order]
-    repeats = np.empty(len(order), bool)
-    repeats[order] = owner > np.repeat(np.minimum.reduceat(owner, firsts), np.diff(firsts, append=len(order)))
-    return repeats & is_whole
+    owner = np.where(passages.room() >= window, np.repeat(owners, passages.lengths), _NOBODY)[order]
+    lowest = np.empty_like(owner)
+    lowest[order] = np.repeat(np.minimum.reduceat(owner, firsts), np.diff(firsts, append=len(order)))
+    return lowest
 
 
 def _without(content: bytes, spans: list[dict]) -> bytes:
