@@ -21,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
@@ -32,6 +32,7 @@ from catchment.operators.ranges import merge_ranges
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
+_GROUPS_PER_TASK = 6
 _ORIGIN = ("doc_id", "text_key", "start")
 _PIECES = "doc_id bigint, text_key bigint, start bigint, end bigint, content binary"
 _LETTERS = "receiver bigint, sender bigint, records binary"
@@ -81,6 +82,12 @@ def _group_count(rows: DataFrame, size: int | None, group_bytes: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // group_bytes + 1)
 
 
+def _grouped(rows: DataFrame, name: str, number: Column, groups: int) -> GroupedData:
+    """Numbered groups are dealt to tasks in turn. Hashing them would give some tasks several times the work."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, groups // _GROUPS_PER_TASK)
+    return rows.withColumn(name, number.cast("int")).repartitionById(tasks, name).groupBy(name)
+
+
 def _shared_passages(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     """The passages whose anchors occur in several documents, each with its `route`."""
     blocks = _group_count(pieces, pieces.agg(F.sum(F.length("content"))).first()[0], BLOCK_BYTES)
@@ -91,11 +98,14 @@ def _shared_passages(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     def extract(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _Block(block, search, blocks).passages(answers)
 
-    def by_block():
-        return pieces.withColumn("block", F.pmod(F.xxhash64(*_ORIGIN), F.lit(blocks))).groupBy("block")
+    def by_block() -> GroupedData:
+        return _grouped(pieces, "block", F.pmod(F.xxhash64(*_ORIGIN), F.lit(blocks)), blocks)
+
+    def by_receiver(letters: DataFrame) -> GroupedData:
+        return _grouped(letters, "receiver", F.col("receiver"), blocks)
 
-    answers = by_block().applyInArrow(announce, _LETTERS).groupBy("receiver").applyInArrow(_assign_routes, _LETTERS)
-    passages = by_block().cogroup(answers.groupBy("receiver")).applyInArrow(extract, f"{_PIECES}, route bigint")
+    answers = by_receiver(by_block().applyInArrow(announce, _LETTERS)).applyInArrow(_assign_routes, _LETTERS)
+    passages = by_block().cogroup(by_receiver(answers)).applyInArrow(extract, f"{_PIECES}, route bigint")
     return passages.withColumn("bytes", F.length("content"))
 
 
@@ -118,9 +128,9 @@ def _search_shards(passages: DataFrame, search: RepeatSearch) -> tuple[DataFrame
         parts = sizes.select("route", F.ceil(F.col("bytes") / search.shard_bytes).alias("parts"))
         salted = lookup(passages, parts.where("parts > 1"), ["route"])
     part = F.pmod(F.xxhash64(*_ORIGIN, F.lit(search.seed)), "parts")
-    shard = F.pmod(F.xxhash64("route", part), F.lit(_group_count(passages, size, search.shard_bytes)))
-    dealt = salted.select(*_ORIGIN, "content", "parts", shard.alias("shard"))
-    verdicts = dealt.groupBy("shard").applyInArrow(run, _PIECES)
+    shards = _group_count(passages, size, search.shard_bytes)
+    shard = F.pmod(F.xxhash64("route", part), F.lit(shards))
+    verdicts = _grouped(salted.drop("end", "bytes"), "shard", shard, shards).applyInArrow(run, _PIECES)
     return (verdicts if is_settled else staged(verdicts)), is_settled
 
 
