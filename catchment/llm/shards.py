@@ -34,7 +34,8 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 _GROUPS_PER_TASK = 6
 _ORIGIN = ("doc_id", "text_key", "start")
-_PIECES = "doc_id bigint, text_key bigint, start bigint, end bigint, content binary"
+_PASSAGES = "doc_id bigint, text_key bigint, route bigint, content binary, starts array<bigint>"
+_VERDICTS = "doc_id bigint, text_key bigint, starts array<bigint>, low bigint, high bigint, content binary"
 _LETTERS = "receiver bigint, sender bigint, records binary"
 _ANNOUNCEMENT = np.dtype([("tag", "<u4"), ("stretch", "<u2")])
 _ANSWER = np.dtype([("tag", "<u4"), ("route", "<i8")])
@@ -89,7 +90,7 @@ def _grouped(rows: DataFrame, name: str, number: Column, groups: int) -> Grouped
 
 
 def _shared_passages(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The passages whose anchors occur in several documents, each with its `route`."""
+    """The passages whose anchors occur in several documents, each with its `route` and its `starts` in its own."""
     blocks = _group_count(pieces, pieces.agg(F.sum(F.length("content"))).first()[0], BLOCK_BYTES)
 
     def announce(block: pa.Table) -> pa.Table:
@@ -105,7 +106,7 @@ def _shared_passages(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
         return _grouped(letters, "receiver", F.col("receiver"), blocks)
 
     answers = by_receiver(by_block().applyInArrow(announce, _LETTERS)).applyInArrow(_assign_routes, _LETTERS)
-    passages = by_block().cogroup(by_receiver(answers)).applyInArrow(extract, f"{_PIECES}, route bigint")
+    passages = by_block().cogroup(by_receiver(answers)).applyInArrow(extract, _PASSAGES)
     return passages.withColumn("bytes", F.length("content"))
 
 
@@ -117,8 +118,8 @@ def _search_shards(passages: DataFrame, search: RepeatSearch) -> tuple[DataFrame
         repeats = search.find(symbols, np.unique(shard["doc_id"].to_numpy(), return_inverse=True)[1], search.window)
         is_salted = np.repeat(shard["parts"].is_valid().to_numpy(), symbols.lengths)
         undecided = is_salted & ~repeats & (symbols.room() >= search.window)
-        repeated = _pieces(shard, symbols, *_runs(repeats, search.window), with_content=False)
-        return pa.concat_tables([repeated, _pieces(shard, symbols, *_runs(undecided, search.window))])
+        repeated = _verdicts(shard, symbols, repeats, search.window, with_content=False)
+        return pa.concat_tables([repeated, _verdicts(shard, symbols, undecided, search.window, with_content=True)])
 
     sizes = passages.groupBy("route").agg(F.sum("bytes").alias("bytes"))
     size, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
@@ -127,10 +128,13 @@ def _search_shards(passages: DataFrame, search: RepeatSearch) -> tuple[DataFrame
     else:
         parts = sizes.select("route", F.ceil(F.col("bytes") / search.shard_bytes).alias("parts"))
         salted = lookup(passages, parts.where("parts > 1"), ["route"])
-    part = F.pmod(F.xxhash64(*_ORIGIN, F.lit(search.seed)), "parts")
+    part = F.pmod(F.xxhash64("doc_id", "text_key", "starts", F.lit(search.seed)), "parts")
     shards = _group_count(passages, size, search.shard_bytes)
     shard = F.pmod(F.xxhash64("route", part), F.lit(shards))
-    verdicts = _grouped(salted.drop("end", "bytes"), "shard", shard, shards).applyInArrow(run, _PIECES)
+    judged = _grouped(salted.drop("bytes"), "shard", shard, shards).applyInArrow(run, _VERDICTS)
+    verdicts = judged.withColumn("at", F.explode("starts")).selectExpr(
+        "doc_id", "text_key", "at + low AS start", "at + high AS end", "content"
+    )
     return (verdicts if is_settled else staged(verdicts)), is_settled
 
 
@@ -153,7 +157,7 @@ class _Block:
         self.symbols = search.split(Texts.of(self.rows["content"]))
         bounds = self.symbols.bounds
         starts, hashes = _anchor_changes(self.symbols, search)
-        row = np.searchsorted(bounds, starts, "right") - 1
+        row = self.symbols.rows_at(starts)
         ends = np.minimum(np.append(starts[1:], bounds[-1]), bounds[row + 1] - search.window + 1)
         whole = ends > starts
         self.starts, self.ends, self.doc_ids = starts[whole], ends[whole], self.rows["doc_id"].to_numpy()[row[whole]]
@@ -177,12 +181,17 @@ class _Block:
         starts, ends, routes = self.starts[wanted], self.ends[wanted], records["route"][places[wanted]]
         firsts = np.flatnonzero((starts != np.roll(ends, 1)) | (routes != np.roll(routes, 1)))
         starts, ends, routes = starts[firsts], np.maximum.reduceat(ends, firsts), routes[firsts]
-        # Only text that repeats itself stays on one route for long. It is cut, so that it can be salted.
+        # Only text that repeats itself stays on one route for long. It is cut, and equal cuts travel as one.
         longest = 2 * self.search.stretch
         cuts = -((starts - ends) // longest)
         starts = np.repeat(starts, cuts) + ranges(np.zeros_like(cuts), cuts) * longest
         ends = np.minimum(np.repeat(ends, cuts), starts + longest) + self.search.window - 1
-        return _pieces(self.rows, self.symbols, starts, ends).append_column("route", pa.array(np.repeat(routes, cuts)))
+        row = self.symbols.rows_at(starts)
+        found = {name: self.rows[name].take(row) for name in ("doc_id", "text_key")}
+        found |= {"route": np.repeat(routes, cuts), "content": self.symbols.excerpts(starts, ends)}
+        placed = pa.table(found | {"start": starts - self.symbols.bounds[row] + self.rows["start"].to_numpy()[row]})
+        distinct = placed.group_by([*found], use_threads=False).aggregate([("start", "list")])
+        return distinct.rename_columns([*found, "starts"])
 
 
 def _assign_routes(letters: pa.Table) -> pa.Table:
@@ -250,22 +259,12 @@ def _group_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
 
-def _runs(marked: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges of symbols under each run of marked windows."""
+def _verdicts(shard: pa.Table, symbols: Texts | Words, marked: np.ndarray, window: int, with_content: bool) -> pa.Table:
+    """For each run of marked windows: its passage, and the range of that passage's symbols under it."""
     edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
-    return edges[::2], edges[1::2] + window - 1
-
-
-def _pieces(rows: pa.Table, symbols: Texts | Words, starts, ends, with_content: bool = True) -> pa.Table:
-    """Ranges of `symbols`, placed in the documents that `rows` came from."""
-    row = np.searchsorted(symbols.bounds, starts, "right") - 1
-    shift = rows["start"].to_numpy()[row] - symbols.bounds[row]
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"].take(row),
-            "text_key": rows["text_key"].take(row),
-            "start": starts + shift,
-            "end": ends + shift,
-            "content": symbols.excerpts(starts, ends) if with_content else pa.nulls(len(row), pa.binary()),
-        }
-    )
+    starts, ends = edges[::2], edges[1::2] + window - 1
+    row = symbols.rows_at(starts)
+    content = symbols.excerpts(starts, ends) if with_content else pa.nulls(len(row), pa.binary())
+    passages = {name: shard[name].take(row) for name in ("doc_id", "text_key", "starts")}
+    within = {"low": starts - symbols.bounds[row], "high": ends - symbols.bounds[row]}
+    return pa.table(passages | within | {"content": content})

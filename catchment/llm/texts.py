@@ -58,6 +58,9 @@ class Rows:
         """The row of every symbol."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    def rows_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, positions, "right") - 1
+
     def room(self) -> np.ndarray:
         """For every symbol, how many its row has from there on."""
         return np.repeat(self.bounds[1:], self.lengths) - np.arange(self.bounds[-1])

@@ -86,6 +86,15 @@ def test_a_crowd_of_near_copies_is_salted_and_stays_exact(spark, check, as_if_la
     assert len(steps) > 1
 
 
+def test_a_huge_periodic_text_is_settled_in_one_step(spark, monkeypatch):
+    search, steps = shards._search_shards, []
+    monkeypatch.setattr(shards, "_search_shards", lambda *arguments: steps.append(1) or search(*arguments))
+    docs = documents(spark, [(1, "= " * 60), (2, "= " * 5_000_000 + "end")])
+    assert_same_rows(remove_repeated_bytes(docs).where("doc_id = 2").select("kept"), [(b"end",)])
+    assert_same_rows(remove_repeated_words(docs).where("doc_id = 2").select("kept"), [("end",)])
+    assert len(steps) == 2
+
+
 def test_the_filter_keeps_layout_and_columns_and_drops_emptied_documents(spark):
     docs = documents(spark, [(1, SHARED), (2, f" one\ttwo\n{SHARED}\n\nthree\n"), (3, f"\n{SHARED}"), (4, None)])
     kept = without_repeated_words(docs)
