@@ -44,7 +44,7 @@ class Compaction:
         """Compact the days before `as_of` that have more files than their size needs. Returns those days."""
         for name in (self._folder / "_compaction/open").names("*=*/[0-9]*"):
             self._swap(name)
-        has_new_files = F.bool_or(~F.col("path").contains("/merged-"))
+        has_new_files = F.bool_or(~F.col("path").rlike("/merged-[^/]*$"))
         days = self._listing().where(F.col("day") < as_of).groupBy("day")
         sized = days.agg(F.count("*").alias("files"), F.sum("length").alias("size"), has_new_files.alias("changed"))
         due = sized.where(F.col("changed") & (F.col("files") > F.ceil(F.col("size") / self.file_bytes))).collect()
@@ -71,8 +71,7 @@ class Compaction:
         # Small files are mostly overhead, so their size can promise far more files than the records fill.
         while (len(merged.names("part-*")) - 1) * self.file_bytes // 2 >= (size := merged.size("part-*")):
             merged = self._write(self._read(merged), work / f"again-{size}", size)
-        for number, name in enumerate(merged.names("part-*")):
-            (merged / name).move_to(work / f"merged/merged-{time.time_ns()}-{number}.{name.partition('.')[2]}")
+        move_files(merged, work / "merged", {name: f"merged-{name}" for name in merged.names("part-*")})
 
     def _swap(self, name: str) -> None:
         work, day = self._folder / f"_compaction/open/{name}", self._folder / name.partition("/")[0]

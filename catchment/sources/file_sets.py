@@ -44,6 +44,10 @@ class FileSet(ABC):
     def listing(self) -> DataFrame:
         """file_path, file_size and modified_at of every file."""
 
+    def log_listing(self) -> DataFrame:
+        """The `listing`, which for a root that names one log also has its numbered files, even if it is gone itself."""
+        return self.listing()
+
     @abstractmethod
     def contents(self, wanted: DataFrame, pattern: str) -> DataFrame:
         """`wanted` with modified_at and the whole file_bytes. All wanted names match `pattern`."""
@@ -122,11 +126,17 @@ class FolderTree(FileSet):
         self.path = re.sub(_FILE_SYSTEM, "", root.address) or "/"
 
     def listing(self) -> DataFrame:
+        return self._listing(_existing_entry)
+
+    def log_listing(self) -> DataFrame:
+        return self._listing(_folder_or_log)
+
+    def _listing(self, top: Callable[[FileStore, str], list[Entry]]) -> DataFrame:
         """Each task walks a limited number of entries and hands the folders it did not reach to the next step."""
         waiting, found = literal_table(self.spark, [(self.path,)], "file_path string"), []
         while not (found and waiting.isEmpty()):
             starts = self._on_all_cores(waiting, "file_path") if found else waiting
-            walk = partial(_walk, self.store, WALK_ENTRIES, not found)
+            walk = partial(_walk, self.store, WALK_ENTRIES, type(self.store).entries if found else top)
             found.append(materialize(expand(starts, walk, ["file_path"], _LISTING)))
             waiting = found[-1].where("file_size IS NULL").select("file_path")
         return reduce(DataFrame.union, found).where("file_size IS NOT NULL")
@@ -174,12 +184,25 @@ def _ranges(wanted: DataFrame, size: int) -> DataFrame:
     return starts.selectExpr("*", f"least(_start + {size}, to_offset) AS _end")
 
 
-def _walk(store: FileStore, allowance: int, must_exist: bool, path: str) -> Iterator[Entry]:
-    """The files under `path`, and the folders that were left when the allowance ran out."""
-    top, folders = store.entry(path), deque()
-    if must_exist and not top:
+def _existing_entry(store: FileStore, path: str) -> list[Entry]:
+    if not (entry := store.entry(path)):
         raise FileNotFoundError(path)
-    entries = [top] if top else []
+    return [entry]
+
+
+def _folder_or_log(store: FileStore, path: str) -> list[Entry]:
+    entry = store.entry(path)
+    return [entry] if entry and entry.size is None else _files_of_log(store, path)
+
+
+def _files_of_log(store: FileStore, path: str) -> list[Entry]:
+    log, neighbours = re.sub(ROTATION_NUMBER, "", path), store.entries(os.path.dirname(path))
+    return [file for file in neighbours if re.sub(ROTATION_NUMBER, "", file.path) == log]
+
+
+def _walk(store: FileStore, allowance: int, top: Callable[[FileStore, str], list[Entry]], path: str) -> Iterator[Entry]:
+    """The files among and under the `top` entries of `path`, and the folders left when the allowance ran out."""
+    entries, folders = top(store, path), deque()
     while True:
         yield from (entry for entry in entries if entry.size is not None)
         folders.extend(entry for entry in entries if entry.size is None)
@@ -238,8 +261,7 @@ def _holder_of(store: FileStore, path: str, head: bytes, size: int) -> Entry:
 
     def candidates() -> Iterator[Entry | None]:
         yield store.entry(path)
-        log, neighbours = re.sub(ROTATION_NUMBER, "", path), store.entries(os.path.dirname(path))
-        yield from (file for file in neighbours if re.sub(ROTATION_NUMBER, "", file.path) == log)
+        yield from _files_of_log(store, path)
 
     for file in candidates():
         if file and (file.size or 0) >= size and store.read(file.path, 0, len(head)) == head:

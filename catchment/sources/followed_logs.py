@@ -83,7 +83,7 @@ class FollowedLogs(PullSource):
         """Each path's `log`, with its size and ends `now` and in the ledger (`old`). Only changed files are opened."""
         remembered = saved.where("memo IS NOT NULL OR read_offset > 0").withColumn("ends", _parsed("memo", _ENDS))
         old = remembered.selectExpr("resource_name AS file_path", "struct(read_offset AS size, ends.*) AS old")
-        listed = self.files.listing().where(name_matches(self.pattern, _log_name()))
+        listed = self.files.log_listing().where(name_matches(self.pattern, _log_name()))
         compared = listed.join(old, "file_path", "left")
         is_same = F.expr("old.size <=> file_size AND old.modified_at <=> modified_at")
         opened = self.files.ends(compared.where(~is_same).select("file_path"), self.max_record_bytes)

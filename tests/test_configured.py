@@ -255,6 +255,16 @@ def test_a_bounded_job_delivers_every_file(folder, tmp_path, limit):
     assert Runner(folder).run(config({"type": "folder", "directory": str(logs), **limit})).delivered == 2500
 
 
+def test_one_followed_file_is_finished_under_its_new_name(folder, tmp_path):
+    log = tmp_path / "app.log"
+    submitted = config({"type": "file", "path": str(log), "follow": True})
+    log.write_text("one\ntw")
+    run(Runner(folder), submitted)
+    log.rename(tmp_path / "app.log.1").write_text("one\ntwo\n")
+    job, _ = run(Runner(folder), submitted)
+    assert column_of(job.sinks[0].read("message string"), "message") == ["one", "two"]
+
+
 def test_a_server_that_a_reader_cannot_reach_is_rejected(few_samples, folder):
     with pytest.raises(SettingError, match="landing area"):
         Runner(folder, few_samples.path).run(config({"type": "redis", "redis_addr": "cache.example:6379"}))

@@ -11,7 +11,7 @@ import pytest
 
 from catchment.errors import SettingError
 from catchment.sources.connections import FileRoot, Kerberos
-from catchment.sources.file_sets import _read_lines, _walk
+from catchment.sources.file_sets import _existing_entry, _read_lines, _walk
 from catchment.sources.file_stores import store_of
 
 
@@ -79,7 +79,8 @@ def test_stores_list_hidden_and_empty_files_and_read_from_an_offset(tmp_path, sy
         os.utime(tmp_path / name, (0, 86_400))
     store = store_of(FileRoot(f"{system}{tmp_path}", "ann"))
     store._client = client
-    listed = [(file.path, file.size, file.modified_at.timestamp()) for file in _walk(store, 99, True, str(tmp_path))]
+    walked = _walk(store, 99, _existing_entry, str(tmp_path))
+    listed = [(file.path, file.size, file.modified_at.timestamp()) for file in walked]
     assert sorted(listed) == sorted((f"{tmp_path}/{name}", len(content), 86_400) for name, content in contents.items())
     ((_, start, block),) = _read_lines(store, f"{tmp_path}/a.log", 6, 14, floor=0, size=14, head=b"one", reach=99)
     assert (start, block) == (4, b"two\nthree\n")
