@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from catchment.errors import SettingError
 from catchment.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from catchment.llm.tables import shuffle_partitions, staged, with_total_before
-from catchment.llm.texts import bounds_of, row_slices
-from catchment.llm.tokens import ENCODED_AT_ONCE, Encoder, encoder_input, id_rows
+from catchment.llm.texts import SLICE_BYTES, bounds_of, row_slices
+from catchment.llm.tokens import Encoder, encoder_input, id_rows
 from catchment.storage.folders import Folder
 
 FILE_TOKENS = 64 * 1024 * 1024
@@ -52,7 +52,7 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (file_system, path), task = fs.FileSystem.from_uri(address), TaskContext.get().partitionId()
-        slices = encoder.encode_batches(batches, min(ENCODED_AT_ONCE, file_tokens))
+        slices = encoder.encode_batches(batches, min(SLICE_BYTES, file_tokens))
         for number, first in enumerate(slices):
             name = f"tokens-{task:06}-{number:04}-{uuid4().hex}.pfor"
             with file_system.open_output_stream(f"{path}/{name}") as output:

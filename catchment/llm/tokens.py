@@ -15,13 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from catchment.llm.texts import Texts, Words, bounds_of, ranges, row_slices, utf8
+from catchment.llm.texts import SLICE_BYTES, Texts, Words, bounds_of, ranges, row_slices, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger than for other work on texts, because a word is looked up once per slice.
-ENCODED_AT_ONCE = 4 * 1024 * 1024
-
 # The table of known words takes 128 MiB, and their ids up to 64 MiB. Words that don't fit a key are not kept.
 _SLOT_BITS = 22
 _POOL_IDS = 1 << 24
@@ -49,7 +46,7 @@ class Encoder:
         self.end_id = end_id
 
     def encode_batches(
-        self, batches: Iterable[pa.RecordBatch], slice_bytes: int = ENCODED_AT_ONCE
+        self, batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For slices of the rows of `encoder_input`: the document ids and what `encode` gives."""
         for batch in batches:
@@ -101,7 +98,7 @@ class _KnownWords:
 
     def encode(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, end to end, and the bounds between the words."""
-        if len(self._pool) > _POOL_IDS:
+        if self._used > _POOL_IDS:
             self._forget()
         keys = _keys(words)
         slots = (keys @ _KEY_FACTORS >> 64 - _SLOT_BITS).astype(np.intp)
@@ -115,19 +112,21 @@ class _KnownWords:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """Add the words' ids to the pool. Returns for each their start, in the high half, and their number."""
-        pool, lengths = [self._pool], [np.empty(0, np.int64)]
+        ids, lengths = [], [np.empty(0, np.int64)]
         # Tokenizing many words as one text is much faster. Offsets tell which word a token came from.
         for some in batched(_decoded(words), _TOKENIZED_AT_ONCE):
             encoding, starts = self.tokenize(" ".join(some)), bounds_of([len(word) + 1 for word in some])
-            pool.append(np.array(encoding.ids, np.uint32))
+            ids += encoding.ids
             lengths.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], starts)))
-        bounds = len(self._pool) + bounds_of(np.concatenate(lengths))
-        self._pool = np.concatenate(pool)
+        bounds = self._used + bounds_of(np.concatenate(lengths))
+        if bounds[-1] > len(self._pool):
+            self._pool = np.pad(self._pool[: self._used], (0, len(ids) + self._used // 4))
+        self._pool[self._used : bounds[-1]], self._used = ids, bounds[-1]
         return bounds[:-1] << 32 | np.diff(bounds)
 
     def _forget(self) -> None:
         self._table = np.zeros((1 << _SLOT_BITS, len(_KEY_FACTORS) + 1), np.uint64)
-        self._pool = np.empty(0, np.uint32)
+        self._pool, self._used = np.empty(0, np.uint32), 0
 
 
 def _keys(words: Texts) -> np.ndarray:
