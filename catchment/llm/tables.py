@@ -30,9 +30,9 @@ def with_verdicts(docs: DataFrame, key: Column, verdicts: DataFrame, how: str) -
     """Join `docs` to `verdicts`, which have a column `key`.
 
     Each row of `docs` comes whole in the struct `document`, so none of its names can clash. Verdicts
-    grow with the corpus, so no broadcast is asked for.
+    grow with the corpus, so they are never broadcast.
     """
-    return docs.select(F.struct("*").alias("document"), key.alias("key")).join(verdicts, "key", how)
+    return docs.select(F.struct("*").alias("document"), key.alias("key")).join(verdicts.hint("merge"), "key", how)
 
 
 def any_document() -> Column:
