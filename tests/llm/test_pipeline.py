@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -36,3 +37,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, samples, folder):
 def test_odd_rows_pass_through_all_stages(spark, area, rows):
     documents(spark, rows).write.parquet(f"{area.path}/documents.parquet")
     assert corpus_pipeline.run(spark, area.path).isEmpty() == (not rows)
+
+
+def test_losing_shuffle_output_now_and_then_changes_nothing(spark, few_samples):
+    expected, engine = rows_of(corpus_pipeline.run(spark, few_samples.path)), spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(lambda: rows_of(corpus_pipeline.run(spark, few_samples.path)))
+        while wait([disturbed], timeout=3).not_done:
+            engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert_same_rows(disturbed.result(), expected)
