@@ -143,20 +143,18 @@ def _table_names(settings: Settings, context: StageContext) -> Iterable[str]:
     return FinishedTables(context.spark, families, context.site.today)
 
 
-def _store(settings: Settings, context: StageContext, entry_types: str) -> tuple:
-    """The landed entries and the containers to read. Without `tables`, that is all that hold `entry_types`."""
+def _store(settings: Settings, context: StageContext, default: str) -> tuple:
+    """The landed entries and the containers to read. Without `tables`, all entries that meet the SQL `default`."""
     if settings.get(*_SERVER_SETTINGS):
         raise SettingError(f"a {settings.type} reader can't reach a server; export the store to the landing area")
     entries = context.landing.read("store_entries")
-    if settings.list("tables"):
-        return entries, _table_names(settings, context)
-    return entries.where(f"entry_type {entry_types}"), None
+    return (entries, _table_names(settings, context)) if settings.list("tables") else (entries.where(default), None)
 
 
 def _document_store(settings: Settings, context: StageContext) -> tuple:
     """Like `_store`, but through the store's Spark connector if the settings name a server."""
     if not (address := settings.get("datasource", "addr")):
-        return _store(settings, context, "= 'document'")
+        return _store(settings, context, "entry_type = 'document'")
     store = DocumentStore(settings.type, address, settings.get("database"))
     settings.require("tables")
 
@@ -185,13 +183,11 @@ def _search_index(settings: Settings, context: StageContext) -> PullSource:
 
 
 def _wide_columns(settings: Settings, context: StageContext) -> PullSource:
-    return stores.UnseenRows(*_store(settings, context, "= 'row'"))
+    return stores.UnseenRows(*_store(settings, context, "entry_type = 'row'"))
 
 
 def _key_values(settings: Settings, context: StageContext) -> PullSource:
-    return stores.KeyValues(
-        *_store(settings, context, "NOT IN ('document', 'row')"), settings.get("pattern", default="*")
-    )
+    return stores.KeyValues(*_store(settings, context, "container = 'cache'"), settings.get("pattern", default="*"))
 
 
 def _topic(settings: Settings, context: StageContext) -> Feed:

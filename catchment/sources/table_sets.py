@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from numbers import Number
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catchment.errors import SettingError
 from catchment.functions.columns import evaluated_once, quoted
-from catchment.session import literal_table
+from catchment.session import in_parallel, literal_table
 from catchment.sources.connections import Database
 from catchment.sources.landing import Landing
 from catchment.storage.folders import Folder
@@ -96,7 +96,9 @@ class LandedTables(TableSet):
     def _queried(self, names: Iterable[str]) -> dict[str, DataFrame]:
         query = self.template.replace("{", "{{").replace("}", "}}").replace(TABLE_MARK, "{source}")
         present = sorted(set(names) & set(self.names()))
-        return {name: self.landing.spark.sql(query, source=self.landing.read(name)) for name in present}
+        # Finding a table's schema takes a small job, and a database has many tables.
+        tables = in_parallel(self.landing.spark, [partial(self.landing.read, name) for name in present])
+        return {name: self.landing.spark.sql(query, source=rows) for name, rows in zip(present, tables)}
 
 
 @dataclass(frozen=True)

@@ -210,7 +210,8 @@ def test_no_file_holds_a_masked_field_in_clear(spark, area, folder):
     xml = f"<r><asset><phone>{phone}</phone><city>Oz</city></asset></r>".encode()
     texts = [f'{{"phone":"{phone}","city":"Oz"}}', f'{{"ph\\u006fne":{phone},"city":"Oz"}}']
     entries = [{"container": "docs", "entry_type": "document", "text_value": text} for text in texts]
-    entries += [{"container": kind, "entry_type": kind, "members": members} for kind in ("row", "hash")]
+    for container, kind in {"profiles": "row", "cache": "hash"}.items():
+        entries.append({"container": container, "entry_type": kind, "members": members})
     area.add("store_entries", [{"entry_key": f"k{n}", **entry} for n, entry in enumerate(entries)])
     area.add("source_rows", [{"tbl_name": "t", "row_id": 1, "phone": phone, "remark": "Oz"}]).add("offset_ledger", [])
     area.add("landed_files", stored({"/a.xml": xml, "/a.soap": xml, "/a.tar.gz": tar_gz([("a.xml", xml)])}))
