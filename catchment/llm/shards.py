@@ -32,7 +32,7 @@ from catchment.operators.ranges import merge_ranges
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
-_GROUPS_PER_TASK = 6
+_BLOCKS_PER_TASK = 6
 _ORIGIN = ("doc_id", "text_key", "start")
 _PASSAGES = "doc_id bigint, text_key bigint, route bigint, content binary, starts array<bigint>"
 _VERDICTS = "doc_id bigint, text_key bigint, starts array<bigint>, low bigint, high bigint, content binary"
@@ -83,15 +83,15 @@ def _group_count(rows: DataFrame, size: int | None, group_bytes: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // group_bytes + 1)
 
 
-def _grouped(rows: DataFrame, name: str, number: Column, groups: int) -> GroupedData:
+def _grouped(rows: DataFrame, name: str, number: Column, tasks: int) -> GroupedData:
     """Numbered groups are dealt to tasks in turn. Hashing them would give some tasks several times the work."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, groups // _GROUPS_PER_TASK)
     return rows.withColumn(name, number.cast("int")).repartitionById(tasks, name).groupBy(name)
 
 
 def _shared_passages(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
     """The passages whose anchors occur in several documents, each with its `route` and its `starts` in its own."""
-    blocks = _group_count(pieces, pieces.agg(F.sum(F.length("content"))).first()[0], BLOCK_BYTES)
+    size = pieces.agg(F.sum(F.length("content"))).first()[0]
+    blocks, tasks = (_group_count(pieces, size, count * BLOCK_BYTES) for count in (1, _BLOCKS_PER_TASK))
 
     def announce(block: pa.Table) -> pa.Table:
         return _Block(block, search, blocks).announcements()
@@ -100,10 +100,10 @@ def _shared_passages(pieces: DataFrame, search: RepeatSearch) -> DataFrame:
         return _Block(block, search, blocks).passages(answers)
 
     def by_block() -> GroupedData:
-        return _grouped(pieces, "block", F.pmod(F.xxhash64(*_ORIGIN), F.lit(blocks)), blocks)
+        return _grouped(pieces, "block", F.pmod(F.xxhash64(*_ORIGIN), F.lit(blocks)), tasks)
 
     def by_receiver(letters: DataFrame) -> GroupedData:
-        return _grouped(letters, "receiver", F.col("receiver"), blocks)
+        return _grouped(letters, "receiver", F.col("receiver"), tasks)
 
     answers = by_receiver(by_block().applyInArrow(announce, _LETTERS)).applyInArrow(_assign_routes, _LETTERS)
     passages = by_block().cogroup(by_receiver(answers)).applyInArrow(extract, _PASSAGES)
