@@ -13,7 +13,6 @@ from catchment.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
 TRAINED_ROLE = "assistant"
 
 _ESCAPE = "\\"
-_NO_SPANS = "array<struct<start: bigint, length: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -63,16 +62,9 @@ def format_chats(
         is_trained = turn["role"] == TRAINED_ROLE
         return F.struct(head.alias("head"), template.escape(turn["text"]).alias("body"), is_trained.alias("is_trained"))
 
-    def advance(state: Column, part: Column) -> Column:
-        start, length = state["at"] + F.octet_length(part["head"]), F.octet_length(part["body"]).cast("bigint")
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), length.alias("length")))
-        spans = F.when(part["is_trained"], longer).otherwise(state["spans"])
-        return F.struct((start + length + len(template.closing.encode())).alias("at"), spans.alias("spans"))
-
     parts = canonical_turns(records, layouts).select("conv_id", "layout", F.transform("turns", rendered).alias("parts"))
     texts = F.transform("parts", lambda part: F.concat(part["head"], part["body"], F.lit(template.closing)))
-    beginning = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_NO_SPANS).alias("spans"))
-    mask = F.aggregate("parts", beginning, advance)["spans"]
+    mask = _loss_mask(F.col("parts"), len(template.closing.encode()))
     return parts.select("conv_id", "layout", F.array_join(texts, "").alias("formatted"), mask.alias("loss_mask"))
 
 
@@ -95,3 +87,28 @@ def masked_texts(formatted: Column, loss_mask: Column, template: ChatTemplate =
         return F.transform(cut, lambda text: template.unescape(text.cast("string")))
 
     return bind(formatted.cast("binary"), texts)
+
+
+def _loss_mask(parts: Column, closing_bytes: int) -> Column:
+    """Where the bodies of the trained parts lie once all parts are joined."""
+
+    def body_bytes(part: Column) -> Column:
+        return F.octet_length(part["body"]).cast("bigint")
+
+    def span(part: Column, end: Column) -> Column:
+        start = end - closing_bytes - body_bytes(part)
+        return F.when(part["is_trained"], F.struct(start.alias("start"), body_bytes(part).alias("length")))
+
+    sizes = F.transform(parts, lambda part: F.octet_length(part["head"]) + body_bytes(part) + closing_bytes)
+    return F.array_compact(F.zip_with(parts, _running_totals(sizes), span))
+
+
+def _running_totals(values: Column) -> Column:
+    """Prefix sums by doubling (Hillis and Steele, 1986). Appending sum after sum would copy the array each time."""
+
+    def widened(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda total, index: total + F.zeroifnull(F.get(sums, index - reach)))
+
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
+    return F.aggregate(levels, values, widened)
