@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from catchment.operators.envelope import DISCARDED, bad_records, good_records, with_error_column
 from catchment.session import in_parallel, input_bytes
-from catchment.storage.folders import held
+from catchment.storage.folders import held_with_totals
 
 # Batches are written by at most one task per this many bytes, which spares sinks a litter of tiny files.
 MIN_TASK_BYTES = 1024 * 1024
@@ -50,10 +50,8 @@ def deliver(
     `then` gets all of them once every write has succeeded.
     After a failure, call it again with the same `delivery` name: only the missing writes are made.
     """
-    with held(with_error_column(records)) as batch:
-        read, rejected, discarded = batch.agg(
-            F.count("*"), F.count("error"), F.count_if(F.col("error") == DISCARDED)
-        ).first()
+    totals = F.count("*"), F.count("error"), F.count_if(F.col("error") == DISCARDED)
+    with held_with_totals(with_error_column(records), *totals) as (batch, (read, rejected, discarded)):
         packed = batch.coalesce(min(input_bytes(batch) // MIN_TASK_BYTES + 1, 2**31 - 1))
         writes = []
         if read > rejected:

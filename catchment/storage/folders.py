@@ -5,19 +5,23 @@ half a write, and nothing is ever overwritten.
 """
 
 import tempfile
+import time
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from catchment.errors import SettingError
 from catchment.session import cached, input_bytes, is_small
 
 CACHE_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# Observed totals come over Spark's listener bus, which drops events under load. After this they are recomputed.
+OBSERVATION_SECONDS = 10
+
 _scratch_tables: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
 
 
@@ -158,13 +162,38 @@ def own_scratch() -> Iterator[None]:
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows` computed once for the block: cached if the cluster has room for their input, else written."""
-    if input_bytes(rows) > rows.sparkSession.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE:
+    if _outgrows_cache(rows):
         yield materialize(rows)
     else:
         with cached(rows) as kept:
             yield kept
 
 
+@contextmanager
+def held_with_totals(rows: DataFrame, *totals: Column) -> Iterator[tuple[DataFrame, list]]:
+    """Like `held`, with the values of some aggregates, which come from the pass that caches or writes the rows."""
+    if _outgrows_cache(rows):
+        observation = Observation()
+        written = materialize(rows.observe(observation, *totals))
+        yield written, list(observation.get.values() if _arrives(observation) else written.agg(*totals).first())
+    else:
+        with cached(rows) as kept:
+            yield kept, list(kept.agg(*totals).first())
+
+
+def _outgrows_cache(rows: DataFrame) -> bool:
+    return input_bytes(rows) > rows.sparkSession.sparkContext.defaultParallelism * CACHE_BYTES_PER_CORE
+
+
+def _arrives(observation: Observation) -> bool:
+    deadline = time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted():
+            return True
+        time.sleep(0.01)
+    return False
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` for several readers: materialized, unless so little is behind it that recomputing is cheaper."""
     return rows if is_small(rows) else materialize(rows)

@@ -1,8 +1,9 @@
 """A keyed Parquet table that takes updates in portions."""
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import takewhile
+from itertools import chain, count, dropwhile, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,22 +14,29 @@ from catchment.storage.folders import Folder
 # Reading merges at most this many increments before they are folded into a snapshot.
 INCREMENTS_PER_SNAPSHOT = 16
 
+# Commits lie in numbered subfolders of this size, so opening a table lists no more, however old it is.
+COMMITS_PER_SHELF = 100
+
 
 class _Commit(NamedTuple):
     number: str
     kind: str
     portion: str
 
+    @property
+    def shelf(self) -> int:
+        return int(self.number) // COMMITS_PER_SHELF
+
     @property
     def name(self) -> str:
-        return "-".join(self)
+        return f"{_shelf_name(self.shelf)}/{'-'.join(self)}"
 
 
 class StateTable:
     """Counters, replicas or offsets, stored as a snapshot and the increments merged since.
 
     `combine` reduces rows to one per key. It must keep the schema and give the same result however
-    the rows were split into portions. A merge then costs as much as its portion, not as the table.
+    the rows were split into portions. A merge then costs as much as its portion, not as the table or its history.
     Each commit is one rename, so an interrupted commit leaves the previous state readable. `seed` is
     the state before the first commit and is never changed, and `tidy` may thin the rows out whenever
     they are folded into a snapshot. A table has one writer at a time.
@@ -48,20 +56,18 @@ class StateTable:
         self.seed = seed
         self.tidy = tidy
 
-    @cached_property
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 2)) for name in self.folder.names("[0-9]*")]
-
     def has(self, portion: str) -> bool:
-        return any(commit.portion == portion for commit in self._commits)
+        if any(commit.portion == portion for commit in self._recent):
+            return True
+        return self._full_shelves > 0 and self._receipt(portion).exists()
 
     def is_empty(self, before: str | None = None) -> bool:
         """Whether nothing has been merged, or had been before the portion `before`."""
-        return self.seed is None and all(commit.portion == before for commit in self._commits[:1])
+        return self.seed is None and next(self._newest_first(before), None) is None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the portion `before` was merged."""
-        live = _live(list(takewhile(lambda commit: commit.portion != before, self._commits)))
+        live = _live(self._newest_first(before))
         paths = [f"{self.folder.path}/{commit.name}" for commit in live]
         rows = self.folder.spark.read.schema(self.schema).parquet(*paths)
         if live and live[-1].kind == "snapshot":
@@ -77,7 +83,7 @@ class StateTable:
 
     def adopt(self, written: Folder, portion: str) -> None:
         """Merge rows that are already written as Parquet, by moving their folder into the table."""
-        commit = self._next("increment", portion)
+        commit = self._prepare("increment", portion)
         written.move_to(self.folder / commit.name)
         self._record(commit)
 
@@ -87,24 +93,68 @@ class StateTable:
 
     def superseded(self) -> list[str]:
         """Folders that no reader needs. Retention may empty them; their names mark merged portions."""
-        live = set(_live(self._commits[:-2]) + self._commits[-2:])
-        return [f"{self.folder.path}/{commit.name}" for commit in self._commits if commit not in live]
+        settled = list(islice(self._newest_first(), 2, None))
+        return [f"{self.folder.path}/{commit.name}" for commit in settled[len(_live(iter(settled))) :]]
+
+    @cached_property
+    def _recent(self) -> list[_Commit]:
+        """The commits of the last shelf, which doubling and bisection find without listing the others."""
+
+        def is_missing(shelf: int) -> bool:
+            return not (self.folder / _shelf_name(shelf)).exists()
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        shelves = bisect_left(range(beyond), True, lo=1, key=is_missing)
+        # An interrupted commit may have left the last shelf empty.
+        return next(filter(None, map(self._commits_on, reversed(range(shelves)))), [])
 
-    def _next(self, kind: str, portion: str) -> _Commit:
-        return _Commit(f"{len(self._commits) + 1:010d}", kind, portion)
+    @property
+    def _full_shelves(self) -> int:
+        return self._recent[0].shelf if self._recent else 0
+
+    def _commits_on(self, shelf: int) -> list[_Commit]:
+        return [_Commit(*name.split("-", 2)) for name in (self.folder / _shelf_name(shelf)).names("[0-9]*")]
+
+    def _newest_first(self, before: str | None = None) -> Iterator[_Commit]:
+        """All commits, or those before a portion. A full shelf is listed only when it is reached."""
+        shelves = chain([self._recent], map(self._commits_on, reversed(range(self._full_shelves))))
+        commits = chain.from_iterable(map(reversed, shelves))
+        if before is None or not self.has(before):
+            return commits
+        return islice(dropwhile(lambda commit: commit.portion != before, commits), 1, None)
+
+    def _receipt(self, portion: str) -> Folder:
+        return self.folder / f"_merged/{portion}"
+
+    def _prepare(self, kind: str, portion: str) -> _Commit:
+        """The next commit. Before it opens a new shelf, the portions of the full one get their receipts."""
+        number = int(self._recent[-1].number) + 1 if self._recent else 0
+        commit = _Commit(f"{number:010d}", kind, portion)
+        if commit.shelf > self._full_shelves:
+            for earlier in self._recent:
+                self._receipt(earlier.portion).create()
+        return commit
 
     def _commit(self, kind: str, portion: str, write: Callable[[str], None]) -> None:
-        commit = self._next(kind, portion)
+        commit = self._prepare(kind, portion)
         self.folder.write_once(commit.name, write)
         self._record(commit)
 
     def _record(self, commit: _Commit) -> None:
-        self._commits.append(commit)
-        if len(_live(self._commits)) > INCREMENTS_PER_SNAPSHOT:
+        self._recent = [*(earlier for earlier in self._recent if earlier.shelf == commit.shelf), commit]
+        if len(_live(self._newest_first())) > INCREMENTS_PER_SNAPSHOT:
             self.rewrite(self.tidy)
 
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last snapshot and everything after it."""
-    snapshots = (index for index in reversed(range(len(commits))) if commits[index].kind == "snapshot")
-    return commits[next(snapshots, 0) :]
+def _shelf_name(shelf: int) -> str:
+    return f"shelf-{shelf:08d}"
+
+
+def _live(newest_first: Iterator[_Commit]) -> list[_Commit]:
+    """The last snapshot and everything after it, oldest first."""
+    live = []
+    for commit in newest_first:
+        live.insert(0, commit)
+        if commit.kind == "snapshot":
+            break
+    return live

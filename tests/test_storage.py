@@ -10,8 +10,8 @@ from catchment.analytics.runs import RunTotals, final_status
 from catchment.errors import SettingError
 from catchment.operators.counters import InputCounters, sum_table
 from catchment.session import literal_table
-from catchment.storage import state_table
-from catchment.storage.folders import job_folder, materialize, own_scratch, shared_folder
+from catchment.storage import folders, state_table
+from catchment.storage.folders import Folder, held_with_totals, job_folder, materialize, own_scratch, shared_folder
 from catchment.storage.ledger import Ledger
 from catchment.storage.run_log import RunLog
 from catchment.storage.seen import SeenNumbers
@@ -46,6 +46,19 @@ def test_only_scratch_made_inside_the_block_is_removed(spark):
     assert earlier.exists() and not inside.exists()
 
 
+@pytest.mark.parametrize("size", [0, 1000])
+@pytest.mark.parametrize("is_observed", [True, False])
+def test_a_written_batch_is_counted_by_its_write_or_else_again(spark, monkeypatch, size, is_observed):
+    rows = spark.range(size).selectExpr("nullif(id % 10, 0) AS digit")
+    monkeypatch.setattr(folders, "CACHE_BYTES_PER_CORE", -1)
+    if is_observed:
+        monkeypatch.setattr(type(rows), "agg", lambda *_: pytest.fail("counted in a pass of its own"))
+    else:
+        monkeypatch.setattr(folders, "OBSERVATION_SECONDS", 0)
+    with held_with_totals(rows, F.count("*"), F.count("digit")) as (written, totals):
+        assert totals == [size, size * 9 // 10] and written.count() == size
+
+
 def test_a_portion_is_merged_once_even_by_a_new_process(spark, folder):
     for portion in ("first", "second", "first"):
         counters(folder).merge(increment(spark), portion)
@@ -75,6 +88,34 @@ def test_increments_are_folded_into_snapshots(spark, folder, monkeypatch):
     assert len(needed) <= 3 and table.superseded() and needed.isdisjoint(table.superseded())
 
 
+@pytest.fixture
+def long_history(spark, folder, monkeypatch):
+    """Twelve portions, which with their snapshots fill six shelves."""
+    monkeypatch.setattr(state_table, "INCREMENTS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(state_table, "COMMITS_PER_SHELF", 3)
+    for portion in range(12):
+        counters(folder).merge(increment(spark), str(portion))
+    counters(folder).rewrite(lambda rows: rows)
+
+
+def test_opening_an_old_table_lists_only_its_latest_commits(spark, folder, long_history, monkeypatch):
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.append(args[0].path) or names(*args))
+    table = counters(folder)
+    for portion in ("0", "11", "new"):
+        table.merge(increment(spark), portion)
+    assert rows_of(table.read()) == [("a", 13)]
+    assert set(listed) == {f"{folder.path}/shelf-00000005"}
+
+
+def test_earlier_states_outlast_a_commit_that_only_opened_its_shelf(spark, folder, long_history):
+    (folder / "shelf-00000006").create()
+    counters(folder).merge(increment(spark), "12")
+    table = counters(folder)
+    assert [column_of(table.read(before=str(n)), "n") for n in (0, 1, 6, 12, 13)] == [[], [1], [6], [12], [13]]
+    assert table.is_empty(before="0") and not table.is_empty(before="1")
+
+
 @pytest.fixture
 def ledger(spark, folder):
     saves = [(1, "a", 90), (2, "a", 10), (2, "a", 10), (3, "b", 7)]
