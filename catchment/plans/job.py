@@ -106,7 +106,8 @@ class Job:
 
     @own_scratch()
     def _collect_batch(self, batch: DataFrame, delivery: str) -> None:
-        with self.source.records(spread(batch), delivery, self.log) as records:
+        # Files hold neighbouring times. A needless shuffle would make every task write a file for every day.
+        with self.source.records(spread(batch, batch.rdd.getNumPartitions()), delivery, self.log) as records:
             self._deliver(records, delivery)
 
     def _deliver_marked(self, records: DataFrame, delivery: str) -> None:

@@ -121,11 +121,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """`rows` on all cores, ahead of heavy work per row. Only input too small to fill them is shuffled."""
+def spread(rows: DataFrame, partitions: int = 1) -> DataFrame:
+    """`rows` on all cores, ahead of heavy work per row.
+
+    They are shuffled only if neither their size nor the `partitions` that they are known to have fill the cores.
+    """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _HEAVY_TASK_BYTES)
-    if tasks < 2 * (size // _SPLIT_BYTES + 1):
+    if tasks < 2 * max(partitions, size // _SPLIT_BYTES + 1):
         return rows
     # Hashing ids and times deals rows out as evenly as taking turns does, without the sort that needs.
     numbers = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in ("bigint", "timestamp")]

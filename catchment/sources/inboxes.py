@@ -1,7 +1,7 @@
 """Sorting the landed datagrams by job, so that many jobs don't each scan all of them."""
 
 from dataclasses import dataclass
-from hashlib import sha256
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,21 @@ from catchment.storage.folders import Folder
 
 @dataclass(frozen=True)
 class Inboxes:
-    """A folder of `socket_messages` for each job, named by a digest because a job's name may be anything."""
+    """Folders of `socket_messages`, by a checksum of the job's name.
+
+    A name may be anything, while a number is a safe path and sorts fast. Jobs whose checksums collide share a folder.
+    """
 
     folder: Folder
 
     def fill(self, landing: Landing) -> None:
         """Sort what has landed since the last call, in one scan."""
-        inbox = F.concat(F.lit("job-"), F.sha2("job_name", 256))
-        sorter = FolderSink(self.folder, lambda messages: messages.withColumn("inbox", inbox), ["inbox"])
+        sorter = FolderSink(self.folder, lambda messages: messages.withColumn("inbox", F.crc32("job_name")), ["inbox"])
         for messages, load in landing.loads("socket_messages", self.folder / "_sorted"):
             sorter.write(messages, load)
 
     def stream(self, job: str, batch_bytes: int) -> DataFrame:
-        own = (self.folder / f"inbox=job-{sha256(job.encode()).hexdigest()}").create()
+        own = (self.folder / f"inbox={crc32(job.encode())}").create()
         reader = self.folder.spark.readStream.schema(SCHEMAS["socket_messages"])
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(escape_glob(own.path))
+        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+        return reader.parquet(escape_glob(own.path)).where(F.col("job_name") == job)
