@@ -1,13 +1,16 @@
 """Jobs that are stopped or run again lose and repeat nothing."""
 
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from catchment.analytics.runs import final_status
 from catchment.jobs import binlog, monitoring, snmp, syslog, topics
+from catchment.operators.envelope import DISCARDED, wrap_records
 from catchment.operators.framing import frame_datagrams
+from catchment.operators.transforms import discard_matches
 from catchment.plans.job import Job
 from catchment.sinks import base
 from catchment.sinks.base import Counts
@@ -16,6 +19,7 @@ from catchment.sources.base import Feed
 from catchment.sources.file_sets import FolderTree
 from catchment.sources.files import LogLines
 from catchment.sources.landing import Landing
+from catchment.sources.quarantined import quarantined_feed
 from catchment.storage.folders import Folder
 from catchment.storage.ledger import Ledger
 from catchment.storage.run_log import RunLog
@@ -90,6 +94,22 @@ def test_a_delivery_that_stops_among_its_renames_is_completed(spark, folder, mon
     assert column_of(sink.read("id bigint"), "id") == list(range(40))
 
 
+def test_quarantined_records_are_redelivered_once_while_the_quarantine_grows(spark, area, folder):
+    def discarding(regex):
+        return partial(discard_matches, regex=regex)
+
+    area.add("socket_messages", [*datagrams(1, 2, 3), {"msg_id": 4, "body": " "}])
+    feed, sink = Feed(frame_datagrams(Landing(spark, area.path).stream("socket_messages"))), FolderSink(folder / "out")
+    faulty = Job("j", folder / "faulty", feed, [sink], [wrap_records, discarding("[235]")])
+    discarded = quarantined_feed(faulty.quarantine.folder, "msg_id bigint, message string", [DISCARDED])
+    corrected = Job("j", folder / "corrected", discarded, [sink], [discarding("3")])
+    assert [job.run().delivered for job in (corrected, faulty, corrected, corrected)] == [0, 1, 1, 0]
+    area.add("socket_messages", datagrams(5))
+    assert [job.run().delivered for job in (faulty, corrected)] == [0, 1]
+    assert column_of(sink.read("msg_id bigint"), "msg_id") == [1, 2, 5]
+    assert_same_rows(corrected.quarantine.read("msg_id bigint, error string"), [(3, DISCARDED)])
+
+
 def test_a_failed_batch_is_repeated_only_where_it_is_missing(spark, area, folder):
     area.add("socket_messages", datagrams(1, 2))
     feed = Feed(frame_datagrams(Landing(spark, area.path).stream("socket_messages")))
