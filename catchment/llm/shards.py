@@ -67,7 +67,7 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """The `key` of each document that repeats one with a lower id, and its maximal repeated `spans` in order."""
     if search.window < 2:
         raise SettingError("a window needs at least two symbols")
-    keyed = docs.where(F.col("doc_id").isNotNull()).select(document_key().alias("key"), utf8("text").alias("content"))
+    keyed = _searched_rows(docs).select(document_key().alias("key"), utf8("text").alias("content"))
     pieces, found = keyed.select("key.*", F.lit(0).cast("bigint").alias("start"), "content"), []
     while True:
         verdicts, is_settled = _search_shards(staged(_shared_passages(pieces, search)), search)
@@ -79,6 +79,12 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         search = replace(search, anchor=search.window, stretch=max(1, search.stretch // 4), seed=search.seed + 1)
 
 
+def _searched_rows(docs: DataFrame) -> DataFrame:
+    """Each row with an id once, because all its repeats would meet in one block. Unique ids spare that shuffle."""
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    return named if named.groupBy("doc_id").count().where("count > 1").isEmpty() else named.distinct()
+
+
 def _group_count(rows: DataFrame, size: int | None, group_bytes: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // group_bytes + 1)
 

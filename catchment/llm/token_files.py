@@ -35,6 +35,7 @@ _MAGIC = b"PFORTOK1"
 _FOOTER = "<3q8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _CODED_AT_ONCE = 2048 * BLOCK
+_OPENING_BYTES = 64
 _FILES = "task int, number int, name string, n_docs bigint, n_tokens bigint"
 
 
@@ -60,7 +61,9 @@ def write_token_files(
             place = {"task": np.int32([task]), "number": np.int32([number])}
             yield pa.record_batch(place | {"name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
-    ordered = encoder_input(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The texts' openings split an id that many rows have, such as null, and keep the sampled bounds small.
+    dealt = encoder_input(docs).repartitionByRange("doc_id", F.substring("text", 1, _OPENING_BYTES))
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     files = staged(ordered.mapInArrow(run, _FILES))
     manifest = with_total_before(files, "start", F.col("n_tokens"), F.lit(0), F.col("task"), ["number"])
     folder.write_once("manifest", manifest.write.parquet)

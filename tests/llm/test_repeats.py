@@ -86,6 +86,13 @@ def test_a_crowd_of_near_copies_is_salted_and_stays_exact(spark, check, as_if_la
     assert len(steps) > 1
 
 
+def test_a_row_that_is_repeated_many_times_is_searched_once(spark, monkeypatch):
+    deal, searched = shards._shared_passages, []
+    monkeypatch.setattr(shards, "_shared_passages", lambda rows, how: searched.append(rows.count()) or deal(rows, how))
+    check_words(spark, [(1, SHARED), (2, prose(1)), *[(2, f"{prose(2)} {SHARED}")] * 500])
+    assert searched == [3]
+
+
 def test_a_huge_periodic_text_is_settled_in_one_step(spark, monkeypatch):
     search, steps = shards._search_shards, []
     monkeypatch.setattr(shards, "_search_shards", lambda *arguments: steps.append(1) or search(*arguments))

@@ -20,8 +20,9 @@ from catchment.llm.pfor import decode_blocks, encode_blocks
 from catchment.llm.texts import bounds_of
 from catchment.llm.token_files import TokenFile, read_token_files, write_token_files
 from catchment.llm.tokens import Encoder, tokenizer_path
-from tests.llm.corpus import ODD_ROWS, documents, texts_of
-from tests.support import assert_same_rows, rows_of
+from catchment.session import session_settings
+from tests.llm.corpus import ODD_ROWS, documents, prose, texts_of
+from tests.support import assert_same_rows, column_of, rows_of
 
 WORD_PIECES = tokenizer_path(jobs.TOKENIZER)
 PLAIN = Tokenizer.from_file(WORD_PIECES)
@@ -88,6 +89,14 @@ def test_odd_rows_survive_the_files_and_strays_are_ignored(spark, folder, rows):
         write_token_files(documents(spark, rows), folder, WORD_PIECES, end_id=1)
 
 
+def test_many_rows_without_an_id_are_shared_among_tasks_in_order(spark, folder):
+    rows = [(None, prose(n, 20)) for n in range(400)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, rows), folder, WORD_PIECES, end_id=1)
+    assert max(column_of(spark.read.parquet((folder / "manifest").path), "n_docs")) < len(rows) / 3
+    assert_same_rows(read_token_files(folder), stored(rows))
+
+
 def test_a_file_is_read_from_any_position(spark, folder):
     write_token_files(documents(spark, ODD_ROWS[4:5]), folder, WORD_PIECES, end_id=1)
     (path,), ids = Path(folder.path).glob("*.pfor"), ids_of(ODD_ROWS[4][1], 1)
