@@ -118,7 +118,7 @@ def test_a_backlog_in_any_order_decodes_in_bounded_batches_as_in_one(spark, area
         area.add("flow_packets", packets(payload, first=second))
     totals = flows.stream_flow_templates(spark, area.path, folder.path, batch_bytes=1)
     assert_same_rows(totals, expected.stream_flow_templates(area))
-    assert len((folder / "activity").names("0*")) == 4
+    assert len((folder / "activity").names("shelf-*/0*")) == 4
 
 
 def test_payloads_and_polls_are_not_shuffled(spark, samples):
