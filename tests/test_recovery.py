@@ -201,7 +201,7 @@ def test_limited_passes_add_up_to_the_same_windows(spark, area, folder):
         area.add("socket_messages", datagrams(*ids))
     windows = monitoring.stream_timer_batches(spark, area.path, folder.path, batch_len=3, bytes_per_pass=1)
     assert_same_rows(windows, [("j", at(0), 4, 24, 2), ("j", at(5), 1, 6, 1)])
-    assert len((folder / "windows").names("0*")) == 3
+    assert len((folder / "windows").names("shelf-*/0*")) == 3
 
 
 def test_a_pulled_source_runs_on_a_timer(spark, folder, tmp_path):
@@ -242,7 +242,7 @@ def test_the_stream_join_keeps_only_recent_rows_and_reports_later_ones(spark, ar
         area.add("socket_messages", datagrams(*logs)).add("snmp_pdus", traps(*events))
         pairs = snmp.stream_trap_log_context(spark, area.path, folder.path, lateness_seconds=100)
     assert column_of(pairs, "msg_id") == sorted([*seconds, 29_805])
-    assert spark.read.parquet(f"{folder.path}/recent/0*").count() < 10
+    assert spark.read.parquet(f"{folder.path}/recent/shelf-*/0*").count() < 10
     assert warnings(folder) == ["1 rows came more than 100 seconds late and may have lost partners"]
 
 
