@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from catchment.errors import SettingError
 from catchment.storage.folders import Folder
 
 # Reading merges at most this many increments before they are folded into a snapshot.
@@ -106,7 +107,11 @@ class StateTable:
         beyond = next(2**power for power in count() if is_missing(2**power))
         shelves = bisect_left(range(beyond), True, lo=1, key=is_missing)
         # An interrupted commit may have left the last shelf empty.
-        return next(filter(None, map(self._commits_on, reversed(range(shelves)))), [])
+        commits = next(filter(None, map(self._commits_on, reversed(range(shelves)))), [])
+        # Taking such a table for empty would make its job deliver everything again.
+        if not commits and self.folder.names("[0-9]*-{increment,snapshot}-*"):
+            raise SettingError(f"{self.folder.path} holds state in an older layout that cannot be resumed")
+        return commits
 
     @property
     def _full_shelves(self) -> int:

@@ -26,6 +26,16 @@ def increment(spark, n=1):
     return literal_table(spark, [("a", n)], "key string, n bigint")
 
 
+@pytest.mark.parametrize("commit", ["0000000000-increment-first", "0000000017-snapshot-rewrite"])
+def test_state_without_shelves_is_refused_and_not_taken_for_empty(spark, folder, commit):
+    increment(spark).write.parquet((folder / commit).path)
+    with pytest.raises(SettingError, match="older layout"):
+        counters(folder).read()
+    with pytest.raises(SettingError, match="older layout"):
+        counters(folder).merge(increment(spark), "second")
+    assert folder.names() == [commit]
+
+
 def test_jobs_work_in_the_shared_folder(spark):
     assert job_folder(spark, "job").path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
