@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
-Every stage takes (spark, docs, sf_dir). All but the last return the columns of `docs`.
+Every stage takes (spark, docs, sf_dir). All but the last return the columns of `docs`, extra ones
+included, whatever their names. Texts of any length are processed whole, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +16,47 @@ from catchment.storage.folders import job_folder, own_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules, or the thresholds of a document's language and source, reject."""
+    """Drop what the base rules, or the thresholds of a document's language and source, reject.
+
+    Null and empty texts go. A null language or source is a group, and rows with a null or repeated id
+    are judged like any other.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each SimHash group."""
+    """Keep the document with the lowest id of each SimHash group.
+
+    Texts without words, null ones too, share a group. A repeated row stays once, a tie of ids is settled
+    by the texts' hashes, and a row without an id stays only if no row of its group has one.
+    """
     return keep_one_per_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the runs of 50 words that an earlier document has. A document of which nothing is left goes."""
+    """Cut out the runs of 50 words that an earlier document has. A document of which nothing is left goes.
+
+    Null and empty texts stay as they are. Rows with the same id take nothing from each other, and a row
+    without an id neither loses nor takes anything. `n_chars` is counted anew, and is null for a null text.
+    """
     shortened = without_repeated_words(docs)
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: not at all, once or twice, always under its own id."""
+    """Give each document as often as the mix takes it: not at all, once or twice, always under its own id.
+
+    A null source is a source, and repeated rows are separate documents. A text without words uses up none
+    of its source's target, and a source without any words gives nothing.
+    """
     return mixed_documents(docs, standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its token ids and its place in a sequence."""
+    """Give every piece of every row its token ids and its place in a sequence.
+
+    A null or empty text is just the end id, and rows with a null or repeated id are packed like any other.
+    """
     return standard_packing(docs)
 
 
