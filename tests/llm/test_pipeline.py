@@ -2,8 +2,10 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
+from itertools import compress
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, words_of
@@ -11,7 +13,7 @@ from tests.llm.test_quality import counted
 from tests.llm.test_repeats import staying
 from tests.llm.test_simhash import expected_groups
 from tests.llm.test_tokens import check_packing
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, column_of, rows_of
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, samples, folder):
@@ -39,6 +41,50 @@ def test_odd_rows_pass_through_all_stages(spark, area, rows):
     assert corpus_pipeline.run(spark, area.path).isEmpty() == (not rows)
 
 
+@pytest.fixture
+def odd_docs(spark, folder):
+    """The odd rows as a stage finds them. In a whole run, the first stage would spare the others most of them."""
+    documents(spark, ODD_ROWS).write.parquet(folder.path)
+    return spark.read.parquet(folder.path)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.filter_by_quality, [-5, 3, 5, 5, 5, 6, None, 2**40]),
+        (corpus_pipeline.drop_near_duplicates, [-5, 0, 3, 4, 5, 5, None, 7, 9, 2**40]),
+    ],
+)
+def test_a_filter_keeps_the_right_odd_rows_unchanged(spark, odd_docs, stage, kept_ids):
+    kept = stage(spark, odd_docs, "")
+    rows = rows_of(kept)
+    assert kept.dtypes == odd_docs.dtypes and Counter(rows) <= Counter(rows_of(odd_docs))
+    assert Counter(row[0] for row in rows) == Counter(kept_ids)
+
+
+def test_passages_are_cut_from_odd_rows_and_lengths_are_counted_anew(spark, odd_docs):
+    uncounted = odd_docs.withColumn("n_chars", F.lit(None).cast("bigint"))
+    shortened = corpus_pipeline.cut_repeated_passages(spark, uncounted, "")
+    judged, rows = staying([(row[0], tuple(words_of(row[1]))) for row in ODD_ROWS], 50), rows_of(shortened)
+    expected = [(doc_id, *compress(words, stays)) for doc_id, words, stays in judged if any(stays) or not words]
+    assert shortened.dtypes == odd_docs.dtypes
+    assert Counter((row[0], *words_of(row[1])) for row in rows) == Counter(expected)
+    assert all(row[4] == (None if row[1] is None else len(row[1])) for row in rows)
+    assert set(ODD_ROWS[1:4]) <= {row[:2] for row in rows}
+
+
+def test_odd_rows_are_mixed_unchanged_and_at_most_twice(spark, odd_docs):
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, "")
+    assert mixed.dtypes == odd_docs.dtypes and Counter(rows_of(mixed)) <= Counter(2 * rows_of(odd_docs))
+    # The long book lifts the targets of the other two sources to their limit.
+    others = "source IS DISTINCT FROM 'books'"
+    assert Counter(column_of(mixed.where(others), "doc_id")) == Counter(2 * column_of(odd_docs.where(others), "doc_id"))
+
+
+def test_every_odd_row_is_packed(spark, odd_docs):
+    check_packing(corpus_pipeline.pack_sequences(spark, odd_docs, ""), ODD_ROWS, 2048)
+
+
 def test_losing_shuffle_output_now_and_then_changes_nothing(spark, few_samples):
     expected, engine = rows_of(corpus_pipeline.run(spark, few_samples.path)), spark._jvm.org.apache.spark.SparkEnv.get()
     with ThreadPoolExecutor(1) as pool:
